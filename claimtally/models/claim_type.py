@@ -36,8 +36,7 @@ class ClaimTypeModel:
         )
         names = ", ".join(f"if({field.is_in('pattern')}, {literal(field.name)}, null)" for field in MEDICAL_FIELDS)
         cells = patterns.selectExpr("*", f"array_compact(array({names})) as features")
-        regression = fit_logistic(cells, penalty=1e-4, tolerance=1e-3, max_iterations=25)
-        return cls(patterns, regression or LogisticFit(0.0, {}))
+        return cls(patterns, fit_logistic(cells, penalty=0.0005, tolerance=0.2))
 
     def predict(self, medical: DataFrame) -> DataFrame:
         """Add ``predicted_type`` and ``p_institutional`` to the lines."""

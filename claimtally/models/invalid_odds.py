@@ -30,13 +30,13 @@ def invalid_odds(lines: DataFrame, lists: CodeLists, penalty: float = 0.0005) ->
         )
         .where("trials > 0")
     )
-    fit = fit_logistic(cells, penalty, tolerance=1e-12)
-    odds = ", ".join(f"{literal(name)}, {literal(exp(value))}" for name, value in fit.coefficients.items()) if fit else ""
+    fit = fit_logistic(cells, penalty)
+    odds = ", ".join(f"{literal(name)}, {literal(exp(value))}" for name, value in fit.coefficients.items())
     return (
         cells.unpivot(["trials", "successes"], list(FACTORS), "factor", "factor_value")
         .groupBy("factor", "factor_value")
         .agg(*named(observations="sum(trials)", invalid_observations="sum(successes)"))
-        .select("*", *named(odds_ratio=f"map({odds})[{_feature('factor', 'factor_value')}]" if fit else "1D"))
+        .select("*", *named(odds_ratio=f"cast(map({odds}) as map<string, double>)[{_feature('factor', 'factor_value')}]"))
     )
 
 

@@ -7,18 +7,21 @@ and price. All lines of an unlisted code are pooled into one body of evidence an
 from pyspark.sql import DataFrame
 
 from claimtally.functions.codes import without_formatting
-from claimtally.functions.expressions import literals, named
+from claimtally.functions.expressions import literals, named, sums
 from claimtally.functions.fields import INSTITUTIONAL, PROFESSIONAL
 from claimtally.operators.joins import lookup, stack
 from claimtally.sources.workspace import materialize
 
 SYSTEM = "hcpcs_level_2"
+CLUE_COLUMNS = {"diagnosis": "diagnosis_code_1", "department": "revenue_center_code"}
 
-# A clue is typical of a service if it is this many times as common there as overall. A service's other clues are
-# modelled as background, which keeps the model sparse however many lines it has seen.
+# A clue is typical of a service if it is this many times as common there as overall, or has this share of the
+# service's lines. The other clues are modelled as background, which keeps the model sparse however much it has seen.
 MIN_LIFT = 2
-# Imagined background clues per service, which keep a rarely seen service from being trusted too much.
-BACKGROUND_CLUES = 3
+MIN_SHARE = 0.05
+# Part of each typical clue's count, and some imagined lines, go to the background to allow for clues not yet seen.
+DISCOUNT = 0.75
+BACKGROUND_LINES = 1
 # Prior probability that an unlisted code, such as a placeholder, stands for no particular service.
 NO_MATCH_PRIOR = 0.1
 # Variances of log prices: between two codes for one service, between services, and between lines absent other data.
@@ -34,53 +37,41 @@ def map_local_codes(medical: DataFrame, code_sets: DataFrame) -> DataFrame:
     ``runner_up_code`` the next best. They are null for a code that shares no typical clue with any service.
     """
     evidence = materialize(_evidence(medical, code_sets))
-    codes = materialize(_code_profiles(evidence))
-    local, listed = codes.where("not is_listed"), codes.where("is_listed")
-    typical = materialize(_typical_clues(evidence, listed))
+    profiles = materialize(_code_profiles(evidence))
+    local, listed = profiles.where("not is_listed"), profiles.where("is_listed")
+    clues = evidence.where("kind <> 'price'").select("code", "is_listed", "kind", "clue", "lines")
+    typical = materialize(_typical_clues(clues.where("is_listed")))
 
-    clues = evidence.where("not is_listed and kind <> 'price'").select("code", "kind", "clue", "lines")
+    weights = typical.selectExpr("clue", "kind", "code as candidate", "weight")
     matches = (
-        lookup(clues, typical, ["clue", "kind"], "inner")
-        .groupBy("code", "service")
+        lookup(clues.where("not is_listed"), weights, ["clue", "kind"], "inner")
+        .groupBy("code", "candidate")
         .agg(*named(clue_score="sum(lines * weight)"))
     )
+    background_score = " + ".join(f"{kind}_lines * service.{kind}_background" for kind in CLUE_COLUMNS)
     price_score = (
         f"{_log_normal('price - service.price', f'price_variance + service.price_variance + {SAME_SERVICE_VARIANCE}')}"
         f" - {_log_normal('price', f'price_variance + {ANY_SERVICE_VARIANCE}')}"
     )
-    score = f"service.log_prior + clue_score + clues * service.log_background + coalesce({price_score}, 0)"
-    # A window holds at most one row per listed code.
-    by_score = "over (partition by code order by score desc, candidate)"
-    best = (
-        lookup(matches, local, ["code"], "inner")
-        .selectExpr("code", "service.code as candidate", f"{score} as score")
-        .selectExpr("*", f"row_number() {by_score} as place", f"first(score) {by_score} as top_score")
-        .groupBy("code")
-        .agg(
-            *named(
-                suggested_code="max(if(place = 1, candidate, null))",
-                confidence=f"1 / (sum(exp(score - top_score)) + {NO_MATCH_PRIOR} * exp(-max(top_score)))",
-                runner_up_code="max(if(place = 2, candidate, null))",
-            )
-        )
+    scores = lookup(lookup(matches, _services(listed, typical), ["candidate"]), local, ["code"]).selectExpr(
+        "code", "candidate", f"service.log_prior + clue_score + {background_score} + coalesce({price_score}, 0) as score"
     )
-    return local.select("code", "claim_lines").join(best, "code", "left").withColumnRenamed("code", "local_code")
+    mapped = local.select("code", "claim_lines").join(_best_candidates(scores), "code", "left")
+    return mapped.withColumnRenamed("code", "local_code")
 
 
 def _evidence(medical: DataFrame, code_sets: DataFrame) -> DataFrame:
-    """Lines and sums of log charges per code and clue. For the ``price`` kind, the clue is the claim type."""
+    """Lines and sums of log charges per code and clue. For the kind ``price``, the clue is the claim type."""
     setting = f"if(claim_type in ({literals([INSTITUTIONAL, PROFESSIONAL])}), claim_type, 'other')"
+    clues = {**CLUE_COLUMNS, "price": setting}
+    totals = {"lines": "count(*)", "charges": "count(charge)", "total": "sum(charge)", "squares": "sum(charge * charge)"}
     counts = (
         medical.where("hcpcs_code <> ''")
-        .selectExpr(
-            "hcpcs_code as code",
-            "ln(charge_amount) as charge",
-            f"""stack(3,
-                'diagnosis', diagnosis_code_1, 'department', revenue_center_code, 'price', {setting}) as (kind, clue)""",
-        )
+        .select(*named(code="hcpcs_code", charge="ln(charge_amount)", **clues))
+        .unpivot(["code", "charge"], list(clues), "kind", "clue")
         .where("clue <> ''")
-        .groupBy("code", "kind", "clue")
-        .agg(*named(lines="count(*)", charges="count(charge)", total="sum(charge)", squares="sum(charge * charge)"))
+        .groupBy("code", "kind", *named(clue=f"trim(leading '0' from {without_formatting('clue')})"))
+        .agg(*named(**totals))
     )
     listed = code_sets.where(f"code_system = '{SYSTEM}'").selectExpr("code", "true as is_listed").distinct()
     marked = lookup(counts, listed, ["code"]).selectExpr("*", f"{without_formatting('code')} as bare")
@@ -92,44 +83,68 @@ def _evidence(medical: DataFrame, code_sets: DataFrame) -> DataFrame:
 
 
 def _code_profiles(evidence: DataFrame) -> DataFrame:
-    """Per code: lines, clues, and its log ``price`` against the usual one for the claim type, with its variance."""
+    """Per code: its lines, and its log ``price`` against the usual one for the claim type, with its variance."""
     prices = evidence.where("kind = 'price'")
-    settings = (
-        prices.where("charges > 0")
-        .groupBy("clue")
-        .agg(
-            *named(
-                usual="sum(total) / sum(charges)",
-                variance=f"(sum(squares - total * total / charges) + {LINE_VARIANCE}) / (sum(charges - 1) + 1)",
-            )
-        )
+    per_setting = named(
+        usual="sum(total) / sum(charges)",
+        variance=f"(sum(squares - total * total / charges) + {LINE_VARIANCE}) / (sum(charges - 1) + 1)",
     )
-    figures = named(
+    settings = prices.where("charges > 0").groupBy("clue").agg(*per_setting)
+    per_code = named(
         claim_lines="sum(if(kind = 'price', lines, 0))",
-        clues="sum(if(kind = 'price', 0, lines))",
+        **{f"{kind}_lines": f"sum(if(kind = '{kind}', lines, 0))" for kind in CLUE_COLUMNS},
         price="try_divide(sum((total - charges * usual) / variance), sum(charges / variance))",
         price_variance="try_divide(1, sum(charges / variance))",
     )
     rows = stack(lookup(prices, settings, ["clue"]), evidence.where("kind <> 'price'"))
-    return rows.groupBy("code", "is_listed").agg(*figures)
+    return rows.groupBy("code", "is_listed").agg(*per_code)
+
 
+def _typical_clues(clues: DataFrame) -> DataFrame:
+    """Each listed code's typical clues.
 
-def _typical_clues(evidence: DataFrame, listed: DataFrame) -> DataFrame:
-    """Each ``service`` with its typical clues; ``weight`` is how much one line with the clue raises its log odds."""
-    clues = evidence.where("is_listed and kind <> 'price'").select("code", "kind", "clue", "lines")
-    all_lines, all_clues = listed.selectExpr("greatest(sum(claim_lines), 1)", "greatest(sum(clues), 1)").collect()[0]
-    overall = clues.groupBy("kind", "clue").agg(*named(overall_share=f"sum(lines) / {all_clues}"))
-    typical = lookup(lookup(clues, overall, ["clue", "kind"]), listed, ["code"]).where(
-        f"lines / clues >= least({MIN_LIFT} * overall_share, (1 + overall_share) / 2)"
+    Every line with a clue of that kind moves the code's log odds by ``log_background``; one with this very clue
+    adds ``weight``.
+    """
+    per_kind = clues.groupBy("kind").agg(*named(kind_lines="sum(lines)"))
+    overall = lookup(clues.groupBy("kind", "clue").agg(*sums("lines")), per_kind, ["kind"])
+    # A code has one row per distinct diagnosis or department, however many lines it has.
+    of_code = "over (partition by code, kind)"
+    return (
+        lookup(clues, overall.selectExpr("clue", "kind", "lines / kind_lines as overall_share"), ["clue", "kind"])
+        .selectExpr("*", f"sum(lines) {of_code} as code_lines", f"lines - {DISCOUNT} as own_lines")
+        .where(f"lines / code_lines >= least({MIN_LIFT} * overall_share, {MIN_SHARE})")
+        .selectExpr("*", f"double(code_lines - sum(own_lines) {of_code} + {BACKGROUND_LINES}) as background")
+        .selectExpr(
+            "code",
+            "kind",
+            "clue",
+            "ln(1 + own_lines / (background * overall_share)) as weight",
+            f"ln(background / (code_lines + {BACKGROUND_LINES})) as log_background",
+        )
     )
-    background = typical.groupBy("code").agg(*named(background=f"max(clues) - sum(lines) + {BACKGROUND_CLUES}"))
+
+
+def _services(listed: DataFrame, typical: DataFrame) -> DataFrame:
+    """What the model knows of each listed ``candidate`` apart from its clues."""
+    backgrounds = (f"coalesce(max(if(kind = '{k}', log_background, null)), 0) as {k}_background" for k in CLUE_COLUMNS)
     service = f"""struct(
-        code, price, price_variance,
-        ln(claim_lines / {all_lines}) as log_prior,
-        ln(background / (clues + {BACKGROUND_CLUES})) as log_background)"""
-    return lookup(typical, background, ["code"]).selectExpr(
-        "kind", "clue", f"{service} as service", "ln(1 + lines / (background * overall_share)) as weight"
+        max(price) as price, max(price_variance) as price_variance, max(ln(claim_lines / all_lines)) as log_prior,
+        {", ".join(backgrounds)})"""
+    with_total = listed.withColumn("all_lines", listed.selectExpr("sum(claim_lines)").scalar())
+    return stack(with_total, typical).groupBy(*named(candidate="code")).agg(*named(service=service))
+
+
+def _best_candidates(scores: DataFrame) -> DataFrame:
+    # A window holds at most one row per listed code.
+    by_score = "over (partition by code order by score desc, candidate)"
+    best = named(
+        suggested_code="max(if(place = 1, candidate, null))",
+        confidence=f"1 / (sum(exp(score - top_score)) + {NO_MATCH_PRIOR} * exp(-max(top_score)))",
+        runner_up_code="max(if(place = 2, candidate, null))",
     )
+    ranked = scores.selectExpr("*", f"row_number() {by_score} as place", f"first(score) {by_score} as top_score")
+    return ranked.groupBy("code").agg(*best)
 
 
 def _log_normal(difference: str, variance: str) -> str:

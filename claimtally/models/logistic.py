@@ -1,11 +1,19 @@
-"""Logistic regression on indicator features, fitted to counted cells rather than to single rows."""
+"""Ridge logistic regression on indicator features, fitted to counted cells rather than to single rows."""
 
 from dataclasses import dataclass
+from math import log
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 
+from claimtally.functions.expressions import literals, named
+
+# Newton's method holds a square matrix with a row per feature.
+NEWTON_MAX_FEATURES = 1000
+MAX_NEWTON_STEPS = 100
+
 
 @dataclass(frozen=True)
 class LogisticFit:
@@ -15,26 +23,77 @@ class LogisticFit:
     coefficients: dict[str, float]
 
 
-def fit_logistic(cells: DataFrame, penalty: float, tolerance: float, max_iterations: int = 1000) -> LogisticFit | None:
+def fit_logistic(
+    cells: DataFrame, penalty: float, tolerance: float = 1e-5, newton_max_features: int = NEWTON_MAX_FEATURES
+) -> LogisticFit:
     """Minimize the mean log loss plus ``penalty`` times the sum of squared coefficients.
 
     Each cell has ``features``, an array of distinct names, and its numbers of ``trials`` and ``successes``.
-    Returns ``None`` unless there are both successes and failures.
+    With few features, Newton's method takes a handful of passes, until a step is below ``tolerance``; the error
+    left is about its square. With many, MLlib's L-BFGS takes over.
     """
-    per_feature = cells.selectExpr("*", "explode_outer(features) as feature")
-    names, successes, failures = per_feature.selectExpr(
-        "sort_array(collect_set(feature))", "max(successes)", "max(trials - successes)"
-    ).collect()[0]
-    if not (successes and failures):
-        return None
+    names, trials, successes = (
+        cells.selectExpr("*", "posexplode(array_prepend(features, null)) as (slot, feature)")
+        .selectExpr("sort_array(collect_set(feature))", *(f"sum(if(slot = 0, {n}, 0))" for n in ("trials", "successes")))
+        .collect()[0]
+    )
+    if not trials:
+        return LogisticFit(0.0, {})
+    if successes in (0, trials):
+        return LogisticFit(log((successes + 0.5) / (trials - successes + 0.5)), dict.fromkeys(names, 0.0))
+    if len(names) <= newton_max_features:
+        intercept, *coefficients = _newton(cells, names, penalty * trials, tolerance)
+    else:
+        intercept, *coefficients = _lbfgs(cells, names, penalty)
+    return LogisticFit(intercept, dict(zip(names, coefficients, strict=True)))
+
+
+def _newton(cells: DataFrame, names: list[str], total_penalty: float, tolerance: float) -> list[float]:
+    # Slot 0 is the intercept, which every cell has and the penalty spares.
+    slots = f"array_prepend(transform(features, name -> int(array_position(array({literals(names)}), name))), 0)"
+    indexed = cells.selectExpr("trials", "successes", f"{slots} as slots")
+    ridge = np.array([0.0] + [total_penalty] * len(names))
+    weights, step, lowest_loss = np.zeros_like(ridge), np.zeros_like(ridge), np.inf
+    for _ in range(MAX_NEWTON_STEPS):
+        trial = weights - step
+        loss, gradient, curvature = _derivatives(indexed, trial)
+        loss += ridge @ trial**2
+        if loss > lowest_loss:
+            step /= 2
+        else:
+            weights, lowest_loss = trial, loss
+            step = np.linalg.solve(curvature + np.diag(2 * ridge), gradient + 2 * ridge * weights)
+        if np.abs(step).max() < tolerance:
+            return (weights - step).tolist()
+    raise ArithmeticError("the logistic regression did not converge")
+
+
+def _derivatives(indexed: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The summed log loss with its gradient and Hessian, from one aggregation over the cells."""
+    margin = f"aggregate(slots, 0D, (total, slot) -> total + array({literals(weights.tolist())})[slot])"
+    terms = named(
+        loss="sum(trials * (greatest(margin, 0) + log1p(exp(-abs(margin)))) - successes * margin)",
+        slope="sum(trials * p - successes)",
+        bend="sum(trials * p * (1 - p))",
+    )
+    entries = (
+        indexed.selectExpr("*", f"{margin} as margin")
+        .selectExpr("*", "1 / (1 + exp(-margin)) as p", "explode(slots) as i", "explode(slots) as j")
+        .groupBy("i", "j")
+        .agg(*terms)
+        .collect()
+    )
+    sums = np.zeros((len(terms), len(weights), len(weights)))
+    for i, j, *values in entries:
+        sums[:, i, j] = values
+    loss, slope, bend = sums
+    return loss[0, 0], slope[0], bend
+
+
+def _lbfgs(cells: DataFrame, names: list[str], penalty: float) -> list[float]:
     outcomes = cells.selectExpr("features", "stack(2, 1D, successes, 0D, trials - successes) as (label, weight)")
-    encoder = CountVectorizerModel.from_vocabulary(names or ["unused"], inputCol="features", outputCol="indicators")
+    encoder = CountVectorizerModel.from_vocabulary(names, inputCol="features", outputCol="indicators")
     model = LogisticRegression(
-        featuresCol="indicators",
-        weightCol="weight",
-        regParam=2 * penalty,
-        standardization=False,
-        tol=tolerance,
-        maxIter=max_iterations,
+        featuresCol="indicators", weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=1000
     ).fit(encoder.transform(outcomes.where("weight > 0")))
-    return LogisticFit(model.intercept, dict(zip(names, model.coefficients.toArray().tolist(), strict=False)))
+    return [model.intercept, *model.coefficients.toArray().tolist()]

@@ -40,27 +40,26 @@ def coded_lines(medical: DataFrame, pharmacy: DataFrame | None = None) -> DataFr
     """Delivered lines in the form that the code checks take.
 
     Adds ``service_date``, ``claim_lines`` (always 1) and three sets of fields: ``own_fields`` that this kind
-    of line has, ``applicable_fields`` that its claim type calls for and ``filled_fields`` that hold a code.
+    of line has, ``applicable_fields`` that its claim type calls for and ``filled_fields`` that hold a code. The
+    fields of the other kind of line are null.
     """
 
     def prepared(lines: DataFrame, fields: Sequence[CodeField], day: str, applicable: str | int) -> DataFrame:
-        added = {
-            "service_date": day,
-            "claim_lines": "1L",
-            "own_fields": field_set(fields),
-            "applicable_fields": applicable,
-            "filled_fields": filled_fields(fields),
-        }
-        return lines.withColumns({name: F.expr(str(value)) for name, value in added.items()})
+        foreign = [field.name for field in ALL_FIELDS if field not in fields]
+        return lines.drop(*set(foreign).intersection(lines.columns)).selectExpr(
+            "*",
+            *(f"string(null) as {name}" for name in foreign),
+            f"{day} as service_date",
+            "1L as claim_lines",
+            f"{field_set(fields)} as own_fields",
+            f"{applicable} as applicable_fields",
+            f"{filled_fields(fields)} as filled_fields",
+        )
 
     lines = prepared(medical, MEDICAL_FIELDS, MEDICAL_SERVICE_DAY, applicable_medical_fields())
     if pharmacy is None:
         return lines
-    pharmacy = pharmacy.drop(*(field.name for field in MEDICAL_FIELDS))
-    return stack(
-        lines.drop(*(field.name for field in PHARMACY_FIELDS)),
-        prepared(pharmacy, PHARMACY_FIELDS, PHARMACY_SERVICE_DAY, field_set(PHARMACY_FIELDS)),
-    )
+    return stack(lines, prepared(pharmacy, PHARMACY_FIELDS, PHARMACY_SERVICE_DAY, field_set(PHARMACY_FIELDS)))
 
 
 def field_codes(

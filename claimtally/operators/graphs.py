@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 
 from claimtally.functions.expressions import named
@@ -16,6 +17,8 @@ from claimtally.sources.workspace import Save, materialize, scratch_space
 
 EDGES_PER_CHUNK = 500_000
 
+_Batches = Iterator[pa.RecordBatch]
+
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Label the nodes of an undirected graph, given as two non-null text columns.
@@ -35,7 +38,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
                 .selectExpr("stack(2, a, b, b, a) as (node, neighbour)")
                 .hint("rebalance", "node")
                 .sortWithinPartitions("node")
-                .mapInPandas(_star_finder(len(levels), edges_per_chunk), "node string, centre string")
+                .mapInArrow(_star_finder(len(levels), edges_per_chunk), "node string, centre string")
             )
             per_node = stars.groupBy("node").agg(*named(centres="sort_array(collect_set(centre))"))
             centres, has_edges = _save_and_count(per_node, "size(centres) > 1", save)
@@ -85,13 +88,15 @@ def _save_and_count(rows: DataFrame, condition: str, save: Save) -> tuple[DataFr
     return saved, observation.get["matches"]
 
 
-def _star_finder(seed: int, edges_per_chunk: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _star_finder(seed: int, edges_per_chunk: int) -> Callable[[_Batches], _Batches]:
     """The task function for one pass. It is self-contained, so executors need not have this package."""
 
-    def stars(edges: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(np.concatenate([edges["node"], edges["neighbour"]]))
-        by_priority = np.argsort(pd.util.hash_array(nodes, hash_key=f"{seed:016d}", categorize=False))
-        left, right = np.split(np.argsort(by_priority)[codes], 2)
+    def stars(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = pa.concat_arrays([batch[side] for side in (0, 1) for batch in chunk]).dictionary_encode()
+        priority = pd.util.hash_array(np.asarray(ends.dictionary), hash_key=f"{seed:016d}", categorize=False)
+        by_priority = np.argsort(priority)
+        nodes = ends.dictionary.take(by_priority)
+        left, right = np.split(np.argsort(by_priority)[ends.indices], 2)
         centre = np.arange(len(nodes))
         while len(left):
             np.minimum.at(centre, np.maximum(left, right), np.minimum(left, right))
@@ -99,16 +104,16 @@ def _star_finder(seed: int, edges_per_chunk: int) -> Callable[[Iterator[pd.DataF
                 centre = centre[centre]
             apart = centre[left] != centre[right]
             left, right = centre[left[apart]], centre[right[apart]]
-        return pd.DataFrame({"node": nodes[by_priority], "centre": nodes[by_priority][centre]})
+        return pa.record_batch({"node": nodes, "centre": nodes.take(centre)})
 
-    def find_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        chunk: list[pd.DataFrame] = []
+    def find_stars(batches: _Batches) -> _Batches:
+        chunk: list[pa.RecordBatch] = []
         for batch in batches:
             chunk.append(batch)
             if sum(map(len, chunk)) >= edges_per_chunk:
-                yield stars(pd.concat(chunk))
+                yield stars(chunk)
                 chunk = []
         if chunk:
-            yield stars(pd.concat(chunk))
+            yield stars(chunk)
 
     return find_stars

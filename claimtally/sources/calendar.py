@@ -21,9 +21,11 @@ class Calendar:
     @classmethod
     def from_table(cls, days: DataFrame) -> "Calendar":
         """Take the range from a table with one ``full_date`` per day; refuse one with days missing or to spare."""
-        dates = days.selectExpr("cast(full_date as date) as day")
-        first_day, last_day, day_count = dates.selectExpr("min(day)", "max(day)", "count(*)").collect()[0]
-        if first_day is None or day_count != (last_day - first_day).days + 1:
+        # A calendar has a few thousand rows, which are not worth a shuffle.
+        dates = days.selectExpr("cast(full_date as date) as day").coalesce(1)
+        figures = dates.selectExpr("min(day)", "max(day)", "count(*)", "size(collect_set(day))")
+        first_day, last_day, row_count, day_count = figures.collect()[0]
+        if first_day is None or not row_count == day_count == (last_day - first_day).days + 1:
             raise ValueError("the calendar must hold each day from its first to its last exactly once")
         return cls(first_day, last_day)
 
