@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtally.functions.dates import quarter_label
-from claimtally.functions.expressions import sums
-from claimtally.operators.groups import GROUP_MONTH, PERSON_MONTH, dated_enrollment, dated_lines
+from claimtally.operators.groups import GROUP_MONTH, dated_enrollment, dated_lines, person_month_counts
 from claimtally.operators.joins import lookup, stack
 from claimtally.operators.summary import (
     MATCH_MONTH,
@@ -38,7 +37,7 @@ class SummaryStore:
         if self._summary.holds(load_id):
             return
         enrollment, lines = dated_enrollment(member_months, self._calendar), dated_lines(medical, self._calendar)
-        self._facts.append(stack(member_facts(enrollment), claim_facts(lines)), load_id)
+        self._facts.append(stack(person_month_counts(enrollment), claim_facts(lines)), load_id)
         with scratch_space(self._spark) as save:
             self._update_cells(load_id, stack(enrollment.select(*GROUP_MONTH), lines.select(*GROUP_MONTH)), save)
             self._update_summary(load_id, save)
@@ -71,5 +70,5 @@ class SummaryStore:
 
 
 def _cells_of(facts: DataFrame) -> DataFrame:
-    members = facts.where("member_months is not null").groupBy(*PERSON_MONTH).agg(*sums("member_months"))
-    return summary_cells(members, facts.where("claim_lines is not null").drop("member_months"))
+    members = member_facts(facts.where("member_months is not null"), rows="member_months")
+    return summary_cells(members, facts.where("claim_lines is not null"))

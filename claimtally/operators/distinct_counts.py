@@ -1,66 +1,70 @@
-"""Exact distinct members and claims over more than one month, which the monthly counts cannot be added up to."""
+"""Exact distinct members and claims over more than one month, which the monthly counts cannot be added up to.
+
+Each member, claimant and claim is reduced to the set of months in which it appears in a group. Very many share the
+same set, so they are pooled before anything is repeated per roll-up or period.
+"""
 
 from pyspark.sql import DataFrame
 
-from claimtally.functions.dates import month_at, month_index, year_of
+from claimtally.functions.dates import month_at
 from claimtally.functions.expressions import named, ratio, sums
 from claimtally.operators.groups import GROUP, GROUP_MONTH
-from claimtally.operators.summary import distinct_entities, entities, entity_totals
-
-CUBE_DIMENSIONS = (*GROUP, "service_year")
+from claimtally.operators.summary import entities, entity_totals
+from claimtally.sources.calendar import Calendar
 
 _ADDITIVE = ("row_count", "paid_amount")
 _PMPM = {"pmpm_paid": ratio("paid_amount", "member_months")}
 
 
-def yearly_cube(members: DataFrame, claims: DataFrame) -> DataFrame:
-    """Totals for every subset of feed, payer, plan and year; ``rolled_up`` has a bit for each one left out.
+def yearly_cube(members: DataFrame, claims: DataFrame, calendar: Calendar) -> DataFrame:
+    """Totals for every subset of feed, payer, plan and year; ``rolled_up`` adds 8, 4, 2 and 1 for those left out.
 
-    Most claims lie in a single cell of the cube and so count once in each of its 16 roll-ups. Those are added
-    up first, and only the entities that span several cells are carried into the roll-ups one by one.
+    Only the few entities that appear in several groups are carried into the roll-ups one by one.
     """
-    # A claim id names a claim only within its feed, a person id the same person everywhere.
-    identity = named(entity_feed="if(kind = 'claim', data_source, null)", service_year=year_of())
-    entity = ("entity_id", "entity_feed", "kind")
-    per_cell = entities(members, claims).groupBy("entity_id", "kind", *GROUP, *identity).agg(*sums(*_ADDITIVE))
     pooled = (
-        per_cell.selectExpr("*", f"count(*) over (partition by {', '.join(entity)}) > 1 as spans_cells")
-        .groupBy(*named(shared_id="if(spans_cells, entity_id, null)"), "entity_feed", "kind", *CUBE_DIMENSIONS)
-        .agg(*named(pooled_entities="count(entity_id)"), *sums(*_ADDITIVE))
+        _appearances(members, claims, calendar)
+        # A claim id names a claim only within its feed, a person id the same person everywhere.
+        .selectExpr("*", "if(kind = 'claim', data_source, null) as entity_feed")
+        .selectExpr("*", "count(*) over (partition by entity_id, entity_feed, kind) as group_count")
+        .groupBy(
+            *named(shared_id="if(group_count > 1, entity_id, null)"),
+            "entity_feed",
+            "kind",
+            *GROUP,
+            *named(years="array_distinct(transform(months, month -> int(month div 12)))"),
+        )
+        .agg(*named(pooled="count(entity_id)"), *sums(*_ADDITIVE))
+    )
+    bits = dict(zip(GROUP, (8, 4, 2), strict=True))
+    cell = named(
+        rolled_up="left_out + if(service_year is null, 1, 0)",
+        **{column: f"if((left_out & {bit}) = 0, {column}, null)" for column, bit in bits.items()},
     )
-    bits = {dimension: 1 << position for position, dimension in enumerate(reversed(CUBE_DIMENSIONS))}
-    rolled = {dimension: f"if((rolled_up & {bits[dimension]}) = 0, {dimension}, null)" for dimension in CUBE_DIMENSIONS}
-    totals = entity_totals("if(shared_id is null, pooled_entities, 1)")
     return (
-        pooled.selectExpr("*", f"explode(sequence(0, {sum(bits.values())})) as rolled_up")
-        .groupBy("shared_id", "entity_feed", "kind", "rolled_up", *named(**rolled))
-        .agg(*sums("pooled_entities", *_ADDITIVE))
-        .groupBy("rolled_up", *CUBE_DIMENSIONS)
-        .agg(*named(**_or_zero(totals)))
+        pooled.selectExpr(
+            "*",
+            f"explode(sequence(0, {sum(bits.values())}, 2)) as left_out",
+            "explode(array_append(years, null)) as service_year",
+        )
+        .groupBy("shared_id", "entity_feed", "kind", *cell, "service_year")
+        .agg(*sums("pooled", *_ADDITIVE))
+        .groupBy("rolled_up", *GROUP, "service_year")
+        .agg(*named(**_or_zero(entity_totals("if(shared_id is null, pooled, 1)"))))
         .select("*", *named(**_PMPM))
     )
 
 
-def trailing_summary(members: DataFrame, claims: DataFrame, months: int = 12) -> DataFrame:
-    """Totals per group over each month with enrollment and the months before it, ``months`` in all.
-
-    Within a period an entity counts at its first appearance, that is, once its previous appearance has
-    dropped out of the period. Appearances are tallied by that moment, and only the tallies are then repeated
-    for each period.
-    """
-    previous = f"lag(month) over (partition by entity_id, kind, {', '.join(GROUP)} order by month)"
-    tallies = (
-        distinct_entities(members, claims)
-        .selectExpr("*", f"{month_index()} as month")
-        .selectExpr("*", f"greatest(month, {previous} + {months}) as counts_from")
-        .groupBy(*GROUP, "kind", "month", "counts_from")
-        .agg(*named(appearances="count(entity_id)"), *sums(*_ADDITIVE))
-    )
-    totals = _or_zero(entity_totals("if(period_end >= counts_from, appearances, 0)"))
+def trailing_summary(members: DataFrame, claims: DataFrame, calendar: Calendar, length: int = 12) -> DataFrame:
+    """Totals per group over each month with enrollment and the months before it, ``length`` in all."""
+    period_ends = f"array_distinct(flatten(transform(months, month -> sequence(month, month + {length - 1}))))"
+    enrolled_months = "collect_set(if(kind = 'member' and row_count > 0, months[0], null))"
     periods = (
-        tallies.selectExpr("*", f"explode(sequence(month, month + {months - 1})) as period_end")
+        _appearances(members, claims, calendar)
+        .groupBy(*GROUP, "kind", "months")
+        .agg(*named(pooled="count(entity_id)"), *sums(*_ADDITIVE))
+        .selectExpr("*", f"explode({period_ends}) as period_end")
         .groupBy(*GROUP, "period_end")
-        .agg(*named(enrolled_months="collect_set(if(kind = 'member', month, null))", **totals))
+        .agg(*named(enrolled_months=enrolled_months, **_or_zero(entity_totals("pooled"))))
         .where("array_contains(enrolled_months, period_end)")
         .select("*", *named(year_month_int=month_at("period_end"), months_covered="size(enrolled_months)"))
     )
@@ -68,5 +72,17 @@ def trailing_summary(members: DataFrame, claims: DataFrame, months: int = 12) ->
     return periods.select(*GROUP_MONTH, *figures, *named(**_PMPM))
 
 
+def _appearances(members: DataFrame, claims: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each entity's ``months`` per group, and rows without an entity that hold one month's additive totals."""
+    per_entity, per_month = ("entity_id", "kind", *GROUP), ("kind", *GROUP, "single_month")
+    totals = {column: f"if(single_month is null, null, sum({column}))" for column in _ADDITIVE}
+    return (
+        entities(members, claims)
+        .selectExpr("*", "year_month_int as single_month")
+        .groupingSets([per_entity, per_month], *per_entity, "single_month")
+        .agg(*named(months=calendar.distinct_months(), **totals))
+    )
+
+
 def _or_zero(totals: dict[str, str]) -> dict[str, str]:
     return {name: f"coalesce({total}, 0)" for name, total in totals.items()}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from claimtally.functions.dates import month_at, month_index
+from claimtally.functions.dates import month_at
 from claimtally.functions.expressions import named, sums
 from claimtally.operators.groups import (
     BY_GROUP,
@@ -12,8 +12,9 @@ from claimtally.operators.groups import (
     dated_enrollment,
     fill_months,
     grouped_enrollment,
+    person_month_counts,
 )
-from claimtally.operators.summary import MATCH_GROUP, member_facts, with_match_keys
+from claimtally.operators.summary import MATCH_GROUP, with_match_keys
 from claimtally.sources.calendar import Calendar
 
 
@@ -23,7 +24,7 @@ def months_per_person(member_months: DataFrame, calendar: Calendar) -> DataFrame
     The array is never longer than the calendar, however many rows a person has.
     """
     enrollment = grouped_enrollment(member_months, calendar).where("person_id is not null")
-    return enrollment.groupBy("person_id", *GROUP).agg(*named(months=f"sort_array(collect_set({month_index()}))"))
+    return enrollment.groupBy("person_id", *GROUP).agg(*named(months=calendar.distinct_months()))
 
 
 def coverage_spans(member_months: DataFrame, calendar: Calendar) -> DataFrame:
@@ -73,7 +74,7 @@ def conflicts(member_months: DataFrame, calendar: Calendar) -> DataFrame:
     enrollment = dated_enrollment(member_months, calendar).where(all_present(("person_id", "data_source")))
     # Repeats are collapsed first, so a window holds at most one row per group.
     doubled = (
-        member_facts(enrollment)
+        person_month_counts(enrollment)
         .selectExpr("*", f"sum(member_months) over (partition by {', '.join(key)}) as enrollment_rows")
         .where("enrollment_rows > 1")
     )

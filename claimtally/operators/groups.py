@@ -43,6 +43,11 @@ def grouped_lines(lines: DataFrame, calendar: Calendar, day: str = MEDICAL_SERVI
     return merge_blanks(dated_lines(lines, calendar, day)).where("data_source is not null")
 
 
+def person_month_counts(enrollment: DataFrame) -> DataFrame:
+    """Dated enrollment with its repeats collapsed into ``member_months``."""
+    return enrollment.groupBy(*PERSON_MONTH).agg(F.count("*").alias("member_months"))
+
+
 def all_present(columns: Sequence[str]) -> str:
     """The condition that none of the columns is null."""
     return "(" + " and ".join(f"{column} is not null" for column in columns) + ")"

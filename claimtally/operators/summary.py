@@ -12,9 +12,10 @@ The work is done in three steps, which the incremental refresh and the distinct
 
 from pyspark.sql import DataFrame
 
-from claimtally.functions.dates import month_label
+from claimtally.functions.dates import month_label, year_of
 from claimtally.functions.expressions import MONEY, money, named, ratio, sums
 from claimtally.operators.groups import (
+    GROUP,
     GROUP_MONTH,
     PERSON_MONTH,
     all_present,
@@ -35,10 +36,13 @@ SUMMARY_RATIOS = {
     "avg_paid_per_claim": ratio("paid_amount", "claims"),
 }
 
+ENTITY = ("entity_id", "kind", *GROUP_MONTH)
+
 # The columns on which rows match, whichever way they spell a missing payer or plan.
 MATCH_GROUP = ("data_source", "payer_key", "plan_key")
 MATCH_MONTH = (*MATCH_GROUP, "year_month_int")
-_MATCH_PERSON = ("person_id", *MATCH_MONTH)
+_MATCH_PERSON = ("person_id", *MATCH_GROUP, "service_year")
+_SERVICE_YEAR = f"{year_of()} as service_year"
 _CAN_MATCH = all_present(("data_source", "person_id"))
 
 
@@ -51,21 +55,24 @@ def monthly_summary(member_months: DataFrame, medical: DataFrame, calendar: Cale
 
 def enrolled_lines(member_months: DataFrame, medical: DataFrame, calendar: Calendar) -> DataFrame:
     """The claim lines behind the summary; ``times_counted`` is the number of spellings that enroll each."""
-    spelling = "shiftleft(1, if(payer is null, 2, 0) + if(plan is null, 1, 0))"
+    # Each month of a year has four bits, one per way of spelling a missing payer and plan.
+    month_bits = "4 * (year_month_int % 100)"
+    spelling = "if(payer is null, 2, 0) + if(plan is null, 1, 0)"
     enrolled = (
-        with_match_keys(dated_enrollment(member_months, calendar))
+        with_match_keys(dated_enrollment(member_months, calendar).selectExpr("*", _SERVICE_YEAR))
         .groupBy(*_MATCH_PERSON)
-        .agg(*named(times_counted=f"bit_count(bit_or({spelling}))"))
+        .agg(*named(spellings=f"bit_or(shiftleft(1L, {month_bits} + {spelling}))"))
     )
-    lines = with_match_keys(dated_lines(medical, calendar).where(_CAN_MATCH))
-    return lookup(lines, enrolled, _MATCH_PERSON, "inner").selectExpr(
+    lines = with_match_keys(dated_lines(medical, calendar).where(_CAN_MATCH).selectExpr("*", _SERVICE_YEAR))
+    matched = lookup(lines, enrolled, _MATCH_PERSON, "inner").selectExpr(
         *GROUP_MONTH,
         "person_id",
         "claim_id",
         "claim_line_number",
         "coalesce(paid_amount, 0) as paid_amount",
-        "times_counted",
+        f"bit_count(shiftright(spellings, {month_bits}) & 15) as times_counted",
     )
+    return matched.where("times_counted > 0")
 
 
 def with_match_keys(rows: DataFrame) -> DataFrame:
@@ -73,9 +80,14 @@ def with_match_keys(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "coalesce(payer, '') as payer_key", "coalesce(plan, '') as plan_key")
 
 
-def member_facts(enrollment: DataFrame) -> DataFrame:
-    """Dated enrollment collapsed to one row per person, group and month."""
-    return enrollment.groupBy(*PERSON_MONTH).agg(*named(member_months="count(*)"))
+def member_facts(enrollment: DataFrame, rows: str = "1") -> DataFrame:
+    """Dated enrollment collapsed to one row per person, group and year, so that claims meet a small table.
+
+    ``monthly_rows`` holds the enrollment rows of each of the twelve months; an input row stands for ``rows``.
+    """
+    counts = ", ".join(f"sum(if(year_month_int % 100 = {month}, {rows}, 0))" for month in range(1, 13))
+    per_year = enrollment.selectExpr("*", _SERVICE_YEAR).groupBy("person_id", *GROUP, "service_year")
+    return per_year.agg(*named(monthly_rows=f"array({counts})"))
 
 
 def claim_facts(lines: DataFrame) -> DataFrame:
@@ -98,13 +110,15 @@ def entities(members: DataFrame, claims: DataFrame) -> DataFrame:
     ``kind`` is ``member``, ``claim`` or ``claimant`` (a member with an enrolled claim) and ``entity_id`` its
     identifier. ``row_count`` holds a member's enrollment rows or a claim's lines, ``paid_amount`` a claim's cost.
     """
-    return stack(_member_entities(members), claim_entities(members, claims))
+    return stack(member_entities(members), claim_entities(members, claims))
 
 
-def distinct_entities(members: DataFrame, claims: DataFrame) -> DataFrame:
-    """Like :func:`entities`, with one row per entity, group and month."""
-    claimed = claim_entities(members, claims).groupBy("entity_id", "kind", *GROUP_MONTH)
-    return stack(_member_entities(members), claimed.agg(*sums("row_count", "paid_amount")))
+def member_entities(members: DataFrame) -> DataFrame:
+    """The members among :func:`entities`, each once per group and month."""
+    months = members.selectExpr("*", "posexplode(monthly_rows) as (slot, row_count)").where("row_count > 0")
+    return months.selectExpr(
+        *GROUP, "service_year * 100 + slot + 1 as year_month_int", "'member' as kind", "person_id as entity_id", "row_count"
+    )
 
 
 def claim_entities(members: DataFrame, claims: DataFrame) -> DataFrame:
@@ -112,18 +126,23 @@ def claim_entities(members: DataFrame, claims: DataFrame) -> DataFrame:
 
     A claim keeps its own spelling of the group, a claimant that of the enrollment.
     """
-    # With all its columns in use here too, the shuffle behind ``members`` is shared with the member count.
     enrolled = with_match_keys(members).withColumnsRenamed({"payer": "enrolled_payer", "plan": "enrolled_plan"})
-    return lookup(with_match_keys(claims), enrolled, _MATCH_PERSON, "inner").selectExpr(
+    matched = lookup(with_match_keys(claims).selectExpr("*", _SERVICE_YEAR), enrolled, _MATCH_PERSON, "inner")
+    return matched.where("element_at(monthly_rows, year_month_int % 100) > 0").selectExpr(
         "data_source",
         "year_month_int",
         f"""stack(2,
             'claim', payer, plan, claim_id, claim_lines, cast(paid_amount as {MONEY}),
-            'claimant', enrolled_payer, enrolled_plan, person_id, member_months, null
+            'claimant', enrolled_payer, enrolled_plan, person_id, null, null
         ) as (kind, payer, plan, entity_id, row_count, paid_amount)""",
     )
 
 
+def distinct_claim_entities(members: DataFrame, claims: DataFrame) -> DataFrame:
+    """Like :func:`claim_entities`, with one row per entity, group and month."""
+    return claim_entities(members, claims).groupBy(*ENTITY).agg(*sums("row_count", "paid_amount"))
+
+
 def entity_totals(entity_count: str = "if(entity_id is null, 0, 1)") -> dict[str, str]:
     """The aggregates that turn entities into the summary's counts; a kind without rows gives null.
 
@@ -141,7 +160,8 @@ def entity_totals(entity_count: str = "if(entity_id is null, 0, 1)") -> dict[str
 
 def summary_cells(members: DataFrame, claims: DataFrame) -> DataFrame:
     """The counts of each group, as spelled, and month that has enrollment or enrolled claims."""
-    return distinct_entities(members, claims).groupBy(*GROUP_MONTH).agg(*named(**entity_totals()))
+    distinct = stack(member_entities(members), distinct_claim_entities(members, claims))
+    return distinct.groupBy(*GROUP_MONTH).agg(*named(**entity_totals()))
 
 
 def summary_report(cells: DataFrame) -> DataFrame:
@@ -166,7 +186,3 @@ def summary_report(cells: DataFrame) -> DataFrame:
         *(f"coalesce({count}, 0) as {count}" for count in SUMMARY_COUNTS),
     )
     return counts.select("*", *named(**SUMMARY_RATIOS))
-
-
-def _member_entities(members: DataFrame) -> DataFrame:
-    return members.selectExpr(*GROUP_MONTH, "'member' as kind", "person_id as entity_id", "member_months as row_count")

@@ -14,12 +14,14 @@ PAID_THROUGH = date(2024, 12, 31)
 
 def yearly_summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct members and claims, with cost, for every combination of feed, payer, plan and year."""
-    return distinct_counts.yearly_cube(*_facts(Warehouse(spark, data_dir)))
+    warehouse = Warehouse(spark, data_dir)
+    return distinct_counts.yearly_cube(*_facts(warehouse), warehouse.calendar)
 
 
 def rolling_12_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrollment, exact distinct members and claims, and cost over each group's trailing twelve months."""
-    return distinct_counts.trailing_summary(*_facts(Warehouse(spark, data_dir)), months=12)
+    warehouse = Warehouse(spark, data_dir)
+    return distinct_counts.trailing_summary(*_facts(warehouse), warehouse.calendar, length=12)
 
 
 def summary_period_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from claimtally.functions.dates import month_of
+from claimtally.functions.dates import month_index, month_of
 
 
 @dataclass(frozen=True)
@@ -41,3 +41,17 @@ class Calendar:
     def month_of(self, day: str) -> str:
         """The month of a date; null outside the calendar."""
         return f"if({self.has_day(day)}, {month_of(day)}, null)"
+
+    def distinct_months(self) -> str:
+        """An aggregate: the sorted indexes of the distinct months in ``year_month_int``, all of this calendar.
+
+        The months are gathered as bits in a few integers. Unlike ``collect_set``, that fits Spark's fast hash
+        aggregation, which needs no sort however many groups there are.
+        """
+        first, last = (day.year * 12 + day.month - 1 for day in (self.first_day, self.last_day))
+        words = ", ".join(
+            f"bit_or(if({month_index()} div 64 = {word}, shiftleft(1L, {month_index()} % 64), 0))"
+            for word in range(first // 64, last // 64 + 1)
+        )
+        span = f"sequence(min({month_index()}), max({month_index()}))"
+        return f"filter({span}, month -> bit_get(array({words})[month div 64 - {first // 64}], month % 64) = 1)"

@@ -2,17 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtally.functions.dates import quarter_label
+from claimtally.functions.dates import quarter_label, year_of
 from claimtally.functions.expressions import money, named, ratio, sums
 from claimtally.operators.groups import GROUP_MONTH, grouped_enrollment, grouped_lines
 from claimtally.operators.joins import lookup, stack
-from claimtally.operators.summary import claim_entities, claim_facts, entity_totals, member_facts
+from claimtally.operators.summary import (
+    ENTITY,
+    claim_facts,
+    distinct_claim_entities,
+    entity_totals,
+    member_entities,
+    member_facts,
+)
 from claimtally.sources.calendar import Calendar
 from claimtally.sources.stored_table import StoredTable
 from claimtally.sources.workspace import scratch_space
 
-_ENTITY = ("entity_id", "kind", *GROUP_MONTH)
-
 
 class ClaimTotalsStore:
     """Enrolled claims, lines, cost and claimants per group and month.
@@ -25,9 +30,9 @@ class ClaimTotalsStore:
         self._spark = spark
         self._member_months = member_months
         self._calendar = calendar
-        self._members, self._counted, self._totals = (
-            StoredTable(spark, f"{location}/{name}", quarter_label()) for name in ("members", "counted", "totals")
-        )
+        self._members = StoredTable(spark, f"{location}/members", "service_year")
+        self._counted = StoredTable(spark, f"{location}/counted", quarter_label())
+        self._totals = StoredTable(spark, f"{location}/totals", quarter_label())
 
     def apply(self, load_id: str, medical: DataFrame) -> None:
         """Add a batch of core claim lines."""
@@ -38,12 +43,12 @@ class ClaimTotalsStore:
         with scratch_space(self._spark) as save:
             claims = save(claim_facts(grouped_lines(medical, self._calendar)))
             quarters = self._totals.partitions_of(claims)
-            members = self._members.read(quarters)
-            found = save(claim_entities(members, claims).groupBy(*_ENTITY).agg(*sums("row_count", "paid_amount")))
-            found = self._marked_if_new(found, quarters)
+            years = self._members.partitions_of(claims.selectExpr(f"{year_of()} as service_year"))
+            members = self._members.read(years)
+            found = self._marked_if_new(save(distinct_claim_entities(members, claims)), quarters)
             # The totals go first: after a stop in between, the batch must still find its entities uncounted.
             self._totals.replace(self._updated_totals(found, members, quarters), quarters, load_id)
-            self._counted.append(found.where("is_new").select(*_ENTITY), load_id)
+            self._counted.append(found.where("is_new").select(*ENTITY), load_id)
 
     def read(self) -> DataFrame:
         """The figures of every group and month with enrolled lines."""
@@ -52,12 +57,12 @@ class ClaimTotalsStore:
     def _marked_if_new(self, found: DataFrame, quarters: list[str]) -> DataFrame:
         if not self._counted.exists:
             return found.selectExpr("*", "entity_id is not null as is_new")
-        known = lookup(self._counted.read(quarters), found.select(*_ENTITY), _ENTITY, "left_semi")
-        marked = lookup(found, known.selectExpr("*", "true as known"), _ENTITY)
+        known = lookup(self._counted.read(quarters), found.select(*ENTITY), ENTITY, "left_semi")
+        marked = lookup(found, known.selectExpr("*", "true as known"), ENTITY)
         return marked.selectExpr("*", "entity_id is not null and known is null as is_new")
 
     def _updated_totals(self, found: DataFrame, members: DataFrame, quarters: list[str]) -> DataFrame:
-        parts = [members, found.groupBy(*GROUP_MONTH).agg(*named(**entity_totals("int(is_new)")))]
+        parts = [stack(member_entities(members), found).groupBy(*GROUP_MONTH).agg(*named(**entity_totals("int(is_new)")))]
         if self._totals.exists:
             parts.append(self._totals.read(quarters).drop("member_months"))
         totals = stack(*parts).groupBy(*GROUP_MONTH).agg(
