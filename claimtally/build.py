@@ -35,14 +35,18 @@ def all_lines(warehouse: Warehouse) -> DataFrame:
 def summary_of(warehouse: Warehouse, selection: Selection = EVERYTHING) -> DataFrame:
     """The selected rows of the monthly summary, computed from only the input rows that they depend on."""
     needed = selection.with_both_blanks()
-    member_months, medical = needed.apply(warehouse.member_months), needed.apply(warehouse.core_medical)
-    return selection.apply(monthly_summary(member_months, medical, warehouse.calendar))
+    member_months, medical, calendar = run_together(
+        warehouse.spark, lambda: warehouse.member_months, lambda: warehouse.core_medical, lambda: warehouse.calendar
+    )
+    return selection.apply(monthly_summary(needed.apply(member_months), needed.apply(medical), calendar))
 
 
 def validity_of(warehouse: Warehouse, selection: Selection = EVERYTHING, per_listing: bool = True) -> DataFrame:
     """The selected rows of the code validity table."""
-    lines = selection.apply(all_lines(warehouse))
-    return monthly_validity(lines, warehouse.code_lists, warehouse.calendar, per_listing)
+    lines, lists, calendar = run_together(
+        warehouse.spark, lambda: all_lines(warehouse), lambda: warehouse.code_lists, lambda: warehouse.calendar
+    )
+    return monthly_validity(selection.apply(lines), lists, calendar, per_listing)
 
 
 def run_stamp(last_run: str | None = None) -> str:

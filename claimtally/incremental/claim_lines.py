@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtally.functions.dates import MEDICAL_SERVICE_DAY, month_of, quarter_label
+from claimtally.functions.dates import month_of, quarter_label
 from claimtally.functions.expressions import named
-from claimtally.operators.groups import CLAIM_LINE, all_present
+from claimtally.operators.groups import all_present
 from claimtally.operators.joins import stack
 from claimtally.sources.stored_table import StoredTable
 from claimtally.sources.workspace import scratch_space
 
-_KEY = list(CLAIM_LINE)
+_KEY = ["claim_id", "claim_line_number", "data_source"]
 _PRECEDENCE = ("ingest_datetime", "paid_amount")
 _HISTORY = {"first_ingested": "min(first_ingested)", "deliveries": "sum(deliveries)"}
 
@@ -22,7 +22,7 @@ class ClaimLineStore:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._lines = StoredTable(spark, f"{location}/lines", quarter_label(month_of(MEDICAL_SERVICE_DAY)))
+        self._lines = StoredTable(spark, f"{location}/lines", quarter_label(month_of("ingest_datetime")))
         self._quarantine = StoredTable(spark, f"{location}/quarantine")
 
     def apply(self, load_id: str, medical: DataFrame) -> None:
@@ -38,7 +38,7 @@ class ClaimLineStore:
         with scratch_space(self._spark) as save:
             loaded = save(loaded)
             keys = loaded.select(*_KEY)
-            # Only quarters that hold an earlier version are rewritten; new lines are simply added to theirs.
+            # Only the quarters that hold an earlier version are rewritten, and corrections mostly follow soon.
             touched = self._lines.partitions_of(self._lines.read().join(keys, _KEY, "left_semi"))
             stored = self._lines.read(touched)
             updated = _latest(stack(loaded, stored.join(keys, _KEY, "left_semi")))

@@ -8,9 +8,10 @@ value is as rare or rarer, so a rare value stands out only where rare values are
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimtally.functions.expressions import literal, literals, named
-from claimtally.functions.fields import fields_of
+from claimtally.functions.expressions import literal, literals, named, ratio
+from claimtally.functions.fields import INSTITUTIONAL, PROFESSIONAL, fields_of
 from claimtally.operators.groups import CLAIM, all_present
 from claimtally.operators.joins import lookup, stack
 from claimtally.sources.workspace import materialize
@@ -30,12 +31,13 @@ class Signal:
     value_system: str | None = None
 
 
-def _power_of_two_below(amount: str) -> str:
-    return f"cast(pow(2, floor(log2({amount}))) as string)"
+def _band(amount: str) -> str:
+    """The power of two at or below a positive amount, such as ``2^7``."""
+    return f"concat('2^', floor(log2({amount})))"
 
 
 def _charge_signal(claim_type: str) -> Signal:
-    band = f"if(claim_type = '{claim_type}', {_power_of_two_below('charge_amount')}, null)"
+    band = f"if(claim_type = '{claim_type}', {_band('charge_amount')}, null)"
     return Signal(f"{claim_type}_charge_for_service", "hcpcs_code", band, _SERVICES)
 
 
@@ -43,9 +45,9 @@ LINE_SIGNALS = (
     Signal("diagnosis_for_service", "hcpcs_code", "diagnosis_code_1", _SERVICES, "icd_10_cm"),
     Signal("department_for_service", "hcpcs_code", "revenue_center_code", _SERVICES, "revenue_center"),
     Signal("setting_for_service", "hcpcs_code", "place_of_service_code", _SERVICES, "place_of_service"),
-    _charge_signal("institutional"),
-    _charge_signal("professional"),
-    Signal("paid_share_in_feed", "data_source", _power_of_two_below("abs(try_divide(double(paid_amount), charge_amount))")),
+    _charge_signal(INSTITUTIONAL),
+    _charge_signal(PROFESSIONAL),
+    Signal("paid_share_in_feed", "data_source", _band(ratio("abs(paid_amount)", "charge_amount"))),
 )
 PROVIDER_SIGNALS = (
     Signal("provider_kind_in_role", "role", "entity_type"),
@@ -60,31 +62,33 @@ def score_claims(medical: DataFrame, code_sets: DataFrame, providers: DataFrame)
     rare. A claim with nothing to judge scores 0.
     """
     lines = medical.where(all_present(CLAIM))
-    observed = stack(_observe(lines, LINE_SIGNALS), _observe(_claim_providers(lines, providers), PROVIDER_SIGNALS))
-    # Counting claims and not lines keeps a long claim from making its own values look common.
-    observations = materialize(observed.distinct())
-    rarest = "min_by(struct(signal, context, value), (tail_share, signal, context, value))"
-    return (
-        lookup(observations, _tail_shares(observations, code_sets), _OBSERVATION)
+    observations = stack(_observe(lines, LINE_SIGNALS), _observe(_claim_providers(lines, providers), PROVIDER_SIGNALS))
+    # Numbered from the rarest on, an observation travels with its claims as a single integer.
+    ordered = materialize(_tail_shares(observations, code_sets)).orderBy("tail_share", *_OBSERVATION)
+    model = materialize(ordered.withColumn("rarity_rank", F.monotonically_increasing_id()))
+    per_claim = (
+        lookup(observations, model.drop("tail_share"), _OBSERVATION)
         .groupBy(*CLAIM)
-        .agg(
-            *named(
-                observations="count(tail_share)",
-                unusual_score="coalesce(abs(log10(-expm1(count(tail_share) * log1p(-min(tail_share))))), 0)",
-                rarest=f"{rarest} filter (where tail_share < 1)",
-            )
-        )
-        .select(*CLAIM, "observations", "unusual_score", "rarest.*")
+        .agg(*named(observations=_estimated_count("rarity_rank"), rarity_rank="min(rarity_rank)"))
+    )
+    return lookup(per_claim, model.where("tail_share < 1"), ["rarity_rank"]).selectExpr(
+        *CLAIM,
+        "observations",
+        "coalesce(abs(log10(-expm1(observations * log1p(-tail_share)))), 0) as unusual_score",
+        "signal",
+        "context",
+        "value",
     )
 
 
+def _estimated_count(value: str) -> str:
+    """A distinct count that is nearly exact when small, where it matters, and needs no shuffle of its own."""
+    return f"approx_count_distinct({value}, 0.1)"
+
+
 def _observe(rows: DataFrame, signals: tuple[Signal, ...]) -> DataFrame:
-    """The rows' observations; a row without any gives one that is all null, so that its claim is still reported."""
-    each = ", ".join(
-        f"struct({literal(signal.name)} as signal, {signal.context} as context, {signal.value} as value)"
-        for signal in signals
-    )
-    return rows.selectExpr(*CLAIM, f"inline_outer(filter(array({each}), seen -> seen.context <> '' and seen.value <> ''))")
+    each = ", ".join(f"{literal(signal.name)}, {signal.context}, {signal.value}" for signal in signals)
+    return rows.selectExpr(*CLAIM, f"stack({len(signals)}, {each}) as (signal, context, value)")
 
 
 def _claim_providers(lines: DataFrame, providers: DataFrame) -> DataFrame:
@@ -99,7 +103,9 @@ def _claim_providers(lines: DataFrame, providers: DataFrame) -> DataFrame:
 
 
 def _tail_shares(observations: DataFrame, code_sets: DataFrame) -> DataFrame:
-    counts = observations.where("signal is not null").groupBy(*_OBSERVATION).agg(*named(claims="count(*)"))
+    # Counting claims and not lines keeps a long claim from making its own values look common.
+    claims = _estimated_count(f"xxhash64({', '.join(CLAIM)})")
+    counts = observations.where("context <> '' and value <> ''").groupBy(*_OBSERVATION).agg(*named(claims=claims))
     listed = code_sets.where("code_system is not null").selectExpr("code", "code_system", "true as listed").distinct()
     for side in ("context", "value"):
         systems = [(signal.name, getattr(signal, f"{side}_system")) for signal in LINE_SIGNALS + PROVIDER_SIGNALS]
@@ -109,4 +115,4 @@ def _tail_shares(observations: DataFrame, code_sets: DataFrame) -> DataFrame:
     # A context has no more values than a code list has codes, or than there are specialties or amount bands.
     context = "partition by context, signal"
     tail_share = f"sum(claims) over ({context} order by claims) / sum(claims) over ({context}) as tail_share"
-    return materialize(counts.selectExpr(*_OBSERVATION, tail_share))
+    return counts.selectExpr(*_OBSERVATION, tail_share)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from claimtally.functions.dates import MEDICAL_SERVICE_DAY
 from claimtally.functions.expressions import is_filled, money, named
 from claimtally.operators.groups import CLAIM, all_present
-from claimtally.operators.joins import lookup
+from claimtally.operators.joins import salted_lookup
 from claimtally.operators.ranking import number_copies, with_preceding_total
 from claimtally.operators.summary import with_match_keys
 from claimtally.sources.calendar import Calendar
@@ -50,7 +50,7 @@ def split_claims(medical: DataFrame, calendar: Calendar) -> DataFrame:
     totals = {"claim_lines": "count(*)", "claim_paid": money("sum(paid_amount)")}
     uneven = lines.groupBy(*claim).agg(*named(**totals, uneven=f"min({all_traits}) <> max({all_traits})"))
     return (
-        lookup(lines, uneven.where("uneven"), claim, "inner")
+        salted_lookup(lines, uneven.where("uneven"), claim, "inner")
         .groupBy(*claim, *totals)
         .agg(*named(**{count: f"count(distinct {trait})" for count, trait in traits.items()}))
         .where(f"greatest({', '.join(traits)}) > 1")
@@ -71,7 +71,7 @@ def match_reversals(medical: DataFrame) -> DataFrame:
     ).where(f"{all_present(service)} and paid_amount <> 0")
     reversed_services = lines.where("is_reversal").select(*service).distinct()
     distinct_lines = (
-        lookup(lines, reversed_services, service, "left_semi")
+        salted_lookup(lines, reversed_services, service, "left_semi")
         .groupBy(*service, "is_reversal", *order)
         .agg(*named(copies="count(*)"))
     )

@@ -6,6 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimtally.functions.expressions import literals
+
+# A key is hot if it has at least one in this many rows, so there are never more hot keys than that.
+HOT_KEY_RATIO = 100
+HOT_KEY_SAMPLE = 0.05
+
 
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of all tables; a column that a table lacks is null.
@@ -26,3 +32,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     renamed = {key: f"_{key}" for key in on}
     condition = F.expr(" and ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A :func:`lookup` for rows that cannot be aggregated first, at the price of one more pass over their keys.
+
+    Adaptive execution judges skew by compressed size, and so underrates a mass of identical rows. Here the rows of
+    a hot key go to as many tasks as they come from, each with its own copy of the key's rows in ``table``.
+    """
+    key_hash = f"xxhash64({', '.join(on)})"
+    sample = rows.selectExpr(f"{key_hash} as key_hash").sample(HOT_KEY_SAMPLE, seed=1)
+    commonest, sampled = sample.selectExpr(f"approx_top_k(key_hash, {HOT_KEY_RATIO})", "count(*)").collect()[0]
+    hot = [key for key, count in commonest if count * HOT_KEY_RATIO >= sampled]
+    if not hot:
+        return lookup(rows, table, on, how)
+    is_hot = f"{key_hash} in ({literals(hot)})"
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) as salt")
+    copies = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) as salt")
+    return lookup(salted, copies, [*on, "salt"], how).drop("salt")

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from claimtally.functions.dates import year_of
 from claimtally.functions.expressions import literal, literals, named
 from claimtally.operators.code_lookup import invalid_occurrences
-from claimtally.operators.groups import GROUP_MONTH, all_present, dated_lines
+from claimtally.operators.groups import GROUP, GROUP_MONTH, all_present, dated_lines
 from claimtally.operators.joins import stack
 from claimtally.operators.summary import entities
 from claimtally.sources.calendar import Calendar
 from claimtally.sources.code_lists import CodeLists
+from claimtally.sources.workspace import materialize
 
 # 2^14 registers: at most 16 kB per sketch and a standard error of 0.8%.
 HLL_LOG_SIZE = 14
@@ -24,8 +25,12 @@ TRACKED_CODES = 3000
 # Halfway between the share that must be reported, 1%, and the share that must not be, 0.5%.
 REPORTED_SHARE = 0.0075
 
+# Sketches with few keys are merged in two steps, so that no task has to merge one from every input split.
+MERGE_BRANCHES = 256
+
 PERCENTILES = (50, 90, 99)
 
+_BRANCH = f"spark_partition_id() % {MERGE_BRANCHES} as branch"
 _SKETCHED_KINDS = {"members": "member", "members_with_claims": "claimant", "claims": "claim"}
 
 
@@ -40,7 +45,7 @@ def monthly_sketches(members: DataFrame, claims: DataFrame) -> DataFrame:
     return (
         entities(members, claims)
         .selectExpr(*GROUP_MONTH, "kind", "row_count", f"{identity} as identity")
-        .groupBy(*GROUP_MONTH)
+        .groupBy("year_month_int", *GROUP)
         .agg(*named(member_months="sum(if(kind = 'member', row_count, 0))", **sketches))
     )
 
@@ -69,11 +74,14 @@ def paid_quantiles(medical: DataFrame, calendar: Calendar) -> DataFrame:
 
 def frequent_invalid_codes(lines: DataFrame, lists: CodeLists) -> DataFrame:
     """Per field, all codes behind 1% or more of its invalid lines and none behind less than 0.5%."""
-    heaviest = f"approx_top_k(code, {int(2 / REPORTED_SHARE)}, {TRACKED_CODES})"
+    heaviest = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_CODES}), {int(2 / REPORTED_SHARE)})"
     return (
         invalid_occurrences(lines, lists)
+        .selectExpr("field_name", "code", _BRANCH)
+        .groupBy("field_name", "branch")
+        .agg(*named(sketch=f"approx_top_k_accumulate(code, {TRACKED_CODES})", invalid_lines="count(*)"))
         .groupBy("field_name")
-        .agg(*named(heaviest=heaviest, invalid_lines="count(*)"))
+        .agg(*named(heaviest=heaviest, invalid_lines="sum(invalid_lines)"))
         .selectExpr("field_name", "inline(heaviest) as (code, estimated_lines)", "invalid_lines")
         .where(f"estimated_lines >= invalid_lines * {REPORTED_SHARE}")
     )
@@ -86,13 +94,17 @@ def population_overlap(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     persons = [
         rows.where(all_present(("data_source", "person_id"))).selectExpr(
-            f"concat({literal(name + ':')}, data_source) as population", "xxhash64(person_id) as person"
+            f"concat({literal(name + ':')}, data_source) as population", "xxhash64(person_id) as person", _BRANCH
         )
         for name, rows in tables.items()
     ]
-    sketches = (
-        stack(*persons).groupBy("population").agg(*named(sketch=f"theta_sketch_agg(person, {THETA_LOG_SIZE})"))
-    ).where("sketch is not null")
+    sketches = materialize(
+        stack(*persons)
+        .groupBy("population", "branch")
+        .agg(*named(sketch=f"theta_sketch_agg(person, {THETA_LOG_SIZE})"))
+        .groupBy("population")
+        .agg(*named(sketch=f"theta_union_agg(sketch, {THETA_LOG_SIZE})"))
+    )
     names = sketches.selectExpr("collect_list(population)").scalar()
     pairs = (
         sketches.toDF("population_a", "sketch_a")

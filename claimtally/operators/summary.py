@@ -25,7 +25,7 @@ from claimtally.operators.groups import (
     grouped_enrollment,
     grouped_lines,
 )
-from claimtally.operators.joins import lookup, stack
+from claimtally.operators.joins import lookup, salted_lookup, stack
 from claimtally.sources.calendar import Calendar
 
 SUMMARY_COUNTS = ("member_months", "members", "claims", "claim_lines", "paid_amount", "members_with_claims")
@@ -64,7 +64,7 @@ def enrolled_lines(member_months: DataFrame, medical: DataFrame, calendar: Calen
         .agg(*named(spellings=f"bit_or(shiftleft(1L, {month_bits} + {spelling}))"))
     )
     lines = with_match_keys(dated_lines(medical, calendar).where(_CAN_MATCH).selectExpr("*", _SERVICE_YEAR))
-    matched = lookup(lines, enrolled, _MATCH_PERSON, "inner").selectExpr(
+    matched = salted_lookup(lines, enrolled, _MATCH_PERSON, "inner").selectExpr(
         *GROUP_MONTH,
         "person_id",
         "claim_id",

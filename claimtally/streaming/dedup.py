@@ -7,8 +7,6 @@ from claimtally.functions.expressions import named
 from claimtally.sources.stored_table import StoredTable
 from claimtally.sources.workspace import scratch_space
 
-_EXACT_TIMES = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
-
 
 class DistinctLineStore:
     """An append-only table of medical lines; rows that differ only in ``ingest_datetime`` are one line.
@@ -24,7 +22,8 @@ class DistinctLineStore:
         if self._lines.holds(load_id):
             return
         content = [column for column in medical.columns if column != "ingest_datetime"]
-        fingerprint = f"unhex(sha2(to_json(struct({', '.join(content)}), {_EXACT_TIMES}), 256))"
+        # A JSON array keeps the values apart, and null apart from empty text.
+        fingerprint = f"unhex(sha2(to_json(array({', '.join(f'string(`{name}`)' for name in content)})), 256))"
         distinct = medical.groupBy(*content).agg(*named(ingest_datetime="min(ingest_datetime)", fingerprint=fingerprint))
         if not self._lines.exists:
             self._lines.append(distinct, load_id)

@@ -6,7 +6,7 @@ from claimtally.functions.dates import quarter_label
 from claimtally.functions.expressions import named
 from claimtally.incremental.loads import merge_into
 from claimtally.operators.groups import PERSON_MONTH, grouped_enrollment, grouped_lines
-from claimtally.operators.joins import lookup, stack
+from claimtally.operators.joins import salted_lookup, stack
 from claimtally.sources.calendar import Calendar
 from claimtally.sources.stored_table import StoredTable
 
@@ -58,7 +58,7 @@ class EnrollmentMatchStore:
             when known_since <= ingest_datetime then 'on_arrival'
             when {in_time} then 'released'
             else 'unmatched' end as outcome"""
-        matched = lookup(lines.select(*_LINE), enrollment, PERSON_MONTH)
+        matched = salted_lookup(lines.select(*_LINE), enrollment, PERSON_MONTH)
         return matched.selectExpr(*_LINE, f"if({in_time}, known_since, null) as enrolled_at", outcome)
 
 

@@ -1,13 +1,14 @@
 """The properties that let the jobs grow: single scans, no Python in the way, and hot keys spread over tasks."""
 
 import re
+from collections import Counter
 from itertools import accumulate
 
 import pytest
 
 from claimtally.build import summary_of, validity_of
 from claimtally.operators.claim_integrity import match_reversals
-from claimtally.operators.joins import lookup
+from claimtally.operators.joins import lookup, salted_lookup
 from claimtally.operators.ranking import POSITIONS_PER_BLOCK, with_preceding_total
 from claimtally.operators.rollups import Selection
 from claimtally.plans import code_quality, estimates
@@ -70,6 +71,15 @@ def test_lookup_in_an_aggregate_splits_a_hot_key(spark, configure):
     assert "skew=true" in executed_plan(lookup(rows, totals, ["key"]).selectExpr("max(payload)", "sum(count)"))
 
 
+def test_salting_spreads_identical_rows_and_keeps_each_once(spark, configure):
+    configure({**NO_BROADCAST, **NO_COALESCING, "spark.sql.shuffle.partitions": "16"})
+    rows = spark.range(30_000, numPartitions=16).selectExpr("if(id % 3 = 0, null, id) as key")
+    names = spark.createDataFrame([(None, "hot"), (1, "cold")], "key long, name string")
+    joined = salted_lookup(rows, names, ["key"]).selectExpr("name", "spark_partition_id() as task").collect()
+    assert Counter(row.name for row in joined) == {"hot": 10_000, "cold": 1, None: 19_999}
+    assert max(Counter(row.task for row in joined if row.name == "hot").values()) <= 10_000 / 4
+
+
 def test_preceding_total_carries_over_between_ranges(spark, configure):
     configure(NO_COALESCING)
     weights = {"hot": [1 + step % 5 for step in range(400)], None: [2, 3], "single": [7]}
