@@ -116,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     build = commands.add_parser("build", parents=[output], help="build, publish and test the two output tables")
     build.add_argument("--input", help="folder with the input tables as NAME.parquet")
     build.add_argument(
-        "--table", nargs=2, action="append", default=[], metavar=("NAME", "TABLE"), help="read NAME from a catalog table"
+        "--table", nargs=2, action="append", default=[], metavar=("NAME", "TABLE"), help="read NAME from the catalog"
     )
     build.add_argument("--strict", action="store_true", help="exit with status 1 if a data test fails")
     build.set_defaults(command=_build)

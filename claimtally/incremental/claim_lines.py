@@ -6,7 +6,7 @@ from claimtally.functions.dates import month_of, quarter_label
 from claimtally.functions.expressions import named
 from claimtally.operators.groups import all_present
 from claimtally.operators.joins import stack
-from claimtally.sources.stored_table import StoredTable
+from claimtally.sources.stored_table import LoadId, StoredTable
 from claimtally.sources.workspace import scratch_space
 
 _KEY = ["claim_id", "claim_line_number", "data_source"]
@@ -25,13 +25,14 @@ class ClaimLineStore:
         self._lines = StoredTable(spark, f"{location}/lines", quarter_label(month_of("ingest_datetime")))
         self._quarantine = StoredTable(spark, f"{location}/quarantine")
 
-    def apply(self, load_id: str, medical: DataFrame) -> None:
+    def apply(self, load_id: LoadId, medical: DataFrame) -> None:
         """Upsert a load of delivered lines; those with a null in their key go to quarantine."""
         if self._lines.holds(load_id):
             return
         has_key = all_present(_KEY)
         self._quarantine.append(medical.where(f"not {has_key}"), load_id)
-        loaded = _latest(medical.where(has_key).selectExpr("*", "ingest_datetime as first_ingested", "1L as deliveries"))
+        versions = medical.where(has_key).selectExpr("*", "ingest_datetime as first_ingested", "1L as deliveries")
+        loaded = _latest(versions)
         if not self._lines.exists:
             self._lines.append(loaded, load_id)
             return

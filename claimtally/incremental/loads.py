@@ -2,42 +2,58 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from claimtally.sources.stored_table import StoredTable
+from claimtally.operators.joins import stack
+from claimtally.sources.files import Folder
+from claimtally.sources.stored_table import LoadId, StoredTable
 from claimtally.sources.workspace import scratch_space
 
+_PLANS = "_loads"
+
 
 @dataclass(frozen=True)
 class Load:
-    """The rows loaded from ``start`` until before ``end``; either side may be open."""
+    """The rows with an ``ingest_datetime`` from ``start`` until before ``end``."""
 
-    start: datetime | None
-    end: datetime | None
+    start: datetime
+    end: datetime
 
     @property
     def id(self) -> str:
         """The name under which stores remember the load."""
-        return f"{self.start or ''}..{self.end or ''}"
+        return f"{self.start}..{self.end}"
 
     def rows_of(self, table: DataFrame) -> DataFrame:
         """The table's rows that belong to the load."""
-        if self.start:
-            table = table.where(f"ingest_datetime >= timestamp_ntz'{self.start}'")
-        if self.end:
-            table = table.where(f"ingest_datetime < timestamp_ntz'{self.end}'")
-        return table
+        from_start = table.where(f"ingest_datetime >= timestamp_ntz'{self.start}'")
+        return from_start.where(f"ingest_datetime < timestamp_ntz'{self.end}'")
+
 
+def plan_loads(location: str, tables: Iterable[DataFrame], cuts: Iterable[datetime] = ()) -> list[Load]:
+    """Consecutive loads that together hold every row of the tables.
+
+    The plan is recorded under ``location``. A later call returns the same loads again, followed by new ones for
+    the rows with later load times, so loads never overlap. New rows are split further at the ``cuts``.
+    """
+    load_times = stack(*(table.select("ingest_datetime") for table in tables))
+    folder = Folder(load_times.sparkSession, location)
+    plans = [name for name in folder.names(_PLANS) if name.endswith(".txt")]
+    recorded = folder.read_text(f"{_PLANS}/{plans[-1]}").splitlines() if plans else []
+    bounds = [datetime.fromisoformat(bound) for bound in recorded] or [datetime.min]
 
-def loads_cut_at(cuts: Iterable[datetime]) -> list[Load]:
-    """Consecutive loads that together hold every row."""
-    return [Load(start, end) for start, end in pairwise([None, *sorted(cuts), None])]
+    latest = load_times.selectExpr("max(ingest_datetime)").collect()[0][0] or datetime.min
+    end = latest + timedelta(microseconds=1)
+    if end > bounds[-1]:
+        bounds += [*sorted({cut for cut in cuts if bounds[-1] < cut < end}), end]
+        folder.create_text(f"{_PLANS}/{len(bounds):010d}.txt", "\n".join(map(str, bounds)))
+    return [Load(*pair) for pair in pairwise(bounds)]
 
 
-def merge_into(table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load_id: str) -> None:
+def merge_into(table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load_id: LoadId) -> None:
     """Upsert ``rows``, which have one row per key, rewriting only the partitions that they fall in.
 
     ``combine`` turns stored and new rows into one row per key. A key must always lie in the same partition.

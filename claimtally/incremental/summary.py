@@ -14,7 +14,7 @@ from claimtally.operators.summary import (
     with_match_keys,
 )
 from claimtally.sources.calendar import Calendar
-from claimtally.sources.stored_table import StoredTable
+from claimtally.sources.stored_table import LoadId, StoredTable
 from claimtally.sources.workspace import Save, scratch_space
 
 
@@ -32,7 +32,7 @@ class SummaryStore:
         self._cells = StoredTable(spark, f"{location}/cells")
         self._summary = StoredTable(spark, f"{location}/summary", quarter_label())
 
-    def apply(self, load_id: str, member_months: DataFrame, medical: DataFrame) -> None:
+    def apply(self, load_id: LoadId, member_months: DataFrame, medical: DataFrame) -> None:
         """Merge a load of enrollment rows and core claim lines."""
         if self._summary.holds(load_id):
             return
@@ -46,7 +46,7 @@ class SummaryStore:
         """The summary over all loads so far."""
         return self._summary.read()
 
-    def _update_cells(self, load_id: str, loaded: DataFrame, save: Save) -> None:
+    def _update_cells(self, load_id: LoadId, loaded: DataFrame, save: Save) -> None:
         if not self._cells.exists:
             self._cells.overwrite(_cells_of(self._facts.read()), load_id)
             return
@@ -58,7 +58,7 @@ class SummaryStore:
         facts = where_touched(self._facts.read(self._facts.partitions_of(touched)), "left_semi")
         self._cells.overwrite(stack(where_touched(self._cells.read(), "left_anti"), _cells_of(facts)), load_id)
 
-    def _update_summary(self, load_id: str, save: Save) -> None:
+    def _update_summary(self, load_id: LoadId, save: Save) -> None:
         report = summary_report(self._cells.read())
         if not self._summary.exists:
             self._summary.overwrite(report, load_id)

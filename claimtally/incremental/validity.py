@@ -8,7 +8,7 @@ from claimtally.operators.rollups import validity_totals
 from claimtally.operators.validity import VALIDITY_KEY, monthly_validity
 from claimtally.sources.calendar import Calendar
 from claimtally.sources.code_lists import CodeLists
-from claimtally.sources.stored_table import StoredTable
+from claimtally.sources.stored_table import LoadId, StoredTable
 
 
 class ValidityStore:
@@ -19,7 +19,7 @@ class ValidityStore:
         self._lists = lists
         self._calendar = calendar
 
-    def apply(self, load_id: str, lines: DataFrame) -> None:
+    def apply(self, load_id: LoadId, lines: DataFrame) -> None:
         """Add a load of coded lines to their service months."""
         counts = monthly_validity(lines, self._lists, self._calendar)
         merge_into(self._table, counts, lambda rows: validity_totals(rows, VALIDITY_KEY), load_id)

@@ -36,7 +36,8 @@ def invalid_odds(lines: DataFrame, lists: CodeLists, penalty: float = 0.0005) ->
         cells.unpivot(["trials", "successes"], list(FACTORS), "factor", "factor_value")
         .groupBy("factor", "factor_value")
         .agg(*named(observations="sum(trials)", invalid_observations="sum(successes)"))
-        .select("*", *named(odds_ratio=f"cast(map({odds}) as map<string, double>)[{_feature('factor', 'factor_value')}]"))
+        .selectExpr("*", f"cast(map({odds}) as map<string, double>) as odds")
+        .selectExpr("* except (odds)", f"odds[{_feature('factor', 'factor_value')}] as odds_ratio")
     )
 
 

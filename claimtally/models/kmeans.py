@@ -78,7 +78,9 @@ def _coreset(
     return np.array([row.point for row in drawn]), np.array(weights)
 
 
-def _local_run(points: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator) -> tuple[float, np.ndarray]:
+def _local_run(
+    points: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """One weighted k-means++ run on the coreset: its cost and centres, each of which has points."""
 
     def distances_to(centres: np.ndarray) -> np.ndarray:

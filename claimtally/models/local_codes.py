@@ -54,7 +54,9 @@ def map_local_codes(medical: DataFrame, code_sets: DataFrame) -> DataFrame:
         f" - {_log_normal('price', f'price_variance + {ANY_SERVICE_VARIANCE}')}"
     )
     scores = lookup(lookup(matches, _services(listed, typical), ["candidate"]), local, ["code"]).selectExpr(
-        "code", "candidate", f"service.log_prior + clue_score + {background_score} + coalesce({price_score}, 0) as score"
+        "code",
+        "candidate",
+        f"service.log_prior + clue_score + {background_score} + coalesce({price_score}, 0) as score",
     )
     mapped = local.select("code", "claim_lines").join(_best_candidates(scores), "code", "left")
     return mapped.withColumnRenamed("code", "local_code")
@@ -64,7 +66,7 @@ def _evidence(medical: DataFrame, code_sets: DataFrame) -> DataFrame:
     """Lines and sums of log charges per code and clue. For the kind ``price``, the clue is the claim type."""
     setting = f"if(claim_type in ({literals([INSTITUTIONAL, PROFESSIONAL])}), claim_type, 'other')"
     clues = {**CLUE_COLUMNS, "price": setting}
-    totals = {"lines": "count(*)", "charges": "count(charge)", "total": "sum(charge)", "squares": "sum(charge * charge)"}
+    totals = {"lines": "count(*)", "charges": "count(charge)", "total": "sum(charge)", "squares": "sum(pow(charge, 2))"}
     counts = (
         medical.where("hcpcs_code <> ''")
         .select(*named(code="hcpcs_code", charge="ln(charge_amount)", **clues))

@@ -34,7 +34,7 @@ def fit_logistic(
     """
     names, trials, successes = (
         cells.selectExpr("*", "posexplode(array_prepend(features, null)) as (slot, feature)")
-        .selectExpr("sort_array(collect_set(feature))", *(f"sum(if(slot = 0, {n}, 0))" for n in ("trials", "successes")))
+        .selectExpr("sort_array(collect_set(feature))", "sum(trials * int(slot = 0))", "sum(successes * int(slot = 0))")
         .collect()[0]
     )
     if not trials:
@@ -94,6 +94,11 @@ def _lbfgs(cells: DataFrame, names: list[str], penalty: float) -> list[float]:
     outcomes = cells.selectExpr("features", "stack(2, 1D, successes, 0D, trials - successes) as (label, weight)")
     encoder = CountVectorizerModel.from_vocabulary(names, inputCol="features", outputCol="indicators")
     model = LogisticRegression(
-        featuresCol="indicators", weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=1000
+        featuresCol="indicators",
+        weightCol="weight",
+        regParam=2 * penalty,
+        standardization=False,
+        tol=1e-12,
+        maxIter=1000,
     ).fit(encoder.transform(outcomes.where("weight > 0")))
     return [model.intercept, *model.coefficients.toArray().tolist()]

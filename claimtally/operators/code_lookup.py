@@ -36,7 +36,7 @@ Measures = Mapping[str, str]
 LINE_COUNT: Measures = {"claim_lines": "sum"}
 
 
-def coded_lines(medical: DataFrame, pharmacy: DataFrame | None = None) -> DataFrame:
+def coded_lines(medical: DataFrame | None = None, pharmacy: DataFrame | None = None) -> DataFrame:
     """Delivered lines in the form that the code checks take.
 
     Adds ``service_date``, ``claim_lines`` (always 1) and three sets of fields: ``own_fields`` that this kind
@@ -56,10 +56,11 @@ def coded_lines(medical: DataFrame, pharmacy: DataFrame | None = None) -> DataFr
             f"{filled_fields(fields)} as filled_fields",
         )
 
-    lines = prepared(medical, MEDICAL_FIELDS, MEDICAL_SERVICE_DAY, applicable_medical_fields())
-    if pharmacy is None:
-        return lines
-    return stack(lines, prepared(pharmacy, PHARMACY_FIELDS, PHARMACY_SERVICE_DAY, field_set(PHARMACY_FIELDS)))
+    kinds = [
+        (medical, MEDICAL_FIELDS, MEDICAL_SERVICE_DAY, applicable_medical_fields()),
+        (pharmacy, PHARMACY_FIELDS, PHARMACY_SERVICE_DAY, field_set(PHARMACY_FIELDS)),
+    ]
+    return stack(*(prepared(lines, *rules) for lines, *rules in kinds if lines is not None))
 
 
 def field_codes(
@@ -75,18 +76,22 @@ def field_codes(
     name = f"array({literals([field.name for field in fields] + padding)})[slot]"
     bit = f"array({literals([field.bit for field in fields] + [0] * len(padding))})[slot]"
     system = f"array({literals([field.system for field in fields] + [''] * len(padding))})[slot]"
+    if any(field.system is None for field in fields):
+        system = f"coalesce({system}, {drg_system()})"
     unpivoted = lines.selectExpr("*", f"posexplode(array({codes})) as (slot, code)")
     return unpivoted.selectExpr(
         *carry,
         f"{name} as field_name",
         f"{bit} as field_bit",
-        f"coalesce({system}, {drg_system()}) as code_system",
+        f"{system} as code_system",
         "code",
         f"(applicable_fields & {bit}) <> 0 as applies",
     )
 
 
-def with_listings(codes: DataFrame, lists: CodeLists, keep: str = "true", measures: Measures | None = None) -> DataFrame:
+def with_listings(
+    codes: DataFrame, lists: CodeLists, keep: str = "true", measures: Measures | None = None
+) -> DataFrame:
     """Add ``listings``, the number of times a row's list has its code, and keep the rows that meet ``keep``.
 
     Lists of a checked size are broadcast. Codes of a larger list are shuffled to it; rows that differ only in

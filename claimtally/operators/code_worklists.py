@@ -38,7 +38,8 @@ def format_repairs(lines: DataFrame, lists: CodeLists) -> DataFrame:
     """Invalid codes that become listed ones once punctuation, case and lost leading zeros are put right."""
     repairs = (
         invalid_counts(lines, lists, ["field_name", *CODE])
-        .selectExpr("field_name", "code_system", "code as written", f"{without_formatting('code')} as bare", "claim_lines")
+        .withColumnRenamed("code", "written")
+        .selectExpr("*", f"{without_formatting('written')} as bare")
         .where("bare <> ''")
         .selectExpr("*", f"{with_leading_zeros('bare', 'code_system')} as code")
     )

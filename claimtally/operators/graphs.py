@@ -66,7 +66,8 @@ def chain_roots(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         previous_count = None
         while pending_count not in (0, previous_count):
             previous_count = pending_count
-            ancestors = stack(pending, *finished).selectExpr(*scope, "node as root", "struct(root, depth, done) as next")
+            known = stack(pending, *finished)
+            ancestors = known.selectExpr(*scope, "node as root", "struct(root, depth, done) as next")
             jumped = lookup(pending, ancestors, ["root", *scope]).selectExpr(
                 *scope,
                 "node",

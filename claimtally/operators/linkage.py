@@ -47,7 +47,8 @@ def identity_clusters(member_months: DataFrame) -> DataFrame:
     holdings = materialize(member_months.where("person_id is not null").select("person_id", *card).distinct())
     with_card = holdings.where("member_id <> '' and data_source is not null")
     # Linking every holder to one of them connects the same people as linking all pairs would.
-    shared = with_card.groupBy(*card).agg(*named(first_holder="min(person_id)", holders="count(*)")).where("holders > 1")
+    cards = with_card.groupBy(*card).agg(*named(first_holder="min(person_id)", holders="count(*)"))
+    shared = cards.where("holders > 1")
     links = lookup(with_card, shared, card, "inner").where("person_id <> first_holder")
     persons = holdings.selectExpr("person_id as node", "0L as weight")
     clusters = _clusters(persons, links.select("person_id", "first_holder"))
@@ -62,7 +63,8 @@ def affiliation_groups(medical: DataFrame, providers: DataFrame) -> DataFrame:
     billed = lookup(pairs, providers.selectExpr("npi as billing_npi"), ["billing_npi"], "left_semi")
     for_others = billed.where("billing_npi <> rendering_npi")
     links = lookup(for_others, providers.selectExpr("npi as rendering_npi"), ["rendering_npi"], "left_semi")
-    nodes = stack(providers.selectExpr("npi as node", "0L as weight"), billed.selectExpr("billing_npi as node", "weight"))
+    registered = providers.selectExpr("npi as node", "0L as weight")
+    nodes = stack(registered, billed.selectExpr("billing_npi as node", "weight"))
     groups = _clusters(nodes, links.select("billing_npi", "rendering_npi"))
     return groups.selectExpr("node as npi", "first_node as group_npi", "size as group_size", "weight as group_lines")
 

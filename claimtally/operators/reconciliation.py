@@ -27,14 +27,17 @@ from claimtally.sources.calendar import Calendar
 _SIDES = ("input", "core")
 
 
-def drop_waterfall(member_months: DataFrame, medical: DataFrame, calendar: Calendar) -> DataFrame:
-    """Every core line and its amount per feed, as ``counted`` in the summary or under the reason why not."""
+def drop_waterfall(
+    member_months: DataFrame, lines: DataFrame, calendar: Calendar, day: str = MEDICAL_SERVICE_DAY
+) -> DataFrame:
+    """Every claim line and its amount per feed: ``counted`` as enrolled, or under the reason why not."""
     unusable = f"""case
-        when {MEDICAL_SERVICE_DAY} is null then 'no_date'
+        when {day} is null then 'no_date'
         when year_month_int is null then 'outside_calendar'
         when data_source is null then 'no_source'
         when person_id is null then 'no_person' end as unusable"""
-    lines = _with_optional_month(medical, calendar).selectExpr(*PERSON_MONTH, unusable, "1 as claim_lines", "paid_amount")
+    placed = _with_optional_month(lines, calendar, day)
+    claimed = placed.selectExpr(*PERSON_MONTH, unusable, "1 as claim_lines", "paid_amount")
     enrollment = grouped_enrollment(member_months, calendar).selectExpr(*PERSON_MONTH, "1 as member_months")
     # The windows see one row per group and month of a person, however many lines there are.
     outcome = """case
@@ -45,7 +48,7 @@ def drop_waterfall(member_months: DataFrame, medical: DataFrame, calendar: Calen
         when count(member_months) over (partition by person_id, data_source) > 0 then 'other_month'
         else 'never_enrolled' end as outcome"""
     return (
-        stack(lines, enrollment)
+        stack(claimed, enrollment)
         .groupBy(*PERSON_MONTH, "unusable")
         .agg(*sums("member_months", "claim_lines", "paid_amount"))
         .selectExpr("*", outcome)
@@ -99,7 +102,8 @@ def monthly_tieout(delivered: DataFrame, core: DataFrame, calendar: Calendar) ->
         per_claim.agg(*sums("input_lines", "core_lines", "input_paid", "core_paid"))
         .groupBy(*GROUP_MONTH)
         .agg(*named(**totals))
-        .select("*", *named(line_difference="core_lines - input_lines", paid_difference=money("core_paid - input_paid")))
+        .selectExpr("*", "core_lines - input_lines as line_difference")
+        .selectExpr("*", f"{money('core_paid - input_paid')} as paid_difference")
     )
 
 
@@ -190,5 +194,5 @@ def coverage_gaps(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _with_optional_month(medical: DataFrame, calendar: Calendar) -> DataFrame:
-    return merge_blanks(medical).withColumn("year_month_int", F.expr(calendar.month_of(MEDICAL_SERVICE_DAY)))
+def _with_optional_month(lines: DataFrame, calendar: Calendar, day: str = MEDICAL_SERVICE_DAY) -> DataFrame:
+    return merge_blanks(lines).withColumn("year_month_int", F.expr(calendar.month_of(day)))

@@ -117,7 +117,11 @@ def member_entities(members: DataFrame) -> DataFrame:
     """The members among :func:`entities`, each once per group and month."""
     months = members.selectExpr("*", "posexplode(monthly_rows) as (slot, row_count)").where("row_count > 0")
     return months.selectExpr(
-        *GROUP, "service_year * 100 + slot + 1 as year_month_int", "'member' as kind", "person_id as entity_id", "row_count"
+        *GROUP,
+        "service_year * 100 + slot + 1 as year_month_int",
+        "'member' as kind",
+        "person_id as entity_id",
+        "row_count",
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.dates import month_label
 from claimtally.functions.expressions import literal, money, named, ratio
-from claimtally.functions.fields import ALL_FIELDS, MEDICAL_FIELDS, CodeField
+from claimtally.functions.fields import ALL_FIELDS, MEDICAL_FIELDS, PHARMACY_FIELDS, CodeField
 from claimtally.operators.code_lookup import (
     IS_INVALID,
     IS_LINE_ROW,
@@ -73,6 +73,14 @@ def line_statuses(lines: DataFrame, lists: CodeLists) -> DataFrame:
     return marked.selectExpr(*identity, *statuses)
 
 
+def pharmacy_statuses(lines: DataFrame, lists: CodeLists) -> DataFrame:
+    """Every pharmacy line with its drug code and that code's status."""
+    identity = (*CLAIM_LINE, "service_date")
+    status = "case when coalesce(code, '') = '' then 'null' when listings > 0 then 'valid' else 'invalid' end"
+    codes = with_listings(field_codes(lines, identity, PHARMACY_FIELDS), lists)
+    return codes.selectExpr(*identity, "code as ndc_code", f"{status} as ndc_code_status")
+
+
 def status_totals(
     lines: DataFrame,
     lists: CodeLists,
@@ -137,4 +145,5 @@ def _findings(
     )
     noteworthy = f"{IS_LINE_ROW} or {IS_INVALID}" + (" or listings > 1" if per_listing else "")
     measures = {measure: "sum"}
-    return merged(with_listings(codes, lists, noteworthy, measures), [*by, "field_bit", *field_sets, "listings"], measures)
+    findings = with_listings(codes, lists, noteworthy, measures)
+    return merged(findings, [*by, "field_bit", *field_sets, "listings"], measures)

@@ -6,7 +6,7 @@ from claimtally.build import build_summary, build_validity, run_build, run_stamp
 from claimtally.sources.catalog import OutputSchema
 from claimtally.sources.csv_extract import export
 from claimtally.sources.warehouse import Warehouse
-from claimtally.sources.workspace import new_folder
+from claimtally.sources.workspace import job_folder
 
 # The stamp of jobs whose result should be the same on every run. Pass ``last_run=None`` for the time of the run.
 FIXED_STAMP = "2025-02-01 00:00:00+00:00"
@@ -60,7 +60,7 @@ def summary_csv_export(
 ) -> DataFrame:
     """Write the monthly summary as CSV and return the extract as read back."""
     summary = stamped(summary_of(Warehouse(spark, data_dir)), run_stamp(last_run))
-    return export(summary, output_dir or new_folder(spark, "summary-csv"))
+    return export(summary, job_folder(spark, output_dir, "summary-csv"))
 
 
 def validity_csv_export(
@@ -68,7 +68,7 @@ def validity_csv_export(
 ) -> DataFrame:
     """Write the code validity table as CSV and return the extract as read back."""
     validity = stamped(validity_of(Warehouse(spark, data_dir)), run_stamp(last_run))
-    return export(validity, output_dir or new_folder(spark, "validity-csv"))
+    return export(validity, job_folder(spark, output_dir, "validity-csv"))
 
 
 def code_set_union(

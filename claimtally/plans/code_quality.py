@@ -58,7 +58,8 @@ def repeated_code_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 def code_release_impact(spark: SparkSession, data_dir: str, released_on: date = LATEST_RELEASE) -> DataFrame:
     """How a release of the code lists changes validity, past months included."""
     warehouse = Warehouse(spark, data_dir)
-    return code_monitoring.release_impact(medical_lines(warehouse), warehouse.code_sets, warehouse.calendar, released_on)
+    lines = medical_lines(warehouse)
+    return code_monitoring.release_impact(lines, warehouse.code_sets, warehouse.calendar, released_on)
 
 
 def validity_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,7 +126,8 @@ marked as (
     from medical_codes c where applies and year_month_int is not null and field_name not like '%npi'
 )
 select data_source, field_name, year_month_int, count(*) as applicable_lines,
-    count(*) filter (status = 'valid' and was_listed) as valid_before, count(*) filter (status = 'valid') as valid_after,
+    count(*) filter (status = 'valid' and was_listed) as valid_before,
+    count(*) filter (status = 'valid') as valid_after,
     count(distinct code) filter (status = 'valid' and not was_listed) as new_codes_used
 from marked group by all having valid_before <> valid_after"""
 

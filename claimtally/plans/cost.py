@@ -42,7 +42,8 @@ def pmpm_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def total_cost_pmpm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cost per member with pharmacy included, by kind of claim."""
     warehouse = Warehouse(spark, data_dir)
-    return cost.total_cost(warehouse.member_months, warehouse.core_medical, warehouse.input_pharmacy, warehouse.calendar)
+    medical, pharmacy = warehouse.core_medical, warehouse.input_pharmacy
+    return cost.total_cost(warehouse.member_months, medical, pharmacy, warehouse.calendar)
 
 
 def member_cost_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

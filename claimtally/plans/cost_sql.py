@@ -39,7 +39,9 @@ periods as (
 )
 select {GROUP_MONTH}, months_covered, member_months, members, claims, members_with_claims, paid_amount,
     {_PMPM} as pmpm_paid
-from (select {GROUP_MONTH}, count(distinct month_no)::int as months_covered, {ACTIVITY_FIGURES} from periods group by all)"""
+from (
+    select {GROUP_MONTH}, count(distinct month_no)::int as months_covered, {ACTIVITY_FIGURES} from periods group by all
+)"""
 
 SUMMARY_PERIOD_CHANGES = f"""
 with {MONTHLY},
@@ -148,6 +150,8 @@ developed as (
         select product({quotient("paid_after", "paid_before")}) from growth g
         where {same("g", "m", "data_source")} and k >= age_months and paid_before > 0 and paid_after > 0
     ), 1) as development_factor
-    from (select data_source, year_month_int, age_months, {total("paid_amount")} as paid_to_date from known group by all) m
+    from (
+        select data_source, year_month_int, age_months, {total("paid_amount")} as paid_to_date from known group by all
+    ) m
 )
 select *, paid_to_date::double * development_factor as estimated_paid from developed"""

@@ -8,14 +8,14 @@ from claimtally.operators.summary import merged_facts
 from claimtally.sources.schemas import CORE_MEDICAL, INPUT_PHARMACY, MEMBER_MONTHS
 from claimtally.sources.stored_table import StoredTable
 from claimtally.sources.warehouse import Warehouse
-from claimtally.sources.workspace import new_folder
+from claimtally.sources.workspace import job_folder
 
 
 def approx_distinct_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch per group and month, and estimate distinct members and claims per feed and year from them."""
     warehouse = Warehouse(spark, data_dir)
     facts = merged_facts(warehouse.member_months, warehouse.core_medical, warehouse.calendar)
-    stored = StoredTable(spark, output_dir or new_folder(spark, "monthly-sketches"))
+    stored = StoredTable(spark, job_folder(spark, output_dir, "monthly-sketches"))
     stored.overwrite(sketches.monthly_sketches(*facts))
     return sketches.sketch_rollup(stored.read())
 

@@ -14,7 +14,7 @@ from claimtally.models.unusual_claims import score_claims
 from claimtally.operators.groups import CLAIM_LINE
 from claimtally.sources.stored_table import StoredTable
 from claimtally.sources.warehouse import Warehouse
-from claimtally.sources.workspace import new_folder
+from claimtally.sources.workspace import job_folder
 
 TRAIN_UNTIL = datetime(2024, 7, 1)
 
@@ -46,7 +46,7 @@ def provider_error_clusters(spark: SparkSession, data_dir: str, output_dir: str
     """Cluster billing providers by the fields that they get wrong, and store each cluster's mean profile."""
     warehouse = Warehouse(spark, data_dir)
     clustered = error_clusters(medical_lines(warehouse), warehouse.medical_code_lists, warehouse.providers)
-    StoredTable(spark, output_dir or new_folder(spark, "cluster-profiles")).overwrite(cluster_profiles(clustered))
+    StoredTable(spark, job_folder(spark, output_dir, "cluster-profiles")).overwrite(cluster_profiles(clustered))
     return clustered.select("billing_npi", "claim_lines", "cluster_id", "distance")
 
 

@@ -11,7 +11,8 @@ runs as (
     select *, month_no - row_number() over (partition by {GROUP}, person_id order by month_no) as run from person_months
 )
 select {GROUP}, person_id, min(year_month_int) as first_month, max(year_month_int) as last_month,
-    count(*)::int as span_months, (run - lag(run) over (partition by {GROUP}, person_id order by run))::int as gap_before
+    count(*)::int as span_months,
+    (run - lag(run) over (partition by {GROUP}, person_id order by run))::int as gap_before
 from runs group by {GROUP}, person_id, run"""
 
 ENROLLMENT_ROLL_FORWARD = f"""

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from claimtally.concurrency import run_together
 from claimtally.functions.dates import MEDICAL_SERVICE_DAY, PHARMACY_SERVICE_DAY
 from claimtally.functions.expressions import literal, named
-from claimtally.operators import claim_integrity, intake, reconciliation
+from claimtally.operators import claim_integrity, intake, reconciliation, spellings
 from claimtally.operators.groups import grouped_enrollment, grouped_lines
 from claimtally.operators.joins import stack
 from claimtally.sources.schemas import CORE_MEDICAL, INPUT_MEDICAL, INPUT_PHARMACY, MEMBER_MONTHS
 from claimtally.sources.stored_table import StoredTable
 from claimtally.sources.warehouse import Warehouse
-from claimtally.sources.workspace import new_folder
+from claimtally.sources.workspace import job_folder
 
 EARLIER_RUN = datetime(2024, 7, 1)
 
@@ -25,11 +25,13 @@ def input_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None
     calendar = warehouse.calendar
     screened = {
         MEMBER_MONTHS.name: intake.screen_enrollment(warehouse.member_months, calendar),
-        CORE_MEDICAL.name: intake.screen_lines(warehouse.core_medical, calendar, MEDICAL_SERVICE_DAY, needs_person=True),
+        CORE_MEDICAL.name: intake.screen_lines(
+            warehouse.core_medical, calendar, MEDICAL_SERVICE_DAY, needs_person=True
+        ),
         INPUT_MEDICAL.name: intake.screen_lines(warehouse.input_medical, calendar, MEDICAL_SERVICE_DAY),
         INPUT_PHARMACY.name: intake.screen_lines(warehouse.input_pharmacy, calendar, PHARMACY_SERVICE_DAY),
     }
-    location = output_dir or new_folder(spark, "screened")
+    location = job_folder(spark, output_dir, "screened")
     outcomes = run_together(spark, *(partial(_set_aside, name, rows, location) for name, rows in screened.items()))
     return stack(*outcomes).groupBy("table_name", "data_source", "outcome").agg(*named(row_count="count(*)"))
 
@@ -47,6 +49,26 @@ def claim_drop_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.drop_waterfall(warehouse.member_months, warehouse.core_medical, warehouse.calendar)
 
 
+def pharmacy_drop_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pharmacy lines and amounts per feed: counted in the total cost per member, or lost and why."""
+    warehouse = Warehouse(spark, data_dir)
+    return reconciliation.drop_waterfall(
+        warehouse.member_months, warehouse.input_pharmacy, warehouse.calendar, PHARMACY_SERVICE_DAY
+    )
+
+
+def group_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payers and plans that a feed spells in several ways, with the spelling to settle on."""
+    warehouse = Warehouse(spark, data_dir)
+    return spellings.group_variants(warehouse.member_months, warehouse.core_medical)
+
+
+def enrollment_month_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollment that is lost because its month is written wrongly, with the month that was probably meant."""
+    warehouse = Warehouse(spark, data_dir)
+    return spellings.month_faults(warehouse.member_months, warehouse.calendar)
+
+
 def unenrolled_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """People and months with claims but no enrollment, with their nearest covered months."""
     warehouse = Warehouse(spark, data_dir)

@@ -67,8 +67,10 @@ from ({_TEXT_VALUES}) group by all"""
 
 _OF_PERSON = "select 1 from enrollment e where e.person_id = l.person_id and e.data_source = l.data_source"
 
-CLAIM_DROP_WATERFALL = f"""
-with {CALENDAR}, {ENROLLMENT}, {CORE},
+
+def _waterfall(lines: str) -> str:
+    return f"""
+with {CALENDAR}, {ENROLLMENT}, {CORE}, {PHARMACY},
 outcomes as (
     select data_source, paid_amount,
         case when service_date is null then 'no_date'
@@ -79,9 +81,47 @@ outcomes as (
             when exists ({_OF_PERSON} and e.year_month_int = l.year_month_int) then 'other_plan'
             when exists ({_OF_PERSON}) then 'other_month'
             else 'never_enrolled' end as outcome
-    from core l
+    from {lines} l
+)
+select data_source, outcome, count(*) as claim_lines, {total("paid_amount")} as paid_amount
+from outcomes group by all"""
+
+
+CLAIM_DROP_WATERFALL = _waterfall("core")
+
+PHARMACY_DROP_WATERFALL = _waterfall("pharmacy")
+
+GROUP_SPELLING_VARIANTS = f"""
+with spelled as (
+    select {GROUP}, count(*) filter (not is_line) as member_months, count(*) filter (is_line) as claim_lines,
+        {total("paid_amount")} as paid_amount,
+        [data_source, lower(trim(coalesce(payer, ''), ' ')), lower(trim(coalesce(plan, ''), ' '))] as plain_name
+    from (
+        select *, false as is_line from member_months
+        union all by name select *, true as is_line from core_medical_claim
+    )
+    where data_source is not null group by all
+),
+names as (
+    select plain_name, count(*) as spellings,
+        first([payer, plan] order by member_months desc, claim_lines desc, payer nulls first, plan nulls first) as best
+    from spelled group by all having count(*) > 1
+)
+select spelled.* exclude (plain_name), spellings, best[1] as suggested_payer, best[2] as suggested_plan
+from spelled join names using (plain_name)"""
+
+ENROLLMENT_MONTH_FAULTS = f"""
+with {CALENDAR},
+faulty as (
+    select data_source, year_month, count(*) as member_months,
+        regexp_extract(trim(year_month, ' '), '^([0-9]{{4}})[-/.]?([0-9][0-9]?)(?:[-/.]?[0-9][0-9])?$', ['y', 'm'])
+            as part
+    from member_months e
+    where not exists (select 1 from months where year_month_int = try_cast(replace(e.year_month, '-', '') as int))
+    group by all
 )
-select data_source, outcome, count(*) as claim_lines, {total("paid_amount")} as paid_amount from outcomes group by all"""
+select f.* exclude (part), year_month_int as suggested_month
+from faulty f left join months on year_month_int = try_cast(part.y || lpad(part.m, 2, '0') as int)"""
 
 _PERSON_IN_GROUP = f"from covered c where {same('c', 'u', f'{GROUP}, person_id')}"
 

@@ -1,7 +1,7 @@
 """Updating stored results load by load.
 
-The input rows are split into loads at the load times in ``cuts``. With an ``output_dir`` that was used before,
-only the loads that it lacks are applied.
+With an ``output_dir`` that was used before, only rows with a later ``ingest_datetime`` than any seen then are
+applied. New rows are split into loads at the times in ``cuts``.
 """
 
 from collections.abc import Sequence
@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimtally.build import all_lines
 from claimtally.incremental.claim_lines import ClaimLineStore
-from claimtally.incremental.loads import loads_cut_at
+from claimtally.incremental.loads import plan_loads
 from claimtally.incremental.summary import SummaryStore
 from claimtally.incremental.validity import ValidityStore
 from claimtally.operators.groups import CLAIM_LINE
 from claimtally.sources.warehouse import Warehouse
-from claimtally.sources.workspace import new_folder
+from claimtally.sources.workspace import job_folder
 
 CUTS = (datetime(2024, 10, 1), datetime(2024, 12, 1))
 
@@ -25,10 +25,11 @@ def summary_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cuts: Sequence[datetime] = CUTS
 ) -> DataFrame:
     """Keep a stored monthly summary current as late claims and backdated enrollment are loaded."""
-    warehouse = Warehouse(spark, data_dir)
-    store = SummaryStore(spark, output_dir or new_folder(spark, "summary"), warehouse.calendar)
-    for load in loads_cut_at(cuts):
-        store.apply(load.id, load.rows_of(warehouse.member_months), load.rows_of(warehouse.core_medical))
+    warehouse, location = Warehouse(spark, data_dir), job_folder(spark, output_dir, "refreshed-summary")
+    member_months, medical = warehouse.member_months, warehouse.core_medical
+    store = SummaryStore(spark, location, warehouse.calendar)
+    for load in plan_loads(location, [member_months, medical], cuts):
+        store.apply(load.id, load.rows_of(member_months), load.rows_of(medical))
     return store.read()
 
 
@@ -36,10 +37,10 @@ def validity_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cuts: Sequence[datetime] = CUTS
 ) -> DataFrame:
     """Merge newly loaded medical and pharmacy lines into a stored code validity table."""
-    warehouse = Warehouse(spark, data_dir)
-    store = ValidityStore(spark, output_dir or new_folder(spark, "validity"), warehouse.code_lists, warehouse.calendar)
+    warehouse, location = Warehouse(spark, data_dir), job_folder(spark, output_dir, "refreshed-validity")
     lines = all_lines(warehouse)
-    for load in loads_cut_at(cuts):
+    store = ValidityStore(spark, location, warehouse.code_lists, warehouse.calendar)
+    for load in plan_loads(location, [lines], cuts):
         store.apply(load.id, load.rows_of(lines))
     return store.read()
 
@@ -48,8 +49,8 @@ def claim_line_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cuts: Sequence[datetime] = CUTS
 ) -> DataFrame:
     """Keep a table of the current medical claim lines while feeds send lines again and correct them."""
-    medical = Warehouse(spark, data_dir).input_medical
-    store = ClaimLineStore(spark, output_dir or new_folder(spark, "claim-lines"))
-    for load in loads_cut_at(cuts):
+    medical, location = Warehouse(spark, data_dir).input_medical, job_folder(spark, output_dir, "claim-lines")
+    store = ClaimLineStore(spark, location)
+    for load in plan_loads(location, [medical], cuts):
         store.apply(load.id, load.rows_of(medical))
     return store.read().select(*CLAIM_LINE, "paid_amount", "ingest_datetime", "first_ingested", "deliveries")

@@ -11,7 +11,7 @@ from claimtally.operators.code_lookup import coded_lines
 from claimtally.operators.groups import CLAIM_LINE
 from claimtally.sources.schemas import CORE_MEDICAL, INPUT_MEDICAL, INPUT_PHARMACY, MEMBER_MONTHS
 from claimtally.sources.warehouse import Warehouse
-from claimtally.sources.workspace import new_folder
+from claimtally.sources.workspace import job_folder
 from claimtally.streaming.dedup import DistinctLineStore
 from claimtally.streaming.deliveries import DeliveryStore
 from claimtally.streaming.enrollment_match import EnrollmentMatchStore, match_events
@@ -22,35 +22,35 @@ from claimtally.streaming.summary import ClaimTotalsStore
 
 def stream_mapping_validity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the code validity table current while medical and pharmacy files arrive."""
-    warehouse, location = Warehouse(spark, data_dir), output_dir or new_folder(spark, "validity")
+    warehouse, location = Warehouse(spark, data_dir), job_folder(spark, output_dir, "streamed-validity")
     store = ValidityStore(spark, location, warehouse.code_lists, warehouse.calendar)
     return catch_up(_arriving_lines(spark, data_dir), store, location)
 
 
 def stream_new_invalid_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a register of invalid codes that shows when each first and last appeared in a feed."""
-    location = output_dir or new_folder(spark, "invalid-codes")
+    location = job_folder(spark, output_dir, "invalid-codes")
     store = InvalidCodeStore(spark, location, Warehouse(spark, data_dir).code_lists)
     return catch_up(_arriving_lines(spark, data_dir), store, location)
 
 
 def stream_monthly_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep monthly claim counts and cost per member current while core claim lines arrive."""
-    warehouse, location = Warehouse(spark, data_dir), output_dir or new_folder(spark, "claim-totals")
+    warehouse, location = Warehouse(spark, data_dir), job_folder(spark, output_dir, "claim-totals")
     store = ClaimTotalsStore(spark, location, warehouse.member_months, warehouse.calendar)
     return catch_up(arriving(spark, data_dir, CORE_MEDICAL).select(*CORE_MEDICAL.required), store, location)
 
 
 def stream_claim_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass each arriving medical line on once, however often a feed sends it."""
-    location = output_dir or new_folder(spark, "distinct-lines")
+    location = job_folder(spark, output_dir, "distinct-lines")
     lines = catch_up(arriving(spark, data_dir, INPUT_MEDICAL), DistinctLineStore(spark, location), location)
     return lines.select(*CLAIM_LINE, "person_id", "hcpcs_code", "paid_amount")
 
 
 def stream_late_enrollment_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hold arriving claim lines for up to 90 days until their enrollment arrives, and tell what became of each."""
-    calendar, location = Warehouse(spark, data_dir).calendar, output_dir or new_folder(spark, "enrollment-match")
+    calendar, location = Warehouse(spark, data_dir).calendar, job_folder(spark, output_dir, "enrollment-match")
     events = match_events(arriving(spark, data_dir, MEMBER_MONTHS), arriving(spark, data_dir, CORE_MEDICAL), calendar)
     lines = catch_up(events, EnrollmentMatchStore(spark, location), location)
     return lines.select(*CLAIM_LINE, "person_id", "year_month_int", "ingest_datetime", "enrolled_at", "outcome")
@@ -58,7 +58,7 @@ def stream_late_enrollment_match(spark: SparkSession, data_dir: str, output_dir:
 
 def stream_delivery_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group arriving medical lines into deliveries, each with its control totals and stale lines."""
-    location = output_dir or new_folder(spark, "deliveries")
+    location = job_folder(spark, output_dir, "deliveries")
     lines = arriving(spark, data_dir, INPUT_MEDICAL).select(
         "data_source", "ingest_datetime", "claim_line_start_date", "claim_start_date", "paid_amount"
     )

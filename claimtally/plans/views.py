@@ -6,9 +6,10 @@ from claimtally.build import summary_of, validity_of
 from claimtally.operators import activity, rollups, summary, validity
 from claimtally.operators.code_lookup import coded_lines
 from claimtally.operators.rollups import EVERYTHING, Selection
+from claimtally.sources.code_lists import CodeLists
 from claimtally.sources.csv_extract import export
 from claimtally.sources.warehouse import Warehouse
-from claimtally.sources.workspace import new_folder
+from claimtally.sources.workspace import job_folder
 
 DEFAULT_SUMMARY_SELECTION = Selection(
     data_sources=("north_feed", "legacy_export"),
@@ -68,7 +69,7 @@ def shareable_summary(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write a monthly CSV extract for outsiders, in which figures that rest on few people are withheld."""
     warehouse = Warehouse(spark, data_dir)
     monthly = activity.monthly_activity(warehouse.member_months, warehouse.core_medical, warehouse.calendar)
-    return export(activity.withhold_small_cells(monthly), output_dir or new_folder(spark, "shareable-csv"))
+    return export(activity.withhold_small_cells(monthly), job_folder(spark, output_dir, "shareable-csv"))
 
 
 def enrolled_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +82,10 @@ def claim_line_field_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered medical line with the status of each of its 17 code fields."""
     warehouse = Warehouse(spark, data_dir)
     return validity.line_statuses(coded_lines(warehouse.input_medical), warehouse.medical_code_lists)
+
+
+def pharmacy_line_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered pharmacy line with the status of its drug code."""
+    warehouse = Warehouse(spark, data_dir)
+    lists = CodeLists.of(ndc=warehouse.ndc_codes.select("ndc"))
+    return validity.pharmacy_statuses(coded_lines(pharmacy=warehouse.input_pharmacy), lists)

@@ -76,3 +76,9 @@ with {STATUSES}
 select data_source, claim_id, claim_line_number, service_date, {_STATUS_COLUMNS}
 from medical_codes
 group by line_no, data_source, claim_id, claim_line_number, service_date"""
+
+PHARMACY_LINE_STATUS = f"""
+with {STATUSES}
+select data_source, claim_id, claim_line_number, service_date, code as ndc_code, status as ndc_code_status
+from codes where field_name = 'ndc_code'
+"""

@@ -8,7 +8,7 @@ from claimtally.functions.expressions import literal
 from claimtally.sources.files import Folder
 from claimtally.sources.schemas import refuse_identifiers
 from claimtally.sources.stored_table import StoredTable
-from claimtally.sources.workspace import new_folder
+from claimtally.sources.workspace import job_folder
 
 BASE_SCHEMA = "data_quality"
 
@@ -22,7 +22,7 @@ class OutputSchema:
     def __init__(self, spark: SparkSession, prefix: str | None = None, output_dir: str | None = None):
         self.spark = spark
         self.name = _identifier(f"{prefix}_{BASE_SCHEMA}" if prefix else BASE_SCHEMA)
-        self.location = Folder(spark, f"{output_dir or new_folder(spark, 'tables')}/{self.name}").location
+        self.location = Folder(spark, job_folder(spark, output_dir, self.name)).location
 
     def publish(self, table_name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with ``rows`` and return it as written.
@@ -35,20 +35,21 @@ class OutputSchema:
         stored.overwrite(refuse_identifiers(rows))
         self.spark.sql(f"create schema if not exists {self.name} location {literal(self.location)}")
         self._point(full_name, stored.paths()[0], rows)
-        return self.spark.table(full_name)
+        return stored.read()
 
     def _point(self, full_name: str, path: str, rows: DataFrame) -> None:
         catalog = self.spark.catalog
         if catalog.tableExists(full_name):
+            if catalog.getTable(full_name).tableType != "EXTERNAL":
+                raise RuntimeError(f"{full_name} exists and was not published by this library")
             if self.spark.table(full_name).dtypes == rows.dtypes:
                 self.spark.sql(f"alter table {full_name} set location {literal(path)}")
                 catalog.refreshTable(full_name)
                 return
             # Dropping an external table forgets its definition and leaves its files alone.
-            if catalog.getTable(full_name).tableType != "EXTERNAL":
-                raise RuntimeError(f"{full_name} has other columns and was not published by this library")
             self.spark.sql(f"drop table {full_name}")
-        catalog.createTable(full_name, path, "parquet", rows.schema)
+        columns = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
+        self.spark.sql(f"create table if not exists {full_name} ({columns}) using parquet location {literal(path)}")
 
 
 def _identifier(name: str) -> str:

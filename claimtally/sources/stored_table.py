@@ -11,6 +11,12 @@ from pyspark.sql.types import StructType
 
 from claimtally.sources.files import Folder
 
+# A load is known by its name, or by its number in a stream, where numbers only go up.
+LoadId = str | int
+
+# A partition that has gathered this many appended folders is rewritten as one by the next update.
+MAX_FOLDERS = 32
+
 _VERSIONS = "_versions"
 _PARTITION = "part"
 _WHOLE_TABLE = "all"
@@ -33,6 +39,7 @@ class _Version:
     number: int = 0
     schema: dict | None = None
     loads: list[str] = field(default_factory=list)
+    last_batch: int = -1
     folders: dict[str, list[str]] = field(default_factory=dict)
 
 
@@ -59,9 +66,9 @@ class StoredTable:
         """Whether the table has been written, be it without rows."""
         return self._version.number > 0
 
-    def holds(self, load_id: str | None) -> bool:
+    def holds(self, load_id: LoadId | None) -> bool:
         """Whether the load has been applied."""
-        return load_id in self._version.loads
+        return load_id <= self._version.last_batch if isinstance(load_id, int) else load_id in self._version.loads
 
     def paths(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders with the current rows of the given partitions, or of all."""
@@ -98,24 +105,29 @@ class StoredTable:
         partition = F.expr(self._partition) if self._partition else F.lit(_WHOLE_TABLE)
         return rows.where(partition.isin(list(partitions)))
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+    def append(self, rows: DataFrame, load_id: LoadId | None = None) -> None:
         """Add ``rows``."""
         self.replace(rows, (), load_id)
 
-    def overwrite(self, rows: DataFrame, load_id: str | None = None) -> None:
+    def overwrite(self, rows: DataFrame, load_id: LoadId | None = None) -> None:
         """Make ``rows`` the whole table."""
         self.replace(rows, list(self._version.folders), load_id)
 
-    def replace(self, rows: DataFrame, partitions: Collection[str], load_id: str | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[str], load_id: LoadId | None = None) -> None:
         """Empty the given partitions and add ``rows``, in one step, unless the table holds the load already."""
         if self.holds(load_id):
             return
         number = self._version.number + 1
-        folders = {name: list(paths) for name, paths in self._version.folders.items() if name not in partitions}
+        kept = {name: paths for name, paths in self._version.folders.items() if name not in partitions}
+        crowded = [name for name, paths in kept.items() if len(paths) >= MAX_FOLDERS]
+        if crowded:
+            rows = rows.unionByName(self.read(crowded))
+        folders = {name: list(paths) for name, paths in kept.items() if name not in crowded}
         for partition, folder in self._write(rows, f"rows-{number:06d}-{uuid4().hex[:12]}").items():
             folders.setdefault(partition, []).append(folder)
-        loads = self._version.loads + ([] if load_id is None else [load_id])
-        version = _Version(number, rows.schema.jsonValue(), loads, folders)
+        loads = self._version.loads + ([load_id] if isinstance(load_id, str) else [])
+        last_batch = load_id if isinstance(load_id, int) else self._version.last_batch
+        version = _Version(number, rows.schema.jsonValue(), loads, last_batch, folders)
         self._folder.create_text(f"{_VERSIONS}/{number:010d}.json", json.dumps(asdict(version)))
         self._version = version
 

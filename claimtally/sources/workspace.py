@@ -25,9 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/claimtally/{label}-{uuid4().hex}"
+def job_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a job keeps its tables: ``name`` under ``output_dir``, or without one a new folder in the shared one."""
+    return f"{output_dir}/{name}" if output_dir else _new_folder(spark, name)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the written table tells the optimizer its true size and lets readers skip columns.
     """
-    return _written(rows, new_folder(rows.sparkSession, "stage"))
+    return _written(rows, _new_folder(rows.sparkSession, "stage"))
 
 
 @contextmanager
@@ -48,6 +48,10 @@ def scratch_space(spark: SparkSession) -> Iterator[Save]:
         folder.remove()
 
 
+def _new_folder(spark: SparkSession, label: str) -> str:
+    return f"{shared_folder(spark)}/claimtally/{label}-{uuid4().hex}"
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

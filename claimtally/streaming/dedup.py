@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimtally.functions.dates import MEDICAL_SERVICE_DAY, month_of, quarter_label
 from claimtally.functions.expressions import named
-from claimtally.sources.stored_table import StoredTable
+from claimtally.sources.stored_table import LoadId, StoredTable
 from claimtally.sources.workspace import scratch_space
 
 
@@ -17,14 +17,15 @@ class DistinctLineStore:
     def __init__(self, spark: SparkSession, location: str):
         self._lines = StoredTable(spark, f"{location}/lines", quarter_label(month_of(MEDICAL_SERVICE_DAY)))
 
-    def apply(self, load_id: str, medical: DataFrame) -> None:
+    def apply(self, load_id: LoadId, medical: DataFrame) -> None:
         """Append the batch's lines that have not been seen before."""
         if self._lines.holds(load_id):
             return
         content = [column for column in medical.columns if column != "ingest_datetime"]
         # A JSON array keeps the values apart, and null apart from empty text.
         fingerprint = f"unhex(sha2(to_json(array({', '.join(f'string(`{name}`)' for name in content)})), 256))"
-        distinct = medical.groupBy(*content).agg(*named(ingest_datetime="min(ingest_datetime)", fingerprint=fingerprint))
+        first_copy = named(ingest_datetime="min(ingest_datetime)", fingerprint=fingerprint)
+        distinct = medical.groupBy(*content).agg(*first_copy)
         if not self._lines.exists:
             self._lines.append(distinct, load_id)
             return

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimtally.functions.dates import MEDICAL_SERVICE_DAY
 from claimtally.functions.expressions import money, named, sums
 from claimtally.operators.joins import stack
-from claimtally.sources.stored_table import StoredTable
+from claimtally.sources.stored_table import LoadId, StoredTable
 
 PAUSE_MINUTES = 120
 STALE_AFTER_DAYS = 90
@@ -29,7 +29,7 @@ class DeliveryStore:
         self._pause = f"interval {pause_minutes} minutes"
         self._stale_after_days = stale_after_days
 
-    def apply(self, load_id: str, medical: DataFrame) -> None:
+    def apply(self, load_id: LoadId, medical: DataFrame) -> None:
         """Add a batch of delivered lines. A late line can extend a delivery or unite two."""
         pieces = self._slots(medical)
         if self._deliveries.exists:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimtally.functions.dates import quarter_label
 from claimtally.functions.expressions import named
-from claimtally.incremental.loads import merge_into
 from claimtally.operators.groups import PERSON_MONTH, grouped_enrollment, grouped_lines
-from claimtally.operators.joins import salted_lookup, stack
+from claimtally.operators.joins import lookup, salted_lookup, stack
 from claimtally.sources.calendar import Calendar
-from claimtally.sources.stored_table import StoredTable
+from claimtally.sources.stored_table import LoadId, StoredTable
+from claimtally.sources.workspace import scratch_space
 
 WAIT_DAYS = 90
 
@@ -26,32 +26,41 @@ class EnrollmentMatchStore:
     """Every claim line with its ``outcome``.
 
     A line is enrolled ``on_arrival``, ``released`` by enrollment loaded within ``wait_days``, or ``unmatched``.
-    Outcomes depend on load times and not on the order in which files are read, so new enrollment has the stored
-    lines of its quarters judged again.
+    Waiting lines are stored apart from settled ones, and new enrollment has only the waiting lines of its quarters
+    judged again. Settled lines are reopened just when a file read out of order moves a known enrollment forward.
     """
 
     def __init__(self, spark: SparkSession, location: str, wait_days: int = WAIT_DAYS):
+        self._spark = spark
         self._wait_days = wait_days
         self._enrollment = StoredTable(spark, f"{location}/enrollment", quarter_label())
-        self._lines = StoredTable(spark, f"{location}/lines", quarter_label())
+        state = "if(enrolled_at is null, '-waiting', '-settled')"
+        self._lines = StoredTable(spark, f"{location}/lines", f"concat({quarter_label()}, {state})")
 
-    def apply(self, load_id: str, events: DataFrame) -> None:
+    def apply(self, load_id: LoadId, events: DataFrame) -> None:
         """Take in a batch of :func:`match_events`."""
-        if self._lines.holds(load_id):
+        if self._enrollment.holds(load_id):
             return
-        enrollment, lines = events.where("known_since is not null"), events.where("known_since is null")
-        merge_into(self._enrollment, _earliest(enrollment), _earliest, load_id)
-        if not self._lines.exists:
-            self._lines.append(self._judged(lines, self._enrollment.read()), load_id)
-            return
-        reopened = self._lines.partitions_of(enrollment)
-        known = self._enrollment.read(self._enrollment.partitions_of(events))
-        self._lines.replace(self._judged(stack(lines, self._lines.read(reopened)), known), reopened, load_id)
+        with scratch_space(self._spark) as save:
+            events = save(events)
+            arrived, lines = _earliest(events.where("known_since is not null")), events.where("known_since is null")
+            known, reopened = arrived, []
+            if self._enrollment.exists:
+                earlier = self._enrollment.read(self._enrollment.partitions_of(events))
+                known, reopened = _earliest(stack(arrived, earlier)), self._partitions_to_reopen(arrived, earlier)
+                lines = stack(lines, self._lines.read(reopened))
+            # The lines go first: after a stop in between, the batch's enrollment must still count as new.
+            self._lines.replace(self._judged(lines, known), reopened, load_id)
+            self._enrollment.append(arrived, load_id)
 
     def read(self) -> DataFrame:
         """All lines so far; those still waiting are ``unmatched``."""
         return self._lines.read()
 
+    def _partitions_to_reopen(self, arrived: DataFrame, earlier: DataFrame) -> list[str]:
+        both = lookup(arrived, earlier.withColumnRenamed("known_since", "enrolled_at"), PERSON_MONTH, "inner")
+        return self._lines.partitions_of(stack(arrived, both.where("known_since < enrolled_at")))
+
     def _judged(self, lines: DataFrame, enrollment: DataFrame) -> DataFrame:
         in_time = f"known_since <= ingest_datetime + interval {self._wait_days * 24} hours"
         outcome = f"""case

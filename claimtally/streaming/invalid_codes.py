@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimtally.incremental.loads import merge_into
 from claimtally.operators.code_lookup import invalid_counts, merged
 from claimtally.sources.code_lists import CodeLists
-from claimtally.sources.stored_table import StoredTable
+from claimtally.sources.stored_table import LoadId, StoredTable
 
 _KEY = ("data_source", "field_name", "code")
 _MEASURES = {"first_seen": "min", "last_seen": "max", "claim_lines": "sum"}
@@ -18,7 +18,7 @@ class InvalidCodeStore:
         self._register = StoredTable(spark, f"{location}/register", "field_name")
         self._lists = lists
 
-    def apply(self, load_id: str, lines: DataFrame) -> None:
+    def apply(self, load_id: LoadId, lines: DataFrame) -> None:
         """Enter the invalid codes of a batch of coded lines."""
         seen = lines.selectExpr("*", "ingest_datetime as first_seen", "ingest_datetime as last_seen")
         codes = invalid_counts(seen, self._lists, _KEY, measures=_MEASURES)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from claimtally.sources.schemas import TableSpec
+from claimtally.sources.stored_table import LoadId
 
 FILES_PER_BATCH = 10_000
 
@@ -13,7 +14,7 @@ FILES_PER_BATCH = 10_000
 class Store(Protocol):
     """A stored result that takes each load once."""
 
-    def apply(self, load_id: str, rows: DataFrame, /) -> None:
+    def apply(self, load_id: LoadId, rows: DataFrame, /) -> None:
         """Merge the rows, unless the load was applied before."""
 
     def read(self) -> DataFrame:
@@ -35,7 +36,7 @@ def start(stream: DataFrame, store: Store, location: str, interval: str | None =
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda rows, number: store.apply(f"batch-{number}", rows))
+        stream.writeStream.foreachBatch(lambda rows, number: store.apply(number, rows))
         .option("checkpointLocation", f"{location}/progress")
         .trigger(**trigger)
         .start()

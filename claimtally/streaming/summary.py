@@ -15,7 +15,7 @@ from claimtally.operators.summary import (
     member_facts,
 )
 from claimtally.sources.calendar import Calendar
-from claimtally.sources.stored_table import StoredTable
+from claimtally.sources.stored_table import LoadId, StoredTable
 from claimtally.sources.workspace import scratch_space
 
 
@@ -34,7 +34,7 @@ class ClaimTotalsStore:
         self._counted = StoredTable(spark, f"{location}/counted", quarter_label())
         self._totals = StoredTable(spark, f"{location}/totals", quarter_label())
 
-    def apply(self, load_id: str, medical: DataFrame) -> None:
+    def apply(self, load_id: LoadId, medical: DataFrame) -> None:
         """Add a batch of core claim lines."""
         if self._counted.holds(load_id):
             return
@@ -62,7 +62,8 @@ class ClaimTotalsStore:
         return marked.selectExpr("*", "entity_id is not null and known is null as is_new")
 
     def _updated_totals(self, found: DataFrame, members: DataFrame, quarters: list[str]) -> DataFrame:
-        parts = [stack(member_entities(members), found).groupBy(*GROUP_MONTH).agg(*named(**entity_totals("int(is_new)")))]
+        added = named(**entity_totals("int(is_new)"))
+        parts = [stack(member_entities(members), found).groupBy(*GROUP_MONTH).agg(*added)]
         if self._totals.exists:
             parts.append(self._totals.read(quarters).drop("member_months"))
         totals = stack(*parts).groupBy(*GROUP_MONTH).agg(

@@ -19,8 +19,8 @@ FIRST_DAY, LAST_DAY = date(2023, 1, 1), date(2025, 1, 31)
 
 _LISTED = ["A1234", "A1235", "B1234", "AA234", "0012", "012", "12", "00000000012", "é😀12"]
 _UNLISTED = ["a1234", "A12.34", " A1234", "A123", "A12345", "A234", "1-2", "2", " ", ".", "é😀13", "ａ1234", "x" * 300]
-_REGISTERED = ["1234567893", "1245319599", "1003000126", "1003000134", "1003000142", "1003000159", "odd"]
-_UNREGISTERED = ["1679576722", "1234567890", "123456789", "1234567893\n", "１２３４５６７８９３", " "]
+_REGISTERED = ["9999990002", "9999990010", "9999990028", "9999990036", "9999990044", "9999990051", "odd"]
+_UNREGISTERED = ["9999990077", "9999990078", "999999007", "9999990002\n", "９９９９９９００００", " "]
 _AMOUNTS = ["10.00", "10.00", "-10.00", "25.50", "-25.50", "0.00", "0.01", "1999.99", "123456789.12", None]
 _BAD_MONTHS = [None, "", "unknown", "202313", "202400", "2023/04", "2024-03-01", "190001", "202502", "99999999999"]
 _LOAD_TIMES = [datetime(2024, 4, 2), datetime(2024, 7, 1), datetime(2024, 10, 1), datetime(2024, 12, 1)]
@@ -33,12 +33,13 @@ def generate(seed: int = 7) -> dict[str, list[dict]]:
     medical = draw.with_repeats([draw.medical_line() for _ in range(1500)])
     medical += [{**line, "claim_id": f"c{draw.randrange(600)}"} for line in draw.sample(medical, 100)]
     core = [draw.core_line(line) for line in medical if draw.random() < 0.9] + [draw.core_line() for _ in range(200)]
+    pharmacy = [draw.pharmacy_line() for _ in range(300)] + [{"dispensing_date": None, "paid_date": None}]
     days = [FIRST_DAY + timedelta(offset) for offset in range((LAST_DAY - FIRST_DAY).days + 1)]
     return {
         "member_months": draw.with_repeats([draw.enrollment() for _ in range(1500)]),
         "input_medical_claim": medical,
         "core_medical_claim": draw.with_repeats(core),
-        "input_pharmacy_claim": draw.with_repeats([draw.pharmacy_line() for _ in range(300)]),
+        "input_pharmacy_claim": draw.with_repeats(pharmacy),
         "code_sets": [
             {"code_system": system, "code": code, "added_on": draw.choice([None, "2024-09-30", "2024-10-01"])}
             for system in CODE_SYSTEMS

@@ -29,8 +29,10 @@ def test_stopped_build_is_finished_by_a_restart(spark, awkward_dir, tmp_path, mo
         published = spark.table(f"audit_data_quality.{name}")
         assert_matches_sql(published, awkward_dir, f"select *, '{stamp}' as last_run from ({sql})")
         size = f"select count(*), min(year_month_int), max(year_month_int), sum({lines}) from ({sql})"
-        tests = f"select count(*), count_if(not passed) from ({builds_sql.OUTPUT_DATA_TESTS}) where table_name = '{name}'"
-        expected.append(("audit_data_quality", name, *query(awkward_dir, size)[0], *query(awkward_dir, tests)[0], stamp))
+        outcomes = f"({builds_sql.OUTPUT_DATA_TESTS}) where table_name = '{name}'"
+        tests = f"select count(*), count_if(not passed) from {outcomes}"
+        figures = query(awkward_dir, size)[0] + query(awkward_dir, tests)[0]
+        expected.append(("audit_data_quality", name, *figures, stamp))
     assert_same_rows(report, expected)
 
 

@@ -28,14 +28,16 @@ def test_distinct_rollup(spark, data_dir, tmp_path):
     exact = f"""
         with {ENROLLED}
         select data_source, year, member_months, members, members_with_claims, claims
-        from (select data_source, year_month_int // 100 as year, {ACTIVITY_FIGURES} from activity group by cube (1, 2))"""
+        from (
+            select data_source, year_month_int // 100 as year, {ACTIVITY_FIGURES} from activity group by cube (1, 2)
+        )"""
     expected = {row[:2]: row[2:] for row in query(data_dir, exact)}
     found = {row[:2]: row[2:] for row in rows_of(estimates.approx_distinct_rollup(spark, data_dir, str(tmp_path)))}
     assert found.keys() == expected.keys()
     for key, (member_months, *counts) in found.items():
         assert member_months == expected[key][0]
         assert counts == pytest.approx(expected[key][1:], rel=0.05, abs=2)
-    refuse_identifiers(StoredTable(spark, str(tmp_path)).read())
+    refuse_identifiers(StoredTable(spark, str(tmp_path / "monthly-sketches")).read())
 
 
 def test_paid_quantiles(spark, data_dir):
@@ -101,7 +103,8 @@ def test_overlap_of_populations_larger_than_their_sketches(spark):
 
 
 def test_sampled_validity(spark, sample_dir):
-    exact = f"with {STATUSES} select field_name, count(*), count_if(status = 'valid') from codes where applies group by 1"
+    exact = f"""
+        with {STATUSES} select field_name, count(*), count_if(status = 'valid') from codes where applies group by 1"""
     expected = {field: (lines, valid) for field, lines, valid in query(sample_dir, exact)}
     found = rows_of(estimates.sampled_validity_estimate(spark, sample_dir))
     assert len(found) == 18
@@ -120,7 +123,8 @@ def test_audit_sample_is_drawn_from_the_candidates_and_ignores_order_and_repeats
     exact = f"""
         with {STATUSES}
         select data_source, field_name, claim_id, claim_line_number, code from codes
-        where status = 'invalid' and data_source is not null and claim_id is not null and claim_line_number is not null"""
+        where status = 'invalid'
+            and data_source is not null and claim_id is not null and claim_line_number is not null"""
     candidates, drawn = defaultdict(set), defaultdict(dict)
     for row in query(awkward_dir, exact):
         candidates[row[:2]].add(row[2:])

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from claimtally.incremental.claim_lines import ClaimLineStore
-from claimtally.incremental.loads import loads_cut_at
+from claimtally.incremental.loads import plan_loads
 from claimtally.incremental.summary import SummaryStore
 from claimtally.plans import refresh, refresh_sql
 from claimtally.sources.schemas import CORE_MEDICAL, INPUT_MEDICAL, MEMBER_MONTHS
@@ -30,9 +30,17 @@ def test_loads_add_up_to_a_rebuild_and_repeating_them_changes_nothing(spark, awk
     assert_matches_sql(repeated, awkward_dir, sql)
 
 
-def test_a_row_on_a_cut_belongs_to_the_later_load(spark):
-    rows = table(spark, MEMBER_MONTHS, [{"ingest_datetime": "2024-10-01"}])
-    assert [load.rows_of(rows).count() for load in loads_cut_at([datetime(2024, 10, 1)])] == [0, 1]
+def test_later_plans_keep_earlier_loads_and_add_only_new_rows(spark, tmp_path):
+    def planned(days, cuts):
+        rows = table(spark, MEMBER_MONTHS, [{"ingest_datetime": datetime(2024, 10, day)} for day in days])
+        loads = plan_loads(str(tmp_path), [rows], [datetime(2024, 10, day) for day in cuts])
+        return [(load.id, [row.ingest_datetime.day for row in load.rows_of(rows).collect()]) for load in loads]
+
+    first = planned([1, 2, 4], cuts=[2, 20])
+    assert [days for _, days in first] == [[1], [2, 4]]
+    assert planned([1, 2, 4], cuts=[3]) == first
+    *kept, (_, new_days) = planned([1, 2, 4, 5, 6], cuts=[3])
+    assert (kept, new_days) == (first, [5, 6])
 
 
 def test_backdated_enrollment_admits_old_claims_and_brings_gap_months(spark, tmp_path, monkeypatch):

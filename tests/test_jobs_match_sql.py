@@ -39,9 +39,13 @@ JOBS = [
     (views.shareable_summary, views_sql.SHAREABLE_SUMMARY),
     (views.enrolled_claim_lines, views_sql.ENROLLED_CLAIM_LINES),
     (views.claim_line_field_status, views_sql.CLAIM_LINE_FIELD_STATUS),
+    (views.pharmacy_line_status, views_sql.PHARMACY_LINE_STATUS),
     (reconciliation.input_quarantine, reconciliation_sql.INPUT_QUARANTINE),
     (reconciliation.input_column_profile, reconciliation_sql.INPUT_COLUMN_PROFILE),
     (reconciliation.claim_drop_waterfall, reconciliation_sql.CLAIM_DROP_WATERFALL),
+    (reconciliation.pharmacy_drop_waterfall, reconciliation_sql.PHARMACY_DROP_WATERFALL),
+    (reconciliation.group_spelling_variants, reconciliation_sql.GROUP_SPELLING_VARIANTS),
+    (reconciliation.enrollment_month_faults, reconciliation_sql.ENROLLMENT_MONTH_FAULTS),
     (reconciliation.unenrolled_claims, reconciliation_sql.UNENROLLED_CLAIMS),
     (reconciliation.input_core_monthly_tieout, reconciliation_sql.INPUT_CORE_MONTHLY_TIEOUT),
     (reconciliation.input_core_line_diff, reconciliation_sql.INPUT_CORE_LINE_DIFF),

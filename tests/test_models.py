@@ -53,10 +53,12 @@ def test_a_single_known_claim_type_is_predicted_for_unseen_patterns(spark, label
 def test_expected_paid_beats_one_rate_for_all(spark, sample_dir):
     ((baseline_error,),) = query(
         sample_dir,
-        """with paid as (select *, ingest_datetime < '2024-07-01' as early from input_medical_claim where paid_amount > 0)
+        """with paid as (
+            select *, ingest_datetime < '2024-07-01' as early from input_medical_claim where paid_amount > 0)
         select avg(abs(ln(paid_amount) - ln(case
             when charge_amount > 0
-            then charge_amount * (select median(paid_amount / charge_amount) from paid where early and charge_amount > 0)
+            then charge_amount
+                * (select median(paid_amount / charge_amount) from paid where early and charge_amount > 0)
             else (select median(paid_amount) from paid where early) end)))
         from paid where not early""",
     )
@@ -75,7 +77,8 @@ def test_predictions_are_finite_on_awkward_rows(spark, awkward_dir, train_until)
 
 
 def test_expected_paid_follows_the_charge_or_else_the_service(spark):
-    history = [{"hcpcs_code": code, "paid_amount": paid, "charge_amount": 2 * paid} for code, paid in [("A", 10), ("B", 900)]]
+    prices = {"A": 10, "B": 900}
+    history = [{"hcpcs_code": code, "paid_amount": paid, "charge_amount": 2 * paid} for code, paid in prices.items()]
     model = ExpectedPaidModel.fit(table(spark, INPUT_MEDICAL, history * 200))
     lines = table(spark, INPUT_MEDICAL, [{"charge_amount": 50, "plan": "new"}, {"hcpcs_code": "B", "charge_amount": 0}])
     assert [row.expected_paid for row in model.predict(lines).collect()] == pytest.approx([25, 900], rel=0.05)
@@ -139,7 +142,7 @@ def assert_good_clustering(points, labels, distances):
 
 
 def test_provider_clusters(spark, sample_dir, tmp_path):
-    shares = ", ".join(f"avg((status = 'invalid')::int) filter (field_name = '{field.name}')" for field in MEDICAL_FIELDS)
+    shares = ", ".join(f"avg((status = 'invalid')::int) filter (field_name = '{f.name}')" for f in MEDICAL_FIELDS)
     profiles = query(
         sample_dir,
         f"""with {STATUSES} select billing_npi, count(distinct line_no) as n, [{shares}] from medical_codes
@@ -148,7 +151,7 @@ def test_provider_clusters(spark, sample_dir, tmp_path):
     found = sorted(rows_of(learning.provider_error_clusters(spark, sample_dir, str(tmp_path))))
     assert [row[:2] for row in found] == [row[:2] for row in profiles]
     means = assert_good_clustering([row[2] for row in profiles], [row[2] for row in found], [row[3] for row in found])
-    stored = sorted(rows_of(StoredTable(spark, str(tmp_path)).read()))
+    stored = sorted(rows_of(StoredTable(spark, str(tmp_path / "cluster-profiles")).read()))
     np.testing.assert_allclose([row[2:] for row in stored], means, atol=1e-12)
 
 
@@ -171,7 +174,8 @@ def test_one_cluster_per_distinct_point_if_there_are_few(spark, values):
 def test_disguised_service_codes_are_recognized(spark, sample_dir):
     warehouse = Warehouse(spark, sample_dir)
     is_hidden = "hcpcs_code rlike '^[A-Z][0-9]{4}$' and pmod(xxhash64(claim_id), 4) = 0"
-    medical = warehouse.input_medical.withColumn("hcpcs_code", F.expr(f"if({is_hidden}, '~' || hcpcs_code, hcpcs_code)"))
+    disguised = F.expr(f"if({is_hidden}, '~' || hcpcs_code, hcpcs_code)")
+    medical = warehouse.input_medical.withColumn("hcpcs_code", disguised)
     mapped = map_local_codes(medical, warehouse.code_sets).where("startswith(local_code, '~')").collect()
 
     def accuracy(rows):
@@ -205,7 +209,9 @@ def test_planted_faults_get_the_highest_scores_and_the_right_reason(spark):
     lists = code_sets(
         spark, hcpcs_level_2=["S0", "S1"], revenue_center=["R0", "R1"], icd_10_cm=[f"D{n}" for n in range(400)]
     )
-    scores = score_claims(table(spark, INPUT_MEDICAL, lines), lists, table(spark, PROVIDER_REGISTRY, registry)).collect()
+    providers = table(spark, PROVIDER_REGISTRY, registry)
+    scores = score_claims(table(spark, INPUT_MEDICAL, lines), lists, providers).collect()
     assert len(scores) == 406
-    assert {row.claim_id: row.signal for row in scores if row.unusual_score > 1} == {signal: signal for signal in faults}
+    flagged = {row.claim_id: row.signal for row in scores if row.unusual_score > 1}
+    assert flagged == {signal: signal for signal in faults}
     assert all(row.unusual_score == 0 for row in scores if row.claim_id not in faults)

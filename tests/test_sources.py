@@ -62,6 +62,15 @@ def test_stored_table_remembers_its_loads_across_runs(spark, tmp_path):
     assert ids(StoredTable(spark, str(tmp_path)).read()) == [0, 1]
 
 
+def test_stream_batches_count_once_and_their_folders_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("claimtally.sources.stored_table.MAX_FOLDERS", 2)
+    stored = StoredTable(spark, str(tmp_path))
+    for batch in (0, 1, 1, 0, 2):
+        stored.append(spark.range(batch, batch + 1), batch)
+    assert ids(stored.read()) == [0, 1, 2]
+    assert len(stored.paths()) == 1
+
+
 def test_failed_update_leaves_the_table_as_it_was(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path))
     stored.overwrite(spark.range(2))
@@ -97,6 +106,14 @@ def test_publishing_again_replaces_the_catalog_table(spark, tmp_path):
     assert rows_of(spark.table("trial_data_quality.numbers")) == [(0, "new")]
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):
+    spark.sql("create schema taken_data_quality")
+    spark.range(1).write.saveAsTable("taken_data_quality.numbers")
+    with pytest.raises(RuntimeError, match="not published by this library"):
+        OutputSchema(spark, "taken", str(tmp_path)).publish("numbers", spark.range(3))
+    assert ids(spark.table("taken_data_quality.numbers")) == [0]
+
+
 def test_schema_prefix_must_be_a_plain_name(spark):
     assert OutputSchema(spark).name == "data_quality"
     with pytest.raises(ValueError, match="letters"):
@@ -115,7 +132,8 @@ def test_identifiers_are_neither_published_nor_exported(spark, tmp_path, column)
 
 def test_csv_round_trip_keeps_every_text(spark, tmp_path):
     pieces = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "é", "0"]
-    texts = [None, "null", "NULL", "\\N", "007", "x" * 5000, *sorted({"".join(three) for three in product(pieces, repeat=3)})]
+    combinations = sorted({"".join(three) for three in product(pieces, repeat=3)})
+    texts = [None, "null", "NULL", "\\N", "007", "x" * 5000, *combinations]
     rows = [(text, Decimal("-0.10"), None if text else 1 / 3, text) for text in texts]
     frame = spark.createDataFrame(rows, "payer string, paid decimal(28,2), rate double, plan string")
     restored = export(frame, str(tmp_path))

@@ -5,13 +5,14 @@ from datetime import datetime
 import pytest
 
 from claimtally.plans import streams, streams_sql
-from claimtally.sources.schemas import INPUT_MEDICAL
+from claimtally.sources.schemas import CORE_MEDICAL, INPUT_MEDICAL, MEMBER_MONTHS
 from claimtally.streaming.deliveries import DeliveryStore
+from claimtally.streaming.enrollment_match import EnrollmentMatchStore, match_events
 from claimtally.streaming.runner import arriving, start
 from tests import awkward_data
 from tests.comparison import assert_matches_sql, rows_of
 from tests.interruption import run_with_stops
-from tests.tables import table
+from tests.tables import CALENDAR, table
 
 CODED_LINES = ("input_medical_claim", "input_pharmacy_claim")
 
@@ -53,7 +54,8 @@ def test_running_stream_takes_one_file_per_batch(spark, awkward_dir, tmp_path):
 
 def test_late_line_unites_two_deliveries_once(spark, tmp_path):
     store = DeliveryStore(spark, str(tmp_path))
-    store.apply("first", table(spark, INPUT_MEDICAL, [{"ingest_datetime": f"2024-02-01 {hour}:00"} for hour in (10, 14)]))
+    four_hours_apart = [{"ingest_datetime": f"2024-02-01 {hour}:00"} for hour in (10, 14)]
+    store.apply("first", table(spark, INPUT_MEDICAL, four_hours_apart))
     assert store.read().count() == 2
     for _ in range(2):
         store.apply("late", table(spark, INPUT_MEDICAL, [{"ingest_datetime": "2024-02-01 12:00"}]))
@@ -61,6 +63,22 @@ def test_late_line_unites_two_deliveries_once(spark, tmp_path):
     assert rows_of(united) == [(datetime(2024, 2, 1, 10), datetime(2024, 2, 1, 14), 3)]
 
 
+def test_late_enrollment_releases_waiting_lines_and_leaves_settled_ones_in_place(spark, tmp_path):
+    store = EnrollmentMatchStore(spark, str(tmp_path))
+
+    def apply(batch, enrollment, lines):
+        events = match_events(table(spark, MEMBER_MONTHS, enrollment), table(spark, CORE_MEDICAL, lines), CALENDAR)
+        store.apply(batch, events)
+        return store.read().select("person_id", "outcome")
+
+    first = apply(0, [{"person_id": "known"}], [{"person_id": person} for person in ("known", "late", "too late")])
+    assert dict(rows_of(first)) == {"known": "on_arrival", "late": "unmatched", "too late": "unmatched"}
+    day_90 = {"late": "2024-05-01 00:00:00", "too late": "2024-05-01 00:00:00.000001"}
+    second = apply(1, [{"person_id": person, "ingest_datetime": time} for person, time in day_90.items()], [])
+    assert dict(rows_of(second)) == {"known": "on_arrival", "late": "released", "too late": "unmatched"}
+    assert {file for file in first.inputFiles() if "settled" in file} < set(second.inputFiles())
+
+
 def test_batches_are_planned_adaptively(spark, awkward_dir, tmp_path):
     plans = []
 
