@@ -7,8 +7,9 @@ and price. All lines of an unlisted code are pooled into one body of evidence an
 from pyspark.sql import DataFrame
 
 from claimtally.functions.codes import without_formatting
-from claimtally.functions.expressions import literals, named, sums
+from claimtally.functions.expressions import estimated_count, literals, named, sums
 from claimtally.functions.fields import INSTITUTIONAL, PROFESSIONAL
+from claimtally.operators.groups import CLAIM
 from claimtally.operators.joins import lookup, stack
 from claimtally.sources.workspace import materialize
 
@@ -34,7 +35,7 @@ def map_local_codes(medical: DataFrame, code_sets: DataFrame) -> DataFrame:
     """One row per home-grown ``hcpcs_code``: one that is not listed, not even once its formatting is removed.
 
     ``suggested_code`` is the likeliest listed code, ``confidence`` its posterior probability and
-    ``runner_up_code`` the next best. They are null for a code that shares no typical clue with any service.
+    ``runner_up_code`` the next best. Nothing is suggested for a code that more likely stands for no one service.
     """
     evidence = materialize(_evidence(medical, code_sets))
     profiles = materialize(_code_profiles(evidence))
@@ -56,7 +57,7 @@ def map_local_codes(medical: DataFrame, code_sets: DataFrame) -> DataFrame:
     scores = lookup(lookup(matches, _services(listed, typical), ["candidate"]), local, ["code"]).selectExpr(
         "code",
         "candidate",
-        f"service.log_prior + clue_score + {background_score} + coalesce({price_score}, 0) as score",
+        f"service.log_prior + clue_score + {background_score} + coalesce({price_score}, 0) - scatter as score",
     )
     mapped = local.select("code", "claim_lines").join(_best_candidates(scores), "code", "left")
     return mapped.withColumnRenamed("code", "local_code")
@@ -66,11 +67,17 @@ def _evidence(medical: DataFrame, code_sets: DataFrame) -> DataFrame:
     """Lines and sums of log charges per code and clue. For the kind ``price``, the clue is the claim type."""
     setting = f"if(claim_type in ({literals([INSTITUTIONAL, PROFESSIONAL])}), claim_type, 'other')"
     clues = {**CLUE_COLUMNS, "price": setting}
-    totals = {"lines": "count(*)", "charges": "count(charge)", "total": "sum(charge)", "squares": "sum(pow(charge, 2))"}
+    totals = {
+        # The lines of a claim share its diagnosis, so together they are only one line's worth of evidence.
+        "lines": f"if(kind = 'diagnosis', {estimated_count('claim')}, count(*))",
+        "charges": "count(charge)",
+        "total": "sum(charge)",
+        "squares": "sum(charge * charge)",
+    }
     counts = (
         medical.where("hcpcs_code <> ''")
-        .select(*named(code="hcpcs_code", charge="ln(charge_amount)", **clues))
-        .unpivot(["code", "charge"], list(clues), "kind", "clue")
+        .select(*named(code="hcpcs_code", claim=f"xxhash64({', '.join(CLAIM)})", charge="ln(charge_amount)", **clues))
+        .unpivot(["code", "claim", "charge"], list(clues), "kind", "clue")
         .where("clue <> ''")
         .groupBy("code", "kind", *named(clue=f"trim(leading '0' from {without_formatting('clue')})"))
         .agg(*named(**totals))
@@ -85,11 +92,18 @@ def _evidence(medical: DataFrame, code_sets: DataFrame) -> DataFrame:
 
 
 def _code_profiles(evidence: DataFrame) -> DataFrame:
-    """Per code: its lines, and its log ``price`` against the usual one for the claim type, with its variance."""
+    """Per code: its lines, and its log ``price`` against the usual one for the claim type, with its variance.
+
+    ``scatter`` is the log odds that its prices vary like those of many services and not like those of one.
+    """
+    own_squares = "(squares - total * total / nullif(charges, 0))"
+    all_squares = "(sum(squares) - pow(sum(total), 2) / sum(charges))"
+    scatter = f"{own_squares} * (1 / variance - 1 / mixed_variance) - (charges - 1) * ln(mixed_variance / variance)"
     prices = evidence.where("kind = 'price'")
     per_setting = named(
         usual="sum(total) / sum(charges)",
-        variance=f"(sum(squares - total * total / charges) + {LINE_VARIANCE}) / (sum(charges - 1) + 1)",
+        variance=f"(sum({own_squares}) + {LINE_VARIANCE}) / (sum(charges - 1) + 1)",
+        mixed_variance=f"({all_squares} + {LINE_VARIANCE}) / sum(charges)",
     )
     settings = prices.where("charges > 0").groupBy("clue").agg(*per_setting)
     per_code = named(
@@ -97,6 +111,7 @@ def _code_profiles(evidence: DataFrame) -> DataFrame:
         **{f"{kind}_lines": f"sum(if(kind = '{kind}', lines, 0))" for kind in CLUE_COLUMNS},
         price="try_divide(sum((total - charges * usual) / variance), sum(charges / variance))",
         price_variance="try_divide(1, sum(charges / variance))",
+        scatter=f"coalesce(sum({scatter}) / 2, 0)",
     )
     rows = stack(lookup(prices, settings, ["clue"]), evidence.where("kind <> 'price'"))
     return rows.groupBy("code", "is_listed").agg(*per_code)
@@ -140,10 +155,11 @@ def _services(listed: DataFrame, typical: DataFrame) -> DataFrame:
 def _best_candidates(scores: DataFrame) -> DataFrame:
     # A window holds at most one row per listed code.
     by_score = "over (partition by code order by score desc, candidate)"
+    beats_no_match = f"top_score > ln({NO_MATCH_PRIOR})"
     best = named(
-        suggested_code="max(if(place = 1, candidate, null))",
+        suggested_code=f"max(if(place = 1 and {beats_no_match}, candidate, null))",
         confidence=f"1 / (sum(exp(score - top_score)) + {NO_MATCH_PRIOR} * exp(-max(top_score)))",
-        runner_up_code="max(if(place = 2, candidate, null))",
+        runner_up_code=f"max(if(place = 2 and {beats_no_match}, candidate, null))",
     )
     ranked = scores.selectExpr("*", f"row_number() {by_score} as place", f"first(score) {by_score} as top_score")
     return ranked.groupBy("code").agg(*best)

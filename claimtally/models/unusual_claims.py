@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.functions.expressions import literal, literals, named, ratio
+from claimtally.functions.expressions import estimated_count, literal, literals, named, ratio
 from claimtally.functions.fields import INSTITUTIONAL, PROFESSIONAL, fields_of
 from claimtally.operators.groups import CLAIM, all_present
 from claimtally.operators.joins import lookup, stack
@@ -47,7 +47,7 @@ LINE_SIGNALS = (
     Signal("setting_for_service", "hcpcs_code", "place_of_service_code", _SERVICES, "place_of_service"),
     _charge_signal(INSTITUTIONAL),
     _charge_signal(PROFESSIONAL),
-    Signal("paid_share_in_feed", "data_source", _band(ratio("abs(paid_amount)", "charge_amount"))),
+    Signal("paid_share_for_claim_type", "claim_type", _band(ratio("abs(paid_amount)", "charge_amount"))),
 )
 PROVIDER_SIGNALS = (
     Signal("provider_kind_in_role", "role", "entity_type"),
@@ -69,7 +69,7 @@ def score_claims(medical: DataFrame, code_sets: DataFrame, providers: DataFrame)
     per_claim = (
         lookup(observations, model.drop("tail_share"), _OBSERVATION)
         .groupBy(*CLAIM)
-        .agg(*named(observations=_estimated_count("rarity_rank"), rarity_rank="min(rarity_rank)"))
+        .agg(*named(observations=estimated_count("rarity_rank"), rarity_rank="min(rarity_rank)"))
     )
     return lookup(per_claim, model.where("tail_share < 1"), ["rarity_rank"]).selectExpr(
         *CLAIM,
@@ -81,11 +81,6 @@ def score_claims(medical: DataFrame, code_sets: DataFrame, providers: DataFrame)
     )
 
 
-def _estimated_count(value: str) -> str:
-    """A distinct count that is nearly exact when small, where it matters, and needs no shuffle of its own."""
-    return f"approx_count_distinct({value}, 0.1)"
-
-
 def _observe(rows: DataFrame, signals: tuple[Signal, ...]) -> DataFrame:
     each = ", ".join(f"{literal(signal.name)}, {signal.context}, {signal.value}" for signal in signals)
     return rows.selectExpr(*CLAIM, f"stack({len(signals)}, {each}) as (signal, context, value)")
@@ -104,7 +99,7 @@ def _claim_providers(lines: DataFrame, providers: DataFrame) -> DataFrame:
 
 def _tail_shares(observations: DataFrame, code_sets: DataFrame) -> DataFrame:
     # Counting claims and not lines keeps a long claim from making its own values look common.
-    claims = _estimated_count(f"xxhash64({', '.join(CLAIM)})")
+    claims = estimated_count(f"xxhash64({', '.join(CLAIM)})")
     counts = observations.where("context <> '' and value <> ''").groupBy(*_OBSERVATION).agg(*named(claims=claims))
     listed = code_sets.where("code_system is not null").selectExpr("code", "code_system", "true as listed").distinct()
     for side in ("context", "value"):

@@ -104,15 +104,20 @@ def with_listings(
     if not large:
         return found.where(keep)
 
-    in_large_list = f"code_system in ({literals(large)})"
-    pending = found.where(f"({keep}) or ({in_large_list} and code is not null)")
+    is_open = f"(code_system in ({literals(large)}) and code is not null)"
+    pending = found.where(f"({keep}) or {is_open}")
     if measures:
         pending = merged(pending, [column for column in pending.columns if column not in measures], measures)
-    large_listings = lists.listings.where(f"{in_large_list} and code is not null")
+    # Rows with nothing left to look up, such as all those without a code, get keys that spread and match nothing.
+    keys = {
+        "lookup_code": f"if({is_open}, code, string(spark_partition_id()))",
+        "lookup_system": f"if({is_open}, code_system, null)",
+    }
+    large_lists = lists.listings.where(is_open).select(*CODE, "listings").toDF(*keys, "large_listings")
     return (
-        lookup(pending, large_listings.withColumnRenamed("listings", "large_listings"), CODE)
+        lookup(pending.select("*", *named(**keys)), large_lists, list(keys))
         .withColumn("listings", F.expr("coalesce(large_listings, listings)"))
-        .drop("large_listings")
+        .drop("large_listings", *keys)
         .where(keep)
     )
 

@@ -25,7 +25,9 @@ def arriving(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batc
     """The Parquet files of an input table as a stream, with the table's declared schema."""
     # Written as a pattern, the path may name a single file as well as a folder.
     pattern = f"{data_dir}/{{{spec.name}.parquet}}"
-    return spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    # By default Spark ignores a file whose modification time lies a week behind the newest.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(spec.ddl).options(**options).parquet(pattern)
 
 
 def start(stream: DataFrame, store: Store, location: str, interval: str | None = None) -> StreamingQuery:

@@ -186,6 +186,13 @@ def test_disguised_service_codes_are_recognized(spark, sample_dir):
     assert accuracy([row for row in mapped if (row.confidence or 0) >= 0.95]) >= 0.8
 
 
+def test_a_placeholder_for_many_services_gets_no_confident_suggestion(spark, sample_dir):
+    warehouse = Warehouse(spark, sample_dir)
+    replaced = F.expr("if(pmod(xxhash64(claim_id, claim_line_number), 100) = 0, 'misc', hcpcs_code)")
+    mapped = map_local_codes(warehouse.input_medical.withColumn("hcpcs_code", replaced), warehouse.code_sets)
+    assert mapped.where("local_code = 'misc'").first().confidence < 0.01
+
+
 def test_badly_formatted_codes_are_not_home_grown_and_codes_without_clues_get_no_suggestion(spark):
     lines = [{"hcpcs_code": code, "diagnosis_code_1": "D1"} for code in ("A1", "A1", "a.1", "mine", "", None)]
     medical = table(spark, INPUT_MEDICAL, [*lines, {"hcpcs_code": "bare"}])
@@ -198,7 +205,7 @@ def test_planted_faults_get_the_highest_scores_and_the_right_reason(spark):
     services = [{**usual, "hcpcs_code": f"S{n}", "revenue_center_code": f"R{n}"} for n in range(2)]
     faults = {
         "department_for_service": {"revenue_center_code": "R1"},
-        "paid_share_in_feed": {"paid_amount": 4000},
+        "paid_share_for_claim_type": {"paid_amount": 4000},
         "professional_charge_for_service": {"charge_amount": 10000, "paid_amount": 4000},
         "provider_kind_in_role": {"billing_npi": "doctor"},
     }

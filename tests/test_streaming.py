@@ -1,5 +1,6 @@
 """Streams end with the batch result, however files arrive and wherever they are stopped."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -38,6 +39,8 @@ def test_files_out_of_order_with_stops(spark, tmp_path, monkeypatch, job, sql, s
     awkward_data.write_tables(data_dir, growing, range(1))
     assert_matches_sql(catch_up(), data_dir, sql)
     awkward_data.write_tables(data_dir, growing, range(1, awkward_data.FILES_PER_TABLE))
+    for late_file in data_dir.glob("*/part-1.parquet"):
+        os.utime(late_file, (0, 0))
     assert_matches_sql(run_with_stops(catch_up, monkeypatch), data_dir, sql)
 
 
