@@ -67,7 +67,7 @@ def score_claims(medical: DataFrame, code_sets: DataFrame, providers: DataFrame)
     ordered = materialize(_tail_shares(observations, code_sets)).orderBy("tail_share", *_OBSERVATION)
     model = materialize(ordered.withColumn("rarity_rank", F.monotonically_increasing_id()))
     per_claim = (
-        lookup(observations, model.drop("tail_share"), _OBSERVATION)
+        stack(lines.select(*CLAIM), lookup(observations, model.drop("tail_share"), _OBSERVATION))
         .groupBy(*CLAIM)
         .agg(*named(observations=estimated_count("rarity_rank"), rarity_rank="min(rarity_rank)"))
     )
@@ -83,7 +83,8 @@ def score_claims(medical: DataFrame, code_sets: DataFrame, providers: DataFrame)
 
 def _observe(rows: DataFrame, signals: tuple[Signal, ...]) -> DataFrame:
     each = ", ".join(f"{literal(signal.name)}, {signal.context}, {signal.value}" for signal in signals)
-    return rows.selectExpr(*CLAIM, f"stack({len(signals)}, {each}) as (signal, context, value)")
+    observations = rows.selectExpr(*CLAIM, f"stack({len(signals)}, {each}) as (signal, context, value)")
+    return observations.where("context <> '' and value <> ''")
 
 
 def _claim_providers(lines: DataFrame, providers: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def _claim_providers(lines: DataFrame, providers: DataFrame) -> DataFrame:
 def _tail_shares(observations: DataFrame, code_sets: DataFrame) -> DataFrame:
     # Counting claims and not lines keeps a long claim from making its own values look common.
     claims = estimated_count(f"xxhash64({', '.join(CLAIM)})")
-    counts = observations.where("context <> '' and value <> ''").groupBy(*_OBSERVATION).agg(*named(claims=claims))
+    counts = observations.groupBy(*_OBSERVATION).agg(*named(claims=claims))
     listed = code_sets.where("code_system is not null").selectExpr("code", "code_system", "true as listed").distinct()
     for side in ("context", "value"):
         systems = [(signal.name, getattr(signal, f"{side}_system")) for signal in LINE_SIGNALS + PROVIDER_SIGNALS]

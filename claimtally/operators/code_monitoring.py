@@ -6,11 +6,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from claimtally.functions.dates import month_at, month_index
-from claimtally.functions.expressions import named, ratio
+from claimtally.functions.expressions import named, ratio, sums
 from claimtally.functions.fields import MEDICAL_FIELDS
 from claimtally.operators.code_lookup import CODE, LINE_COUNT, field_codes, merged, with_listings
 from claimtally.operators.groups import dated_lines
-from claimtally.operators.joins import lookup
+from claimtally.operators.joins import lookup, stack
 from claimtally.operators.validity import status_totals
 from claimtally.sources.calendar import Calendar
 from claimtally.sources.code_lists import CodeLists
@@ -86,23 +86,21 @@ def mix_drift(lines: DataFrame, calendar: Calendar) -> DataFrame:
 def release_impact(lines: DataFrame, code_sets: DataFrame, calendar: Calendar, released_on: date) -> DataFrame:
     """Months in which a feed's field has more valid lines thanks to the codes added from ``released_on`` on."""
     fields = [field for field in MEDICAL_FIELDS if field.system != "provider"]
-    listed = (
-        code_sets.where("code <> '' and code_system is not null")
-        .groupBy(*CODE)
-        .agg(*named(is_new=f"every(coalesce(added_on >= date'{released_on}', false))"))
-    )
+    earlier_sets = code_sets.where(f"added_on is null or added_on < date'{released_on}'")
+    # With the releases stacked, each without repeats, an old code is listed twice and a new one once.
+    releases = [sets.select(*CODE).where("code <> ''").distinct() for sets in (earlier_sets, code_sets)]
     dated = dated_lines(lines, calendar, "service_date")
-    codes = field_codes(dated, ["data_source", "year_month_int"], fields).where("applies")
+    codes = field_codes(dated, ["data_source", "year_month_int", "claim_lines"], fields).where("applies")
     counts = named(
         applicable_lines="sum(claim_lines)",
-        valid_before="sum(if(not is_new, claim_lines, 0))",
-        valid_after="sum(if(is_new is null, 0, claim_lines))",
+        valid_before="sum(if(listings = 2, claim_lines, 0))",
+        valid_after="sum(if(listings > 0, claim_lines, 0))",
         new_codes_used="count(new_code)",
     )
     return (
-        lookup(codes, listed, CODE)
-        .groupBy(*_FIELD_MONTH, "is_new", *named(new_code="if(is_new, code, null)"))
-        .agg(*named(claim_lines="count(*)"))
+        with_listings(codes, CodeLists(stack(*releases)), measures=LINE_COUNT)
+        .groupBy(*_FIELD_MONTH, "listings", *named(new_code="if(listings = 1, code, null)"))
+        .agg(*sums("claim_lines"))
         .groupBy(*_FIELD_MONTH)
         .agg(*counts)
         .where("valid_after <> valid_before")
