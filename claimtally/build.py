@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimtally.concurrency import run_together
 from claimtally.functions.expressions import literal, named
 from claimtally.operators.code_lookup import coded_lines
-from claimtally.operators.data_tests import SUMMARY_TESTS, VALIDITY_TESTS
+from claimtally.operators.data_tests import SUMMARY_TESTS, VALIDITY_TESTS, WHOLE_ROW
 from claimtally.operators.joins import stack
 from claimtally.operators.rollups import EVERYTHING, Selection
 from claimtally.operators.summary import monthly_summary
@@ -88,6 +88,12 @@ class Build:
         """The groups and months that fail a data test."""
         return stack(VALIDITY_TESTS.failures(self.validity), SUMMARY_TESTS.failures(self.summary))
 
+    def violating_rows(self, table_name: str, test_name: str, column_name: str = WHOLE_ROW) -> DataFrame:
+        """The rows that break a test, named as in :meth:`test_results`."""
+        tested = {SUMMARY_TABLE: (SUMMARY_TESTS, self.summary), VALIDITY_TABLE: (VALIDITY_TESTS, self.validity)}
+        tests, table = tested[table_name]
+        return tests.violating_rows(table, test_name, column_name)
+
     def report(self) -> DataFrame:
         """One row per table: its size, its months and how many of its tests failed."""
         contents = [

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from claimtally.build import run_build
+from claimtally.operators.data_tests import WHOLE_ROW
 from claimtally.operators.rollups import Selection
 from claimtally.plans import (
     builds,
@@ -67,8 +68,10 @@ def _build(arguments: argparse.Namespace) -> int:
     build = run_build(Warehouse(spark, arguments.input, tables), schema, arguments.last_run)
     print(f"published {schema.name} in {schema.location}")
     failed = build.test_results().where("not passed").collect()
-    for test in failed:
-        print(f"failed: {test.table_name} {test.test_name}({test.column_name}), {test.violations} violations")
+    for table, test, column, violations, _ in failed:
+        location = f"{schema.location}/failures/{table}-{test}-{column}".removesuffix(f"-{WHOLE_ROW}")
+        folder = _write(build.violating_rows(table, test, column), location)
+        print(f"failed: {table} {test}({column}), {violations} violations, rows in {folder}")
     return 1 if failed and arguments.strict else 0
 
 
@@ -91,15 +94,17 @@ def _run(arguments: argparse.Namespace) -> int:
         raise SystemExit(f"{arguments.job} cannot be narrowed to feeds, payers or plans")
     result = job(spark, arguments.input, **{name: value for name, value in options.items() if name in accepted})
     location = f"{arguments.output}/results/{arguments.job}"
-    if arguments.csv:
-        print(write_extract(result, f"{location}-csv"))
-    else:
-        stored = StoredTable(spark, location)
-        stored.overwrite(result)
-        print(stored.paths()[0])
+    print(write_extract(result, f"{location}-csv") if arguments.csv else _write(result, location))
     return 0
 
 
+def _write(rows: DataFrame, location: str) -> str:
+    """Replace the stored table at ``location`` and return the folder with its files."""
+    stored = StoredTable(rows.sparkSession, location)
+    stored.overwrite(rows)
+    return stored.paths()[0]
+
+
 def _choice(text: str) -> str | None:
     return None if text == NULL_CHOICE else text
 

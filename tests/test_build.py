@@ -1,5 +1,6 @@
 """The full build, from Python and from the command line."""
 
+import re
 from datetime import UTC, datetime
 
 import pytest
@@ -48,7 +49,8 @@ def test_build_command_reads_catalog_tables_and_reports_failed_tests(spark, awkw
     Warehouse(spark, awkward_dir).member_months.where("data_source = 'north_feed'").createOrReplaceTempView("north")
     arguments = ["--input", awkward_dir, "--table", "member_months", "north", "--output", str(tmp_path)]
     assert cli.main(["build", *arguments, "--schema-prefix", "cli", "--last-run", "today", "--strict"]) == 1
-    assert "failed: mapping_validity_monthly not_null(data_source)" in capsys.readouterr().out
+    failure = re.search(r"mapping_validity_monthly not_null\(data_source\), (\d+) .* in (.*)", capsys.readouterr().out)
+    assert rows_of(spark.read.parquet(failure[2]).groupBy("data_source").count()) == [(None, int(failure[1]))]
     published = spark.table("cli_data_quality.monthly_summary").select("data_source", "last_run").distinct()
     assert rows_of(published) == [("north_feed", "today")]
 
