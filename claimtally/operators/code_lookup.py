@@ -30,6 +30,8 @@ CODE = ("code", "code_system")
 IS_CHECKED = "(applies and code <> '')"
 IS_INVALID = f"({IS_CHECKED} and listings = 0)"
 IS_LINE_ROW = "(field_bit = 0)"
+# The field name, bit and code system of the row that stands for a whole line.
+_LINE_SLOT = (None, 0, "")
 
 # Measure columns, each with the aggregate function that merges its values.
 Measures = Mapping[str, str]
@@ -71,11 +73,10 @@ def field_codes(
     The ``carry`` columns are repeated on each. With ``line_rows``, every line gives one more row, without a
     field (see ``IS_LINE_ROW``), so that lines can be counted in the same pass.
     """
-    padding = [None] if line_rows else []
-    codes = ", ".join([field.name for field in fields] + ["null"] * len(padding))
-    name = f"array({literals([field.name for field in fields] + padding)})[slot]"
-    bit = f"array({literals([field.bit for field in fields] + [0] * len(padding))})[slot]"
-    system = f"array({literals([field.system for field in fields] + [''] * len(padding))})[slot]"
+    slots = [(field.name, field.bit, field.system) for field in fields] + ([_LINE_SLOT] if line_rows else [])
+    # Only the codes are exploded; what is known of each field is looked up by its position.
+    codes = ", ".join(column or "null" for column, _, _ in slots)
+    name, bit, system = (f"array({literals(values)})[slot]" for values in zip(*slots, strict=True))
     if any(field.system is None for field in fields):
         system = f"coalesce({system}, {drg_system()})"
     unpivoted = lines.selectExpr("*", f"posexplode(array({codes})) as (slot, code)")
@@ -97,14 +98,17 @@ def with_listings(
     Lists of a checked size are broadcast. Codes of a larger list are shuffled to it; rows that differ only in
     their ``measures`` are merged before that, so callers must aggregate the result with the same functions.
     """
-    large = lists.large_systems
-    small = [system for system in CODE_SYSTEMS if system not in large]
+    small = [system for system in CODE_SYSTEMS if system not in lists.large_systems]
     in_small_list = lists.listings.where(F.col("code_system").isin(small))
     found = codes.join(F.broadcast(in_small_list), list(CODE), "left").fillna({"listings": 0})
-    if not large:
-        return found.where(keep)
+    if lists.large_systems:
+        found = _with_large_listings(found, lists, keep, measures)
+    return found.where(keep)
 
-    is_open = f"(code_system in ({literals(large)}) and code is not null)"
+
+def _with_large_listings(found: DataFrame, lists: CodeLists, keep: str, measures: Measures | None) -> DataFrame:
+    """Complete ``listings`` from the large lists, after dropping the rows that are already known to be unwanted."""
+    is_open = f"(code_system in ({literals(lists.large_systems)}) and code is not null)"
     pending = found.where(f"({keep}) or {is_open}")
     if measures:
         pending = merged(pending, [column for column in pending.columns if column not in measures], measures)
@@ -118,7 +122,6 @@ def with_listings(
         lookup(pending.select("*", *named(**keys)), large_lists, list(keys))
         .withColumn("listings", F.expr("coalesce(large_listings, listings)"))
         .drop("large_listings", *keys)
-        .where(keep)
     )
 
 

@@ -182,6 +182,7 @@ def summary_report(cells: DataFrame) -> DataFrame:
         for name, columns in figures.items()
     }
     report = with_match_keys(fill_months(cells, fill="null")).select(*GROUP_MONTH, *named(**gathered))
+    # One row per combination of the three kinds of figures; a kind without any gives nulls.
     for name in figures:
         report = report.selectExpr("*", f"inline_outer({name})")
     counts = report.selectExpr(

@@ -95,6 +95,7 @@ def status_totals(
     counted and ``valid`` is what remains, which spares aggregating a row per line and field.
     """
     field_table = ", ".join(f"({literal(field.name)}, {field.bit})" for field in fields)
+    # A line counts once through its line row, and once more for each further listing of its code.
     extra_listings = "greatest(listings - 1, 0)" if per_listing else "0"
     per_field = (
         _findings(lines, lists, by, fields, measure, per_listing)

@@ -47,7 +47,7 @@ def arrow_table(spec: TableSpec, rows: list[dict]) -> pa.Table:
 
 def table(spark: SparkSession, spec: TableSpec, rows: list[dict]) -> DataFrame:
     """The rows as a DataFrame."""
-    return spark.createDataFrame(arrow_table(spec, rows).to_pylist(), spec.ddl)
+    return spark.createDataFrame(arrow_table(spec, rows), spec.ddl)
 
 
 def code_sets(spark: SparkSession, **lists: list[str]) -> DataFrame:
