@@ -7,6 +7,7 @@ from claimtally.operators.groups import GROUP_MONTH, dated_enrollment, dated_lin
 from claimtally.operators.joins import lookup, stack
 from claimtally.operators.summary import (
     MATCH_MONTH,
+    Facts,
     claim_facts,
     member_facts,
     summary_cells,
@@ -71,4 +72,4 @@ class SummaryStore:
 
 def _cells_of(facts: DataFrame) -> DataFrame:
     members = member_facts(facts.where("member_months is not null"), rows="member_months")
-    return summary_cells(members, facts.where("claim_lines is not null"))
+    return summary_cells(Facts.from_stored(members, facts.where("claim_lines is not null")))

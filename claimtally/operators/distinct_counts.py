@@ -9,20 +9,20 @@ from pyspark.sql import DataFrame
 from claimtally.functions.dates import month_at
 from claimtally.functions.expressions import named, ratio, sums
 from claimtally.operators.groups import GROUP, GROUP_MONTH
-from claimtally.operators.summary import entities, entity_totals
+from claimtally.operators.summary import Facts, entities, entity_totals
 from claimtally.sources.calendar import Calendar
 
 _ADDITIVE = ("row_count", "paid_amount")
 _PMPM = {"pmpm_paid": ratio("paid_amount", "member_months")}
 
 
-def yearly_cube(members: DataFrame, claims: DataFrame, calendar: Calendar) -> DataFrame:
+def yearly_cube(facts: Facts, calendar: Calendar) -> DataFrame:
     """Totals for every subset of feed, payer, plan and year; ``rolled_up`` adds 8, 4, 2 and 1 for those left out.
 
     Only the few entities that appear in several groups are carried into the roll-ups one by one.
     """
     pooled = (
-        _appearances(members, claims, calendar)
+        _appearances(facts, calendar)
         # A claim id names a claim only within its feed, a person id the same person everywhere.
         .selectExpr("*", "if(kind = 'claim', data_source, null) as entity_feed")
         .selectExpr("*", "count(*) over (partition by entity_id, entity_feed, kind) as group_count")
@@ -54,12 +54,12 @@ def yearly_cube(members: DataFrame, claims: DataFrame, calendar: Calendar) -> Da
     )
 
 
-def trailing_summary(members: DataFrame, claims: DataFrame, calendar: Calendar, length: int = 12) -> DataFrame:
+def trailing_summary(facts: Facts, calendar: Calendar, length: int = 12) -> DataFrame:
     """Totals per group over each month with enrollment and the months before it, ``length`` in all."""
     period_ends = f"array_distinct(flatten(transform(months, month -> sequence(month, month + {length - 1}))))"
     enrolled_months = "collect_set(if(kind = 'member' and row_count > 0, months[0], null))"
     periods = (
-        _appearances(members, claims, calendar)
+        _appearances(facts, calendar)
         .groupBy(*GROUP, "kind", "months")
         .agg(*named(pooled="count(entity_id)"), *sums(*_ADDITIVE))
         .selectExpr("*", f"explode({period_ends}) as period_end")
@@ -72,12 +72,12 @@ def trailing_summary(members: DataFrame, claims: DataFrame, calendar: Calendar,
     return periods.select(*GROUP_MONTH, *figures, *named(**_PMPM))
 
 
-def _appearances(members: DataFrame, claims: DataFrame, calendar: Calendar) -> DataFrame:
+def _appearances(facts: Facts, calendar: Calendar) -> DataFrame:
     """Each entity's ``months`` per group, and rows without an entity that hold one month's additive totals."""
     per_entity, per_month = ("entity_id", "kind", *GROUP), ("kind", *GROUP, "single_month")
     totals = {column: f"if(single_month is null, null, sum({column}))" for column in _ADDITIVE}
     return (
-        entities(members, claims)
+        entities(facts)
         .selectExpr("*", "year_month_int as single_month")
         .groupingSets([per_entity, per_month], *per_entity, "single_month")
         .agg(*named(months=calendar.distinct_months(), **totals))

@@ -11,6 +11,7 @@ from claimtally.functions.expressions import literals
 # A key is hot if it has at least one in this many rows, so there are never more hot keys than that.
 HOT_KEY_RATIO = 100
 HOT_KEY_SAMPLE = 0.05
+NO_HOT_KEYS = "false"
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -34,19 +35,30 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """A :func:`lookup` for rows that cannot be aggregated first, at the price of one more pass over their keys.
-
-    Adaptive execution judges skew by compressed size, and so underrates a mass of identical rows. Here the rows of
-    a hot key go to as many tasks as they come from, each with its own copy of the key's rows in ``table``.
-    """
-    key_hash = f"xxhash64({', '.join(on)})"
+def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> str:
+    """The SQL condition that a row has one of the hot keys, judged from a sample; ``NO_HOT_KEYS`` if none is hot."""
+    key_hash = f"xxhash64({', '.join(key)})"
     sample = rows.selectExpr(f"{key_hash} as key_hash").sample(HOT_KEY_SAMPLE, seed=1)
+    # What a single task reads, a single task can join.
+    if sample.rdd.getNumPartitions() <= 1:
+        return NO_HOT_KEYS
     commonest, sampled = sample.selectExpr(f"approx_top_k(key_hash, {HOT_KEY_RATIO})", "count(*)").collect()[0]
-    hot = [key for key, count in commonest if count * HOT_KEY_RATIO >= sampled]
-    if not hot:
+    hot = [value for value, count in commonest if count * HOT_KEY_RATIO >= sampled]
+    return f"{key_hash} in ({literals(hot)})" if hot else NO_HOT_KEYS
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", is_hot: str | None = None
+) -> DataFrame:
+    """A :func:`lookup` that spreads hot keys itself, at the price of one more pass over the keys.
+
+    Adaptive execution judges skew by compressed size, and so underrates a mass of similar rows. Here the rows of
+    a hot key go to as many tasks as they come from, each with its own copy of the key's rows in ``table``. Where
+    ``rows`` are costly to compute, pass ``is_hot`` from :func:`find_hot_keys` on their input.
+    """
+    is_hot = is_hot or find_hot_keys(rows, on)
+    if is_hot == NO_HOT_KEYS:
         return lookup(rows, table, on, how)
-    is_hot = f"{key_hash} in ({literals(hot)})"
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) as salt")
     copies = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) as salt")

@@ -9,7 +9,7 @@ from claimtally.functions.expressions import literal, literals, named
 from claimtally.operators.code_lookup import invalid_occurrences
 from claimtally.operators.groups import GROUP, GROUP_MONTH, all_present, dated_lines
 from claimtally.operators.joins import stack
-from claimtally.operators.summary import entities
+from claimtally.operators.summary import Facts, entities
 from claimtally.sources.calendar import Calendar
 from claimtally.sources.code_lists import CodeLists
 from claimtally.sources.workspace import materialize
@@ -34,7 +34,7 @@ _BRANCH = f"spark_partition_id() % {MERGE_BRANCHES} as branch"
 _SKETCHED_KINDS = {"members": "member", "members_with_claims": "claimant", "claims": "claim"}
 
 
-def monthly_sketches(members: DataFrame, claims: DataFrame) -> DataFrame:
+def monthly_sketches(facts: Facts) -> DataFrame:
     """Per group and month, the enrollment rows and HyperLogLog sketches of members, claimants and claims."""
     # A claim id names a claim only within its feed.
     identity = "if(entity_id is null, null, xxhash64(entity_id, if(kind = 'claim', data_source, null)))"
@@ -43,7 +43,7 @@ def monthly_sketches(members: DataFrame, claims: DataFrame) -> DataFrame:
         for name, kind in _SKETCHED_KINDS.items()
     }
     return (
-        entities(members, claims)
+        entities(facts)
         .selectExpr(*GROUP_MONTH, "kind", "row_count", f"{identity} as identity")
         .groupBy("year_month_int", *GROUP)
         .agg(*named(member_months="sum(if(kind = 'member', row_count, 0))", **sketches))

@@ -10,6 +10,8 @@ The work is done in three steps, which the incremental refresh and the distinct
 *report* (gap months and ratios).
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from claimtally.functions.dates import month_label, year_of
@@ -25,7 +27,7 @@ from claimtally.operators.groups import (
     grouped_enrollment,
     grouped_lines,
 )
-from claimtally.operators.joins import lookup, salted_lookup, stack
+from claimtally.operators.joins import find_hot_keys, salted_lookup, stack
 from claimtally.sources.calendar import Calendar
 
 SUMMARY_COUNTS = ("member_months", "members", "claims", "claim_lines", "paid_amount", "members_with_claims")
@@ -46,11 +48,29 @@ _SERVICE_YEAR = f"{year_of()} as service_year"
 _CAN_MATCH = all_present(("data_source", "person_id"))
 
 
+@dataclass(frozen=True)
+class Facts:
+    """:func:`member_facts`, :func:`claim_facts`, and the condition that picks the persons with very many claims."""
+
+    members: DataFrame
+    claims: DataFrame
+    is_hot_person: str
+
+    @classmethod
+    def from_rows(cls, enrollment: DataFrame, lines: DataFrame) -> "Facts":
+        """Collapse dated enrollment and dated claim lines."""
+        return cls(member_facts(enrollment), claim_facts(lines), find_hot_keys(lines, ["person_id"]))
+
+    @classmethod
+    def from_stored(cls, members: DataFrame, claims: DataFrame) -> "Facts":
+        """Take facts that were collapsed earlier and are cheap to read."""
+        return cls(members, claims, find_hot_keys(claims, ["person_id"]))
+
+
 def monthly_summary(member_months: DataFrame, medical: DataFrame, calendar: Calendar) -> DataFrame:
     """Members, enrolled claims, paid amount and four ratios for every month of every group."""
-    members = member_facts(dated_enrollment(member_months, calendar))
-    claims = claim_facts(dated_lines(medical, calendar))
-    return summary_report(summary_cells(members, claims))
+    facts = Facts.from_rows(dated_enrollment(member_months, calendar), dated_lines(medical, calendar))
+    return summary_report(summary_cells(facts))
 
 
 def enrolled_lines(member_months: DataFrame, medical: DataFrame, calendar: Calendar) -> DataFrame:
@@ -99,18 +119,18 @@ def claim_facts(lines: DataFrame) -> DataFrame:
     )
 
 
-def merged_facts(member_months: DataFrame, medical: DataFrame, calendar: Calendar) -> tuple[DataFrame, DataFrame]:
+def merged_facts(member_months: DataFrame, medical: DataFrame, calendar: Calendar) -> Facts:
     """Member and claim facts of the known feeds, with blank payers and plans merged."""
-    return member_facts(grouped_enrollment(member_months, calendar)), claim_facts(grouped_lines(medical, calendar))
+    return Facts.from_rows(grouped_enrollment(member_months, calendar), grouped_lines(medical, calendar))
 
 
-def entities(members: DataFrame, claims: DataFrame) -> DataFrame:
+def entities(facts: Facts) -> DataFrame:
     """Everything that gets a distinct count, per group and month; an entity may come in several rows.
 
     ``kind`` is ``member``, ``claim`` or ``claimant`` (a member with an enrolled claim) and ``entity_id`` its
     identifier. ``row_count`` holds a member's enrollment rows or a claim's lines, ``paid_amount`` a claim's cost.
     """
-    return stack(member_entities(members), claim_entities(members, claims))
+    return stack(member_entities(facts.members), claim_entities(facts))
 
 
 def member_entities(members: DataFrame) -> DataFrame:
@@ -125,13 +145,29 @@ def member_entities(members: DataFrame) -> DataFrame:
     )
 
 
-def claim_entities(members: DataFrame, claims: DataFrame) -> DataFrame:
+def member_totals(members: DataFrame) -> DataFrame:
+    """Like :func:`member_entities`, but with one row per group and month that stands for ``pooled`` members."""
+    totals = ", ".join(
+        f"(sum(monthly_rows[{slot}]), count(person_id) filter (where monthly_rows[{slot}] > 0), {slot + 1})"
+        for slot in range(12)
+    )
+    return (
+        members.groupBy(*GROUP, "service_year")
+        .agg(*named(totals=f"array({totals})"))
+        .selectExpr("*", "inline(totals) as (row_count, pooled, month)")
+        .where("row_count > 0")
+        .selectExpr(*GROUP, "service_year * 100 + month as year_month_int", "'member' as kind", "row_count", "pooled")
+    )
+
+
+def claim_entities(facts: Facts) -> DataFrame:
     """The claims and claimants among :func:`entities`, both from one join of claims with enrollment.
 
     A claim keeps its own spelling of the group, a claimant that of the enrollment.
     """
-    enrolled = with_match_keys(members).withColumnsRenamed({"payer": "enrolled_payer", "plan": "enrolled_plan"})
-    matched = lookup(with_match_keys(claims).selectExpr("*", _SERVICE_YEAR), enrolled, _MATCH_PERSON, "inner")
+    enrolled = with_match_keys(facts.members).withColumnsRenamed({"payer": "enrolled_payer", "plan": "enrolled_plan"})
+    claims = with_match_keys(facts.claims).selectExpr("*", _SERVICE_YEAR)
+    matched = salted_lookup(claims, enrolled, _MATCH_PERSON, "inner", facts.is_hot_person)
     return matched.where("element_at(monthly_rows, year_month_int % 100) > 0").selectExpr(
         "data_source",
         "year_month_int",
@@ -142,12 +178,12 @@ def claim_entities(members: DataFrame, claims: DataFrame) -> DataFrame:
     )
 
 
-def distinct_claim_entities(members: DataFrame, claims: DataFrame) -> DataFrame:
+def distinct_claim_entities(facts: Facts) -> DataFrame:
     """Like :func:`claim_entities`, with one row per entity, group and month."""
-    return claim_entities(members, claims).groupBy(*ENTITY).agg(*sums("row_count", "paid_amount"))
+    return claim_entities(facts).groupBy(*ENTITY).agg(*sums("row_count", "paid_amount"))
 
 
-def entity_totals(entity_count: str = "if(entity_id is null, 0, 1)") -> dict[str, str]:
+def entity_totals(entity_count: str) -> dict[str, str]:
     """The aggregates that turn entities into the summary's counts; a kind without rows gives null.
 
     ``entity_count`` tells how many distinct entities a row stands for.
@@ -162,10 +198,10 @@ def entity_totals(entity_count: str = "if(entity_id is null, 0, 1)") -> dict[str
     }
 
 
-def summary_cells(members: DataFrame, claims: DataFrame) -> DataFrame:
+def summary_cells(facts: Facts) -> DataFrame:
     """The counts of each group, as spelled, and month that has enrollment or enrolled claims."""
-    distinct = stack(member_entities(members), distinct_claim_entities(members, claims))
-    return distinct.groupBy(*GROUP_MONTH).agg(*named(**entity_totals()))
+    claimed = distinct_claim_entities(facts).selectExpr("*", "if(entity_id is null, 0, 1) as pooled")
+    return stack(member_totals(facts.members), claimed).groupBy(*GROUP_MONTH).agg(*named(**entity_totals("pooled")))
 
 
 def summary_report(cells: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimtally.operators import cost, distinct_counts, trends
 from claimtally.operators.activity import monthly_activity
-from claimtally.operators.summary import merged_facts, summary_cells
+from claimtally.operators.summary import Facts, merged_facts, summary_cells
 from claimtally.sources.warehouse import Warehouse
 
 PAID_THROUGH = date(2024, 12, 31)
@@ -15,18 +15,18 @@ PAID_THROUGH = date(2024, 12, 31)
 def yearly_summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct members and claims, with cost, for every combination of feed, payer, plan and year."""
     warehouse = Warehouse(spark, data_dir)
-    return distinct_counts.yearly_cube(*_facts(warehouse), warehouse.calendar)
+    return distinct_counts.yearly_cube(_facts(warehouse), warehouse.calendar)
 
 
 def rolling_12_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrollment, exact distinct members and claims, and cost over each group's trailing twelve months."""
     warehouse = Warehouse(spark, data_dir)
-    return distinct_counts.trailing_summary(*_facts(warehouse), warehouse.calendar, length=12)
+    return distinct_counts.trailing_summary(_facts(warehouse), warehouse.calendar, length=12)
 
 
 def summary_period_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's cost per member month against the month and the year before, split into use and price."""
-    return trends.period_changes(summary_cells(*_facts(Warehouse(spark, data_dir))))
+    return trends.period_changes(summary_cells(_facts(Warehouse(spark, data_dir))))
 
 
 def monthly_metric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def completed_paid_estimate(spark: SparkSession, data_dir: str, paid_through: da
     return cost.completed_paid(warehouse.core_medical, warehouse.calendar, paid_through)
 
 
-def _facts(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+def _facts(warehouse: Warehouse) -> Facts:
     return merged_facts(warehouse.member_months, warehouse.core_medical, warehouse.calendar)
 
 

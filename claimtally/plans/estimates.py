@@ -16,7 +16,7 @@ def approx_distinct_rollup(spark: SparkSession, data_dir: str, output_dir: str |
     warehouse = Warehouse(spark, data_dir)
     facts = merged_facts(warehouse.member_months, warehouse.core_medical, warehouse.calendar)
     stored = StoredTable(spark, job_folder(spark, output_dir, "monthly-sketches"))
-    stored.overwrite(sketches.monthly_sketches(*facts))
+    stored.overwrite(sketches.monthly_sketches(facts))
     return sketches.sketch_rollup(stored.read())
 
 

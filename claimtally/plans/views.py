@@ -57,7 +57,7 @@ def monthly_summary_merged_blanks(spark: SparkSession, data_dir: str) -> DataFra
     """The monthly summary with null and empty payers and plans merged, so that nothing counts twice."""
     warehouse = Warehouse(spark, data_dir)
     facts = summary.merged_facts(warehouse.member_months, warehouse.core_medical, warehouse.calendar)
-    return summary.summary_report(summary.summary_cells(*facts))
+    return summary.summary_report(summary.summary_cells(facts))
 
 
 def mapping_validity_distinct_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,12 @@ from claimtally.operators.groups import GROUP_MONTH, grouped_enrollment, grouped
 from claimtally.operators.joins import lookup, stack
 from claimtally.operators.summary import (
     ENTITY,
+    Facts,
     claim_facts,
     distinct_claim_entities,
     entity_totals,
-    member_entities,
     member_facts,
+    member_totals,
 )
 from claimtally.sources.calendar import Calendar
 from claimtally.sources.stored_table import LoadId, StoredTable
@@ -45,7 +46,7 @@ class ClaimTotalsStore:
             quarters = self._totals.partitions_of(claims)
             years = self._members.partitions_of(claims.selectExpr(f"{year_of()} as service_year"))
             members = self._members.read(years)
-            found = self._marked_if_new(save(distinct_claim_entities(members, claims)), quarters)
+            found = self._marked_if_new(save(distinct_claim_entities(Facts.from_stored(members, claims))), quarters)
             # The totals go first: after a stop in between, the batch must still find its entities uncounted.
             self._totals.replace(self._updated_totals(found, members, quarters), quarters, load_id)
             self._counted.append(found.where("is_new").select(*ENTITY), load_id)
@@ -63,7 +64,7 @@ class ClaimTotalsStore:
 
     def _updated_totals(self, found: DataFrame, members: DataFrame, quarters: list[str]) -> DataFrame:
         added = named(**entity_totals("int(is_new)"))
-        parts = [stack(member_entities(members), found).groupBy(*GROUP_MONTH).agg(*added)]
+        parts = [stack(member_totals(members), found).groupBy(*GROUP_MONTH).agg(*added)]
         if self._totals.exists:
             parts.append(self._totals.read(quarters).drop("member_months"))
         totals = stack(*parts).groupBy(*GROUP_MONTH).agg(

@@ -36,7 +36,7 @@ def warehouse(spark, awkward_dir, configure):
     return Warehouse(spark, awkward_dir)
 
 
-def test_summary_scans_each_input_once_with_the_selection_pushed_down(warehouse):
+def test_summary_plan_has_one_scan_per_input_with_the_selection_pushed_down(warehouse):
     plan = executed_plan(summary_of(warehouse, Selection(data_sources=["north_feed"])))
     (enrollment,), (claims,) = scans_with(plan, "year_month"), scans_with(plan, "claim_id")
     assert "EqualTo(data_source,north_feed)" in enrollment and "EqualTo(data_source,north_feed)" in claims
