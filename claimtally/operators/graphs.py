@@ -9,26 +9,30 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from claimtally.functions.expressions import named
-from claimtally.operators.joins import lookup, stack
-from claimtally.sources.workspace import Save, materialize, scratch_space
+from claimtally.operators.joins import salted_lookup, stack
+from claimtally.sources.workspace import Save, materialize, save_and_measure, scratch_space
 
 EDGES_PER_CHUNK = 500_000
 
 _Batches = Iterator[pa.RecordBatch]
 
 
-def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
-    """Label the nodes of an undirected graph, given as two non-null text columns.
+def connected_components(
+    edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK, keep: Save = materialize
+) -> DataFrame:
+    """Label the nodes of an undirected graph, given as two non-null columns of text or of integers.
 
-    Returns ``node`` and ``component``, which is some node of the same component, for each node with an edge.
+    Returns ``node`` and ``component``, which is some node of the same component, for each node with an edge. The
+    result is written with ``keep``.
 
     In each pass, tasks shrink chunks of the edges to stars around randomly chosen centres. Centres that share a
     node are linked and form the next, much smaller graph. A hub's edges may fall into many chunks; that only
     adds one link per chunk.
     """
+    node_type = edges.dtypes[0][1]
     with scratch_space(edges.sparkSession) as save:
         levels: list[DataFrame] = []
         has_edges = True
@@ -38,7 +42,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
                 .selectExpr("stack(2, a, b, b, a) as (node, neighbour)")
                 .hint("rebalance", "node")
                 .sortWithinPartitions("node")
-                .mapInArrow(_star_finder(len(levels), edges_per_chunk), "node string, centre string")
+                .mapInArrow(_star_finder(len(levels), edges_per_chunk), f"node {node_type}, centre {node_type}")
             )
             per_node = stars.groupBy("node").agg(*named(centres="sort_array(collect_set(centre))"))
             centres, has_edges = _save_and_count(per_node, "size(centres) > 1", save)
@@ -47,12 +51,12 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
         labels = levels.pop()
         for level in reversed(levels):
-            merged = lookup(level, labels.toDF("component", "merged_into"), ["component"])
+            merged = salted_lookup(level, labels.toDF("component", "merged_into"), ["component"])
             labels = merged.selectExpr("node", "coalesce(merged_into, component) as component")
-        return materialize(labels)
+        return keep(labels)
 
 
-def chain_roots(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def chain_roots(links: DataFrame, scope: Sequence[str] = (), keep: Save = materialize) -> DataFrame:
     """Follow ``node`` to ``parent`` links, one per node and ``scope``, to a node that has no link.
 
     Returns ``scope``, ``node``, ``root`` and ``depth`` for each link; the last two are null if the chain runs in
@@ -68,7 +72,7 @@ def chain_roots(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
             previous_count = pending_count
             known = stack(pending, *finished)
             ancestors = known.selectExpr(*scope, "node as root", "struct(root, depth, done) as next")
-            jumped = lookup(pending, ancestors, ["root", *scope]).selectExpr(
+            jumped = salted_lookup(pending, ancestors, ["root", *scope]).selectExpr(
                 *scope,
                 "node",
                 "coalesce(next.root, root) as root",
@@ -79,14 +83,13 @@ def chain_roots(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
             pending = jumped.where("not done")
             finished.append(jumped.where("done"))
         roots = stack(pending, *finished)
-        return materialize(roots.selectExpr(*scope, "node", "if(done, root, null) root", "if(done, depth, null) depth"))
+        return keep(roots.selectExpr(*scope, "node", "if(done, root, null) root", "if(done, depth, null) depth"))
 
 
 def _save_and_count(rows: DataFrame, condition: str, save: Save) -> tuple[DataFrame, int]:
     """Write the rows and count, in the same job, those that meet the condition."""
-    observation = Observation()
-    saved = save(rows.observe(observation, *named(matches=f"count_if({condition})")))
-    return saved, observation.get["matches"]
+    saved, measured = save_and_measure(rows, save, matches=f"count_if({condition})")
+    return saved, measured["matches"]
 
 
 def _star_finder(seed: int, edges_per_chunk: int) -> Callable[[_Batches], _Batches]:
@@ -94,7 +97,7 @@ def _star_finder(seed: int, edges_per_chunk: int) -> Callable[[_Batches], _Batch
 
     def stars(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = pa.concat_arrays([batch[side] for side in (0, 1) for batch in chunk]).dictionary_encode()
-        priority = pd.util.hash_array(np.asarray(ends.dictionary), hash_key=f"{seed:016d}", categorize=False)
+        priority = pd.util.hash_array(pd.util.hash_array(np.asarray(ends.dictionary), categorize=False) + seed)
         by_priority = np.argsort(priority)
         nodes = ends.dictionary.take(by_priority)
         left, right = np.split(np.argsort(by_priority)[ends.indices], 2)

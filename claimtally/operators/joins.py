@@ -1,17 +1,26 @@
 """Ways to combine tables that hold up when one key has a large share of the rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.functions.expressions import literals
 
-# A key is hot if it has at least one in this many rows, so there are never more hot keys than that.
-HOT_KEY_RATIO = 100
-HOT_KEY_SAMPLE = 0.05
-NO_HOT_KEYS = "false"
+# The sample that finds hot keys has this many rows for each task of a shuffle, whatever the size of the input.
+SAMPLED_ROWS_PER_TASK = 200
+# Fewer rows than this are no burden to any task.
+SMALLEST_HOT_KEY = 1000
+NO_HOT_KEYS = "1"
+
+BROADCAST_ROWS = 1_000_000
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session deals a shuffle out to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -36,30 +45,57 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> str:
-    """The SQL condition that a row has one of the hot keys, judged from a sample; ``NO_HOT_KEYS`` if none is hot."""
+    """SQL for the number of tasks over which a row's key should be spread; ``NO_HOT_KEYS`` if that is always one.
+
+    A key is hot if it has half as many rows as one task of a shuffle should take. There are thus at most twice as
+    many hot keys as tasks, and only their hashes are collected.
+    """
     key_hash = f"xxhash64({', '.join(key)})"
-    sample = rows.selectExpr(f"{key_hash} as key_hash").sample(HOT_KEY_SAMPLE, seed=1)
+    hashes = rows.selectExpr(f"{key_hash} as key_hash")
     # What a single task reads, a single task can join.
-    if sample.rdd.getNumPartitions() <= 1:
+    if hashes.rdd.getNumPartitions() <= 1 or (total := hashes.count()) <= SMALLEST_HOT_KEY:
         return NO_HOT_KEYS
-    commonest, sampled = sample.selectExpr(f"approx_top_k(key_hash, {HOT_KEY_RATIO})", "count(*)").collect()[0]
-    hot = [value for value, count in commonest if count * HOT_KEY_RATIO >= sampled]
-    return f"{key_hash} in ({literals(hot)})" if hot else NO_HOT_KEYS
+    rows_per_task = total / shuffle_tasks(rows.sparkSession)
+    fraction = min(1.0, SAMPLED_ROWS_PER_TASK / rows_per_task)
+    hot_from = fraction * max(rows_per_task / 2, SMALLEST_HOT_KEY)
+    hot = hashes.sample(fraction, seed=1).groupBy("key_hash").count().where(F.col("count") >= hot_from)
+
+    by_spread = defaultdict(list)
+    for value, count in hot.collect():
+        by_spread[2 << int(count / hot_from).bit_length()].append(value)
+    cases = " ".join(f"when {key_hash} in ({literals(values)}) then {spread}" for spread, values in by_spread.items())
+    return f"case {cases} else 1 end" if cases else NO_HOT_KEYS
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", is_hot: str | None = None
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", spread: str | None = None
 ) -> DataFrame:
-    """A :func:`lookup` that spreads hot keys itself, at the price of one more pass over the keys.
+    """A :func:`lookup` that spreads hot keys itself, at the price of counting and sampling the keys first.
 
     Adaptive execution judges skew by compressed size, and so underrates a mass of similar rows. Here the rows of
-    a hot key go to as many tasks as they come from, each with its own copy of the key's rows in ``table``. Where
-    ``rows`` are costly to compute, pass ``is_hot`` from :func:`find_hot_keys` on their input.
+    a hot key go to several tasks, each with its own copy of the key's rows in ``table``. Where ``rows`` are
+    costly to compute, pass ``spread`` from :func:`find_hot_keys` on their input.
     """
-    is_hot = is_hot or find_hot_keys(rows, on)
-    if is_hot == NO_HOT_KEYS:
+    spread = spread or find_hot_keys(rows, on)
+    if spread == NO_HOT_KEYS:
         return lookup(rows, table, on, how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) as salt")
-    copies = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) as salt")
+    salted = rows.selectExpr("*", f"spark_partition_id() % ({spread}) as salt")
+    copies = table.selectExpr("*", f"explode(sequence(0, ({spread}) - 1)) as salt")
     return lookup(salted, copies, [*on, "salt"], how).drop("salt")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a written table of narrow rows is small enough to send to every executor."""
+    return table.count() <= BROADCAST_ROWS
+
+
+def sized_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", keys: DataFrame | None = None
+) -> DataFrame:
+    """A :func:`lookup` in a written table of narrow rows: broadcast if it fits, salted otherwise.
+
+    Where ``rows`` are costly to compute, ``keys`` is a cheaper table with the same keys.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, F.broadcast(table), on, how)
+    return salted_lookup(rows, table, on, how, find_hot_keys(rows if keys is None else keys, on))

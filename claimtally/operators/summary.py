@@ -50,11 +50,11 @@ _CAN_MATCH = all_present(("data_source", "person_id"))
 
 @dataclass(frozen=True)
 class Facts:
-    """:func:`member_facts`, :func:`claim_facts`, and the condition that picks the persons with very many claims."""
+    """:func:`member_facts`, :func:`claim_facts`, and how far to spread the persons with very many claims."""
 
     members: DataFrame
     claims: DataFrame
-    is_hot_person: str
+    person_spread: str
 
     @classmethod
     def from_rows(cls, enrollment: DataFrame, lines: DataFrame) -> "Facts":
@@ -167,7 +167,7 @@ def claim_entities(facts: Facts) -> DataFrame:
     """
     enrolled = with_match_keys(facts.members).withColumnsRenamed({"payer": "enrolled_payer", "plan": "enrolled_plan"})
     claims = with_match_keys(facts.claims).selectExpr("*", _SERVICE_YEAR)
-    matched = salted_lookup(claims, enrolled, _MATCH_PERSON, "inner", facts.is_hot_person)
+    matched = salted_lookup(claims, enrolled, _MATCH_PERSON, "inner", facts.person_spread)
     return matched.where("element_at(monthly_rows, year_month_int % 100) > 0").selectExpr(
         "data_source",
         "year_month_int",

@@ -1,12 +1,16 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
-import tempfile
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
+from tempfile import TemporaryDirectory
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from claimtally.functions.expressions import named
 from claimtally.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -15,14 +19,16 @@ Save = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session without separate executors may leave it unset. It gets a folder that goes when Python exits.
+    """
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="claimtally-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _process_folder().name
 
 
 def job_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -31,7 +37,7 @@ def job_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and read them back from the shared folder.
+    """Compute ``rows`` once and read them back from the shared folder, for a table that a job's result reads.
 
     Unlike a checkpoint, the written table tells the optimizer its true size and lets readers skip columns.
     """
@@ -48,6 +54,18 @@ def scratch_space(spark: SparkSession) -> Iterator[Save]:
         folder.remove()
 
 
+def save_and_measure(rows: DataFrame, save: Save, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Save the rows and, in the same job, compute SQL aggregates over all of them."""
+    observation = Observation()
+    saved = save(rows.observe(observation, *named(**aggregates)))
+    return saved, observation.get
+
+
+@cache
+def _process_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="claimtally-", ignore_cleanup_errors=True)
+
+
 def _new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/claimtally/{label}-{uuid4().hex}"
 
