@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.expressions import sums
 from claimtally.operators.joins import lookup
-from claimtally.sources.workspace import materialize
+from claimtally.sources.workspace import Save, materialize
 
 POSITIONS_PER_BLOCK = 4096
 
@@ -22,14 +22,16 @@ def top_rows(rows: DataFrame, group: Sequence[str], order: str, limit: int, rank
     return rows.selectExpr("*", number).where(f"{rank} <= {limit}")
 
 
-def with_preceding_total(rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
+def with_preceding_total(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: str, save: Save = materialize
+) -> DataFrame:
     """Add ``preceding``: the total ``weight`` of the group's rows that come earlier in ascending ``order``.
 
     A window per group would sort a hot group in one task. Here the rows are cut into ranges of even size;
     each range is summed on its own and then shifted by the totals of the ranges before it.
     """
     # The range bounds come from a sample, so they are fixed by writing before they are used twice.
-    ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("range_id", F.spark_partition_id()))
+    ranged = save(rows.repartitionByRange(*group, *order).withColumn("range_id", F.spark_partition_id()))
     group_range = [*group, "range_id"]
 
     def total_before(partition: Sequence[str], by: Sequence[str]) -> str:
