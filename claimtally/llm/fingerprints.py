@@ -55,7 +55,7 @@ class MinHash:
 
         Bins that hold different shingles still agree in their few bits by chance; that share is taken out.
         """
-        lowest_bits = sum(1 << shift for shift in range(0, 64, self.bits))
+        lowest_bits = (1 << np.arange(0, 64, self.bits, dtype=np.int64)).sum()
         differs = " | ".join(f"shiftrightunsigned(x ^ y, {shift})" for shift in range(self.bits))
         per_word = f"zip_with({first}, {second}, (x, y) -> bit_count(({differs}) & {lowest_bits}L))"
         unequal = f"aggregate({per_word}, 0D, (total, bins) -> total + bins) / {self.bins}"
