@@ -3,74 +3,126 @@
 The scorer sees only the text, so it also judges documents on which the labellers abstain or err.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from claimtally.functions.expressions import literal
-from claimtally.llm.text_sql import TEXT, WORD, let, matches
-from claimtally.llm.weak_labels import LABELLERS, Labeller, LabelModel, votes
-from claimtally.sources.workspace import save_and_measure, scratch_space
+from claimtally.llm.text_arrays import chunks, hash_strings, list_sums, owners
+from claimtally.llm.weak_labels import LABELLERS, Labeller, LabelModel, Words, cast_votes
+from claimtally.sources.workspace import scratch_space
 
-HASH_BUCKETS = 1 << 16
+HASH_BITS = 16
 # The scorer is fitted on a random sample of about so many documents. The label model sees all.
 TRAINING_DOCUMENTS = 10_000
 
-# The terms of a text: each distinct word, each run of punctuation or symbols, and a marker per repeated word.
-_TERMS = let(
-    f"concat(kinds, {matches(TEXT, r'\p{Punct}{1,3}')}, array_repeat(' again', size(words) - size(kinds)))",
-    words=matches(TEXT, WORD),
-    kinds="array_distinct(words)",
-)
+_EXAMPLES_PER_TASK = 2000
+_REPEAT_FEATURE = 0
+_EXAMPLE = StructType().add("features", VectorUDT()).add("is_good", "double")
+
+_Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A label model and the scorer that it taught; no scorer if there was no text to learn from."""
+    """A label model, and the ``weights`` and ``intercept`` of the logistic regression that it taught."""
 
     label_model: LabelModel
-    scorer: LogisticRegressionModel | None
+    weights: np.ndarray
+    intercept: float
 
     @classmethod
     def fit(
         cls, docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS, training_documents: int = TRAINING_DOCUMENTS
     ) -> "QualityClassifier":
-        """Learn from the documents that have words. A document counts as good and as bad, by its posterior."""
-        texts = docs.select("doc_id", "text").where(f"text rlike {literal(WORD)}")
-        label_model = LabelModel.fit(texts.selectExpr(f"{votes(labellers)} as votes"), len(labellers))
+        """Learn from the documents that have words; each counts as good and as bad, by its posterior.
 
-        sample = texts.where(f"pmod(xxhash64(doc_id, text), {max(docs.count(), 1)}) < {training_documents}")
-        posteriors = sample.selectExpr("text", f"explode(array({votes(labellers)})) as votes").selectExpr(
-            "text", f"{label_model.posterior()} as is_good"
-        )
-        examples = _with_features(posteriors).selectExpr(
-            "features", "stack(2, 1D, is_good, 0D, 1 - is_good) as (label, weight)"
+        Without any such document, every text with words will score one half.
+        """
+
+        def vote(batches: _Batches) -> _Batches:
+            for chunk in chunks(batches):
+                words = Words(chunk["text"])
+                votes = cast_votes(labellers, words)[words.counts > 0]
+                yield pa.record_batch({"votes": pa.array(list(votes), pa.list_(pa.int64()))})
+
+        label_model = LabelModel.fit(docs.select("text").mapInArrow(vote, "votes array<long>"), len(labellers))
+
+        def label(batches: _Batches) -> _Batches:
+            for chunk in chunks(batches):
+                words = Words(chunk["text"])
+                is_good = label_model.posterior(cast_votes(labellers, words))
+                yield pa.record_batch({"features": _vectors(words), "is_good": is_good}).filter(words.counts > 0)
+
+        sample = docs.where(f"pmod(xxhash64(doc_id, text), {max(docs.count(), 1)}) < {training_documents}")
+        examples = (
+            sample.select("text")
+            .repartition(training_documents // _EXAMPLES_PER_TASK + 1)
+            .mapInArrow(label, _EXAMPLE)
+            .selectExpr("features", "stack(2, 1D, is_good, 0D, 1 - is_good) as (label, weight)")
         )
         with scratch_space(docs.sparkSession) as save:
-            examples, measured = save_and_measure(examples.where("weight > 0.001"), save, examples="count(*)")
-            regression = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, tol=1e-4)
-            return cls(label_model, regression.fit(examples) if measured["examples"] else None)
+            examples = save(examples)
+            if examples.isEmpty():
+                return cls(label_model, np.zeros(1 << HASH_BITS), 0.0)
+            regression = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, tol=1e-3)
+            scorer = regression.fit(examples.coalesce(training_documents // _EXAMPLES_PER_TASK + 1))
+        return cls(label_model, scorer.coefficients.toArray(), scorer.intercept)
 
     def score(self, docs: DataFrame, keep_from: float = 0.5) -> DataFrame:
         """One row per document: ``doc_id``, ``score`` (the probability that it is good) and ``kept``.
 
-        A text without words scores 0, and so does every text if there is no scorer.
+        A null or empty text, or one without words, scores 0.
         """
-        texts = docs.select("doc_id", "text")
-        if self.scorer is None:
-            scored = texts.withColumn("score", F.lit(0.0))
-        else:
-            probability = F.when(F.col("text").rlike(WORD), vector_to_array("probability")[1]).otherwise(0.0)
-            scored = self.scorer.transform(_with_features(texts)).withColumn("score", probability)
-        return scored.select("doc_id", "score", (F.col("score") >= keep_from).alias("kept"))
-
-
-def _with_features(rows: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=HASH_BUCKETS)
-    counted = hashing.transform(rows.withColumn("terms", F.expr(_TERMS)))
-    return Normalizer(inputCol="term_counts", outputCol="features").transform(counted)
+        weights, intercept = self.weights, self.intercept
+
+        def judge(batches: _Batches) -> _Batches:
+            for chunk in chunks(batches):
+                words = Words(chunk["text"])
+                features, values, offsets = _hashed_features(words)
+                margins = list_sums(weights[features] * values, offsets) + intercept
+                scores = np.where(words.counts > 0, (1 + np.tanh(margins / 2)) / 2, 0)
+                yield pa.record_batch({"doc_id": chunk["doc_id"], "score": scores, "kept": scores >= keep_from})
+
+        texts = docs.selectExpr("bigint(doc_id) as doc_id", "text")
+        return texts.mapInArrow(judge, "doc_id long, score double, kept boolean")
+
+
+def _hashed_features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's features in ascending order, their values, and the offsets of both.
+
+    A word counts for its shape (``Hello!`` has that of ``Aa!``), and for its spelling the first time or as a repeat
+    later. A value is the square root of the feature's share, which gives every text a vector of length one.
+    """
+    shapes = pc.replace_substring_regex(words.spellings, r"\p{Ll}+", "a")
+    shapes = pc.replace_substring_regex(shapes, r"[\p{Lu}0-9]+", "A").dictionary_encode()
+    shape_features, word_features = (
+        (hashes >> np.uint64(64 - HASH_BITS)).view(np.int64)
+        for hashes in (~hash_strings(shapes.dictionary)[shapes.indices], hash_strings(words.spellings))
+    )
+    occurrences = [
+        (owners(words.offsets) << HASH_BITS) + shape_features[words.ids],
+        (owners(words.distinct_offsets) << HASH_BITS) + word_features[words.distinct_ids],
+        (owners(words.offsets - words.distinct_offsets) << HASH_BITS) + _REPEAT_FEATURE,
+    ]
+    keyed, counts = np.unique(np.concatenate(occurrences), return_counts=True)
+    texts, features = np.divmod(keyed, 1 << HASH_BITS)
+    return features, np.sqrt(counts / (2 * words.counts[texts])), np.searchsorted(texts, np.arange(len(words.offsets)))
+
+
+def _vectors(words: Words) -> pa.StructArray:
+    """The features in the layout of MLlib's sparse vectors."""
+    features, values, offsets = _hashed_features(words)
+    fields = {
+        "type": np.zeros(len(words.counts), np.int8),
+        "size": np.full(len(words.counts), 1 << HASH_BITS, np.int32),
+        "indices": pa.ListArray.from_arrays(offsets, features.astype(np.int32)),
+        "values": pa.ListArray.from_arrays(offsets, values),
+    }
+    return pa.record_batch(fields).to_struct_array()

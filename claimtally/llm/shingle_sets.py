@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from claimtally.llm.corpus_counts import Block, packed_corpus
 from claimtally.llm.documents import TEXT_HASH
 from claimtally.llm.prefix_signatures import prefix_signatures
-from claimtally.llm.text_arrays import as_binary, list_sums, mix, offsets_of, owners, shingles
+from claimtally.llm.text_arrays import as_binary, distinct_per_list, list_sums, mix, offsets_of, shingles
 from claimtally.sources.workspace import Save
 
 # Bit i of a set's parity tells whether an odd number of its shared shingles fall into bin i.
@@ -64,9 +64,7 @@ def _distinct_shingles(words: int, block: Block) -> tuple[np.ndarray, np.ndarray
     """The block's distinct shingles, and each document's set as positions among them with their offsets."""
     hashes, offsets = shingles(block.words, block.offsets, words)
     keys, positions = np.unique(hashes, return_inverse=True)
-    memberships = np.sort((owners(offsets) << 32) + positions)
-    memberships = memberships[np.diff(memberships, prepend=-1) > 0]
-    return keys, memberships & (2**32 - 1), np.searchsorted(memberships, np.arange(len(offsets)) << 32)
+    return keys, *distinct_per_list(positions, offsets)
 
 
 def _document_counts(words: int, block: Block) -> tuple[np.ndarray, np.ndarray]:

@@ -43,6 +43,13 @@ def list_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def distinct_per_list(numbers: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each list of numbers below 2^32 sorted and without repeats, and the new offsets."""
+    keyed = np.sort((owners(offsets) << 32) + numbers)
+    keyed = keyed[np.diff(keyed, prepend=-1) > 0]
+    return keyed & (2**32 - 1), np.searchsorted(keyed, np.arange(len(offsets)) << 32)
+
+
 def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The raw bytes of each list, without a copy."""
     buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]

@@ -3,15 +3,16 @@
 The label model is that of Dawid and Skene (1979), fitted by expectation-maximisation.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from claimtally.functions.expressions import literal, literals, ratio
-from claimtally.llm.quality_rules import SYMBOL, listed_words
-from claimtally.llm.text_sql import TEXT, WORD, let, match_count, matches
+from claimtally.llm.quality_rules import SYMBOL
+from claimtally.llm.text_arrays import distinct_per_list, list_sums, shifted, split_words
 from claimtally.llm.word_lists import STOP_WORDS
 
 BAD, GOOD, ABSTAIN = range(3)
@@ -19,57 +20,72 @@ BAD, GOOD, ABSTAIN = range(3)
 MAX_LABELLERS = 12
 
 
+class Words:
+    """The words of some texts, as ``ids`` into the ``spellings`` that occur, so that each of those is tested once."""
+
+    def __init__(self, texts: pa.Array):
+        words, self.offsets = split_words(texts)
+        self.spellings, self.ids = words.dictionary, words.indices.to_numpy()
+        self.counts = np.diff(self.offsets)
+        self.distinct_ids, self.distinct_offsets = distinct_per_list(self.ids, self.offsets)
+
+    def mean(self, per_spelling: pa.Array) -> np.ndarray:
+        """Each text's mean of a value that depends on the word alone."""
+        return self.per_word(per_spelling.to_numpy(False)[self.ids])
+
+    def per_word(self, values: np.ndarray) -> np.ndarray:
+        """Each text's mean of a value that is given for every word."""
+        return list_sums(values, self.offsets) / np.maximum(self.counts, 1)
+
+
 @dataclass(frozen=True)
 class Labeller:
-    """A heuristic. ``measure`` is SQL over ``body`` and its ``words`` and ``lines``; the conditions test ``value``.
-
-    It abstains if neither condition holds.
-    """
+    """A heuristic: bad if its ``measure`` lies outside ``tolerated``, good if within ``typical``, else no vote."""
 
     name: str
-    measure: str
-    bad: str
-    good: str = "false"
+    measure: Callable[[Words], np.ndarray]
+    tolerated: tuple[float, float]
+    typical: tuple[float, float] = (np.inf, np.inf)
 
+    def vote(self, words: Words) -> np.ndarray:
+        """The vote on each text."""
+        value = self.measure(words)
+        is_tolerated, is_typical = ((low <= value) & (value <= high) for low, high in (self.tolerated, self.typical))
+        return np.select([~is_tolerated, is_typical], [BAD, GOOD], ABSTAIN)
 
-def _per_word(count: str) -> str:
-    return ratio(count, "size(words)")
 
+def _share_like(pattern: str) -> Callable[[Words], np.ndarray]:
+    return lambda words: words.mean(pc.match_substring_regex(words.spellings, pattern))
 
-LABELLERS = (
-    Labeller("symbols", _per_word(match_count("body", SYMBOL)), "value > 0.1", "value = 0"),
-    Labeller("shouting", _per_word(match_count("body", "!!|[A-Z]{4}")), "value > 0.3"),
-    Labeller("stop_words", _per_word(listed_words("words", STOP_WORDS)), "value < 0.08", "value between 0.15 and 0.6"),
-    Labeller("word_length", _per_word("length(body)"), "value not between 4.8 and 7.8", "value between 5.2 and 7"),
+
+def _stop_words(words: Words) -> np.ndarray:
+    return words.mean(pc.is_in(words.spellings, pa.array(STOP_WORDS)))
+
+
+def _variety(words: Words) -> np.ndarray:
     # By Heaps' law, the distinct words of natural text grow about as this power of its length.
-    Labeller("variety", ratio("size(array_distinct(words))", "pow(size(words), 0.8)"), "value < 0.9", "value > 1.3"),
-    Labeller(
-        "echoes",
-        _per_word("size(filter(words, (word, at) -> word = get(words, at - 2)))"),
-        "value > 0.2",
-        "value < 0.1",
-    ),
-    Labeller(
-        "sentence_ends",
-        ratio("size(filter(lines, line -> right(line, 1) in ('.', '?', '!')))", "size(lines)"),
-        "value < 0.3",
-        "value > 0.7",
-    ),
-    Labeller("repeated_lines", ratio("size(array_distinct(lines))", "size(lines)"), "value < 0.5"),
-    Labeller("no_words", "size(words)", "value = 0"),
+    return np.diff(words.distinct_offsets) / np.maximum(words.counts, 1) ** 0.8
+
+
+def _echoes(words: Words) -> np.ndarray:
+    return words.per_word(words.ids == shifted(shifted(words.ids, words.offsets, -1), words.offsets, -1))
+
+
+LABELLERS = (
+    Labeller("symbols", _share_like(SYMBOL), (0, 0.1), (0, 0)),
+    Labeller("shouting", _share_like("!!|[A-Z]{4}"), (0, 0.3)),
+    Labeller("full_stops", _share_like(r"\.$"), (0.005, 0.5), (0.02, 0.25)),
+    Labeller("plain_words", lambda words: words.mean(pc.utf8_is_alpha(words.spellings)), (0.55, 1), (0.7, 0.97)),
+    Labeller("word_length", lambda words: words.mean(pc.utf8_length(words.spellings)), (3.5, 7.5), (4.2, 6.2)),
+    Labeller("stop_words", _stop_words, (0.08, 0.7), (0.15, 0.6)),
+    Labeller("variety", _variety, (0.9, np.inf), (1.3, np.inf)),
+    Labeller("echoes", _echoes, (0, 0.2), (0, 0.1)),
 )
 
 
-def votes(labellers: Sequence[Labeller]) -> str:
-    """SQL for the array of the labellers' votes on the column ``text``."""
-    if not 0 < len(labellers) <= MAX_LABELLERS:
-        raise ValueError(f"there must be 1 to {MAX_LABELLERS} labellers")
-    cast = (
-        let(f"case when {each.bad} then {BAD} when {each.good} then {GOOD} else {ABSTAIN} end", value=each.measure)
-        for each in labellers
-    )
-    lines = r"array_remove(split(body, '\n'), '')"
-    return let(f"array({', '.join(cast)})", body=TEXT, words=matches("body", WORD), lines=lines)
+def cast_votes(labellers: Sequence[Labeller], words: Words) -> np.ndarray:
+    """A row of votes for each text."""
+    return np.column_stack([labeller.vote(words) for labeller in labellers])
 
 
 @dataclass(frozen=True)
@@ -82,18 +98,20 @@ class LabelModel:
     @classmethod
     def fit(cls, voted: DataFrame, labellers: int, tolerance: float = 1e-7) -> "LabelModel":
         """Fit to the column ``votes`` of all rows. Only the count of each pattern of votes is collected."""
+        if not 0 < labellers <= MAX_LABELLERS:
+            raise ValueError(f"there must be 1 to {MAX_LABELLERS} labellers")
         patterns = sorted(voted.groupBy("votes").count().collect())
-        cast = np.eye(3)[np.array([pattern for pattern, _ in patterns], int).reshape(-1, labellers)]
+        votes = np.array([pattern for pattern, _ in patterns], int).reshape(-1, labellers)
         counts = np.array([count for _, count in patterns], float)
         # Imagined votes, mostly right, keep the two labels from swapping and a corpus of one kind from being split.
         imagined = np.array([[8.0, 1.0, 4.0], [0.1, 8.0, 4.0]])
 
-        is_good = np.where(cast[:, :, BAD].any(axis=1), 0.1, 0.99)
+        is_good = np.where((votes == BAD).any(axis=1), 0.1, 0.99)
         while True:
             shares = np.column_stack([1 - is_good, is_good]) * counts[:, None]
-            tallies = np.einsum("py,plv->lyv", shares, cast) + imagined
+            tallies = np.einsum("py,plv->lyv", shares, np.eye(3)[votes]) + imagined
             model = cls((shares.sum(axis=0) + 1) / (counts.sum() + 2), tallies / tallies.sum(axis=2, keepdims=True))
-            previous, is_good = is_good, 1 / (1 + np.exp(-model.prior_odds - (cast * model.evidence).sum(axis=(1, 2))))
+            previous, is_good = is_good, model.posterior(votes)
             if np.abs(is_good - previous).max(initial=0) < tolerance:
                 return model
 
@@ -103,17 +121,7 @@ class LabelModel:
         joint = self.confusion[:, :, :ABSTAIN] * self.prior[:, None]
         return joint.trace(axis1=1, axis2=2) / joint.sum(axis=(1, 2))
 
-    @property
-    def prior_odds(self) -> float:
-        """The log odds that a document is good before any vote."""
-        return float(np.log(self.prior[GOOD] / self.prior[BAD]))
-
-    @property
-    def evidence(self) -> np.ndarray:
-        """What each vote of each labeller adds to the log odds."""
-        return np.log(self.confusion[:, GOOD] / self.confusion[:, BAD])
-
-    def posterior(self) -> str:
-        """SQL for the probability that a document is good, given the column ``votes``."""
-        terms = (f"array({literals(row)})[votes[{labeller}]]" for labeller, row in enumerate(self.evidence.tolist()))
-        return f"1 / (1 + exp(-({literal(self.prior_odds)} + {' + '.join(terms)})))"
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """For each row of votes, the probability that its document is good."""
+        likelihoods = self.confusion[np.arange(len(self.confusion)), :, votes].prod(axis=1) * self.prior
+        return likelihoods[:, GOOD] / likelihoods.sum(axis=1)
