@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.functions.expressions import named
-from claimtally.operators.joins import lookup
+from claimtally.operators.joins import sized_lookup
 from claimtally.sources.workspace import materialize
 
 # An estimate from a coarser level weighs as much as this many lines of a finer one.
@@ -40,13 +40,17 @@ class NestedMedians:
         return cls(levels, materialize(grouped.agg(*figures)))
 
     def estimate(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add the estimate as ``column``; it is null only if there was nothing to learn from."""
-        rows = rows.withColumn(column, self.medians.where("level_columns = 0").select("median").scalar())
+        """Add the estimate as ``column``; it is null only if there was nothing to learn from.
+
+        Each level is measured on its own, so the coarse ones, whose keys are all hot, are always broadcast.
+        """
+        estimated = rows.withColumn(column, self.medians.where("level_columns = 0").select("median").scalar())
         refined = f"{column} + coalesce((median - {column}) * support / (support + {PRIOR_LINES}), 0)"
         for level in self.levels:
             medians = self.medians.where(f"level_columns = {len(level)}").select(*level, "median", "support")
-            rows = lookup(rows, medians, level).withColumn(column, F.expr(refined)).drop("median", "support")
-        return rows
+            joined = sized_lookup(estimated, medians, level, keys=rows)
+            estimated = joined.withColumn(column, F.expr(refined)).drop("median", "support")
+        return estimated
 
 
 @dataclass(frozen=True)

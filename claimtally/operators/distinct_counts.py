@@ -25,7 +25,9 @@ def yearly_cube(facts: Facts, calendar: Calendar) -> DataFrame:
         _appearances(facts, calendar)
         # A claim id names a claim only within its feed, a person id the same person everywhere.
         .selectExpr("*", "if(kind = 'claim', data_source, null) as entity_feed")
-        .selectExpr("*", "count(*) over (partition by entity_id, entity_feed, kind) as group_count")
+        # The monthly totals have no entity. They stay apart by group, so that they are no hot key of the window.
+        .selectExpr("*", f"if(entity_id is null, hash({', '.join(GROUP)}), 0) as spread")
+        .selectExpr("*", "count(*) over (partition by entity_id, entity_feed, kind, spread) as group_count")
         .groupBy(
             *named(shared_id="if(group_count > 1, entity_id, null)"),
             "entity_feed",

@@ -15,7 +15,10 @@ SAMPLED_ROWS_PER_TASK = 200
 SMALLEST_HOT_KEY = 1000
 NO_HOT_KEYS = "1"
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
+# What a row takes in a broadcast hash table beyond its values.
+ROW_OVERHEAD_BYTES = 96
+_VARIABLE_TYPES = ("string", "binary", "array", "map", "struct")
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -85,14 +88,21 @@ def salted_lookup(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a written table of narrow rows is small enough to send to every executor."""
-    return table.count() <= BROADCAST_ROWS
+    """Measure whether a written table is small enough to send to every executor.
+
+    Nested values count for the length of their text, which is close enough.
+    """
+    sizes = (
+        f"coalesce(octet_length(string(`{name}`)), 0)" if data_type.startswith(_VARIABLE_TYPES) else "8"
+        for name, data_type in table.dtypes
+    )
+    return table.selectExpr(f"coalesce(sum({ROW_OVERHEAD_BYTES}L + {' + '.join(sizes)}), 0)").first()[0] <= BROADCAST_BYTES
 
 
 def sized_lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", keys: DataFrame | None = None
 ) -> DataFrame:
-    """A :func:`lookup` in a written table of narrow rows: broadcast if it fits, salted otherwise.
+    """A :func:`lookup` in a written table: broadcast if it fits, salted otherwise.
 
     Where ``rows`` are costly to compute, ``keys`` is a cheaper table with the same keys.
     """

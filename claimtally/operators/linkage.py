@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from claimtally.functions.expressions import money, named
 from claimtally.operators.graphs import chain_roots, connected_components
 from claimtally.operators.groups import CLAIM, all_present
-from claimtally.operators.joins import lookup, stack
-from claimtally.sources.workspace import materialize
+from claimtally.operators.joins import find_hot_keys, salted_lookup, stack
+from claimtally.sources.workspace import Save, materialize, scratch_space
 
 
 def adjustment_chains(medical: DataFrame) -> DataFrame:
@@ -14,29 +14,29 @@ def adjustment_chains(medical: DataFrame) -> DataFrame:
 
     ``chain_status`` is ``complete``, ``broken`` if the original names a claim that is absent, or ``cycle``.
     """
-    claims = materialize(
-        medical.where(all_present(CLAIM))
-        .groupBy(*named(node="claim_id"), "data_source")
-        .agg(*named(parent="min(nullif(replaces_claim_id, ''))", paid_amount="sum(paid_amount)"))
-    )
-    present = claims.selectExpr("node as parent", "data_source")
-    links = lookup(claims.where("parent is not null"), present, ["parent", "data_source"], "left_semi")
-    roots = chain_roots(links, ["data_source"]).selectExpr("*", "true as has_parent")
-    traced = claims.join(roots, ["node", "data_source"], "left").selectExpr(
-        "data_source",
-        "node as claim_id",
-        "if(has_parent, root, node) as root_claim_id",
-        "cast(if(has_parent, depth, 0) as int) as depth",
-        "has_parent is null and parent is not null as is_loose_end",
-        "paid_amount",
-    )
+    per_claim = medical.where(all_present(CLAIM)).groupBy(*named(node="claim_id"), "data_source")
     chain = ("root_claim_id", "data_source")
+    with scratch_space(medical.sparkSession) as save:
+        claims = save(per_claim.agg(*named(parent="min(nullif(replaces_claim_id, ''))", paid_amount="sum(paid_amount)")))
+        present = claims.selectExpr("node as parent", "data_source")
+        links = salted_lookup(claims.where("parent is not null"), present, ["parent", "data_source"], "left_semi")
+        roots = chain_roots(links, ["data_source"], keep=save).selectExpr("*", "true as has_parent")
+        traced = materialize(
+            claims.join(roots, ["node", "data_source"], "left").selectExpr(
+                "data_source",
+                "node as claim_id",
+                "if(has_parent, root, node) as root_claim_id",
+                "cast(if(has_parent, depth, 0) as int) as depth",
+                "has_parent is null and parent is not null as is_loose_end",
+                "paid_amount",
+            )
+        )
     chains = (
         traced.where("root_claim_id is not null")
         .groupBy(*chain)
         .agg(*named(chain_status="if(any(is_loose_end), 'broken', 'complete')", chain_paid=money("sum(paid_amount)")))
     )
-    return lookup(traced, chains, chain).selectExpr(
+    return salted_lookup(traced, chains, chain).selectExpr(
         *CLAIM, "root_claim_id", "depth", "coalesce(chain_status, 'cycle') as chain_status", "chain_paid"
     )
 
@@ -44,39 +44,42 @@ def adjustment_chains(medical: DataFrame) -> DataFrame:
 def identity_clusters(member_months: DataFrame) -> DataFrame:
     """Cluster person ids that are connected through shared member cards; the smallest id names the cluster."""
     card = ("member_id", "data_source")
-    holdings = materialize(member_months.where("person_id is not null").select("person_id", *card).distinct())
-    with_card = holdings.where("member_id <> '' and data_source is not null")
-    # Linking every holder to one of them connects the same people as linking all pairs would.
-    cards = with_card.groupBy(*card).agg(*named(first_holder="min(person_id)", holders="count(*)"))
-    shared = cards.where("holders > 1")
-    links = lookup(with_card, shared, card, "inner").where("person_id <> first_holder")
-    persons = holdings.selectExpr("person_id as node", "0L as weight")
-    clusters = _clusters(persons, links.select("person_id", "first_holder"))
+    with scratch_space(member_months.sparkSession) as save:
+        holdings = save(member_months.where("person_id is not null").select("person_id", *card).distinct())
+        with_card = holdings.where("member_id <> '' and data_source is not null")
+        # Linking every holder to one of them connects the same people as linking all pairs would.
+        cards = with_card.groupBy(*card).agg(*named(first_holder="min(person_id)", holders="count(*)"))
+        links = salted_lookup(with_card, cards.where("holders > 1"), card, "inner").where("person_id <> first_holder")
+        persons = holdings.selectExpr("person_id as node", "0L as weight")
+        clusters = _clusters(persons, links.select("person_id", "first_holder"), save)
     return clusters.selectExpr("node as person_id", "first_node as cluster_id", "size as cluster_size")
 
 
 def affiliation_groups(medical: DataFrame, providers: DataFrame) -> DataFrame:
     """Group registered providers that bill for one another; the smallest identifier names the group."""
-    pairs = materialize(
-        medical.where("billing_npi is not null").groupBy("billing_npi", "rendering_npi").agg(*named(weight="count(*)"))
-    )
-    billed = lookup(pairs, providers.selectExpr("npi as billing_npi"), ["billing_npi"], "left_semi")
-    for_others = billed.where("billing_npi <> rendering_npi")
-    links = lookup(for_others, providers.selectExpr("npi as rendering_npi"), ["rendering_npi"], "left_semi")
-    registered = providers.selectExpr("npi as node", "0L as weight")
-    nodes = stack(registered, billed.selectExpr("billing_npi as node", "weight"))
-    groups = _clusters(nodes, links.select("billing_npi", "rendering_npi"))
+    per_pair = medical.where("billing_npi is not null").groupBy("billing_npi", "rendering_npi")
+    with scratch_space(medical.sparkSession) as save:
+        pairs = save(per_pair.agg(*named(weight="count(*)")))
+
+        def with_registered(rows: DataFrame, role: str) -> DataFrame:
+            return salted_lookup(rows, providers.select("npi").toDF(role), [role], "left_semi", find_hot_keys(pairs, [role]))
+
+        billed = with_registered(pairs, "billing_npi")
+        links = with_registered(billed.where("billing_npi <> rendering_npi"), "rendering_npi")
+        registered = providers.selectExpr("npi as node", "0L as weight")
+        nodes = stack(registered, billed.selectExpr("billing_npi as node", "weight"))
+        groups = _clusters(nodes, links.select("billing_npi", "rendering_npi"), save)
     return groups.selectExpr("node as npi", "first_node as group_npi", "size as group_size", "weight as group_lines")
 
 
-def _clusters(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _clusters(nodes: DataFrame, links: DataFrame, save: Save) -> DataFrame:
     """Each distinct ``node`` with its cluster's ``first_node``, ``size`` and summed ``weight``."""
     labelled = materialize(
-        stack(nodes, connected_components(links))
+        stack(nodes, connected_components(links, keep=save))
         .groupBy("node")
         .agg(*named(component="max(component)", weight="sum(weight)"))
     )
     linked = labelled.where("component is not null")
     clusters = linked.groupBy("component").agg(*named(first_node="min(node)", size="count(*)", weight="sum(weight)"))
     alone = labelled.where("component is null").selectExpr("node", "node as first_node", "1L as size", "weight")
-    return stack(alone, lookup(linked.drop("weight"), clusters, ["component"]).drop("component"))
+    return stack(alone, salted_lookup(linked.drop("weight"), clusters, ["component"]).drop("component"))

@@ -39,13 +39,15 @@ def drop_waterfall(
     placed = _with_optional_month(lines, calendar, day)
     claimed = placed.selectExpr(*PERSON_MONTH, unusable, "1 as claim_lines", "paid_amount")
     enrollment = grouped_enrollment(member_months, calendar).selectExpr(*PERSON_MONTH, "1 as member_months")
-    # The windows see one row per group and month of a person, however many lines there are.
-    outcome = """case
+    # The windows see one row per group and month of a person, however many lines there are. Rows without a person
+    # need no window and are kept apart.
+    person = "partition by person_id, data_source, if(person_id is null, hash(payer, plan, year_month_int), 0)"
+    outcome = f"""case
         when unusable is not null then unusable
         when member_months > 0 then 'counted'
-        when count(member_months) over (partition by person_id, data_source order by year_month_int
+        when count(member_months) over ({person} order by year_month_int
                                         range between current row and current row) > 0 then 'other_plan'
-        when count(member_months) over (partition by person_id, data_source) > 0 then 'other_month'
+        when count(member_months) over ({person}) > 0 then 'other_month'
         else 'never_enrolled' end as outcome"""
     return (
         stack(claimed, enrollment)
