@@ -32,6 +32,16 @@ class CodeField:
         """The field's bit in a set of fields."""
         return 1 << ALL_FIELDS.index(self)
 
+    @property
+    def systems(self) -> tuple[str, ...]:
+        """The lists that the field may be checked against."""
+        return (self.system,) if self.system else tuple(DRG_SYSTEMS.values())
+
+    @property
+    def line_system(self) -> str:
+        """SQL for the list that the field is checked against on a line; null if there is none."""
+        return literal(self.system) if self.system else drg_system()
+
     def is_in(self, field_set: str) -> str:
         """Whether the field belongs to the set held in a column."""
         return f"(({field_set} & {self.bit}) <> 0)"

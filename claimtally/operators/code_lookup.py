@@ -1,12 +1,13 @@
 """Checking the codes of claim lines against the code lists.
 
-Lines are read once and unpivoted, so all fields share a single join. Nearly every code is fine, so callers
-keep only the exceptions right after that join, and little is left to aggregate or shuffle.
+For totals, lines are read once and unpivoted, so all fields share a single join. Nearly every code is fine, so
+callers keep only the exceptions right after that join, and little is left to aggregate or shuffle. For results per
+line, the lines stay whole and each field probes its own list.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.functions.dates import MEDICAL_SERVICE_DAY, PHARMACY_SERVICE_DAY
@@ -22,8 +23,9 @@ from claimtally.functions.fields import (
     field_set,
     filled_fields,
 )
-from claimtally.operators.joins import lookup, stack
+from claimtally.operators.joins import NO_HOT_KEYS, find_hot_keys, fits_broadcast, lookup, salted_lookup, stack
 from claimtally.sources.code_lists import CodeLists
+from claimtally.sources.workspace import materialize
 
 CODE = ("code", "code_system")
 
@@ -130,23 +132,9 @@ def merged(rows: DataFrame, by: Sequence[str], measures: Measures) -> DataFrame:
     return rows.groupBy(*by).agg(*named(**{column: f"{merge}({column})" for column, merge in measures.items()}))
 
 
-def invalid_occurrences(
-    lines: DataFrame,
-    lists: CodeLists,
-    carry: Sequence[str] = (),
-    fields: Sequence[CodeField] = ALL_FIELDS,
-    measures: Measures | None = None,
-) -> DataFrame:
-    """The rows of :func:`field_codes` whose field applies and holds a code that its list lacks."""
-    codes = field_codes(lines, [*carry, *(measures or ())], fields).where(IS_CHECKED)
-    return with_listings(codes, lists, "listings = 0", measures)
-
-
-def lines_and_invalid_codes(
-    lines: DataFrame, lists: CodeLists, carry: Sequence[str], measures: Measures | None = None
-) -> DataFrame:
-    """The :func:`invalid_occurrences` of medical lines, and for every line one row that meets ``IS_LINE_ROW``."""
-    codes = field_codes(lines, [*carry, *(measures or ())], MEDICAL_FIELDS, line_rows=True)
+def lines_and_invalid_codes(lines: DataFrame, lists: CodeLists, carry: Sequence[str], measures: Measures) -> DataFrame:
+    """For totals: the invalid :func:`field_codes` of medical lines, and for every line a row with ``IS_LINE_ROW``."""
+    codes = field_codes(lines, [*carry, *measures], MEDICAL_FIELDS, line_rows=True)
     return with_listings(codes.where(f"{IS_LINE_ROW} or {IS_CHECKED}"), lists, "listings = 0", measures)
 
 
@@ -159,22 +147,50 @@ def invalid_counts(
 ) -> DataFrame:
     """Invalid codes totalled ``by`` columns of the lines, ``field_name``, ``code_system`` or ``code``."""
     carry = [column for column in by if column not in ("field_name", *CODE)]
-    return merged(invalid_occurrences(lines, lists, carry, fields, measures), by, measures)
+    codes = field_codes(lines, [*carry, *measures], fields).where(IS_CHECKED)
+    return merged(with_listings(codes, lists, "listings = 0", measures), by, measures)
 
 
-def invalid_fields_per_line(
-    lines: DataFrame, lists: CodeLists, carry: Sequence[str] = (), keep_clean: bool = False
-) -> DataFrame:
-    """One row per medical line with an invalid code: the ``carry`` columns and the set ``invalid_fields``.
+def with_invalid_fields(lines: DataFrame, lists: CodeLists, fields: Sequence[CodeField] = MEDICAL_FIELDS) -> DataFrame:
+    """Add to each coded line the set ``invalid_fields``.
 
-    With ``keep_clean`` the other lines are returned too. Lines are told apart by their position in the
-    input, so ``lines`` must come from files without a shuffle in between; a retried task then numbers
-    them as before.
+    Lines are not shuffled to a list that is too large to broadcast. Its distinct codes on the lines are checked
+    first, and only the few that it lacks are joined back: broadcast if they fit, otherwise with hot codes salted.
     """
-    numbered = lines.withColumn("line_position", F.monotonically_increasing_id())
-    line = ["line_position", *carry]
-    if keep_clean:
-        findings = lines_and_invalid_codes(numbered, lists, line)
-    else:
-        findings = invalid_occurrences(numbered, lists, line, MEDICAL_FIELDS)
-    return findings.groupBy(*line).agg(*named(invalid_fields="bit_or(field_bit)")).drop("line_position")
+    large = [field for field in fields if set(field.systems).intersection(lists.large_systems)]
+    marked = lines
+    if large:
+        unlisted = materialize(invalid_counts(lines, lists, CODE, large).selectExpr(*CODE, "true as unlisted"))
+        marked = with_code_values(marked, unlisted, "unlisted", large)
+    small = [field for field in fields if field not in large]
+    marked = marked.select("*", *named(**{f"{field.name}_system": field.line_system for field in small}))
+    marked = marked.withColumns({f"{field.name}_unlisted": ~_is_listed(field, lists) for field in small})
+    bits = " | ".join(f"if({field.name}_unlisted, {field.bit}, 0)" for field in fields)
+    return marked.select(*lines.columns, *named(invalid_fields=f"({bits}) & applicable_fields & filled_fields"))
+
+
+def with_code_values(lines: DataFrame, table: DataFrame, value: str, fields: Sequence[CodeField]) -> DataFrame:
+    """Look up each field's code in a written table with one row per ``CODE``, and add its value as ``FIELD_VALUE``."""
+    is_small, joined = fits_broadcast(table), lines
+    for field in fields:
+        key = named(code=field.name, code_system=field.line_system)
+        values = table.selectExpr(*CODE, f"{value} as {field.name}_{value}")
+        spread = NO_HOT_KEYS if is_small else find_hot_keys(lines.select(*key), CODE)
+        joined = salted_lookup(joined.select("*", *key), F.broadcast(values) if is_small else values, CODE, spread=spread)
+        joined = joined.drop(*CODE)
+    return joined
+
+
+def invalid_occurrences(lines: DataFrame, lists: CodeLists, carry: Sequence[str] = ()) -> DataFrame:
+    """The rows of :func:`field_codes` whose field applies and holds a code that its list lacks."""
+    if not lists.large_systems:
+        return with_listings(field_codes(lines, carry).where(IS_CHECKED), lists, "listings = 0")
+    faulty = with_invalid_fields(lines, lists, ALL_FIELDS)
+    return field_codes(faulty, [*carry, "invalid_fields"]).where("(invalid_fields & field_bit) <> 0")
+
+
+def _is_listed(field: CodeField, lists: CodeLists) -> Column:
+    """Whether a line's code is in the broadcast list that its column ``FIELD_system`` names."""
+    entries = lists.entries.where(F.col("code_system").isin(*field.systems)).select(*CODE).toDF("_code", "_system")
+    code, system = (F.col(column).outer() for column in (field.name, f"{field.name}_system"))
+    return F.broadcast(entries).where((F.col("_code") == code) & (F.col("_system") == system)).exists()

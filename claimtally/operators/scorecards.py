@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from claimtally.functions.expressions import literal, money, named, ratio, sums
 from claimtally.functions.fields import MEDICAL_FIELDS
 from claimtally.operators.activity import enrolled_sum, person_activity
-from claimtally.operators.code_lookup import IS_LINE_ROW, invalid_fields_per_line, lines_and_invalid_codes
+from claimtally.operators.code_lookup import with_invalid_fields
 from claimtally.operators.groups import CLAIM, GROUP_MONTH, all_present, dated_lines, grouped_lines
 from claimtally.operators.joins import stack
 from claimtally.operators.validity import status_totals
 from claimtally.sources.calendar import Calendar
 from claimtally.sources.code_lists import CodeLists
+from claimtally.sources.workspace import materialize
 
 _FIELDS_BY_NAME = sorted(MEDICAL_FIELDS, key=lambda field: field.name)
 _FIELDS_PER_SUBSET_STEP = 9
@@ -36,11 +37,9 @@ def group_health(
 def clean_claims(lines: DataFrame, lists: CodeLists, calendar: Calendar) -> DataFrame:
     """Per feed and first service month, the share of claims without an invalid code on any line."""
     dated = dated_lines(lines.where(all_present(CLAIM)), calendar, "service_date")
-    findings = lines_and_invalid_codes(dated, lists, [*CLAIM, "year_month_int"], {"paid_amount": "sum"})
+    findings = with_invalid_fields(dated, lists)
     per_claim = named(
-        year_month_int="min(year_month_int)",
-        is_clean=f"every({IS_LINE_ROW})",
-        paid_amount=f"sum(paid_amount) filter (where {IS_LINE_ROW})",
+        year_month_int="min(year_month_int)", is_clean="every(invalid_fields = 0)", paid_amount="sum(paid_amount)"
     )
     per_month = named(
         claims="count(*)",
@@ -54,21 +53,22 @@ def clean_claims(lines: DataFrame, lists: CodeLists, calendar: Calendar) -> Data
 def provider_scorecard(lines: DataFrame, lists: CodeLists, providers: DataFrame) -> DataFrame:
     """Each billing provider's volume, share of lines with an invalid code, and most often invalid field."""
     billed = lines.where("billing_npi <> ''")
-    per_person = billed.groupBy("billing_npi", "person_id").agg(*sums("claim_lines", "paid_amount"))
-    faulty_lines = invalid_fields_per_line(billed, lists, ["billing_npi"])
+    per_person = billed.groupBy("billing_npi", "person_id").agg(*sums("paid_amount"))
+    per_fault = with_invalid_fields(billed, lists).groupBy("billing_npi", "invalid_fields").agg(*sums("claim_lines"))
+    invalid_lines = "sum(if(invalid_fields <> 0, claim_lines, 0))"
     ranking = ", ".join(
-        f"struct(-count_if({field.is_in('invalid_fields')}) as rank, {literal(field.name)} as name)"
+        f"struct(-sum(if({field.is_in('invalid_fields')}, claim_lines, 0)) as rank, {literal(field.name)} as name)"
         for field in MEDICAL_FIELDS
     )
     figures = {
         "claim_lines": "sum(claim_lines)",
         "persons": "count(person_id)",
         "paid_amount": money("sum(paid_amount)"),
-        "invalid_lines": "count(invalid_fields)",
-        "invalid_line_rate": ratio("count(invalid_fields)", "sum(claim_lines)"),
-        "worst_field": f"if(count(invalid_fields) > 0, least({ranking}).name, null)",
+        "invalid_lines": invalid_lines,
+        "invalid_line_rate": ratio(invalid_lines, "sum(claim_lines)"),
+        "worst_field": f"if({invalid_lines} > 0, least({ranking}).name, null)",
     }
-    scores = stack(per_person, faulty_lines).groupBy("billing_npi").agg(*named(**figures))
+    scores = stack(per_person, per_fault).groupBy("billing_npi").agg(*named(**figures))
     registry = providers.selectExpr("npi as billing_npi", "true as registered", "specialty")
     return scores.join(registry, "billing_npi", "left").selectExpr(
         "billing_npi", "registered is not null as registered", "specialty", *figures
@@ -81,11 +81,11 @@ def failure_patterns(lines: DataFrame, lists: CodeLists, min_support: Fraction =
     Lines are first counted by their exact set of invalid fields. From there on there are at most 2^17 rows,
     whatever the size of the input.
     """
-    exact = invalid_fields_per_line(lines, lists).groupBy("invalid_fields").agg(*named(claim_lines="count(*)"))
+    exact = materialize(with_invalid_fields(lines, lists).groupBy("invalid_fields").agg(*sums("claim_lines")))
     own_lines = ", ".join(f"sum(if({field.is_in('invalid_fields')}, claim_lines, 0))" for field in MEDICAL_FIELDS)
     frequent = (
         _count_subsets(exact)
-        .withColumn("all_lines", lines.selectExpr("count(*)").scalar())
+        .withColumn("all_lines", exact.selectExpr("sum(claim_lines)").scalar())
         .where("bit_count(invalid_fields) > 1")
         .where(f"claim_lines * {min_support.denominator} >= all_lines * {min_support.numerator}")
         .withColumn("own_lines", exact.selectExpr(f"array({own_lines})").scalar())

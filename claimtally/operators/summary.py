@@ -31,12 +31,13 @@ from claimtally.operators.joins import find_hot_keys, salted_lookup, stack
 from claimtally.sources.calendar import Calendar
 
 SUMMARY_COUNTS = ("member_months", "members", "claims", "claim_lines", "paid_amount", "members_with_claims")
-SUMMARY_RATIOS = {
-    "pct_members_with_claims": ratio("members_with_claims", "member_months"),
-    "claims_per_1000": ratio("1000 * claims", "member_months"),
-    "pmpm_paid": ratio("paid_amount", "member_months"),
-    "avg_paid_per_claim": ratio("paid_amount", "claims"),
+SUMMARY_FRACTIONS = {
+    "pct_members_with_claims": ("members_with_claims", "member_months"),
+    "claims_per_1000": ("1000 * claims", "member_months"),
+    "pmpm_paid": ("paid_amount", "member_months"),
+    "avg_paid_per_claim": ("paid_amount", "claims"),
 }
+SUMMARY_RATIOS = {name: ratio(*fraction) for name, fraction in SUMMARY_FRACTIONS.items()}
 
 ENTITY = ("entity_id", "kind", *GROUP_MONTH)
 

@@ -20,8 +20,8 @@ from claimtally.operators.code_lookup import (
     IS_INVALID,
     IS_LINE_ROW,
     field_codes,
-    invalid_fields_per_line,
     merged,
+    with_invalid_fields,
     with_listings,
 )
 from claimtally.operators.groups import CLAIM_LINE, GROUP_MONTH, dated_lines
@@ -32,22 +32,25 @@ STATUSES = ("valid", "invalid", "null", "not_applicable")
 
 VALIDITY_KEY = (*GROUP_MONTH, "year_month", "field_name")
 VALIDITY_COUNTS = ("claim_lines_total", "applicable_claim_lines", *(f"{status}_claim_lines" for status in STATUSES))
-VALIDITY_RATES = {
-    **{f"{status}_rate": ratio(f"{status}_claim_lines", "claim_lines_total") for status in STATUSES},
-    "valid_rate_applicable": ratio("valid_claim_lines", "applicable_claim_lines"),
+VALIDITY_FRACTIONS = {
+    **{f"{status}_rate": (f"{status}_claim_lines", "claim_lines_total") for status in STATUSES},
+    "valid_rate_applicable": ("valid_claim_lines", "applicable_claim_lines"),
 }
+VALIDITY_RATES = {name: ratio(*fraction) for name, fraction in VALIDITY_FRACTIONS.items()}
 
 
-def monthly_validity(lines: DataFrame, lists: CodeLists, calendar: Calendar, per_listing: bool = True) -> DataFrame:
-    """Status counts and rates of coded lines per group as spelled, service month and field.
+def monthly_validity(
+    lines: DataFrame, lists: CodeLists, calendar: Calendar, per_listing: bool = True, by: Sequence[str] = GROUP_MONTH
+) -> DataFrame:
+    """Status counts and rates of coded lines per field and, unless ``by`` is coarser, group as spelled and month.
 
     With ``per_listing``, a line whose code is listed n times counts n times, as it would in a plain join
     with the list. Otherwise every line counts once.
     """
     dated = dated_lines(lines, calendar, "service_date")
-    counts = status_totals(dated, lists, GROUP_MONTH, per_listing=per_listing)
-    labelled = counts.withColumn("year_month", F.expr(month_label()))
-    return labelled.select(*VALIDITY_KEY, *VALIDITY_COUNTS, *named(**VALIDITY_RATES))
+    counts = status_totals(dated, lists, by, per_listing=per_listing)
+    label = named(year_month=month_label()) if "year_month_int" in by else []
+    return counts.select(*by, *label, "field_name", *VALIDITY_COUNTS, *named(**VALIDITY_RATES))
 
 
 def paid_by_status(lines: DataFrame, lists: CodeLists, calendar: Calendar) -> DataFrame:
@@ -60,25 +63,21 @@ def paid_by_status(lines: DataFrame, lists: CodeLists, calendar: Calendar) -> Da
 
 def line_statuses(lines: DataFrame, lists: CodeLists) -> DataFrame:
     """Every medical line with the status of each field, in a column ``FIELD_status``."""
-    identity = (*CLAIM_LINE, "service_date")
-    marked = invalid_fields_per_line(lines, lists, [*identity, "applicable_fields", "filled_fields"], keep_clean=True)
-    statuses = (
-        f"""case
-            when not {field.is_in("applicable_fields")} then 'not_applicable'
-            when not {field.is_in("filled_fields")} then 'null'
-            when {field.is_in("invalid_fields")} then 'invalid'
-            else 'valid' end as {field.name}_status"""
-        for field in MEDICAL_FIELDS
-    )
-    return marked.selectExpr(*identity, *statuses)
+    return with_invalid_fields(lines, lists).selectExpr(*CLAIM_LINE, "service_date", *map(_status, MEDICAL_FIELDS))
 
 
 def pharmacy_statuses(lines: DataFrame, lists: CodeLists) -> DataFrame:
     """Every pharmacy line with its drug code and that code's status."""
-    identity = (*CLAIM_LINE, "service_date")
-    status = "case when coalesce(code, '') = '' then 'null' when listings > 0 then 'valid' else 'invalid' end"
-    codes = with_listings(field_codes(lines, identity, PHARMACY_FIELDS), lists)
-    return codes.selectExpr(*identity, "code as ndc_code", f"{status} as ndc_code_status")
+    marked = with_invalid_fields(lines, lists, PHARMACY_FIELDS)
+    return marked.selectExpr(*CLAIM_LINE, "service_date", "ndc_code", *map(_status, PHARMACY_FIELDS))
+
+
+def _status(field: CodeField) -> str:
+    return f"""case
+        when not {field.is_in("applicable_fields")} then 'not_applicable'
+        when not {field.is_in("filled_fields")} then 'null'
+        when {field.is_in("invalid_fields")} then 'invalid'
+        else 'valid' end as {field.name}_status"""
 
 
 def status_totals(

@@ -3,13 +3,14 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from claimtally.functions.expressions import literal, literals, named
 from claimtally.functions.fields import CODE_SYSTEMS
 
-BROADCAST_BYTES_PER_LIST = 64 << 20
+BROADCAST_BYTES = 64 << 20
 # What an entry takes in a broadcast hash table beyond the text of its code.
 ENTRY_OVERHEAD_BYTES = 96
 
@@ -18,11 +19,11 @@ ENTRY_OVERHEAD_BYTES = 96
 class CodeLists:
     """The rows of all lists as ``code_system`` and ``code``, repeats included.
 
-    A list is broadcast only if its measured size is at most ``broadcast_bytes``.
+    The smallest lists are broadcast, as far as their measured sizes add up to at most ``broadcast_bytes``.
     """
 
     entries: DataFrame
-    broadcast_bytes: int = BROADCAST_BYTES_PER_LIST
+    broadcast_bytes: int = BROADCAST_BYTES
 
     @classmethod
     def of(cls, code_sets: DataFrame | None = None, **lists: DataFrame) -> "CodeLists":
@@ -41,9 +42,12 @@ class CodeLists:
         sizes = (
             self.entries.where(f"code_system in ({literals(CODE_SYSTEMS)})")
             .groupBy("code_system")
-            .agg(*named(size=f"sum(octet_length(code) + {ENTRY_OVERHEAD_BYTES})"))
+            .agg(*named(size=f"sum(coalesce(octet_length(code), 0) + {ENTRY_OVERHEAD_BYTES})"))
         )
-        return tuple(sorted(row.code_system for row in sizes.where(f"size > {self.broadcast_bytes}").collect()))
+        by_size = sorted((size, system) for system, size in sizes.collect())
+        totals = accumulate(size for size, _ in by_size)
+        fitting = sum(total <= self.broadcast_bytes for total in totals)
+        return tuple(sorted(system for _, system in by_size[fitting:]))
 
 
 def _tagged(lists: Mapping[str, DataFrame]) -> list[DataFrame]:

@@ -2,20 +2,24 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 from itertools import accumulate
 
 import pytest
 
-from claimtally.build import summary_of, validity_of
+from claimtally.build import medical_lines, summary_of, validity_of
+from claimtally.functions.fields import fields_of
 from claimtally.operators.claim_integrity import match_reversals
+from claimtally.operators.code_lookup import coded_lines, with_invalid_fields
 from claimtally.operators.joins import lookup, salted_lookup
 from claimtally.operators.ranking import POSITIONS_PER_BLOCK, with_preceding_total
 from claimtally.operators.rollups import Selection
+from claimtally.operators.validity import line_statuses
 from claimtally.plans import code_quality, estimates
-from claimtally.sources.schemas import CORE_MEDICAL
+from claimtally.sources.schemas import CORE_MEDICAL, INPUT_MEDICAL
 from claimtally.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, rows_of
-from tests.tables import table
+from tests.tables import code_lists, table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -80,6 +84,34 @@ def test_salting_spreads_identical_rows_and_keeps_each_once(spark, configure):
     assert max(Counter(row.task for row in joined if row.name == "hot").values()) <= 10_000 / 4
 
 
+def test_a_key_is_hot_once_it_outweighs_a_task(spark, configure):
+    configure({**NO_BROADCAST, **NO_COALESCING, "spark.sql.shuffle.partitions": "256"})
+    rows = spark.range(400_000, numPartitions=8).selectExpr("if(id % 200 = 0, -1, id) as person")
+    joined = salted_lookup(rows, spark.range(-1, 0).toDF("person"), ["person"], "inner")
+    per_task = Counter(task for (task,) in rows_of(joined.selectExpr("spark_partition_id()")))
+    assert per_task.total() == 2000 and max(per_task.values()) <= 500
+
+
+def test_line_statuses_need_no_shuffle_while_the_lists_are_small(warehouse):
+    plan = executed_plan(line_statuses(medical_lines(warehouse), warehouse.medical_code_lists))
+    assert set(re.findall(r"\w*Exchange", plan)) <= {"BroadcastExchange", "ReusedExchange"}
+    assert len(scans_with(plan, "hcpcs_code")) == 1 and "NestedLoop" not in plan
+
+
+def test_a_hot_provider_is_spread_when_nothing_of_the_registry_fits_a_broadcast(spark, configure, monkeypatch):
+    configure({**NO_BROADCAST, **NO_COALESCING, "spark.sql.shuffle.partitions": "16"})
+    monkeypatch.setattr("claimtally.operators.joins.BROADCAST_BYTES", 0)
+    columns = {name: f"cast(null as {types[0]})" for name, types in INPUT_MEDICAL.columns.items()}
+    columns["billing_npi"] = "if(id % 10 = 0, 'hot', string(id))"
+    medical = spark.range(20_000, numPartitions=8).selectExpr(*(f"{value} as {name}" for name, value in columns.items()))
+    lists = replace(code_lists(spark, provider=["hot", "1"]), broadcast_bytes=0)
+    billing = [field for field in fields_of("provider") if field.name == "billing_npi"]
+    marked = with_invalid_fields(coded_lines(medical), lists, billing)
+    rows = rows_of(marked.selectExpr("billing_npi", "invalid_fields = 0", "spark_partition_id()"))
+    assert Counter(npi for npi, is_valid, _ in rows if is_valid) == {"hot": 2000, "1": 1} and len(rows) == 20_000
+    assert max(Counter(task for npi, _, task in rows if npi == "hot").values()) <= 2000 / 2
+
+
 def test_preceding_total_carries_over_between_ranges(spark, configure):
     configure(NO_COALESCING)
     weights = {"hot": [1 + step % 5 for step in range(400)], None: [2, 3], "single": [7]}

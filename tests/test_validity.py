@@ -6,11 +6,11 @@ import pytest
 
 from claimtally.build import all_lines, medical_lines
 from claimtally.operators import code_worklists, scorecards, validity
-from claimtally.operators.code_lookup import coded_lines
+from claimtally.operators.code_lookup import coded_lines, invalid_occurrences
 from claimtally.plans import code_quality_sql, shared_sql, views_sql
 from claimtally.sources.schemas import INPUT_MEDICAL, INPUT_PHARMACY
 from claimtally.sources.warehouse import Warehouse
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.tables import CALENDAR, code_lists, table
 
 STAY, VISIT = "institutional", "professional"
@@ -72,6 +72,7 @@ def test_only_lists_over_the_limit_count_as_large(spark):
     lists = code_lists(spark, provider=[str(number) for number in range(50)], ndc=["1"], bill_type=["x" * 2000])
     assert lists.large_systems == ()
     assert replace(lists, broadcast_bytes=1000).large_systems == ("bill_type", "provider")
+    assert replace(lists, broadcast_bytes=5000).large_systems == ("provider",), "each fits, but not all together"
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1100], ids=["all lists large", "some lists large"])
@@ -92,3 +93,5 @@ def test_large_lists_give_the_same_results_per_line_claim_and_code(spark, awkwar
         (code_worklists.format_repairs(all_lines(warehouse), lists), code_quality_sql.INVALID_CODE_REPAIRS),
     ):
         assert_matches_sql(result, awkward_dir, sql)
+    small, large = (invalid_occurrences(lines, each).select("field_name", "code") for each in (warehouse.code_lists, lists))
+    assert_same_rows(rows_of(large), rows_of(small))
