@@ -1,7 +1,6 @@
 """How much feed, field and claim type each raise the odds of an invalid code, the others held equal."""
 
-from math import exp
-
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from claimtally.functions.expressions import literal, named
@@ -31,16 +30,17 @@ def invalid_odds(lines: DataFrame, lists: CodeLists, penalty: float = 0.0005) ->
         .where("trials > 0")
     )
     fit = fit_logistic(cells, penalty)
-    odds = ", ".join(f"{literal(name)}, {literal(exp(value))}" for name, value in fit.coefficients.items())
-    return (
+    columns = {"feature": list(fit.coefficients), "coefficient": list(fit.coefficients.values())}
+    coefficients = lines.sparkSession.createDataFrame(pa.table(columns), "feature string, coefficient double")
+    levels = (
         cells.unpivot(["trials", "successes"], list(FACTORS), "factor", "factor_value")
         .groupBy("factor", "factor_value")
         .agg(*named(observations="sum(trials)", invalid_observations="sum(successes)"))
-        .selectExpr("*", f"cast(map({odds}) as map<string, double>) as odds")
-        .selectExpr("* except (odds)", f"odds[{_feature('factor', 'factor_value')}] as odds_ratio")
     )
+    with_feature = levels.select("*", *named(feature=_feature("factor", "factor_value")))
+    return with_feature.join(coefficients, "feature").selectExpr(*levels.columns, "exp(coefficient) as odds_ratio")
 
 
 def _feature(factor: str, value: str) -> str:
-    """A plain ASCII name for a factor's value, in which null and empty text differ."""
-    return f"concat_ws('=', {factor}, hex({value}))"
+    """A short name for a factor's value of any length, in which null and empty text differ."""
+    return f"concat_ws('=', {factor}, md5({value}))"

@@ -1,114 +1,43 @@
-"""K-means that keeps the best of many starts without passing over the data for each.
+"""K-means that keeps the best of several starts.
 
-Error profiles lie mostly near zero with a few far out, where a single start often settles badly. The starts are
-tried on a weighted sample of fixed size (a lightweight coreset; Bachem, Lucic and Krause, 2018). The best one is
-then refined by Lloyd's passes over all points.
+Error profiles lie mostly near zero with a few far out, where a single start often settles badly.
 """
 
-import numpy as np
+from functools import partial
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimtally.functions.expressions import literal, literals, named
+from claimtally.concurrency import run_together
 
-CORESET_POINTS = 4000
-STARTS = 30
-MAX_PASSES = 20
-# Refinement stops once a pass lowers the sum of squared distances by less than this share.
-MIN_GAIN = 0.001
+STARTS = 12
+# Lloyd's passes end by themselves; MLlib only wants some bound.
+_UNTIL_CONVERGED = 2**31 - 1
 
 
-def cluster(rows: DataFrame, dimensions: int, k: int, seed: int = 1, coreset_points: int = CORESET_POINTS) -> DataFrame:
+def cluster(rows: DataFrame, k: int, seed: int = 1) -> DataFrame:
     """Cluster the array column ``point``. Adds ``cluster_id`` and the ``distance`` to the mean of that cluster.
 
-    There are ``k`` non-empty clusters, or one per distinct point if these are fewer. ``rows`` is read several
-    times, so it should be materialized.
+    Every start runs on all points until it converges. Of those with the most non-empty clusters, which is ``k``
+    unless there are fewer distinct points, the cheapest wins. ``rows`` is read often, so it should be materialized.
     """
-    overall = _means(rows.selectExpr("point", "0 as cluster_id"), dimensions)
-    if not overall:
+    if rows.isEmpty():
         return rows.selectExpr("*", "0 as cluster_id", "0D as distance")
-    points, weights = _coreset(rows, *overall, coreset_points, seed)
-    generator = np.random.default_rng(seed)
-    starts = (_local_run(points, weights, min(k, len(points)), generator) for _ in range(STARTS))
-    _, centres = min(starts, key=lambda run: run[0])
-
-    assigned = _assigned(rows, centres)
-    means, _, cost = _means(assigned, dimensions)
-    for _ in range(MAX_PASSES):
-        if np.allclose(means, centres):
-            break
-        reassigned = _assigned(rows, means)
-        next_means, _, next_cost = _means(reassigned, dimensions)
-        if len(next_means) < len(means) or next_cost > cost * (1 - MIN_GAIN):
-            break
-        assigned, centres, means, cost = reassigned, means, next_means, next_cost
-    return assigned.selectExpr("*", f"sqrt({_squared_distance(f'{_matrix(means)}[cluster_id]')}) as distance")
-
-
-def _means(assigned: DataFrame, dimensions: int) -> tuple[np.ndarray, int, float] | None:
-    """The means of the clusters, the number of points and their sum of squared distances; ``None`` without points."""
-    axes = [f"point[{axis}]" for axis in range(dimensions)]
-    figures = named(
-        mean=f"array({', '.join(f'avg({axis})' for axis in axes)})",
-        size="count(*)",
-        squares=f"sum({' + '.join(f'{axis} * {axis}' for axis in axes)})",
+    points = rows.withColumn("features", array_to_vector("point"))
+    starts = (KMeans(k=k, seed=seed + start, initSteps=k, maxIter=_UNTIL_CONVERGED) for start in range(STARTS))
+    models = run_together(rows.sparkSession, *(partial(start.fit, points) for start in starts))
+    best = min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))
+
+    assigned = best.transform(points)
+    filled = [number for number, size in enumerate(best.summary.clusterSizes) if size]
+    # There are at most k means.
+    means = assigned.groupBy("prediction").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
+    squares = "aggregate(zip_with(point, mean, (a, b) -> (a - b) * (a - b)), 0D, (total, term) -> total + term)"
+    return assigned.join(F.broadcast(means), "prediction").select(
+        *rows.columns,
+        (F.array_position(F.lit(filled), F.col("prediction")) - 1).cast("int").alias("cluster_id"),
+        F.expr(f"sqrt({squares})").alias("distance"),
     )
-    clusters = sorted(assigned.groupBy("cluster_id").agg(*figures).collect())
-    if not clusters:
-        return None
-    _, means, sizes, squares = map(np.array, zip(*clusters, strict=True))
-    return means, int(sizes.sum()), max(float(squares.sum() - sizes @ (means**2).sum(axis=1)), 0.0)
-
-
-def _coreset(
-    rows: DataFrame, mean: np.ndarray, count: int, cost: float, size: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Draw up to ``size`` distinct points, the far ones more likely, with weights that make up for the rest."""
-    spread = f"{_squared_distance(f'{_matrix(mean)}[0]')} / {literal(cost or 1.0)}"
-    uniform = f"(pmod(xxhash64(point, {seed}), {2**52}) + 1) / {2**52}"
-    drawn = (
-        rows.groupBy("point")
-        .agg(*named(copies="count(*)"))
-        .selectExpr("*", f"copies * (1 / {count} + {spread}) as importance")
-        .selectExpr("*", f"importance / ({uniform}) as priority")
-        .orderBy("priority", ascending=False)
-        .take(size + 1)
-    )
-    threshold = drawn.pop().priority if len(drawn) > size else 0.0
-    weights = [row.copies * max(1.0, threshold / row.importance) for row in drawn]
-    return np.array([row.point for row in drawn]), np.array(weights)
-
-
-def _local_run(
-    points: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One weighted k-means++ run on the coreset: its cost and centres, each of which has points."""
-
-    def distances_to(centres: np.ndarray) -> np.ndarray:
-        return np.stack([np.einsum("ij,ij->i", offsets := points - centre, offsets) for centre in centres], axis=1)
-
-    centres = points[[generator.choice(len(points), p=weights / weights.sum())]]
-    while len(centres) < k:
-        odds = weights * distances_to(centres).min(axis=1)
-        centres = np.vstack([centres, points[generator.choice(len(points), p=odds / odds.sum())]])
-
-    best = (np.inf, centres)
-    while True:
-        distances = distances_to(centres)
-        shares = np.eye(k)[distances.argmin(axis=1)].T * weights
-        cost = weights @ distances.min(axis=1)
-        if cost >= best[0] or not shares.any(axis=1).all():
-            return best
-        best, centres = (cost, centres), shares @ points / shares.sum(axis=1, keepdims=True)
-
-
-def _assigned(rows: DataFrame, centres: np.ndarray) -> DataFrame:
-    ranked = f"transform({_matrix(centres)}, (centre, id) -> struct({_squared_distance('centre')} as d, id))"
-    return rows.selectExpr("*", f"array_min({ranked}).id as cluster_id")
-
-
-def _squared_distance(centre: str) -> str:
-    return f"aggregate(zip_with(point, {centre}, (a, b) -> (a - b) * (a - b)), 0D, (total, term) -> total + term)"
-
-
-def _matrix(rows: np.ndarray) -> str:
-    return f"array({', '.join(f'array({literals(row)})' for row in rows.tolist())})"

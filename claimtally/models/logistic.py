@@ -1,18 +1,15 @@
 """Ridge logistic regression on indicator features, fitted to counted cells rather than to single rows."""
 
+import json
 from dataclasses import dataclass
 from math import log
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimtally.functions.expressions import literals, named
-
-# Newton's method holds a square matrix with a row per feature.
-NEWTON_MAX_FEATURES = 1000
-MAX_NEWTON_STEPS = 100
+from claimtally.functions.expressions import named
 
 
 @dataclass(frozen=True)
@@ -23,14 +20,12 @@ class LogisticFit:
     coefficients: dict[str, float]
 
 
-def fit_logistic(
-    cells: DataFrame, penalty: float, tolerance: float = 1e-5, newton_max_features: int = NEWTON_MAX_FEATURES
-) -> LogisticFit:
-    """Minimize the mean log loss plus ``penalty`` times the sum of squared coefficients.
+def fit_logistic(cells: DataFrame, penalty: float, tolerance: float = 1e-5) -> LogisticFit:
+    """Minimize the mean log loss plus a positive ``penalty`` times the sum of squared coefficients.
 
-    Each cell has ``features``, an array of distinct names, and its numbers of ``trials`` and ``successes``.
-    With few features, Newton's method takes a handful of passes, until a step is below ``tolerance``; the error
-    left is about its square. With many, MLlib's L-BFGS takes over.
+    Each cell has ``features``, an array of distinct short names, and its numbers of ``trials`` and ``successes``.
+    Newton's method takes a handful of passes, until a step is below ``tolerance``; the error left is about its
+    square. A pass is one aggregate, with a row for each two features that share a cell.
     """
     names, trials, successes = (
         cells.selectExpr("*", "posexplode(array_prepend(features, null)) as (slot, feature)")
@@ -41,64 +36,57 @@ def fit_logistic(
         return LogisticFit(0.0, {})
     if successes in (0, trials):
         return LogisticFit(log((successes + 0.5) / (trials - successes + 0.5)), dict.fromkeys(names, 0.0))
-    if len(names) <= newton_max_features:
-        intercept, *coefficients = _newton(cells, names, penalty * trials, tolerance)
-    else:
-        intercept, *coefficients = _lbfgs(cells, names, penalty)
+    intercept, *coefficients = _newton(cells, names, penalty * trials, tolerance)
     return LogisticFit(intercept, dict(zip(names, coefficients, strict=True)))
 
 
 def _newton(cells: DataFrame, names: list[str], total_penalty: float, tolerance: float) -> list[float]:
-    # Slot 0 is the intercept, which every cell has and the penalty spares.
-    slots = f"array_prepend(transform(features, name -> int(array_position(array({literals(names)}), name))), 0)"
-    indexed = cells.selectExpr("trials", "successes", f"{slots} as slots")
+    # Slot 0 is the intercept, a feature without a name that every cell has and the penalty spares.
+    encoder = CountVectorizerModel.from_vocabulary(["", *names], inputCol="present", outputCol="indicators")
+    encoded = encoder.transform(cells.withColumn("present", F.array_prepend("features", "")))
+    indexed = encoded.select("trials", "successes", F.unwrap_udt("indicators")["indices"].alias("slots"))
     ridge = np.array([0.0] + [total_penalty] * len(names))
     weights, step, lowest_loss = np.zeros_like(ridge), np.zeros_like(ridge), np.inf
-    for _ in range(MAX_NEWTON_STEPS):
+    while True:
         trial = weights - step
-        loss, gradient, curvature = _derivatives(indexed, trial)
-        loss += ridge @ trial**2
+        i, j, losses, slopes, bends = _derivatives(indexed, trial)
+        loss = losses[(i == 0) & (j == 0)].sum() + ridge @ trial**2
         if loss > lowest_loss:
             step /= 2
         else:
             weights, lowest_loss = trial, loss
-            step = np.linalg.solve(curvature + np.diag(2 * ridge), gradient + 2 * ridge * weights)
-        if np.abs(step).max() < tolerance:
+            step = _solve(i, j, bends + 2 * ridge[i] * (i == j), np.bincount(j, slopes * (i == 0)) + 2 * ridge * weights)
+        if not np.abs(step).max() >= tolerance:
             return (weights - step).tolist()
-    raise ArithmeticError("the logistic regression did not converge")
 
 
-def _derivatives(indexed: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The summed log loss with its gradient and Hessian, from one aggregation over the cells."""
-    margin = f"aggregate(slots, 0D, (total, slot) -> total + array({literals(weights.tolist())})[slot])"
+def _derivatives(indexed: DataFrame, weights: np.ndarray) -> list[np.ndarray]:
+    """For each two slots ``i`` and ``j`` that occur together, their cells' log loss and its first two derivatives."""
+    margin = "aggregate(slots, 0D, (total, slot) -> total + weights[slot])"
     terms = named(
         loss="sum(trials * (greatest(margin, 0) + log1p(exp(-abs(margin)))) - successes * margin)",
         slope="sum(trials * p - successes)",
         bend="sum(trials * p * (1 - p))",
     )
     entries = (
-        indexed.selectExpr("*", f"{margin} as margin")
+        indexed.withColumn("weights", F.from_json(F.lit(json.dumps(weights.tolist())), "array<double>"))
+        .selectExpr(*indexed.columns, f"{margin} as margin")
         .selectExpr("*", "1 / (1 + exp(-margin)) as p", "explode(slots) as i", "explode(slots) as j")
         .groupBy("i", "j")
         .agg(*terms)
-        .collect()
     )
-    sums = np.zeros((len(terms), len(weights), len(weights)))
-    for i, j, *values in entries:
-        sums[:, i, j] = values
-    loss, slope, bend = sums
-    return loss[0, 0], slope[0], bend
-
-
-def _lbfgs(cells: DataFrame, names: list[str], penalty: float) -> list[float]:
-    outcomes = cells.selectExpr("features", "stack(2, 1D, successes, 0D, trials - successes) as (label, weight)")
-    encoder = CountVectorizerModel.from_vocabulary(names, inputCol="features", outputCol="indicators")
-    model = LogisticRegression(
-        featuresCol="indicators",
-        weightCol="weight",
-        regParam=2 * penalty,
-        standardization=False,
-        tol=1e-12,
-        maxIter=1000,
-    ).fit(encoder.transform(outcomes.where("weight > 0")))
-    return [model.intercept, *model.coefficients.toArray().tolist()]
+    return [column.to_numpy() for column in entries.toArrow().columns]
+
+
+def _solve(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Solve a sparse positive definite system by conjugate gradients, scaled by the diagonal."""
+    diagonal = np.bincount(rows, values * (rows == columns))
+    solution, residual, direction = np.zeros_like(target), target, target / diagonal
+    size = first_size = residual @ direction
+    while size > 1e-24 * first_size:
+        image = np.bincount(rows, values * direction[columns])
+        length = size / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        size, previous_size = residual @ (residual / diagonal), size
+        direction = residual / diagonal + size / previous_size * direction
+    return solution

@@ -26,7 +26,7 @@ def error_clusters(
         .where(f"claim_lines >= {min_lines}")
         .join(providers.selectExpr("npi as billing_npi"), "billing_npi", "left_semi")
     )
-    return kmeans.cluster(materialize(profiles), len(MEDICAL_FIELDS), clusters)
+    return kmeans.cluster(materialize(profiles), clusters)
 
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:

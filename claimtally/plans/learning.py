@@ -36,7 +36,7 @@ def missing_paid_estimate(spark: SparkSession, data_dir: str, train_until: datet
     return predicted.select(*CLAIM_LINE, "paid_amount", "expected_paid")
 
 
-def invalid_rate_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_rate_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much feed, field and claim type each raise the odds of an invalid code."""
     warehouse = Warehouse(spark, data_dir)
     return invalid_odds(medical_lines(warehouse), warehouse.medical_code_lists)
@@ -51,7 +51,7 @@ def provider_error_clusters(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def local_code_mapping_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed service code that each home-grown one most likely stands for."""
+    """The listed code that each home-grown one most likely stands for, in every medical code system."""
     warehouse = Warehouse(spark, data_dir)
     return map_local_codes(warehouse.input_medical, warehouse.code_sets)
 
