@@ -52,11 +52,6 @@ def is_filled(column: str) -> str:
     return f"coalesce({column} <> '', false)"
 
 
-def estimated_count(value: str) -> str:
-    """An aggregate: a rough distinct count that is nearly exact when small and needs no shuffle of its own."""
-    return f"approx_count_distinct({value}, 0.1)"
-
-
 def sorted_median(values: str) -> str:
     """The exact median of a sorted array of decimals."""
     return f"(({values}[(size({values}) - 1) div 2] + {values}[size({values}) div 2]) * 0.5)"

@@ -1,168 +1,285 @@
-"""Which listed service code a home-grown one stands for, judged by the company that it keeps.
+"""Which listed code a home-grown one stands for, judged by the company that it keeps.
 
-A naive Bayes model is learned from the lines with listed codes: each service has its usual diagnoses, departments
-and price. All lines of an unlisted code are pooled into one body of evidence and scored against it.
+For each code system, a naive Bayes model is learned from the claims with listed codes: a service has its usual
+diagnoses, departments and price, a setting its usual services and providers, and so on. All claims of an unlisted
+code are pooled into one body of evidence and scored against it.
+
+Naive Bayes is too sure of itself, so its confidence is measured in a *trial*: some claims of listed codes are
+disguised as home-grown ones, left out of a second model, and mapped in the same way.
 """
 
 from pyspark.sql import DataFrame
 
-from claimtally.functions.codes import without_formatting
-from claimtally.functions.expressions import estimated_count, literals, named, sums
-from claimtally.functions.fields import INSTITUTIONAL, PROFESSIONAL
+from claimtally.functions.codes import with_leading_zeros, without_formatting
+from claimtally.functions.expressions import literals, named, sums
+from claimtally.functions.fields import INSTITUTIONAL, MEDICAL_FIELDS, PROFESSIONAL
+from claimtally.operators.code_lookup import CODE, coded_lines, field_codes
 from claimtally.operators.groups import CLAIM
-from claimtally.operators.joins import lookup, stack
-from claimtally.sources.workspace import materialize
+from claimtally.operators.joins import lookup, sized_lookup, stack
+from claimtally.operators.ranking import top_rows
+from claimtally.sources.workspace import Save, materialize, scratch_space
 
-SYSTEM = "hcpcs_level_2"
-CLUE_COLUMNS = {"diagnosis": "diagnosis_code_1", "department": "revenue_center_code"}
+# The kinds of clue with their columns, and the kinds that tell the codes of each system apart.
+CLUE_COLUMNS = {
+    "diagnosis": ("diagnosis_code_1",),
+    "further_diagnosis": ("diagnosis_code_2", "diagnosis_code_3"),
+    "department": ("revenue_center_code",),
+    "service": ("hcpcs_code",),
+    "provider": ("billing_npi",),
+    "bill_type": ("bill_type_code",),
+    "admission": ("admit_type_code",),
+}
+SYSTEM_CLUES = {
+    "hcpcs_level_2": ("diagnosis", "further_diagnosis", "department"),
+    "icd_10_cm": ("service",),
+    "icd_10_pcs": ("diagnosis", "further_diagnosis"),
+    "ms_drg": ("diagnosis", "further_diagnosis"),
+    "apr_drg": ("diagnosis", "further_diagnosis"),
+    "revenue_center": ("service", "bill_type"),
+    "place_of_service": ("service", "provider"),
+    "bill_type": ("provider", "admission"),
+    "admit_type": ("provider", "bill_type"),
+    "admit_source": ("provider", "admission"),
+    "discharge_disposition": ("provider", "bill_type"),
+}
+PRICED_SYSTEM = "hcpcs_level_2"
 
-# A clue is typical of a service if it is this many times as common there as overall, or has this share of the
-# service's lines. The other clues are modelled as background, which keeps the model sparse however much it has seen.
+# A clue is typical of a code if it is this many times as common there as overall, or has this share of the
+# code's claims. The other clues are modelled as background, which keeps the model sparse however much it has seen.
 MIN_LIFT = 2
 MIN_SHARE = 0.05
-# Part of each typical clue's count, and some imagined lines, go to the background to allow for clues not yet seen.
+# Part of each typical clue's count, and some imagined claims, go to the background to allow for clues not yet seen.
 DISCOUNT = 0.75
-BACKGROUND_LINES = 1
-# Prior probability that an unlisted code, such as a placeholder, stands for no particular service.
+BACKGROUND_CLAIMS = 1
+# Prior probability that an unlisted code, such as a placeholder, stands for no particular listed one.
 NO_MATCH_PRIOR = 0.1
 # Variances of log prices: between two codes for one service, between services, and between lines absent other data.
 SAME_SERVICE_VARIANCE = 0.01
 ANY_SERVICE_VARIANCE = 1.0
 LINE_VARIANCE = 0.25
+# The trial disguises at most so many samples per system. A sample is a quarter, a sixteenth, a sixty-fourth or less
+# of one code's claims.
+TRIAL_SAMPLES = 1000
+
+_MODEL = ("code_system", "is_trial")
+_MODEL_CODE = ("code", *_MODEL)
+_CLUE = ("clue", "kind", *_MODEL)
+_TOTALS = ("claims", "lines", "charges", "total", "squares")
 
 
 def map_local_codes(medical: DataFrame, code_sets: DataFrame) -> DataFrame:
-    """One row per home-grown ``hcpcs_code``: one that is not listed, not even once its formatting is removed.
+    """One row per ``code_system`` and ``local_code``: a code that is not listed, not even with its format repaired.
 
-    ``suggested_code`` is the likeliest listed code, ``confidence`` its posterior probability and
-    ``runner_up_code`` the next best. Nothing is suggested for a code that more likely stands for no one service.
+    ``claim_lines`` counts its uses. ``suggested_code`` is the likeliest listed code and ``runner_up_code`` the next
+    best. ``confidence`` is the share of equally well-founded suggestions that were right in the trial. All three
+    are null for a code that more likely stands for no one listed code.
     """
-    evidence = materialize(_evidence(medical, code_sets))
-    profiles = materialize(_code_profiles(evidence))
-    local, listed = profiles.where("not is_listed"), profiles.where("is_listed")
-    clues = evidence.where("kind <> 'price'").select("code", "is_listed", "kind", "clue", "lines")
-    typical = materialize(_typical_clues(clues.where("is_listed")))
+    with scratch_space(medical.sparkSession) as save:
+        evidence = save(_with_trial(save(_evidence(medical, code_sets, save))))
+        profiles = save(_code_profiles(evidence))
+        clues = evidence.where("kind <> 'price'")
+        typical = save(_typical_clues(clues.where("is_listed"), save))
+        local = profiles.where("not is_listed")
+        scores = _scores(clues.where("not is_listed"), local, typical, save(_candidates(profiles, typical)))
+        return materialize(_calibrated(save(lookup(local, _best_two(scores), _MODEL_CODE))))
 
-    weights = typical.selectExpr("clue", "kind", "code as candidate", "weight")
-    matches = (
-        lookup(clues.where("not is_listed"), weights, ["clue", "kind"], "inner")
-        .groupBy("code", "candidate")
-        .agg(*named(clue_score="sum(lines * weight)"))
+
+def _evidence(medical: DataFrame, code_sets: DataFrame, save: Save) -> DataFrame:
+    """Claims, lines and log charges per code, sample and clue. For the kind ``price``, the clue is the claim type."""
+    setting = f"if(claim_type in ({literals([INSTITUTIONAL, PROFESSIONAL])}), claim_type, 'other')"
+    columns = sorted({column for kind in CLUE_COLUMNS.values() for column in kind})
+    tidied = {f"{column}_clue": f"trim(leading '0' from {without_formatting(column)})" for column in columns}
+    per_line = {"claim": f"xxhash64({', '.join(CLAIM)})", "charge": "ln(charge_amount)", "setting": setting, **tidied}
+
+    def clues_of(system: str) -> str:
+        clues = [("price", "setting"), *((k, f"{c}_clue") for k in SYSTEM_CLUES[system] for c in CLUE_COLUMNS[k])]
+        return "array(" + ", ".join(f"struct('{kind}' as kind, {clue} as clue)" for kind, clue in clues) + ")"
+
+    cases = " ".join(f"when '{system}' then {clues_of(system)}" for system in SYSTEM_CLUES)
+    charge = f"if(kind = 'price' and code_system = '{PRICED_SYSTEM}', charge, null)"
+    fields = [field for field in MEDICAL_FIELDS if field.system != "provider"]
+    per_claim = named(
+        lines="count(*)", charges=f"count({charge})", total=f"sum({charge})", squares=f"sum({charge} * charge)"
     )
-    background_score = " + ".join(f"{kind}_lines * service.{kind}_background" for kind in CLUE_COLUMNS)
-    price_score = (
-        f"{_log_normal('price - service.price', f'price_variance + service.price_variance + {SAME_SERVICE_VARIANCE}')}"
-        f" - {_log_normal('price', f'price_variance + {ANY_SERVICE_VARIANCE}')}"
+    codes = field_codes(coded_lines(medical).select("*", *named(**per_line)), list(per_line), fields)
+    return (
+        _usable_codes(codes.where("code <> '' and code_system is not null"), code_sets, save)
+        .selectExpr(*CODE, "is_listed", "claim", "charge", f"inline(case code_system {cases} end)")
+        .where("clue <> ''")
+        # The lines of a claim share most of their clues, so together they are only one piece of evidence.
+        .groupBy("claim", *CODE, "is_listed", "kind", "clue")
+        .agg(*per_claim)
+        .selectExpr("*", "1L as claims", "int(-log(4, (pmod(claim, 1024) + 1) / 1024)) as sample")
+        .groupBy(*CODE, "is_listed", "sample", "kind", "clue")
+        .agg(*sums(*_TOTALS))
     )
-    scores = lookup(lookup(matches, _services(listed, typical), ["candidate"]), local, ["code"]).selectExpr(
-        "code",
-        "candidate",
-        f"service.log_prior + clue_score + {background_score} + coalesce({price_score}, 0) - scatter as score",
+
+
+def _usable_codes(codes: DataFrame, code_sets: DataFrame, save: Save) -> DataFrame:
+    """The home-grown codes, and the listed ones of claims that have no home-grown code in the same system.
+
+    Otherwise a home-grown code would be taken for whichever listed one shares its claim, and thus all its clues.
+    """
+    listed = code_sets.selectExpr(*CODE, "true as is_listed").distinct()
+    repaired = with_leading_zeros(without_formatting("code"), "code_system")
+    used = lookup(codes.select(*CODE).distinct(), listed, CODE).selectExpr("*", f"{repaired} as repaired")
+    kinds = save(
+        lookup(used, listed.toDF("repaired", "code_system", "is_repairable"), ["repaired", "code_system"])
+        .where("is_listed or is_repairable is null")
+        .selectExpr(*CODE, "is_listed is not null as is_listed")
     )
-    mapped = local.select("code", "claim_lines").join(_best_candidates(scores), "code", "left")
-    return mapped.withColumnRenamed("code", "local_code")
+    marked = sized_lookup(codes, kinds, CODE, "inner")
+    mixed = save(marked.where("not is_listed").selectExpr("claim", "code_system", "true as is_mixed").distinct())
+    return sized_lookup(marked, mixed, ["claim", "code_system"], keys=codes).where("not is_listed or is_mixed is null")
 
 
-def _evidence(medical: DataFrame, code_sets: DataFrame) -> DataFrame:
-    """Lines and sums of log charges per code and clue. For the kind ``price``, the clue is the claim type."""
-    setting = f"if(claim_type in ({literals([INSTITUTIONAL, PROFESSIONAL])}), claim_type, 'other')"
-    clues = {**CLUE_COLUMNS, "price": setting}
-    totals = {
-        # The lines of a claim share its diagnosis, so together they are only one line's worth of evidence.
-        "lines": f"if(kind = 'diagnosis', {estimated_count('claim')}, count(*))",
-        "charges": "count(charge)",
-        "total": "sum(charge)",
-        "squares": "sum(charge * charge)",
-    }
-    counts = (
-        medical.where("hcpcs_code <> ''")
-        .select(*named(code="hcpcs_code", claim=f"xxhash64({', '.join(CLAIM)})", charge="ln(charge_amount)", **clues))
-        .unpivot(["code", "claim", "charge"], list(clues), "kind", "clue")
-        .where("clue <> ''")
-        .groupBy("code", "kind", *named(clue=f"trim(leading '0' from {without_formatting('clue')})"))
-        .agg(*named(**totals))
+def _with_trial(evidence: DataFrame) -> DataFrame:
+    """The evidence twice: as it is, and for the trial, where samples are unlisted codes whose ``truth`` is known."""
+    sample = (*CODE, "sample")
+    samples = evidence.where("is_listed and sample > 0 and kind = 'price'").select(*sample).distinct()
+    drawn = top_rows(samples, ["code_system"], "xxhash64(code, sample), code", TRIAL_SAMPLES, "draw")
+    disguise = named(
+        code="if(is_hidden, concat(code, ' sample ', sample), code)",
+        is_listed="is_listed and not is_hidden",
+        truth="if(is_hidden, code, null)",
     )
-    listed = code_sets.where(f"code_system = '{SYSTEM}'").selectExpr("code", "true as is_listed").distinct()
-    marked = lookup(counts, listed, ["code"]).selectExpr("*", f"{without_formatting('code')} as bare")
     return (
-        lookup(marked, listed.toDF("bare", "is_listed_bare"), ["bare"])
-        .where("is_listed or is_listed_bare is null")
-        .selectExpr(*counts.columns, "is_listed is not null as is_listed")
+        lookup(evidence, drawn.hint("broadcast"), sample)
+        .selectExpr("*", "explode(array(false, true)) as is_trial")
+        .selectExpr("*", "is_trial and draw is not null as is_hidden")
+        .where("not is_trial or is_hidden or (is_listed and sample = 0)")
+        .groupBy(*disguise, *_CLUE)
+        .agg(*sums(*_TOTALS))
     )
 
 
 def _code_profiles(evidence: DataFrame) -> DataFrame:
-    """Per code: its lines, and its log ``price`` against the usual one for the claim type, with its variance.
+    """Per code: its uses, and its log ``price`` against the usual one for the claim type, with its variance.
 
     ``scatter`` is the log odds that its prices vary like those of many services and not like those of one.
     """
     own_squares = "(squares - total * total / nullif(charges, 0))"
     all_squares = "(sum(squares) - pow(sum(total), 2) / sum(charges))"
     scatter = f"{own_squares} * (1 / variance - 1 / mixed_variance) - (charges - 1) * ln(mixed_variance / variance)"
-    prices = evidence.where("kind = 'price'")
     per_setting = named(
         usual="sum(total) / sum(charges)",
         variance=f"(sum({own_squares}) + {LINE_VARIANCE}) / (sum(charges - 1) + 1)",
         mixed_variance=f"({all_squares} + {LINE_VARIANCE}) / sum(charges)",
     )
-    settings = prices.where("charges > 0").groupBy("clue").agg(*per_setting)
+    # There are three settings in each of the two models.
+    settings = evidence.where("charges > 0").groupBy(*_CLUE).agg(*per_setting).hint("broadcast")
     per_code = named(
         claim_lines="sum(if(kind = 'price', lines, 0))",
-        **{f"{kind}_lines": f"sum(if(kind = '{kind}', lines, 0))" for kind in CLUE_COLUMNS},
+        claims="sum(if(kind = 'price', claims, 0))",
+        **{f"{kind}_claims": f"sum(if(kind = '{kind}', claims, 0))" for kind in CLUE_COLUMNS},
         price="try_divide(sum((total - charges * usual) / variance), sum(charges / variance))",
         price_variance="try_divide(1, sum(charges / variance))",
         scatter=f"coalesce(sum({scatter}) / 2, 0)",
     )
-    rows = stack(lookup(prices, settings, ["clue"]), evidence.where("kind <> 'price'"))
-    return rows.groupBy("code", "is_listed").agg(*per_code)
+    return lookup(evidence, settings, _CLUE).groupBy(*_MODEL_CODE, "is_listed", "truth").agg(*per_code)
 
 
-def _typical_clues(clues: DataFrame) -> DataFrame:
+def _typical_clues(clues: DataFrame, save: Save) -> DataFrame:
     """Each listed code's typical clues.
 
-    Every line with a clue of that kind moves the code's log odds by ``log_background``; one with this very clue
+    Every claim with a clue of that kind moves the code's log odds by ``log_background``; one with this very clue
     adds ``weight``.
     """
-    per_kind = clues.groupBy("kind").agg(*named(kind_lines="sum(lines)"))
-    overall = lookup(clues.groupBy("kind", "clue").agg(*sums("lines")), per_kind, ["kind"])
-    # A code has one row per distinct diagnosis or department, however many lines it has.
-    of_code = "over (partition by code, kind)"
+    kind, code_kind = ("kind", *_MODEL), ("code", "kind", *_MODEL)
+
+    def with_total(rows: DataFrame, source: DataFrame, by: tuple[str, ...], **total: str) -> DataFrame:
+        return sized_lookup(rows, save(source.groupBy(*by).agg(*named(**total))), by, keys=source)
+
+    counted = clues.select("code", *_CLUE, "claims")
+    for by, name in ((kind, "kind_claims"), (_CLUE, "clue_claims"), (code_kind, "code_claims")):
+        counted = with_total(counted, clues, by, **{name: "sum(claims)"})
+    typical = save(
+        counted.selectExpr("*", "clue_claims / kind_claims as overall_share", f"claims - {DISCOUNT}D as own_claims")
+        .where(f"claims / code_claims >= least({MIN_LIFT} * overall_share, {MIN_SHARE})")
+    )
     return (
-        lookup(clues, overall.selectExpr("clue", "kind", "lines / kind_lines as overall_share"), ["clue", "kind"])
-        .selectExpr("*", f"sum(lines) {of_code} as code_lines", f"lines - {DISCOUNT} as own_lines")
-        .where(f"lines / code_lines >= least({MIN_LIFT} * overall_share, {MIN_SHARE})")
-        .selectExpr("*", f"double(code_lines - sum(own_lines) {of_code} + {BACKGROUND_LINES}) as background")
+        with_total(typical, typical, code_kind, typical_claims="sum(own_claims)")
+        .selectExpr("*", f"code_claims - typical_claims + {BACKGROUND_CLAIMS} as background")
         .selectExpr(
             "code",
-            "kind",
-            "clue",
-            "ln(1 + own_lines / (background * overall_share)) as weight",
-            f"ln(background / (code_lines + {BACKGROUND_LINES})) as log_background",
+            *_CLUE,
+            "ln(1 + own_claims / (background * overall_share)) as weight",
+            f"ln(background / (code_claims + {BACKGROUND_CLAIMS})) as log_background",
         )
     )
 
 
-def _services(listed: DataFrame, typical: DataFrame) -> DataFrame:
+def _candidates(profiles: DataFrame, typical: DataFrame) -> DataFrame:
     """What the model knows of each listed ``candidate`` apart from its clues."""
     backgrounds = (f"coalesce(max(if(kind = '{k}', log_background, null)), 0) as {k}_background" for k in CLUE_COLUMNS)
-    service = f"""struct(
-        max(price) as price, max(price_variance) as price_variance, max(ln(claim_lines / all_lines)) as log_prior,
+    known = f"""struct(
+        max(price) as price, max(price_variance) as price_variance, max(ln(claims / all_claims)) as log_prior,
         {", ".join(backgrounds)})"""
-    with_total = listed.withColumn("all_lines", listed.selectExpr("sum(claim_lines)").scalar())
-    return stack(with_total, typical).groupBy(*named(candidate="code")).agg(*named(service=service))
-
-
-def _best_candidates(scores: DataFrame) -> DataFrame:
-    # A window holds at most one row per listed code.
-    by_score = "over (partition by code order by score desc, candidate)"
-    beats_no_match = f"top_score > ln({NO_MATCH_PRIOR})"
-    best = named(
-        suggested_code=f"max(if(place = 1 and {beats_no_match}, candidate, null))",
-        confidence=f"1 / (sum(exp(score - top_score)) + {NO_MATCH_PRIOR} * exp(-max(top_score)))",
-        runner_up_code=f"max(if(place = 2 and {beats_no_match}, candidate, null))",
+    # A window holds one code list at most.
+    listed = profiles.where("is_listed").selectExpr("*", f"sum(claims) over (partition by {', '.join(_MODEL)}) all_claims")
+    return stack(listed, typical).groupBy(*named(candidate="code"), *_MODEL).agg(*named(known=known))
+
+
+def _scores(clues: DataFrame, local: DataFrame, typical: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The log odds of every candidate that shares a typical clue with an unlisted code.
+
+    The clues are first dealt out by code. As long as the model fits a broadcast, the pairs are then made, summed and
+    reduced to the best two within one task, and never shuffled.
+    """
+    weights = typical.selectExpr(*_CLUE, "code as candidate", "weight")
+    matches = (
+        sized_lookup(clues.repartition(*_MODEL_CODE), weights, _CLUE, "inner", keys=clues)
+        .groupBy(*_MODEL_CODE, "candidate")
+        .agg(*named(clue_score="sum(claims * weight)"))
+    )
+    background_score = " + ".join(f"{kind}_claims * known.{kind}_background" for kind in CLUE_COLUMNS)
+    price_score = (
+        f"{_log_normal('price - known.price', f'price_variance + known.price_variance + {SAME_SERVICE_VARIANCE}')}"
+        f" - {_log_normal('price', f'price_variance + {ANY_SERVICE_VARIANCE}')}"
+    )
+    described = sized_lookup(matches, candidates, ("candidate", *_MODEL), keys=weights)
+    return sized_lookup(described, local, _MODEL_CODE, keys=clues).selectExpr(
+        *_MODEL_CODE,
+        "candidate",
+        f"known.log_prior + clue_score + {background_score} + coalesce({price_score}, 0) - scatter as score",
+    )
+
+
+def _best_two(scores: DataFrame) -> DataFrame:
+    """The ``posterior`` of each code's best candidate, if that beats having none. A code has a list's worth at most."""
+    all_odds = f"aggregate(ranked, {NO_MATCH_PRIOR} * exp(ranked[0].cost), (sum, c) -> sum + exp(ranked[0].cost - c.cost))"
+    return (
+        scores.groupBy(*_MODEL_CODE)
+        .agg(*named(ranked="sort_array(collect_list(struct(-score as cost, candidate)))"))
+        .where(f"-ranked[0].cost > ln({NO_MATCH_PRIOR})")
+        .selectExpr(
+            *_MODEL_CODE,
+            "ranked[0].candidate as suggested_code",
+            f"1 / {all_odds} as posterior",
+            "get(ranked, 1).candidate as runner_up_code",
+        )
+    )
+
+
+def _calibrated(suggestions: DataFrame) -> DataFrame:
+    """Give each suggestion the trial's hit rate in its grade: its system and bands of posterior and of claims."""
+    bands = named(
+        certainty="size(filter(array(0.3, 0.6, 0.9, 0.99, 0.9999), bound -> posterior >= bound))",
+        support="size(filter(array(2, 4), bound -> claims >= bound))",
+    )
+    grade = ("certainty", "support", "code_system")
+    graded = suggestions.select("*", *bands)
+    trials = graded.where("is_trial and suggested_code is not null").groupBy(*grade)
+    outcomes = trials.agg(*named(tried="count(*)", hits="count_if(suggested_code = truth)"))
+    # One imagined trial with the posterior's odds and one miss keep a grade with few trials modest.
+    return lookup(graded.where("not is_trial"), outcomes.hint("broadcast"), grade).selectExpr(
+        "code_system",
+        "code as local_code",
+        "claim_lines",
+        "suggested_code",
+        "(coalesce(hits, 0) + posterior) / (coalesce(tried, 0) + 2) as confidence",
+        "runner_up_code",
     )
-    ranked = scores.selectExpr("*", f"row_number() {by_score} as place", f"first(score) {by_score} as top_score")
-    return ranked.groupBy("code").agg(*best)
 
 
 def _log_normal(difference: str, variance: str) -> str:

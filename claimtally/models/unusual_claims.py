@@ -8,13 +8,12 @@ value is as rare or rarer, so a rare value stands out only where rare values are
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from claimtally.functions.expressions import estimated_count, literal, literals, named, ratio
-from claimtally.functions.fields import INSTITUTIONAL, PROFESSIONAL, fields_of
+from claimtally.functions.expressions import literal, literals, named, ratio
+from claimtally.functions.fields import DRG_SYSTEMS, INSTITUTIONAL, PROFESSIONAL, fields_of
 from claimtally.operators.groups import CLAIM, all_present
-from claimtally.operators.joins import lookup, stack
-from claimtally.sources.workspace import materialize
+from claimtally.operators.joins import lookup, sized_lookup, stack
+from claimtally.sources.workspace import materialize, scratch_space
 
 _SERVICES = "hcpcs_level_2"
 _OBSERVATION = ("context", "value", "signal")
@@ -36,75 +35,93 @@ def _band(amount: str) -> str:
     return f"concat('2^', floor(log2({amount})))"
 
 
-def _charge_signal(claim_type: str) -> Signal:
-    band = f"if(claim_type = '{claim_type}', {_band('charge_amount')}, null)"
-    return Signal(f"{claim_type}_charge_for_service", "hcpcs_code", band, _SERVICES)
-
-
-LINE_SIGNALS = (
-    Signal("diagnosis_for_service", "hcpcs_code", "diagnosis_code_1", _SERVICES, "icd_10_cm"),
-    Signal("department_for_service", "hcpcs_code", "revenue_center_code", _SERVICES, "revenue_center"),
-    Signal("setting_for_service", "hcpcs_code", "place_of_service_code", _SERVICES, "place_of_service"),
-    _charge_signal(INSTITUTIONAL),
-    _charge_signal(PROFESSIONAL),
+def _for_service(name: str, value: str, system: str | None = None) -> Signal:
+    return Signal(f"{name}_for_service", "hcpcs_code", value, _SERVICES, system)
+
+
+def _for_bill_type(name: str, value: str, system: str) -> Signal:
+    return Signal(f"{name}_for_bill_type", "bill_type_code", value, "bill_type", system)
+
+
+# These two observe a provider, whose identifier then gives way to what the registry says of it.
+_PROVIDER_KIND, _SPECIALTY = "provider_kind_in_role", "specialty_for_service"
+
+SIGNALS = (
+    _for_service("diagnosis", "diagnosis_code_1", "icd_10_cm"),
+    _for_service("further_diagnosis", "diagnosis_code_2", "icd_10_cm"),
+    _for_service("further_diagnosis", "diagnosis_code_3", "icd_10_cm"),
+    _for_service("department", "revenue_center_code", "revenue_center"),
+    _for_service("setting", "place_of_service_code", "place_of_service"),
+    _for_service("bill_type", "bill_type_code", "bill_type"),
+    *(
+        _for_service(f"{claim_type}_charge", f"if(claim_type = '{claim_type}', {_band('charge_amount')}, null)")
+        for claim_type in (INSTITUTIONAL, PROFESSIONAL)
+    ),
+    *(
+        _for_bill_type(system, f"if(drg_code_type = '{spelling}', drg_code, null)", system)
+        for spelling, system in DRG_SYSTEMS.items()
+    ),
+    _for_bill_type("discharge", "discharge_disposition_code", "discharge_disposition"),
+    _for_bill_type("admit_type", "admit_type_code", "admit_type"),
+    Signal("admit_source_for_admit_type", "admit_type_code", "admit_source_code", "admit_type", "admit_source"),
+    *(
+        Signal("procedure_for_diagnosis", "diagnosis_code_1", field.name, "icd_10_cm", "icd_10_pcs")
+        for field in fields_of("icd_10_pcs")
+    ),
     Signal("paid_share_for_claim_type", "claim_type", _band(ratio("abs(paid_amount)", "charge_amount"))),
-)
-PROVIDER_SIGNALS = (
-    Signal("provider_kind_in_role", "role", "entity_type"),
-    Signal("specialty_for_service", "hcpcs_code", "specialty", _SERVICES),
+    *(Signal(_PROVIDER_KIND, literal(field.name), field.name) for field in fields_of("provider")),
+    Signal(_SPECIALTY, "hcpcs_code", "rendering_npi", _SERVICES),
 )
 
 
 def score_claims(medical: DataFrame, code_sets: DataFrame, providers: DataFrame) -> DataFrame:
     """One row per claim, with the ``signal``, ``context`` and ``value`` of its most unusual observation.
 
-    An ``unusual_score`` of s means that about one in 10^s claims with that many ``observations`` would have one so
-    rare. A claim with nothing to judge scores 0.
+    An ``unusual_score`` of s means that about one in 10^s claims with that many distinct ``observations`` would have
+    one so rare. A claim with nothing to judge scores 0.
     """
-    lines = medical.where(all_present(CLAIM))
-    observations = stack(_observe(lines, LINE_SIGNALS), _observe(_claim_providers(lines, providers), PROVIDER_SIGNALS))
-    # Numbered from the rarest on, an observation travels with its claims as a single integer.
-    ordered = materialize(_tail_shares(observations, code_sets)).orderBy("tail_share", *_OBSERVATION)
-    model = materialize(ordered.withColumn("rarity_rank", F.monotonically_increasing_id()))
-    per_claim = (
-        stack(lines.select(*CLAIM), lookup(observations, model.drop("tail_share"), _OBSERVATION))
-        .groupBy(*CLAIM)
-        .agg(*named(observations=estimated_count("rarity_rank"), rarity_rank="min(rarity_rank)"))
-    )
-    return lookup(per_claim, model.where("tail_share < 1"), ["rarity_rank"]).selectExpr(
-        *CLAIM,
-        "observations",
-        "coalesce(abs(log10(-expm1(observations * log1p(-tail_share)))), 0) as unusual_score",
-        "signal",
-        "context",
-        "value",
-    )
-
-
-def _observe(rows: DataFrame, signals: tuple[Signal, ...]) -> DataFrame:
-    each = ", ".join(f"{literal(signal.name)}, {signal.context}, {signal.value}" for signal in signals)
-    observations = rows.selectExpr(*CLAIM, f"stack({len(signals)}, {each}) as (signal, context, value)")
-    return observations.where("context <> '' and value <> ''")
-
-
-def _claim_providers(lines: DataFrame, providers: DataFrame) -> DataFrame:
-    """Each claim's registered providers by role; the one who treats comes with the services given."""
-    roles = [field.name for field in fields_of("provider")]
-    named_providers = (
-        lines.unpivot([*CLAIM, "hcpcs_code"], roles, "role", "npi")
-        .where("npi <> ''")
-        .selectExpr(*CLAIM, "role", "npi", "if(role = 'rendering_npi', hcpcs_code, null) as hcpcs_code")
-    )
-    return lookup(named_providers, providers.select("npi", "entity_type", "specialty"), ["npi"], "inner")
+    with scratch_space(medical.sparkSession) as save:
+        observed = save(_observe(medical.where(all_present(CLAIM))))
+        is_provider = f"coalesce(signal in ({literals([_PROVIDER_KIND, _SPECIALTY])}), false)"
+        traits = save(_provider_traits(observed.where(is_provider), providers))
+        observations = stack(observed.where(f"not {is_provider}"), traits)
+        judged = sized_lookup(observations, save(_tail_shares(observations, code_sets)), _OBSERVATION)
+        rarest = f"min(if(tail_share < 1, struct(tail_share, {', '.join(_OBSERVATION)}), null))"
+        per_claim = judged.groupBy(*CLAIM).agg(*named(observations="count(tail_share)", rarest=rarest))
+        return materialize(
+            per_claim.selectExpr(
+                *CLAIM,
+                "observations",
+                "coalesce(abs(log10(-expm1(observations * log1p(-rarest.tail_share)))), 0) as unusual_score",
+                "rarest.signal",
+                "rarest.context",
+                "rarest.value",
+            )
+        )
+
+
+def _observe(lines: DataFrame) -> DataFrame:
+    """Each claim's distinct observations, and one row without a signal that stands for the claim itself.
+
+    Counting claims and not lines keeps a long claim from making its own values look common.
+    """
+    each = ", ".join(f"{literal(signal.name)}, {signal.context}, {signal.value}" for signal in SIGNALS)
+    rows = lines.selectExpr(*CLAIM, f"stack({len(SIGNALS) + 1}, {each}, null, null, null) as (signal, context, value)")
+    return rows.where("signal is null or (context <> '' and value <> '')").distinct()
+
+
+def _provider_traits(observed: DataFrame, providers: DataFrame) -> DataFrame:
+    registry = providers.selectExpr("npi as value", "entity_type", "specialty")
+    trait = f"if(signal = '{_SPECIALTY}', specialty, entity_type) as value"
+    traits = sized_lookup(observed, registry, ["value"], "inner").selectExpr(*CLAIM, "signal", "context", trait)
+    return traits.where("value <> ''").distinct()
 
 
 def _tail_shares(observations: DataFrame, code_sets: DataFrame) -> DataFrame:
-    # Counting claims and not lines keeps a long claim from making its own values look common.
-    claims = estimated_count(f"xxhash64({', '.join(CLAIM)})")
-    counts = observations.groupBy(*_OBSERVATION).agg(*named(claims=claims))
+    counts = observations.where("signal is not null").groupBy(*_OBSERVATION).agg(*named(claims="count(*)"))
     listed = code_sets.where("code_system is not null").selectExpr("code", "code_system", "true as listed").distinct()
     for side in ("context", "value"):
-        systems = [(signal.name, getattr(signal, f"{side}_system")) for signal in LINE_SIGNALS + PROVIDER_SIGNALS]
+        systems = {signal.name: getattr(signal, f"{side}_system") for signal in SIGNALS}.items()
         with_system = counts.selectExpr("*", f"map({', '.join(map(literals, systems))})[signal] as code_system")
         judged = lookup(with_system, listed.withColumnRenamed("code", side), [side, "code_system"])
         counts = judged.where("listed or code_system is null").select(*counts.columns)

@@ -21,7 +21,7 @@ from claimtally.plans.shared_sql import STATUSES
 from claimtally.sources.schemas import INPUT_MEDICAL, PROVIDER_REGISTRY
 from claimtally.sources.stored_table import StoredTable
 from claimtally.sources.warehouse import Warehouse
-from tests.comparison import query, rows_of
+from tests.comparison import assert_same_rows, query, rows_of
 from tests.tables import code_lists, code_sets, table
 
 
@@ -90,7 +90,7 @@ def test_odds_ratios_are_those_of_the_exact_optimum(spark, sample_dir):
         f"""with {STATUSES} select {", ".join(FACTORS)}, count(*), count_if(status = 'invalid')
         from medical_codes where status in ('valid', 'invalid') group by all""",
     )
-    found = {row[:2]: row[2:] for row in rows_of(learning.invalid_rate_factors(spark, sample_dir))}
+    found = {row[:2]: row[2:] for row in rows_of(learning.invalid_rate_drivers(spark, sample_dir))}
     assert found.keys() == {level for cell in cells for level in zip(FACTORS, cell, strict=False)}
     design = np.array([[1.0, *(cell[FACTORS.index(factor)] == value for factor, value in found)] for cell in cells])
     trials, successes = np.array([cell[3:] for cell in cells], dtype=float).T
@@ -103,12 +103,15 @@ def test_odds_ratios_are_those_of_the_exact_optimum(spark, sample_dir):
     np.testing.assert_allclose(list(found.values()), expected, rtol=1e-8)
 
 
-def test_many_features_are_fitted_to_the_same_optimum(spark):
-    rows = [(["a"], 1000, 1), (["a", "b"], 50, 49), ([], 20, 5)]
-    cells = spark.createDataFrame(rows, "features array<string>, trials long, successes long")
-    few, many = fit_logistic(cells, 0.001), fit_logistic(cells, 0.001, newton_max_features=1)
-    assert many.intercept == pytest.approx(few.intercept, abs=1e-4)
-    assert many.coefficients == pytest.approx(few.coefficients, abs=1e-4)
+def test_many_features_are_fitted_to_their_optimum(spark):
+    rows = [([f"own {number}", f"shared {number % 3}"], 40, number % 37) for number in range(1500)] + [([], 20, 5)]
+    fit = fit_logistic(spark.createDataFrame(rows, "features array<string>, trials long, successes long"), 0.001)
+    slopes = {None: 0.0, **{name: 0.002 * 60_020 * value for name, value in fit.coefficients.items()}}
+    for features, trials, successes in rows:
+        excess = trials / (1 + math.exp(-fit.intercept - sum(map(fit.coefficients.get, features)))) - successes
+        for name in (None, *features):
+            slopes[name] += excess
+    assert len(slopes) == 1504 and max(map(abs, slopes.values())) < 1e-5
 
 
 def test_odds_ratios_are_one_if_every_code_is_valid(spark):
@@ -155,48 +158,83 @@ def test_provider_clusters(spark, sample_dir, tmp_path):
     np.testing.assert_allclose([row[2:] for row in stored], means, atol=1e-12)
 
 
-def test_small_coreset_still_finds_rare_far_clusters(spark):
+def test_rare_far_clusters_are_found_among_thousands_of_points(spark):
     generator = np.random.default_rng(1)
     blobs = [((0, 0), 3000), ((1, 0), 1000), ((0, 30), 4), ((30, 0), 3), ((30, 30), 5)]
     points = np.vstack([generator.normal(centre, 0.1, (size, 2)) for centre, size in blobs])
     rows = spark.createDataFrame([(point,) for point in points.tolist()], "point array<double>")
-    assert_good_clustering(*zip(*rows_of(kmeans.cluster(rows, 2, 5, coreset_points=100)), strict=True))
+    assert_good_clustering(*zip(*rows_of(kmeans.cluster(rows, 5)), strict=True))
 
 
 @pytest.mark.parametrize("values", [[], [0.1] * 3, [0.0, 0.0, 1.0, 0.3]])
 def test_one_cluster_per_distinct_point_if_there_are_few(spark, values):
     rows = spark.createDataFrame([([value],) for value in values], "point array<double>")
-    clustered = kmeans.cluster(rows, 1, 5).collect()
+    clustered = kmeans.cluster(rows, 5).collect()
     assert {row.cluster_id for row in clustered} == set(range(len(set(values))))
     assert [row.distance for row in clustered] == pytest.approx([0] * len(values))
 
 
-def test_disguised_service_codes_are_recognized(spark, sample_dir):
+@pytest.fixture(scope="module")
+def disguised_mapping(spark, sample_dir):
+    """The mapping after a quarter of the claims got made-up codes, and a hundredth of the lines a placeholder."""
     warehouse = Warehouse(spark, sample_dir)
-    is_hidden = "hcpcs_code rlike '^[A-Z][0-9]{4}$' and pmod(xxhash64(claim_id), 4) = 0"
-    disguised = F.expr(f"if({is_hidden}, '~' || hcpcs_code, hcpcs_code)")
-    medical = warehouse.input_medical.withColumn("hcpcs_code", disguised)
-    mapped = map_local_codes(medical, warehouse.code_sets).where("startswith(local_code, '~')").collect()
+    is_hidden = "pmod(xxhash64(claim_id), 4) = 0"
+    disguises = {f.name: f"if({is_hidden} and {f.name} <> '', '~' || {f.name}, {f.name})" for f in MEDICAL_FIELDS}
+    service = f"if(hcpcs_code rlike '^[A-Z][0-9]{{4}}$', {disguises['hcpcs_code']}, hcpcs_code)"
+    medical = warehouse.input_medical.withColumns(
+        {
+            "hcpcs_code": F.expr(f"if(pmod(xxhash64(claim_id, claim_line_number), 100) = 0, 'misc', {service})"),
+            "place_of_service_code": F.expr(disguises["place_of_service_code"]),
+            "discharge_disposition_code": F.expr(disguises["discharge_disposition_code"]),
+        }
+    )
+    return map_local_codes(medical, warehouse.code_sets).collect()
+
+
+def accuracy(rows):
+    assert len(rows) >= 30
+    return np.mean([row.suggested_code == row.local_code[1:] for row in rows])
 
-    def accuracy(rows):
-        assert len(rows) >= 30
-        return np.mean([row.suggested_code == row.local_code[1:] for row in rows])
 
+def test_disguised_service_codes_are_recognized(disguised_mapping):
+    mapped = [row for row in disguised_mapping if row.code_system == "hcpcs_level_2" and row.local_code[0] == "~"]
     assert accuracy([row for row in mapped if row.claim_lines >= 10]) >= 0.9
-    assert accuracy([row for row in mapped if (row.confidence or 0) >= 0.95]) >= 0.8
+    assert accuracy([row for row in mapped if (row.confidence or 0) >= 0.95]) >= 0.9
 
 
-def test_a_placeholder_for_many_services_gets_no_confident_suggestion(spark, sample_dir):
-    warehouse = Warehouse(spark, sample_dir)
-    replaced = F.expr("if(pmod(xxhash64(claim_id, claim_line_number), 100) = 0, 'misc', hcpcs_code)")
-    mapped = map_local_codes(warehouse.input_medical.withColumn("hcpcs_code", replaced), warehouse.code_sets)
-    assert mapped.where("local_code = 'misc'").first().confidence < 0.01
+def test_confidence_is_the_share_of_right_suggestions(disguised_mapping):
+    assert all((row.confidence is None) == (row.suggested_code is None) for row in disguised_mapping)
+    suggested = [row for row in disguised_mapping if row.suggested_code and row.local_code[0] == "~"]
+    for low, high in ((0, 0.4), (0.4, 0.8), (0.8, 1)):
+        band = [row for row in suggested if low <= row.confidence < high]
+        assert accuracy(band) == pytest.approx(np.mean([row.confidence for row in band]), abs=0.15)
+
+
+def test_a_placeholder_for_many_services_gets_no_suggestion(disguised_mapping):
+    assert [row.suggested_code for row in disguised_mapping if row.local_code == "misc"] == [None]
+
+
+def test_held_out_codes_of_every_system_are_recognized(spark):
+    fields = [field for field in MEDICAL_FIELDS if field.system != "provider"]
+    generator, lines = np.random.default_rng(1), []
+    for number in range(2400):
+        # A claim's codes mostly go with its kind. Every fourth claim has a made-up code in one field.
+        codes = {f.name: f"K{number % 3 if generator.random() < 0.8 else generator.integers(3)}" for f in MEDICAL_FIELDS}
+        if number % 4 == 0:
+            hidden = fields[generator.integers(len(fields))].name
+            codes[hidden] = f"~K{number % 3}"
+        lines.append({**codes, "claim_id": str(number), "drg_code_type": generator.choice(["ms-drg", "apr-drg"])})
+    systems = {system: ["K0", "K1", "K2"] for field in fields for system in field.systems}
+    mapped = map_local_codes(table(spark, INPUT_MEDICAL, lines), code_sets(spark, **systems))
+    expected = [(system, f"~{code}", code) for system, codes in systems.items() for code in codes]
+    assert_same_rows(rows_of(mapped.select("code_system", "local_code", "suggested_code")), expected)
 
 
 def test_badly_formatted_codes_are_not_home_grown_and_codes_without_clues_get_no_suggestion(spark):
-    lines = [{"hcpcs_code": code, "diagnosis_code_1": "D1"} for code in ("A1", "A1", "a.1", "mine", "", None)]
+    claims = {"first": ("A1", "A1", "a.1", "", None), "second": ("mine", "A0")}
+    lines = [{"claim_id": claim, "hcpcs_code": code, "diagnosis_code_1": "D1"} for claim in claims for code in claims[claim]]
     medical = table(spark, INPUT_MEDICAL, [*lines, {"hcpcs_code": "bare"}])
-    mapped = map_local_codes(medical, code_sets(spark, hcpcs_level_2=["A1", "A1"]))
+    mapped = map_local_codes(medical, code_sets(spark, hcpcs_level_2=["A0", "A1", "A1"], icd_10_cm=["D1"]))
     assert sorted(rows_of(mapped.select("local_code", "suggested_code"))) == [("bare", None), ("mine", "A1")]
 
 
@@ -222,3 +260,17 @@ def test_planted_faults_get_the_highest_scores_and_the_right_reason(spark):
     flagged = {row.claim_id: row.signal for row in scores if row.unusual_score > 1}
     assert flagged == {signal: signal for signal in faults}
     assert all(row.unusual_score == 0 for row in scores if row.claim_id not in faults)
+    observations = {row.claim_id: row.observations for row in scores}
+    assert [observations[claim] for claim in ("c0", *faults, "unlisted", "empty")] == [5, 4, 4, 4, 4, 3, 0]
+
+
+def test_every_code_field_is_observed_and_counted_exactly(spark):
+    stay = {**{field.name: field.name for field in MEDICAL_FIELDS}, "drg_code_type": "ms-drg", "claim_id": "stay"}
+    long = [{"claim_id": "long", "hcpcs_code": "hcpcs_code", "diagnosis_code_1": str(number)} for number in range(300)]
+    systems = {system: [*stay.values(), *map(str, range(300))] for field in MEDICAL_FIELDS for system in field.systems}
+    registry = [{"npi": field.name, "entity_type": "individual", "specialty": "surgery"} for field in MEDICAL_FIELDS]
+    scores = score_claims(
+        table(spark, INPUT_MEDICAL, [stay, *long] * 2), code_sets(spark, **systems), table(spark, PROVIDER_REGISTRY, registry)
+    )
+    # Each field but the service is the value of one observation, and the specialty of one more.
+    assert dict(rows_of(scores.select("claim_id", "observations"))) == {"stay": len(MEDICAL_FIELDS), "long": 300}
