@@ -1,11 +1,13 @@
 """Publishing results as catalog tables."""
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtally.functions.expressions import literal
 from claimtally.sources.files import Folder
+from claimtally.sources.report_folder import write_report
 from claimtally.sources.schemas import refuse_identifiers
 from claimtally.sources.stored_table import StoredTable
 from claimtally.sources.workspace import job_folder
@@ -24,32 +26,47 @@ class OutputSchema:
         self.name = _identifier(f"{prefix}_{BASE_SCHEMA}" if prefix else BASE_SCHEMA)
         self.location = Folder(spark, job_folder(spark, output_dir, self.name)).location
 
-    def publish(self, table_name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table with ``rows`` and return it as written.
+    def publish(
+        self, table_name: str, rows: DataFrame, description: str = "", columns: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Replace a table with ``rows`` and return it as written. Rows with person or claim identifiers are refused.
 
-        The catalog is pointed at the new files only when they are complete, so readers see the old table or
-        the new one. Rows with person or claim identifiers are refused.
+        The catalog is pointed at the new files only when they are complete, so its readers see the old table or
+        the new one. It also holds the descriptions of the table and its ``columns``. For programs without the
+        catalog, the folder ``table_name`` under ``location`` always has the current rows.
         """
         full_name = f"{self.name}.{_identifier(table_name)}"
-        stored = StoredTable(self.spark, f"{self.location}/{table_name}")
+        stored = StoredTable(self.spark, f"{self.location}/editions/{table_name}")
         stored.overwrite(refuse_identifiers(rows))
+        (edition,) = stored.paths()
         self.spark.sql(f"create schema if not exists {self.name} location {literal(self.location)}")
-        self._point(full_name, stored.paths()[0], rows)
+        described = [(name, data_type, (columns or {}).get(name, "")) for name, data_type in rows.dtypes]
+        self._point(full_name, edition, description, described)
+        write_report(rows, f"{self.location}/{table_name}", staged=edition)
         return stored.read()
 
-    def _point(self, full_name: str, path: str, rows: DataFrame) -> None:
+    def _point(self, full_name: str, path: str, description: str, columns: list[tuple[str, str, str]]) -> None:
         catalog = self.spark.catalog
         if catalog.tableExists(full_name):
-            if catalog.getTable(full_name).tableType != "EXTERNAL":
+            existing = catalog.getTable(full_name)
+            if existing.tableType != "EXTERNAL":
                 raise RuntimeError(f"{full_name} exists and was not published by this library")
-            if self.spark.table(full_name).dtypes == rows.dtypes:
+            if (existing.description or "", described_columns(self.spark.table(full_name))) == (description, columns):
                 self.spark.sql(f"alter table {full_name} set location {literal(path)}")
                 catalog.refreshTable(full_name)
                 return
             # Dropping an external table forgets its definition and leaves its files alone.
             self.spark.sql(f"drop table {full_name}")
-        columns = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
-        self.spark.sql(f"create table if not exists {full_name} ({columns}) using parquet location {literal(path)}")
+        definitions = ", ".join(f"`{name}` {data_type} comment {literal(text)}" for name, data_type, text in columns)
+        self.spark.sql(
+            f"""create table if not exists {full_name} ({definitions}) using parquet
+            comment {literal(description)} location {literal(path)}"""
+        )
+
+
+def described_columns(table: DataFrame) -> list[tuple[str, str, str]]:
+    """The name, type and stored description of each column of a catalog table."""
+    return [(field.name, field.dataType.simpleString(), field.metadata.get("comment", "")) for field in table.schema]
 
 
 def _identifier(name: str) -> str:

@@ -4,34 +4,28 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtally.sources.schemas import refuse_identifiers
-from claimtally.sources.stored_table import FileFormat, StoredTable
+from claimtally.sources.report_folder import FileFormat, read_report, write_report
 
 _DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
+_STRICT = {"mode": "FAILFAST", "enforceSchema": "false"}
 
 # Null is written as nothing and '' as two quotes. On reading, Spark takes every value equal to nullValue
 # for null, so that option is set to a text that no value has.
 CSV = FileFormat(
     "csv",
     write_options={**_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
-    read_options={**_DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid4().hex},
+    read_options={**_DIALECT, **_STRICT, "multiLine": "true", "nullValue": uuid4().hex},
 )
 
 
 def write_extract(rows: DataFrame, location: str) -> str:
-    """Make ``rows`` the extract at ``location`` and return the folder with its CSV files.
-
-    The new extract takes the place of an earlier one once it is complete. Rows with person or claim
-    identifiers are refused.
-    """
-    extract = StoredTable(rows.sparkSession, location, file_format=CSV)
-    extract.overwrite(refuse_identifiers(rows))
-    return extract.paths()[0]
+    """Make ``rows`` the extract in the folder ``location``, in place of an earlier one. Identifiers are refused."""
+    return write_report(rows, location, CSV)
 
 
 def read_extract(spark: SparkSession, location: str) -> DataFrame:
     """The current extract at ``location``, with the schema that it was written with."""
-    return StoredTable(spark, location, file_format=CSV).read()
+    return read_report(spark, location, CSV)
 
 
 def export(rows: DataFrame, location: str) -> DataFrame:

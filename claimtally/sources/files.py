@@ -12,6 +12,7 @@ class Folder:
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         path = self._path_class(location)
         self._file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._jvm = spark._jvm
         self.location = self._file_system.makeQualified(path).toString()
 
     def names(self, subfolder: str) -> list[str]:
@@ -31,14 +32,25 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
-        draft, target = self._path(f"{name}.{uuid4().hex}.draft"), self._path(name)
-        stream = self._file_system.create(draft, False)
+        draft, target = f"{name}.{uuid4().hex}.draft", self._path(name)
+        self.write_text(draft, text)
+        if self._file_system.exists(target) or not self._file_system.rename(self._path(draft), target):
+            raise FileExistsError(f"{self.location}/{name} was written by someone else")
+
+    def write_text(self, name: str, text: str) -> None:
+        """Set the content of a small file."""
+        stream = self._file_system.create(self._path(name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._file_system.exists(target) or not self._file_system.rename(draft, target):
-            raise FileExistsError(f"{self.location}/{name} was written by someone else")
+
+    def copy_in(self, source: str, name: str) -> None:
+        """Set the content of a file to that of another, which may be on any file system."""
+        origin, settings = self._path_class(source), self._file_system.getConf()
+        self._jvm.org.apache.hadoop.fs.FileUtil.copy(
+            origin.getFileSystem(settings), origin, self._file_system, self._path(name), False, settings
+        )
 
     def _path(self, name: str):
         return self._path_class(f"{self.location}/{name}")

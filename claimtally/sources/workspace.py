@@ -47,9 +47,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[Save]:
     """Yield a :func:`materialize` whose tables are removed when the block ends."""
+    with scratch_folder(spark) as location:
+        yield lambda rows: _written(rows, f"{location}/{uuid4().hex}")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Yield a new folder in the shared one, which is removed when the block ends."""
     folder = TemporaryFolder(spark, f"{shared_folder(spark)}/claimtally")
     try:
-        yield lambda rows: _written(rows, f"{folder.location}/{uuid4().hex}")
+        yield folder.location
     finally:
         folder.remove()
 

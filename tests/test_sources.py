@@ -1,6 +1,7 @@
 """Reading inputs, and writing stored tables, catalog tables and extracts."""
 
 import csv
+import sys
 from datetime import date
 from decimal import Decimal
 from itertools import product
@@ -13,6 +14,7 @@ import pytest
 from claimtally.sources.calendar import Calendar
 from claimtally.sources.catalog import OutputSchema
 from claimtally.sources.csv_extract import export, read_extract, write_extract
+from claimtally.sources.files import Folder
 from claimtally.sources.schemas import MEMBER_MONTHS, SchemaError
 from claimtally.sources.stored_table import StoredTable
 from claimtally.sources.warehouse import Warehouse
@@ -141,12 +143,28 @@ def test_csv_round_trip_keeps_every_text(spark, tmp_path):
     assert_same_rows(rows_of(restored), rows)
 
 
-def test_new_extract_replaces_the_old_and_is_ordinary_csv(spark, tmp_path):
-    write_extract(spark.range(5), str(tmp_path))
+def test_new_extract_replaces_the_old_in_the_same_folder_and_is_ordinary_csv(spark, tmp_path):
+    (tmp_path / "_notes.txt").write_text("not ours")
+    write_extract(spark.range(5, numPartitions=3), str(tmp_path))
     folder = write_extract(spark.sql("""select 'a,"b"' as payer, 1 as members"""), str(tmp_path))
+    assert local(folder) == tmp_path and (tmp_path / "_notes.txt").exists()
     assert rows_of(read_extract(spark, str(tmp_path))) == [('a,"b"', 1)]
-    (file,) = local(folder).glob("*.csv")
-    assert list(csv.reader(file.read_text().splitlines())) == [["payer", "members"], ['a,"b"', "1"]]
+    rows = [row for file in tmp_path.rglob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]
+    assert rows == [{"payer": 'a,"b"', "members": "1"}]
+
+
+def test_an_extract_survives_a_failed_export_and_is_refused_while_half_written(spark, tmp_path, monkeypatch):
+    write_extract(spark.range(2), str(tmp_path))
+    with pytest.raises(Exception, match="bad row"):
+        write_extract(spark.range(9).selectExpr("if(id = 8, raise_error('bad row'), id) as id"), str(tmp_path))
+    assert ids(read_extract(spark, str(tmp_path))) == [0, 1]
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Folder, "copy_in", lambda *_: sys.exit())
+        write_extract(spark.range(3), str(tmp_path))
+    with pytest.raises(RuntimeError, match="half-written"):
+        read_extract(spark, str(tmp_path))
+    assert ids(export(spark.range(3), str(tmp_path))) == [0, 1, 2]
 
 
 def test_intermediate_results_go_to_the_shared_folder_and_scratch_is_cleared(spark):
@@ -158,7 +176,8 @@ def test_intermediate_results_go_to_the_shared_folder_and_scratch_is_cleared(spa
     assert not any(local(file).exists() for file in temporary.inputFiles())
 
 
-def test_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_cluster_without_a_shared_folder_is_refused(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
