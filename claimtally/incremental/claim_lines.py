@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimtally.functions.dates import month_of, quarter_label
 from claimtally.functions.expressions import named
 from claimtally.operators.groups import all_present
-from claimtally.operators.joins import stack
+from claimtally.operators.joins import sized_lookup, stack
 from claimtally.sources.stored_table import LoadId, StoredTable
 from claimtally.sources.workspace import scratch_space
 
@@ -39,11 +39,12 @@ class ClaimLineStore:
         with scratch_space(self._spark) as save:
             loaded = save(loaded)
             keys = loaded.select(*_KEY)
-            # Only the quarters that hold an earlier version are rewritten, and corrections mostly follow soon.
-            touched = self._lines.partitions_of(self._lines.read().join(keys, _KEY, "left_semi"))
-            stored = self._lines.read(touched)
+            # Only the key columns of the table are searched, and only files with an earlier version are rewritten.
+            holders = sized_lookup(self._lines.with_files(), keys, _KEY, "left_semi").select("file").distinct()
+            files = [row.file for row in holders.collect()]
+            stored = self._lines.read_files(files)
             updated = _latest(stack(loaded, stored.join(keys, _KEY, "left_semi")))
-            self._lines.replace(stack(updated, stored.join(keys, _KEY, "left_anti")), touched, load_id)
+            self._lines.replace(stack(updated, stored.join(keys, _KEY, "left_anti")), (), load_id, files)
 
     def read(self) -> DataFrame:
         """The current lines with all their columns."""

@@ -1,56 +1,79 @@
 """Loads of input rows, and merging one into a stored table."""
 
+import json
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimtally.operators.joins import stack
 from claimtally.sources.files import Folder
 from claimtally.sources.stored_table import LoadId, StoredTable
 from claimtally.sources.workspace import scratch_space
 
-_PLANS = "_loads"
+_DELIVERIES = "_deliveries"
+_FILE = "_metadata.file_path"
+_FILE_VERSION = "concat(_metadata.file_size, '@', unix_millis(_metadata.file_modification_time))"
 
 
 @dataclass(frozen=True)
 class Load:
-    """The rows with an ``ingest_datetime`` from ``start`` until before ``end``."""
+    """The rows of some files that were loaded from ``start`` until before ``end``; stores remember it by ``id``."""
 
-    start: datetime
-    end: datetime
-
-    @property
-    def id(self) -> str:
-        """The name under which stores remember the load."""
-        return f"{self.start}..{self.end}"
+    id: str
+    files: tuple[str, ...]
+    start: datetime | None
+    end: datetime | None
 
     def rows_of(self, table: DataFrame) -> DataFrame:
-        """The table's rows that belong to the load."""
-        from_start = table.where(f"ingest_datetime >= timestamp_ntz'{self.start}'")
-        return from_start.where(f"ingest_datetime < timestamp_ntz'{self.end}'")
+        """The load's rows of a table that is read from files. Other files are not opened."""
+        rows = table.where(F.col(_FILE).isin(*self.files))
+        if self.start:
+            rows = rows.where(f"ingest_datetime >= timestamp_ntz'{self.start}'")
+        if self.end:
+            rows = rows.where(f"ingest_datetime < timestamp_ntz'{self.end}' or ingest_datetime is null")
+        return rows
+
+
+@dataclass(frozen=True)
+class LoadPlan:
+    """Loads that hold every input row once, and the ``location`` of the store that they belong to."""
+
+    location: str
+    loads: list[Load]
 
 
-def plan_loads(location: str, tables: Iterable[DataFrame], cuts: Iterable[datetime] = ()) -> list[Load]:
-    """Consecutive loads that together hold every row of the tables.
+def plan_loads(location: str, tables: Iterable[DataFrame], cuts: Iterable[datetime] = ()) -> LoadPlan:
+    """The loads of all earlier calls for ``location``, followed by those of the files that are new since.
 
-    The plan is recorded under ``location``. A later call returns the same loads again, followed by new ones for
-    the rows with later load times, so loads never overlap. New rows are split further at the ``cuts``.
+    New rows are found by file, whatever their load times, and split into loads at the ``cuts``. If a known file has
+    changed or gone, its rows cannot be taken out again; the plan then starts over for a store in a new folder.
     """
-    load_times = stack(*(table.select("ingest_datetime") for table in tables))
-    folder = Folder(load_times.sparkSession, location)
-    plans = [name for name in folder.names(_PLANS) if name.endswith(".txt")]
-    recorded = folder.read_text(f"{_PLANS}/{plans[-1]}").splitlines() if plans else []
-    bounds = [datetime.fromisoformat(bound) for bound in recorded] or [datetime.min]
-
-    latest = load_times.selectExpr("max(ingest_datetime)").collect()[0][0] or datetime.min
-    end = latest + timedelta(microseconds=1)
-    if end > bounds[-1]:
-        bounds += [*sorted({cut for cut in cuts if bounds[-1] < cut < end}), end]
-        folder.create_text(f"{_PLANS}/{len(bounds):010d}.txt", "\n".join(map(str, bounds)))
-    return [Load(*pair) for pair in pairwise(bounds)]
+    listing = stack(*(table.selectExpr(f"{_FILE} as file", f"{_FILE_VERSION} as version") for table in tables))
+    present = dict(listing.distinct().collect())
+    folder = Folder(listing.sparkSession, location)
+    names = [name for name in folder.names(_DELIVERIES) if name.endswith(".json")]
+    deliveries = [json.loads(folder.read_text(f"{_DELIVERIES}/{name}")) for name in names]
+
+    rebuild = deliveries[-1]["rebuild"] if deliveries else 0
+    deliveries = [delivery for delivery in deliveries if delivery["rebuild"] == rebuild]
+    known = {file: version for delivery in deliveries for file, version in delivery["files"].items()}
+    if not known.items() <= present.items():
+        rebuild, deliveries, known = rebuild + 1, [], {}
+    if present != known or not deliveries:
+        new_files = dict(sorted(present.items() - known.items()))
+        deliveries.append({"rebuild": rebuild, "files": new_files, "cuts": [str(cut) for cut in sorted(set(cuts))]})
+        folder.create_text(f"{_DELIVERIES}/{len(names):010d}.json", json.dumps(deliveries[-1]))
+
+    loads = [
+        Load(f"{number}.{part}", tuple(delivery["files"]), *period)
+        for number, delivery in enumerate(deliveries)
+        for part, period in enumerate(pairwise([None, *map(datetime.fromisoformat, delivery["cuts"]), None]))
+    ]
+    return LoadPlan(f"{location}/rebuild-{rebuild}" if rebuild else location, loads)
 
 
 def merge_into(table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load_id: LoadId) -> None:

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtally.functions.dates import quarter_label
+from claimtally.functions.expressions import named
 from claimtally.operators.groups import GROUP_MONTH, dated_enrollment, dated_lines, person_month_counts
-from claimtally.operators.joins import lookup, stack
+from claimtally.operators.joins import sized_lookup, stack
+from claimtally.operators.rollups import SUMMARY_SUMS
 from claimtally.operators.summary import (
     MATCH_MONTH,
+    SUMMARY_COUNTS,
     Facts,
     claim_facts,
     member_facts,
@@ -18,12 +21,16 @@ from claimtally.sources.calendar import Calendar
 from claimtally.sources.stored_table import LoadId, StoredTable
 from claimtally.sources.workspace import Save, scratch_space
 
+_PERSON = ("person_id", *MATCH_MONTH)
+_CLAIM = ("claim_id", *MATCH_MONTH)
+
 
 class SummaryStore:
     """Keeps the facts, the cells and the report of the summary.
 
-    Distinct counts do not add up, and new enrollment can admit old claims. So each load's facts are kept, those
-    of unenrolled claims too, and the groups and months that a load touches are counted again from them.
+    Distinct counts do not add up, and new enrollment can admit old claims. So each load's facts are kept, those of
+    unenrolled claims too. The persons and claims that a load touches are counted without it and with it, and the
+    difference is added to the cells.
     """
 
     def __init__(self, spark: SparkSession, location: str, calendar: Calendar):
@@ -38,26 +45,25 @@ class SummaryStore:
         if self._summary.holds(load_id):
             return
         enrollment, lines = dated_enrollment(member_months, self._calendar), dated_lines(medical, self._calendar)
-        self._facts.append(stack(person_month_counts(enrollment), claim_facts(lines)), load_id)
         with scratch_space(self._spark) as save:
-            self._update_cells(load_id, stack(enrollment.select(*GROUP_MONTH), lines.select(*GROUP_MONTH)), save)
+            loaded = save(with_match_keys(stack(person_month_counts(enrollment), claim_facts(lines))))
+            # The cells go first: after a stop in between, the stored facts must still lack the load.
+            if not self._cells.holds(load_id):
+                self._cells.overwrite(self._cells_after(loaded, save), load_id)
+            self._facts.append(loaded, load_id)
             self._update_summary(load_id, save)
 
     def read(self) -> DataFrame:
         """The summary over all loads so far."""
         return self._summary.read()
 
-    def _update_cells(self, load_id: LoadId, loaded: DataFrame, save: Save) -> None:
+    def _cells_after(self, loaded: DataFrame, save: Save) -> DataFrame:
         if not self._cells.exists:
-            self._cells.overwrite(_cells_of(self._facts.read()), load_id)
-            return
-        touched = save(with_match_keys(loaded).select(*MATCH_MONTH).distinct())
-
-        def where_touched(rows: DataFrame, how: str) -> DataFrame:
-            return lookup(with_match_keys(rows), touched, MATCH_MONTH, how).select(*rows.columns)
-
-        facts = where_touched(self._facts.read(self._facts.partitions_of(touched)), "left_semi")
-        self._cells.overwrite(stack(where_touched(self._cells.read(), "left_anti"), _cells_of(facts)), load_id)
+            return _cells_of(loaded)
+        earlier = save(affected_facts(self._facts.read(self._facts.partitions_of(loaded)), loaded, save))
+        withdrawn = _cells_of(earlier).selectExpr(*GROUP_MONTH, *(f"-{count} as {count}" for count in SUMMARY_COUNTS))
+        parts = stack(self._cells.read(), withdrawn, _cells_of(stack(earlier, loaded)))
+        return parts.groupBy(*GROUP_MONTH).agg(*named(**SUMMARY_SUMS))
 
     def _update_summary(self, load_id: LoadId, save: Save) -> None:
         report = summary_report(self._cells.read())
@@ -70,6 +76,19 @@ class SummaryStore:
         self._summary.replace(self._summary.within(report, changed), changed, load_id)
 
 
+def affected_facts(stored: DataFrame, loaded: DataFrame, save: Save) -> DataFrame:
+    """The stored facts that tell what a load changes, each within its group and month.
+
+    These are the facts of the load's persons, and of anyone who shares a claim with them and so may have made it count.
+    """
+
+    def stored_with(keys: DataFrame, key: tuple[str, ...]) -> DataFrame:
+        return sized_lookup(stored, save(keys.select(*key).distinct()), key, "left_semi")
+
+    claims = stack(loaded, stored_with(loaded, _PERSON)).where("claim_id is not null")
+    return stored_with(stack(loaded, stored_with(claims, _CLAIM)), _PERSON)
+
+
 def _cells_of(facts: DataFrame) -> DataFrame:
     members = member_facts(facts.where("member_months is not null"), rows="member_months")
     return summary_cells(Facts.from_stored(members, facts.where("claim_lines is not null")))

@@ -3,20 +3,20 @@
 Counts are added up and ratios are then computed from the sums; ratios are never averaged.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.functions.expressions import money, named, sums
+from claimtally.functions.expressions import literal, money, named, sums
 from claimtally.operators.groups import GROUP
 from claimtally.operators.summary import SUMMARY_COUNTS, SUMMARY_RATIOS
 from claimtally.operators.validity import VALIDITY_COUNTS, VALIDITY_RATES
 
 MONTH = ("year_month_int", "year_month")
 
-_SUMMARY_SUMS = {**{count: f"sum({count})" for count in SUMMARY_COUNTS}, "paid_amount": money("sum(paid_amount)")}
+SUMMARY_SUMS = {**{count: f"sum({count})" for count in SUMMARY_COUNTS}, "paid_amount": money("sum(paid_amount)")}
 
 
 @dataclass(frozen=True)
@@ -56,13 +56,13 @@ EVERYTHING = Selection()
 
 def summary_trend(summary: DataFrame) -> DataFrame:
     """The summary per month. A person or claim in two groups counts twice."""
-    return summary.groupBy(*MONTH).agg(*named(**_SUMMARY_SUMS)).select("*", *named(**SUMMARY_RATIOS))
+    return summary.groupBy(*MONTH).agg(*named(**SUMMARY_SUMS)).select("*", *named(**SUMMARY_RATIOS))
 
 
 def summary_rollup(summary: DataFrame) -> DataFrame:
     """The summary per group. Monthly distinct counts add up to person-months and claim-months, and are named so."""
     period = {"first_month": "min(year_month_int)", "last_month": "max(year_month_int)"}
-    totals = summary.groupBy(*GROUP).agg(*named(**period, **_SUMMARY_SUMS)).select("*", *named(**SUMMARY_RATIOS))
+    totals = summary.groupBy(*GROUP).agg(*named(**period, **SUMMARY_SUMS)).select("*", *named(**SUMMARY_RATIOS))
     return totals.withColumnsRenamed(
         {"members": "person_months", "claims": "claim_months", "members_with_claims": "person_months_with_claims"}
     )
@@ -71,3 +71,24 @@ def summary_rollup(summary: DataFrame) -> DataFrame:
 def validity_totals(validity: DataFrame, by: Sequence[str]) -> DataFrame:
     """The validity table's counts and rates at a coarser grain."""
     return validity.groupBy(*by).agg(*sums(*VALIDITY_COUNTS)).select("*", *named(**VALIDITY_RATES))
+
+
+def exact_ratios(rows: DataFrame, by: Sequence[str], fractions: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Each ``metric`` of the ``fractions`` per month and, under a null month, over all months.
+
+    Its summed ``numerator`` and ``denominator`` come with their ``ratio`` to six places, halves away from zero. The
+    rounding is done in whole numbers, since a decimal division would already round once before.
+    """
+    metrics = ", ".join(
+        f"struct({literal(name)} as metric, {money(f'sum({above})')} as numerator, sum({below}) as denominator)"
+        for name, (above, below) in fractions.items()
+    )
+    doubled, divisor = "(cast(abs(numerator) * 2000000 as decimal(37,0)) + denominator)", "(2 * denominator)"
+    millionths = f"cast(({doubled} - {doubled} % {divisor}) / {divisor} as decimal(28,0))"
+    ratio = f"if(denominator = 0, null, cast(if(numerator < 0, -0.000001, 0.000001) * {millionths} as decimal(28,6)))"
+    return (
+        rows.groupingSets([by, (*by, "year_month_int")], *by, "year_month_int")
+        .agg(*named(metrics=f"array({metrics})"))
+        .selectExpr(*by, "year_month_int", "inline(metrics)")
+        .select("*", *named(ratio=ratio))
+    )

@@ -1,7 +1,7 @@
 """Updating stored results load by load.
 
-With an ``output_dir`` that was used before, only rows with a later ``ingest_datetime`` than any seen then are
-applied. New rows are split into loads at the times in ``cuts``.
+With an ``output_dir`` that was used before, only the input files that are new since then are applied, and the result
+is that of a full build. New rows are split into loads at the times in ``cuts``.
 """
 
 from collections.abc import Sequence
@@ -9,11 +9,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtally.build import all_lines
 from claimtally.incremental.claim_lines import ClaimLineStore
 from claimtally.incremental.loads import plan_loads
 from claimtally.incremental.summary import SummaryStore
 from claimtally.incremental.validity import ValidityStore
+from claimtally.operators.code_lookup import coded_lines
 from claimtally.operators.groups import CLAIM_LINE
 from claimtally.sources.warehouse import Warehouse
 from claimtally.sources.workspace import job_folder
@@ -27,8 +27,9 @@ def summary_incremental_refresh(
     """Keep a stored monthly summary current as late claims and backdated enrollment are loaded."""
     warehouse, location = Warehouse(spark, data_dir), job_folder(spark, output_dir, "refreshed-summary")
     member_months, medical = warehouse.member_months, warehouse.core_medical
-    store = SummaryStore(spark, location, warehouse.calendar)
-    for load in plan_loads(location, [member_months, medical], cuts):
+    plan = plan_loads(location, [member_months, medical], cuts)
+    store = SummaryStore(spark, plan.location, warehouse.calendar)
+    for load in plan.loads:
         store.apply(load.id, load.rows_of(member_months), load.rows_of(medical))
     return store.read()
 
@@ -38,10 +39,11 @@ def validity_incremental_refresh(
 ) -> DataFrame:
     """Merge newly loaded medical and pharmacy lines into a stored code validity table."""
     warehouse, location = Warehouse(spark, data_dir), job_folder(spark, output_dir, "refreshed-validity")
-    lines = all_lines(warehouse)
-    store = ValidityStore(spark, location, warehouse.code_lists, warehouse.calendar)
-    for load in plan_loads(location, [lines], cuts):
-        store.apply(load.id, load.rows_of(lines))
+    medical, pharmacy = warehouse.input_medical, warehouse.input_pharmacy
+    plan = plan_loads(location, [medical, pharmacy], cuts)
+    store = ValidityStore(spark, plan.location, warehouse.code_lists, warehouse.calendar)
+    for load in plan.loads:
+        store.apply(load.id, coded_lines(load.rows_of(medical), load.rows_of(pharmacy)))
     return store.read()
 
 
@@ -50,7 +52,8 @@ def claim_line_upsert(
 ) -> DataFrame:
     """Keep a table of the current medical claim lines while feeds send lines again and correct them."""
     medical, location = Warehouse(spark, data_dir).input_medical, job_folder(spark, output_dir, "claim-lines")
-    store = ClaimLineStore(spark, location)
-    for load in plan_loads(location, [medical], cuts):
+    plan = plan_loads(location, [medical], cuts)
+    store = ClaimLineStore(spark, plan.location)
+    for load in plan.loads:
         store.apply(load.id, load.rows_of(medical))
     return store.read().select(*CLAIM_LINE, "paid_amount", "ingest_datetime", "first_ingested", "deliveries")

@@ -1,7 +1,7 @@
 """A result table on plain files whose updates are all-or-nothing and safe to repeat."""
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -22,18 +22,6 @@ _PARTITION = "part"
 _WHOLE_TABLE = "all"
 
 
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark data source with its options."""
-
-    name: str
-    write_options: Mapping[str, str] = field(default_factory=dict)
-    read_options: Mapping[str, str] = field(default_factory=dict)
-
-
-PARQUET = FileFormat("parquet")
-
-
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
@@ -52,13 +40,10 @@ class StoredTable:
     it replaces. One job at a time may write to a table.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, partition_by: str | None = None, file_format: FileFormat = PARQUET
-    ):
+    def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None):
         self.spark = spark
         self._folder = Folder(spark, location)
         self._partition = partition_by and f"coalesce(cast({partition_by} as string), 'none')"
-        self._format = file_format
         self._version = self._latest_version()
 
     @property
@@ -71,7 +56,7 @@ class StoredTable:
         return load_id <= self._version.last_batch if isinstance(load_id, int) else load_id in self._version.loads
 
     def paths(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The folders with the current rows of the given partitions, or of all."""
+        """The folders and files with the current rows of the given partitions, or of all."""
         return [
             f"{self._folder.location}/{folder}"
             for partition, folders in self._version.folders.items()
@@ -87,12 +72,15 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all."""
-        if not self.exists:
-            raise FileNotFoundError(f"no table has been written to {self._folder.location}")
-        schema, paths = StructType.fromJson(self._version.schema).toNullable(), self.paths(partitions)
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.load(paths, self._format.name, schema, **self._format.read_options)
+        return self._load(self.paths(partitions))
+
+    def with_files(self) -> DataFrame:
+        """The current rows, each with the name of the ``file`` that holds it."""
+        return self.read().selectExpr("*", "regexp_extract(_metadata.file_path, '.*/(rows-.*)') as file")
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of files that :meth:`with_files` has named."""
+        return self._load([f"{self._folder.location}/{file}" for file in files])
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in."""
@@ -113,13 +101,16 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         self.replace(rows, list(self._version.folders), load_id)
 
-    def replace(self, rows: DataFrame, partitions: Collection[str], load_id: LoadId | None = None) -> None:
-        """Empty the given partitions and add ``rows``, in one step, unless the table holds the load already."""
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str], load_id: LoadId | None = None, files: Collection[str] = ()
+    ) -> None:
+        """Drop the given partitions and files and add ``rows``, in one step, unless the table holds the load already."""
         if self.holds(load_id):
             return
         number = self._version.number + 1
-        kept = {name: paths for name, paths in self._version.folders.items() if name not in partitions}
-        crowded = [name for name, paths in kept.items() if len(paths) >= MAX_FOLDERS]
+        current = self._version.folders.items()
+        kept = {name: self._without(paths, set(files)) for name, paths in current if name not in partitions}
+        crowded = [name for name, paths in kept.items() if len({path.split("/")[0] for path in paths}) >= MAX_FOLDERS]
         if crowded:
             rows = rows.unionByName(self.read(crowded))
         folders = {name: list(paths) for name, paths in kept.items() if name not in crowded}
@@ -131,15 +122,26 @@ class StoredTable:
         self._folder.create_text(f"{_VERSIONS}/{number:010d}.json", json.dumps(asdict(version)))
         self._version = version
 
+    def _load(self, paths: list[str]) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"no table has been written to {self._folder.location}")
+        return self.spark.read.schema(StructType.fromJson(self._version.schema)).parquet(*paths)
+
+    def _without(self, paths: list[str], files: set[str]) -> list[str]:
+        """Where a folder holds one of the files, its other files take its place."""
+        opened = {file.rpartition("/")[0] for file in files}.intersection(paths)
+        siblings = [f"{path}/{name}" for path in opened for name in self._folder.names(path) if name.startswith("part-")]
+        return [path for path in [*paths, *siblings] if path not in opened and path not in files]
+
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Write ``rows`` to a new folder and tell where each partition went."""
         path = f"{self._folder.location}/{folder}"
         if not self._partition:
-            rows.write.save(path, self._format.name, **self._format.write_options)
+            rows.write.parquet(path)
             return {_WHOLE_TABLE: folder}
         # Rebalancing gives well-sized files and spreads a large partition over many tasks.
         balanced = rows.selectExpr("*", f"{self._partition} as {_PARTITION}").hint("rebalance", _PARTITION)
-        balanced.write.save(path, self._format.name, partitionBy=_PARTITION, **self._format.write_options)
+        balanced.write.parquet(path, partitionBy=_PARTITION)
         prefix = f"{_PARTITION}="
         names = self._folder.names(folder)
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in names if name.startswith(prefix)}

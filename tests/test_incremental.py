@@ -2,16 +2,20 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from claimtally.incremental.claim_lines import ClaimLineStore
 from claimtally.incremental.loads import plan_loads
-from claimtally.incremental.summary import SummaryStore
+from claimtally.incremental.summary import SummaryStore, affected_facts
+from claimtally.operators.groups import dated_lines
+from claimtally.operators.summary import claim_facts, with_match_keys
 from claimtally.plans import refresh, refresh_sql
 from claimtally.sources.schemas import CORE_MEDICAL, INPUT_MEDICAL, MEMBER_MONTHS
+from tests import awkward_data
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.interruption import run_with_stops
-from tests.tables import CALENDAR, table
+from tests.tables import CALENDAR, arrow_table, table
 
 
 @pytest.mark.parametrize(
@@ -23,24 +27,60 @@ from tests.tables import CALENDAR, table
     ],
     ids=["summary", "validity", "claim lines"],
 )
-def test_loads_add_up_to_a_rebuild_and_repeating_them_changes_nothing(spark, awkward_dir, tmp_path, job, sql):
-    files = sorted(job(spark, awkward_dir, str(tmp_path)).inputFiles())
-    repeated = job(spark, awkward_dir, str(tmp_path))
+def test_files_in_any_order_add_up_to_a_rebuild_and_a_rerun_changes_nothing(spark, awkward_dir, tmp_path, job, sql):
+    inputs, output = tmp_path / "inputs", str(tmp_path / "output")
+    tables = awkward_data.generate()
+    delivered = {name: tables.pop(name) for name in list(tables) if name.endswith(("_claim", "_months"))}
+    inputs.mkdir()
+    awkward_data.write_tables(inputs, tables)
+    # Every file has rows of all load times, so the later ones bring earlier, equal and later rows.
+    awkward_data.write_tables(inputs, delivered, range(1))
+    job(spark, str(inputs), output, cuts=[])
+    awkward_data.write_tables(inputs, delivered, range(1, awkward_data.FILES_PER_TABLE))
+    files = sorted(job(spark, str(inputs), output).inputFiles())
+
+    repeated = job(spark, str(inputs), output)
     assert sorted(repeated.inputFiles()) == files
     assert_matches_sql(repeated, awkward_dir, sql)
 
 
-def test_later_plans_keep_earlier_loads_and_add_only_new_rows(spark, tmp_path):
-    def planned(days, cuts):
-        rows = table(spark, MEMBER_MONTHS, [{"ingest_datetime": datetime(2024, 10, day)} for day in days])
-        loads = plan_loads(str(tmp_path), [rows], [datetime(2024, 10, day) for day in cuts])
-        return [(load.id, [row.ingest_datetime.day for row in load.rows_of(rows).collect()]) for load in loads]
+def test_later_plans_add_only_new_files_and_start_over_if_a_file_changed(spark, tmp_path):
+    inputs, location = tmp_path / "in put", str(tmp_path / "store")
+    inputs.mkdir()
+
+    def planned(file, days, cuts):
+        if file:
+            rows = [{"ingest_datetime": datetime(2024, 10, day)} for day in days]
+            pq.write_table(arrow_table(MEMBER_MONTHS, rows), inputs / file)
+        rows = spark.read.parquet(str(inputs))
+        plan = plan_loads(location, [rows], [datetime(2024, 10, day) for day in cuts])
+        return plan.location, [[row.ingest_datetime.day for row in load.rows_of(rows).collect()] for load in plan.loads]
+
+    assert planned("first", [1, 2, 4], cuts=[2]) == planned(None, [], cuts=[3]) == (location, [[1], [2, 4]])
+    assert planned("second", [1, 4, 5], cuts=[3]) == (location, [[1], [2, 4], [1], [4, 5]])
+    assert planned("second", [9], cuts=[9]) == (f"{location}/rebuild-1", [[1, 2, 4], [9]])
+
+
+def test_a_late_line_recounts_only_its_person_and_those_who_share_a_claim(spark):
+    def facts(*lines):
+        rows = [{"person_id": p, "claim_id": c, "claim_line_start_date": f"2024-0{month}-10"} for p, c, month in lines]
+        return with_match_keys(claim_facts(dated_lines(table(spark, CORE_MEDICAL, rows), CALENDAR)))
+
+    affected = [("late", "old", 1), ("on the new claim", "new", 1), ("on the old claim", "old", 1)]
+    stored = facts(*affected, ("late", "old", 2), ("other", "own", 1))
+    found = affected_facts(stored, facts(("late", "new", 1)), save=lambda rows: rows)
+    assert sorted(rows_of(found.selectExpr("person_id", "claim_id", "year_month_int % 100"))) == affected
+
 
-    first = planned([1, 2, 4], cuts=[2, 20])
-    assert [days for _, days in first] == [[1], [2, 4]]
-    assert planned([1, 2, 4], cuts=[3]) == first
-    *kept, (_, new_days) = planned([1, 2, 4, 5, 6], cuts=[3])
-    assert (kept, new_days) == (first, [5, 6])
+def test_a_correction_rewrites_only_the_file_that_holds_its_line(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "2"})
+    store = ClaimLineStore(spark, str(tmp_path))
+    store.apply("first", table(spark, INPUT_MEDICAL, [{"claim_line_number": number} for number in range(6)]))
+    for load, number in enumerate((3, 0, 3)):
+        before = set(store.read().inputFiles())
+        store.apply(str(load), table(spark, INPUT_MEDICAL, [{"claim_line_number": number}]))
+        assert len(before) == 3 and len(before - set(store.read().inputFiles())) == 1
+    assert dict(rows_of(store.read().select("claim_line_number", "deliveries"))) == {0: 2, 1: 1, 2: 1, 3: 3, 4: 1, 5: 1}
 
 
 def test_backdated_enrollment_admits_old_claims_and_brings_gap_months(spark, tmp_path, monkeypatch):
