@@ -1,5 +1,6 @@
 """The main build: both output tables, written under one schema and run stamp, and tested."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -10,17 +11,18 @@ from pyspark.sql import functions as F
 from claimtally.concurrency import run_together
 from claimtally.functions.expressions import literal, named
 from claimtally.operators.code_lookup import coded_lines
-from claimtally.operators.data_tests import SUMMARY_TESTS, VALIDITY_TESTS, WHOLE_ROW
+from claimtally.operators.data_tests import SUMMARY_TESTS, VALIDITY_TESTS, TableTests
+from claimtally.operators.groups import GROUP_MONTH
 from claimtally.operators.joins import stack
 from claimtally.operators.rollups import EVERYTHING, Selection
 from claimtally.operators.summary import monthly_summary
 from claimtally.operators.validity import monthly_validity
-from claimtally.sources.catalog import OutputSchema
+from claimtally.outputs import Outputs
+from claimtally.sources.catalog import OutputSchema, described_columns
+from claimtally.sources.csv_extract import write_extract
+from claimtally.sources.output_tables import SUMMARY, VALIDITY, OutputTable
 from claimtally.sources.warehouse import Warehouse
 
-SUMMARY_TABLE = SUMMARY_TESTS.table_name
-VALIDITY_TABLE = VALIDITY_TESTS.table_name
-
 
 def medical_lines(warehouse: Warehouse) -> DataFrame:
     """The delivered medical lines, ready for the code checks."""
@@ -41,12 +43,14 @@ def summary_of(warehouse: Warehouse, selection: Selection = EVERYTHING) -> DataF
     return selection.apply(monthly_summary(needed.apply(member_months), needed.apply(medical), calendar))
 
 
-def validity_of(warehouse: Warehouse, selection: Selection = EVERYTHING, per_listing: bool = True) -> DataFrame:
-    """The selected rows of the code validity table."""
+def validity_of(
+    warehouse: Warehouse, selection: Selection = EVERYTHING, per_listing: bool = True, by: Sequence[str] = GROUP_MONTH
+) -> DataFrame:
+    """The selected rows of the code validity table, or their totals ``by`` fewer columns."""
     lines, lists, calendar = run_together(
         warehouse.spark, lambda: all_lines(warehouse), lambda: warehouse.code_lists, lambda: warehouse.calendar
     )
-    return monthly_validity(selection.apply(lines), lists, calendar, per_listing)
+    return monthly_validity(selection.apply(lines), lists, calendar, per_listing, by)
 
 
 def run_stamp(last_run: str | None = None) -> str:
@@ -62,45 +66,33 @@ def stamped(rows: DataFrame, stamp: str) -> DataFrame:
 def build_summary(warehouse: Warehouse, schema: OutputSchema, last_run: str | None = None) -> DataFrame:
     """Publish the monthly summary alone and return it as written."""
     stamp = run_stamp(last_run)
-    return schema.publish(SUMMARY_TABLE, stamped(summary_of(warehouse), stamp))
+    return _publish(schema, SUMMARY, stamped(summary_of(warehouse), stamp))
 
 
 def build_validity(warehouse: Warehouse, schema: OutputSchema, last_run: str | None = None) -> DataFrame:
     """Publish the code validity table alone and return it as written."""
     stamp = run_stamp(last_run)
-    return schema.publish(VALIDITY_TABLE, stamped(validity_of(warehouse), stamp))
+    return _publish(schema, VALIDITY, stamped(validity_of(warehouse), stamp))
 
 
 @dataclass(frozen=True)
-class Build:
+class Build(Outputs):
     """The two tables of a finished build, as written."""
 
     schema_name: str
     last_run: str
-    summary: DataFrame
-    validity: DataFrame
-
-    def test_results(self) -> DataFrame:
-        """The outcome of all 16 data tests."""
-        return stack(SUMMARY_TESTS.results(self.summary), VALIDITY_TESTS.results(self.validity))
-
-    def test_failures(self) -> DataFrame:
-        """The groups and months that fail a data test."""
-        return stack(VALIDITY_TESTS.failures(self.validity), SUMMARY_TESTS.failures(self.summary))
 
-    def violating_rows(self, table_name: str, test_name: str, column_name: str = WHOLE_ROW) -> DataFrame:
-        """The rows that break a test, named as in :meth:`test_results`."""
-        tested = {SUMMARY_TABLE: (SUMMARY_TESTS, self.summary), VALIDITY_TABLE: (VALIDITY_TESTS, self.validity)}
-        tests, table = tested[table_name]
-        return tests.violating_rows(table, test_name, column_name)
+    def dictionary(self) -> DataFrame:
+        """One row per published column: its place, type, tests, nulls and the descriptions in the catalog."""
+        return stack(self._dictionary(SUMMARY_TESTS, self.summary), self._dictionary(VALIDITY_TESTS, self.validity))
 
     def report(self) -> DataFrame:
         """One row per table: its size, its months and how many of its tests failed."""
         contents = [
             table.selectExpr(f"{literal(name)} as table_name", "year_month_int", f"{lines} as claim_lines")
             for name, table, lines in (
-                (SUMMARY_TABLE, self.summary, "claim_lines"),
-                (VALIDITY_TABLE, self.validity, "claim_lines_total"),
+                (SUMMARY.name, self.summary, "claim_lines"),
+                (VALIDITY.name, self.validity, "claim_lines_total"),
             )
         ]
         figures = named(
@@ -114,6 +106,24 @@ class Build:
         per_table = stack(*contents, self.test_results()).groupBy("table_name").agg(*figures)
         return stamped(per_table.selectExpr(f"{literal(self.schema_name)} as schema_name", "*"), self.last_run)
 
+    def _dictionary(self, tests: TableTests, rows: DataFrame) -> DataFrame:
+        spark, full_name = rows.sparkSession, f"{self.schema_name}.{tests.table_name}"
+        required = {test.column for test in tests.row_tests if test.name == "not_null"}
+        description = spark.catalog.getTable(full_name).description
+        entries = ", ".join(
+            f"""struct({literal(name)} as column_name, {position} as column_position, {literal(kind)} as data_type,
+                {name in tests.grain} as in_grain, {name in required} as is_required, count(*) as row_count,
+                count_if({name} is null) as null_count, {literal(description)} as table_description,
+                {literal(text)} as column_description)"""
+            for position, (name, kind, text) in enumerate(described_columns(spark.table(full_name)), 1)
+        )
+        return rows.selectExpr(f"array({entries}) as entries").selectExpr(
+            f"{literal(self.schema_name)} as schema_name",
+            f"{literal(tests.table_name)} as table_name",
+            "inline(entries)",
+            f"{literal(f'{self.schema_name}/{tests.table_name}')} as folder",
+        )
+
 
 def run_build(warehouse: Warehouse, schema: OutputSchema, last_run: str | None = None) -> Build:
     """Build and publish both tables.
@@ -122,6 +132,19 @@ def run_build(warehouse: Warehouse, schema: OutputSchema, last_run: str | None =
     that was stopped is finished by starting it again.
     """
     stamp = run_stamp(last_run)
-    tables = {SUMMARY_TABLE: summary_of(warehouse), VALIDITY_TABLE: validity_of(warehouse)}
-    steps = (partial(schema.publish, name, stamped(rows, stamp)) for name, rows in tables.items())
-    return Build(schema.name, stamp, *run_together(warehouse.spark, *steps))
+    steps = (partial(_publish, schema, table, rows) for table, rows in _both_tables(warehouse, stamp))
+    return Build(*run_together(warehouse.spark, *steps), schema.name, stamp)
+
+
+def export_extracts(warehouse: Warehouse, folder: str, last_run: str | None = None) -> None:
+    """Build both tables and write each as CSV to the subfolder of its name."""
+    tables = _both_tables(warehouse, run_stamp(last_run))
+    run_together(warehouse.spark, *(partial(write_extract, rows, f"{folder}/{table.name}") for table, rows in tables))
+
+
+def _both_tables(warehouse: Warehouse, stamp: str) -> list[tuple[OutputTable, DataFrame]]:
+    return [(SUMMARY, stamped(summary_of(warehouse), stamp)), (VALIDITY, stamped(validity_of(warehouse), stamp))]
+
+
+def _publish(schema: OutputSchema, table: OutputTable, rows: DataFrame) -> DataFrame:
+    return schema.publish(table.name, rows, table.description, table.column_descriptions)

@@ -1,4 +1,4 @@
-"""The command line: build the two output tables, or list and run any other job."""
+"""The command line: build or test the two output tables, or list and run any other job."""
 
 import argparse
 import inspect
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from claimtally.build import run_build
 from claimtally.operators.data_tests import WHOLE_ROW
 from claimtally.operators.rollups import Selection
+from claimtally.outputs import Outputs
 from claimtally.plans import (
     builds,
     code_quality,
@@ -43,6 +44,7 @@ JOB_MODULES = (
 )
 
 NULL_CHOICE = "(null)"
+_PUBLISHED_HELP = "folder with the two output tables as Parquet or CSV, each in the subfolder of its name"
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -67,10 +69,18 @@ def _build(arguments: argparse.Namespace) -> int:
     schema = OutputSchema(spark, arguments.schema_prefix, arguments.output)
     build = run_build(Warehouse(spark, arguments.input, tables), schema, arguments.last_run)
     print(f"published {schema.name} in {schema.location}")
-    failed = build.test_results().where("not passed").collect()
+    return _report_tests(build, arguments)
+
+
+def _test(arguments: argparse.Namespace) -> int:
+    return _report_tests(Outputs.open(build_session(), arguments.published), arguments)
+
+
+def _report_tests(outputs: Outputs, arguments: argparse.Namespace) -> int:
+    stored = outputs.store_violations(f"{arguments.output}/violations")
+    failed = outputs.test_results().where("not passed").collect()
     for table, test, column, violations, _ in failed:
-        location = f"{schema.location}/failures/{table}-{test}-{column}".removesuffix(f"-{WHOLE_ROW}")
-        folder = _write(build.violating_rows(table, test, column), location)
+        (folder,) = stored[table].paths([f"{test}-{column}".removesuffix(f"-{WHOLE_ROW}")])
         print(f"failed: {table} {test}({column}), {violations} violations, rows in {folder}")
     return 1 if failed and arguments.strict else 0
 
@@ -87,11 +97,14 @@ def _run(arguments: argparse.Namespace) -> int:
         "output_dir": arguments.output,
         "schema_prefix": arguments.schema_prefix,
         "last_run": arguments.last_run,
+        "published": arguments.published,
         "selection": Selection(arguments.data_source, arguments.payer, arguments.plan),
     }
     accepted = inspect.signature(job).parameters
     if options["selection"] != Selection() and "selection" not in accepted:
         raise SystemExit(f"{arguments.job} cannot be narrowed to feeds, payers or plans")
+    if arguments.published and "published" not in accepted:
+        raise SystemExit(f"{arguments.job} needs the input tables")
     result = job(spark, arguments.input, **{name: value for name, value in options.items() if name in accepted})
     location = f"{arguments.output}/results/{arguments.job}"
     print(write_extract(result, f"{location}-csv") if arguments.csv else _write(result, location))
@@ -118,19 +131,28 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="claimtally", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    build = commands.add_parser("build", parents=[output], help="build, publish and test the two output tables")
+    testing = argparse.ArgumentParser(add_help=False)
+    testing.add_argument("--strict", action="store_true", help="exit with status 1 if a data test fails")
+
+    build = commands.add_parser("build", parents=[output, testing], help="build, publish and test the two output tables")
     build.add_argument("--input", help="folder with the input tables as NAME.parquet")
     build.add_argument(
         "--table", nargs=2, action="append", default=[], metavar=("NAME", "TABLE"), help="read NAME from the catalog"
     )
-    build.add_argument("--strict", action="store_true", help="exit with status 1 if a data test fails")
     build.set_defaults(command=_build)
 
+    test = commands.add_parser("test", parents=[testing], help="test published tables or extracts without a rebuild")
+    test.add_argument("--published", required=True, help=_PUBLISHED_HELP)
+    test.add_argument("--output", required=True, help="folder for the violating rows")
+    test.set_defaults(command=_test)
+
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
     run = commands.add_parser("run", parents=[output], help="run a job and print the folder of its result")
     run.add_argument("job", choices=jobs(), metavar="JOB")
-    run.add_argument("--input", required=True, help="folder with the input tables as NAME.parquet")
+    source = run.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="folder with the input tables as NAME.parquet")
+    source.add_argument("--published", help=_PUBLISHED_HELP)
     run.add_argument("--csv", action="store_true", help="write CSV instead of Parquet; refuses identifier columns")
     for column in ("data-source", "payer", "plan"):
         run.add_argument(f"--{column}", nargs="+", type=_choice, help=f"values to select; {NULL_CHOICE} selects null")

@@ -1,11 +1,13 @@
 """Faults within the claims themselves: double payments, claims that disagree with themselves, reversals."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from claimtally.functions.dates import MEDICAL_SERVICE_DAY
 from claimtally.functions.expressions import is_filled, money, named
 from claimtally.operators.groups import CLAIM, all_present
-from claimtally.operators.joins import salted_lookup
+from claimtally.operators.joins import salted_lookup, stack
 from claimtally.operators.ranking import number_copies, with_preceding_total
 from claimtally.operators.summary import with_match_keys
 from claimtally.sources.calendar import Calendar
@@ -64,31 +66,53 @@ def match_reversals(medical: DataFrame) -> DataFrame:
     Among lines with the same person, feed, service day and absolute amount, the k-th reversal in order of
     loading cancels the k-th payment, so no payment is cancelled twice.
     """
-    service = ("person_id", "data_source", "service_date", "amount")
-    order = ("ingest_datetime", "claim_id", "claim_line_number")
-    lines = medical.selectExpr(
-        "*", f"{MEDICAL_SERVICE_DAY} as service_date", "abs(paid_amount) as amount", "paid_amount < 0 as is_reversal"
-    ).where(f"{all_present(service)} and paid_amount <> 0")
-    reversed_services = lines.where("is_reversal").select(*service).distinct()
-    distinct_lines = (
-        salted_lookup(lines, reversed_services, service, "left_semi")
-        .groupBy(*service, "is_reversal", *order)
-        .agg(*named(copies="count(*)"))
-    )
-    ranked = with_preceding_total(distinct_lines, (*service, "is_reversal"), order, "copies")
-    line = "struct(claim_id, claim_line_number)"
-    pairs = (
-        number_copies(ranked, service, "copies")
-        .groupBy(*service, "block", "position")
-        .agg(*named(reversal=f"max(if(is_reversal, {line}, null))", payment=f"max(if(is_reversal, null, {line}))"))
-    )
-    return pairs.where("reversal is not null").selectExpr(
+    service = ("person_id", "data_source", "service_date")
+    lines = medical.selectExpr("*", f"{MEDICAL_SERVICE_DAY} as service_date").where(all_present(service))
+    return _cancellations(lines, service, ("ingest_datetime", "claim_id", "claim_line_number")).selectExpr(
         "data_source",
         "person_id",
         "service_date",
-        "reversal.*",
+        "reversal.claim_id",
+        "reversal.claim_line_number",
         "-amount as paid_amount",
         "payment is not null as matched",
         "payment.claim_id as payment_claim_id",
         "payment.claim_line_number as payment_line_number",
     )
+
+
+def match_pharmacy_reversals(pharmacy: DataFrame) -> DataFrame:
+    """Each negative pharmacy line with the fill of the same claim, drug and amount that it cancels, if there is one."""
+    fill, order = ("claim_id", "data_source", "ndc_code"), ("ingest_datetime", "claim_line_number")
+    without_claim = pharmacy.where(f"paid_amount < 0 and not {all_present(CLAIM)}").selectExpr(
+        *fill, "-paid_amount as amount", f"struct({', '.join(order)}) as reversal"
+    )
+    return stack(_cancellations(pharmacy.where(all_present(CLAIM)), fill, order), without_claim).selectExpr(
+        *CLAIM,
+        "reversal.claim_line_number",
+        "ndc_code",
+        "-amount as paid_amount",
+        "reversal.ingest_datetime",
+        "payment is not null as matched",
+        "payment.claim_line_number as fill_line_number",
+        "payment.ingest_datetime as fill_ingested",
+    )
+
+
+def _cancellations(lines: DataFrame, scope: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Within each ``scope`` and absolute ``amount``, the k-th ``reversal`` in ``order`` with the k-th ``payment``."""
+    key = (*scope, "amount")
+    lines = lines.selectExpr("*", "abs(paid_amount) as amount", "paid_amount < 0 as is_reversal").where("amount > 0")
+    distinct_lines = (
+        salted_lookup(lines, lines.where("is_reversal").select(*key).distinct(), key, "left_semi")
+        .groupBy(*key, "is_reversal", *order)
+        .agg(*named(copies="count(*)"))
+    )
+    ranked = with_preceding_total(distinct_lines, (*key, "is_reversal"), order, "copies")
+    line = f"struct({', '.join(order)})"
+    return (
+        number_copies(ranked, key, "copies")
+        .groupBy(*key, "block", "position")
+        .agg(*named(reversal=f"max(if(is_reversal, {line}, null))", payment=f"max(if(is_reversal, null, {line}))"))
+        .where("reversal is not null")
+    )

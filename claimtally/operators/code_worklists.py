@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from claimtally.functions.codes import has_npi_check_digit, is_npi_shaped, with_leading_zeros, without_formatting
+from claimtally.functions.codes import has_npi_check_digit, is_npi_shaped
 from claimtally.functions.expressions import is_filled, literals, money, named, ratio, sums
 from claimtally.functions.fields import DRG_SYSTEMS, INSTITUTIONAL, MEDICAL_FIELDS, drg_system, fields_of
 from claimtally.operators.code_lookup import (
@@ -16,6 +16,7 @@ from claimtally.operators.code_lookup import (
 )
 from claimtally.operators.joins import lookup, stack
 from claimtally.operators.ranking import top_rows
+from claimtally.operators.repairs import invalid_codes_with_repairs
 from claimtally.sources.code_lists import CodeLists
 from claimtally.sources.workspace import materialize
 
@@ -36,16 +37,7 @@ def top_invalid_codes(lines: DataFrame, lists: CodeLists, limit: int = 20) -> Da
 
 def format_repairs(lines: DataFrame, lists: CodeLists) -> DataFrame:
     """Invalid codes that become listed ones once punctuation, case and lost leading zeros are put right."""
-    repairs = (
-        invalid_counts(lines, lists, ["field_name", *CODE])
-        .withColumnRenamed("code", "written")
-        .selectExpr("*", f"{without_formatting('written')} as bare")
-        .where("bare <> ''")
-        .selectExpr("*", f"{with_leading_zeros('bare', 'code_system')} as code")
-    )
-    return with_listings(repairs, lists, "listings > 0").selectExpr(
-        "field_name", "code_system", "written as code", "code as repaired_code", "claim_lines"
-    )
+    return invalid_codes_with_repairs(lines, lists, ["field_name"]).where("repaired_code <> ''")
 
 
 def typo_suggestions(lines: DataFrame, lists: CodeLists) -> DataFrame:

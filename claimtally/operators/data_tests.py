@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from claimtally.functions.expressions import literal, literals, named
 from claimtally.operators.groups import GROUP_MONTH
-from claimtally.operators.joins import lookup
 from claimtally.operators.validity import VALIDITY_COUNTS, VALIDITY_RATES
 
 WHOLE_ROW = "*"
@@ -64,16 +63,44 @@ class TableTests:
             "row_count",
         )
 
+    def violations(self, table: DataFrame) -> DataFrame:
+        """Each whole row once for every test that it breaks, with ``test_name`` and ``column_name``."""
+        broken = ", ".join(
+            f"if({test.fails}, struct({literal(test.name)} as test_name, {literal(test.column)} as column_name), null)"
+            for test in self._all_tests
+        )
+        return self._with_repeats(table).selectExpr(*table.columns, f"inline(array_compact(array({broken})))")
+
     def violating_rows(self, table: DataFrame, test_name: str, column: str = WHOLE_ROW) -> DataFrame:
         """The whole rows that break one test."""
-        if test_name == "unique":
-            repeated = self._per_grain(table).where("row_count > 1").select(*self.grain)
-            return lookup(table, repeated, self.grain, "left_semi")
-        for test in self.row_tests:
+        for test in self._all_tests:
             if (test.name, test.column) == (test_name, column):
-                return table.where(test.fails)
+                return self._with_repeats(table).where(test.fails).select(*table.columns)
         raise LookupError(f"{self.table_name} has no test {test_name} of {column}")
 
+    def per_feed(self, table: DataFrame) -> DataFrame:
+        """Each feed's rows, how many of them break each kind of test, and their ``last_run``."""
+
+        def breaking(kind: str) -> str:
+            return f"count_if({' or '.join(test.fails for test in self._all_tests if test.name == kind) or 'false'})"
+
+        figures = named(
+            row_count="count(*)",
+            duplicate_rows=breaking("unique"),
+            null_rows=breaking("not_null"),
+            bad_rate_rows=breaking("rate_bounds"),
+            last_run="max(last_run)",
+        )
+        return self._with_repeats(table).groupBy("data_source").agg(*figures).selectExpr(self._name_column, "*")
+
+    def _with_repeats(self, table: DataFrame) -> DataFrame:
+        # Even a group with all spellings mixed repeats a grain value a few dozen times at most.
+        return table.selectExpr("*", f"count(*) over (partition by {', '.join(self.grain)}) > 1 as is_repeated")
+
+    @property
+    def _all_tests(self) -> tuple[RowTest, ...]:
+        return RowTest("unique", WHOLE_ROW, "is_repeated"), *self.row_tests
+
     @property
     def _name_column(self) -> str:
         return f"{literal(self.table_name)} as table_name"

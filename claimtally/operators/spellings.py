@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 
 from claimtally.functions.dates import parse_month
 from claimtally.functions.expressions import money, named
-from claimtally.operators.groups import GROUP
+from claimtally.operators.activity import monthly_activity
+from claimtally.operators.groups import GROUP, GROUP_MONTH, merge_blanks
 from claimtally.operators.joins import stack
+from claimtally.operators.summary import monthly_summary
 from claimtally.sources.calendar import Calendar
 
 # A year and a month, with or without a separator, and perhaps followed by a day.
@@ -40,6 +42,21 @@ def group_variants(member_months: DataFrame, medical: DataFrame) -> DataFrame:
     ).where("spellings > 1")
 
 
+def spelling_inflation(member_months: DataFrame, medical: DataFrame, calendar: Calendar) -> DataFrame:
+    """Groups and months whose summary rows add up to more than the truth, because null and empty names are mixed."""
+    # Only a group that lacks a payer or a plan can be spelled in two ways.
+    has_blank = "data_source is not null and (payer is null or payer = '' or plan is null or plan = '')"
+    inputs = (member_months.where(has_blank), medical.where(has_blank), calendar)
+    reported = merge_blanks(monthly_summary(*inputs)).selectExpr("*", "true as is_reported")
+    figures = {"summary_rows": "count(is_reported)"}
+    for name, column in (("member_months", "member_months"), ("claim_lines", "claim_lines"), ("paid", "paid_amount")):
+        for side, signs in (("reported", "1, 0"), ("true", "0, 1"), ("excess", "1, -1")):
+            total = f"sum({column} * if(is_reported, {signs}))"
+            figures[f"{side}_{name}"] = money(total) if name == "paid" else total
+    totals = stack(reported, monthly_activity(*inputs)).groupBy(*GROUP_MONTH).agg(*named(**figures))
+    return totals.where("excess_member_months <> 0 or excess_claim_lines <> 0 or excess_paid <> 0")
+
+
 def month_faults(member_months: DataFrame, calendar: Calendar) -> DataFrame:
     """Each feed's ``year_month`` values that name no month, with the month that they seem to mean, if any."""
     year, month = (f"try_cast(regexp_extract(trim(year_month), '{_YEAR_AND_MONTH}', {part}) as int)" for part in (1, 2))

@@ -1,23 +1,27 @@
-"""Building, testing and exporting the two output tables."""
+"""Building, testing, releasing and exporting the two output tables.
+
+A job that takes ``published`` works on the tables or extracts in that folder and opens no input table. Without it,
+the job builds them first.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtally.build import build_summary, build_validity, run_build, run_stamp, stamped, summary_of, validity_of
+from claimtally.outputs import Outputs
 from claimtally.sources.catalog import OutputSchema
 from claimtally.sources.csv_extract import export
+from claimtally.sources.output_tables import SUMMARY, VALIDITY
+from claimtally.sources.report_folder import read_report, write_report
 from claimtally.sources.warehouse import Warehouse
 from claimtally.sources.workspace import job_folder
 
-# The stamp of jobs whose result should be the same on every run. Pass ``last_run=None`` for the time of the run.
-FIXED_STAMP = "2025-02-01 00:00:00+00:00"
-
 
 def monthly_summary(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     schema_prefix: str | None = None,
-    last_run: str | None = FIXED_STAMP,
+    last_run: str | None = None,
 ) -> DataFrame:
     """Publish enrollment, enrolled claims, paid amounts and ratios per feed, payer, plan and month."""
     return build_summary(Warehouse(spark, data_dir), OutputSchema(spark, schema_prefix, output_dir), last_run)
@@ -28,7 +32,7 @@ def mapping_validity_monthly(
     data_dir: str,
     output_dir: str | None = None,
     schema_prefix: str | None = None,
-    last_run: str | None = FIXED_STAMP,
+    last_run: str | None = None,
 ) -> DataFrame:
     """Publish valid, invalid, missing and not-applicable codes per feed, payer, plan, month and field."""
     return build_validity(Warehouse(spark, data_dir), OutputSchema(spark, schema_prefix, output_dir), last_run)
@@ -38,37 +42,69 @@ def full_build_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    schema_prefix: str | None = "audit",
+    schema_prefix: str | None = None,
     last_run: str | None = None,
 ) -> DataFrame:
     """Publish and test both tables under one run stamp, and report on each."""
     return run_build(Warehouse(spark, data_dir), OutputSchema(spark, schema_prefix, output_dir), last_run).report()
 
 
-def output_data_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish both tables and return the outcome of their 16 data tests."""
-    return run_build(Warehouse(spark, data_dir), OutputSchema(spark, output_dir=output_dir)).test_results()
+def output_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schema_prefix: str | None = None,
+    last_run: str | None = None,
+) -> DataFrame:
+    """Publish both tables and, in ``data_dictionary`` beside them, where they lie and what each column means."""
+    schema = OutputSchema(spark, schema_prefix, output_dir)
+    dictionary = run_build(Warehouse(spark, data_dir), schema, last_run).dictionary()
+    return read_report(spark, write_report(dictionary, f"{schema.location}/data_dictionary"))
 
 
-def output_test_failures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish both tables and list the groups and months that fail a data test."""
-    return run_build(Warehouse(spark, data_dir), OutputSchema(spark, output_dir=output_dir)).test_failures()
+def output_data_tests(
+    spark: SparkSession, data_dir: str | None, output_dir: str | None = None, published: str | None = None
+) -> DataFrame:
+    """Run the 16 data tests, store the violating rows under ``violations`` and return each test's outcome."""
+    outputs = _outputs(spark, data_dir, output_dir, published)
+    outputs.store_violations(job_folder(spark, output_dir, "violations"))
+    return outputs.test_results()
+
+
+def output_test_failures(
+    spark: SparkSession, data_dir: str | None, output_dir: str | None = None, published: str | None = None
+) -> DataFrame:
+    """List the groups and months that fail a data test."""
+    return _outputs(spark, data_dir, output_dir, published).test_failures()
+
+
+def tested_feed_release(
+    spark: SparkSession,
+    data_dir: str | None,
+    output_dir: str | None = None,
+    published: str | None = None,
+    last_run: str | None = None,
+) -> DataFrame:
+    """Copy the feeds that pass every data test to ``release``, and report on each feed in each table."""
+    outputs = _outputs(spark, data_dir, output_dir, published, last_run)
+    outputs.store_violations(job_folder(spark, output_dir, "violations"))
+    return outputs.release(job_folder(spark, output_dir, "release"))
 
 
 def summary_csv_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, last_run: str | None = FIXED_STAMP
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, last_run: str | None = None
 ) -> DataFrame:
-    """Write the monthly summary as CSV and return the extract as read back."""
+    """Write the monthly summary as CSV under ``extracts`` and return it as read back."""
     summary = stamped(summary_of(Warehouse(spark, data_dir)), run_stamp(last_run))
-    return export(summary, job_folder(spark, output_dir, "summary-csv"))
+    return export(summary, f"{job_folder(spark, output_dir, 'extracts')}/{SUMMARY.name}")
 
 
 def validity_csv_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, last_run: str | None = FIXED_STAMP
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, last_run: str | None = None
 ) -> DataFrame:
-    """Write the code validity table as CSV and return the extract as read back."""
+    """Write the code validity table as CSV under ``extracts`` and return it as read back."""
     validity = stamped(validity_of(Warehouse(spark, data_dir)), run_stamp(last_run))
-    return export(validity, job_folder(spark, output_dir, "validity-csv"))
+    return export(validity, f"{job_folder(spark, output_dir, 'extracts')}/{VALIDITY.name}")
 
 
 def code_set_union(
@@ -77,3 +113,11 @@ def code_set_union(
     """Publish all code lists as one lookup table that tells how often each code is listed."""
     listings = Warehouse(spark, data_dir).code_lists.listings
     return OutputSchema(spark, schema_prefix, output_dir).publish("code_set_union", listings)
+
+
+def _outputs(
+    spark: SparkSession, data_dir: str | None, output_dir: str | None, published: str | None, last_run: str | None = None
+) -> Outputs:
+    if published:
+        return Outputs.open(spark, published)
+    return run_build(Warehouse(spark, data_dir), OutputSchema(spark, output_dir=output_dir), last_run)

@@ -55,3 +55,20 @@ OUTPUT_TEST_FAILURES = f"with {_TABLES}\n" + union_all(
     from {table} group by {_GRAIN} having {condition}"""
     for table, test, condition in _FAILURE_CONDITIONS
 )
+
+_FEED_ROWS = union_all(
+    f"""select '{table}' as table_name, data_source, count(*) over (partition by {_GRAIN}) > 1 as is_duplicate,
+        {" or ".join(f"{column} is null" for column in columns)} as has_null,
+        {"false" if table == "monthly_summary" else _OUT_OF_BOUNDS} as has_bad_rate
+    from {table}"""
+    for table, columns in _REQUIRED_COLUMNS.items()
+)
+
+TESTED_FEED_RELEASE = f"""
+with {_TABLES}, marked as ({_FEED_ROWS}),
+clean as (select data_source from marked group by all having not bool_or(is_duplicate or has_null or has_bad_rate))
+select table_name, data_source, count(*) as row_count, count(*) filter (is_duplicate) as duplicate_rows,
+    count(*) filter (has_null) as null_rows, count(*) filter (has_bad_rate) as bad_rate_rows,
+    coalesce(data_source in (from clean), false) as released,
+    count(*) filter (data_source in (from clean)) as released_rows, {_STAMP}
+from marked group by table_name, data_source"""

@@ -1,13 +1,25 @@
 """Finding, explaining and watching invalid codes."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtally.build import all_lines, medical_lines
-from claimtally.operators import code_monitoring, code_worklists, scorecards, validity
+from claimtally.build import all_lines, medical_lines, run_stamp, stamped
+from claimtally.concurrency import run_together
+from claimtally.functions.expressions import literal
+from claimtally.functions.fields import ALL_FIELDS, MEDICAL_FIELDS, PHARMACY_FIELDS
+from claimtally.operators import code_monitoring, code_worklists, repairs, scorecards, validity
+from claimtally.operators.code_lookup import coded_lines
+from claimtally.operators.groups import CLAIM_LINE
+from claimtally.operators.joins import stack
 from claimtally.sources.code_lists import CodeLists
+from claimtally.sources.output_tables import VALIDITY
+from claimtally.sources.report_folder import write_report
+from claimtally.sources.schemas import INPUT_MEDICAL, INPUT_PHARMACY
+from claimtally.sources.stored_table import StoredTable
 from claimtally.sources.warehouse import Warehouse
+from claimtally.sources.workspace import job_folder, materialize
 
 LATEST_RELEASE = date(2024, 10, 1)
 
@@ -24,6 +36,38 @@ def invalid_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return code_worklists.format_repairs(all_lines(warehouse), warehouse.code_lists)
 
 
+def claim_repair_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, last_run: str | None = None
+) -> DataFrame:
+    """Store both claim tables with badly formatted codes put right, a log of the changes and the new validity.
+
+    All go under ``repaired``. Returns every line's codes as corrected.
+    """
+    warehouse, location = Warehouse(spark, data_dir), job_folder(spark, output_dir, "repaired")
+    fixes = materialize(repairs.invalid_codes_with_repairs(all_lines(warehouse), warehouse.code_lists))
+    repaired = {
+        INPUT_MEDICAL.name: repairs.repaired_lines(medical_lines(warehouse), fixes, MEDICAL_FIELDS),
+        INPUT_PHARMACY.name: repairs.repaired_lines(coded_lines(pharmacy=warehouse.input_pharmacy), fixes, PHARMACY_FIELDS),
+    }
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        stored = StoredTable(spark, f"{location}/{name}")
+        stored.overwrite(rows)
+        return stored.read()
+
+    def labelled(name: str, rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.selectExpr(f"{literal(name)} as table_name", *columns)
+
+    tables = {spec.name: repaired[spec.name].select(warehouse.table(spec).columns) for spec in (INPUT_MEDICAL, INPUT_PHARMACY)}
+    tables["changes"] = stack(*(labelled(name, repairs.change_log(lines), "*") for name, lines in repaired.items()))
+    medical, pharmacy, _ = run_together(spark, *(partial(store, *table) for table in tables.items()))
+    measured = validity.monthly_validity(coded_lines(medical, pharmacy), warehouse.code_lists, warehouse.calendar)
+    write_report(stamped(measured, run_stamp(last_run)), f"{location}/{VALIDITY.name}")
+
+    shown = (*CLAIM_LINE, *(field.name for field in ALL_FIELDS), "repaired_fields", "invalid_fields")
+    return stack(*(labelled(name, lines, *shown) for name, lines in repaired.items()))
+
+
 def invalid_code_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A listed code for each invalid service, diagnosis, procedure or drug code that looks like a typo."""
     warehouse = Warehouse(spark, data_dir)

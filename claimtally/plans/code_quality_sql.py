@@ -4,6 +4,8 @@ from claimtally.plans.shared_sql import (
     CODES,
     ENROLLED,
     GROUP_MONTH,
+    LISTED,
+    MEDICAL_FIELD_RULES,
     STATUSES,
     merged,
     month_key,
@@ -235,3 +237,26 @@ from (
     from failing where set_size > 1 group by field_names, set_size
 )
 where claim_lines * 1000 >= n"""
+
+_FIELD_RULES = (*MEDICAL_FIELD_RULES, ("ndc_code", None, "'ndc'"))
+
+
+def _repaired(table: str, rules: tuple) -> str:
+    codes, repaired, invalid = {name: "null" for name, *_ in _FIELD_RULES}, [], []
+    for name, claim_type, system in rules:
+        applies = f"coalesce(l.claim_type = '{claim_type}', true)" if claim_type else "true"
+        same_code = f"x.code_system = {system} and x.code = l.{name}"
+        repair = f"(select repaired_code from fixes x where {same_code} and x.field_name = '{name}')"
+        codes[name] = f"coalesce(case when {applies} then {repair} end, l.{name})"
+        repaired.append(f"({applies} and {repair} is not null)::int")
+        invalid.append(f"({applies} and coalesce(l.{name}, '') <> '' and not exists (from listed x where {same_code}))::int")
+    return f"""select '{table}' as table_name, data_source, claim_id, claim_line_number,
+        {", ".join(f"{code}::varchar as {name}" for name, code in codes.items())},
+        {" + ".join(repaired)} as repaired_fields, {" + ".join(invalid)} as invalid_before
+    from {table} l"""
+
+
+CLAIM_REPAIR_RUN = f"""
+with fixes as materialized ({INVALID_CODE_REPAIRS}), {LISTED}
+select * exclude (invalid_before), invalid_before - repaired_fields as invalid_fields
+from ({_repaired("input_medical_claim", _FIELD_RULES[:-1])} union all {_repaired("input_pharmacy_claim", _FIELD_RULES[-1:])})"""

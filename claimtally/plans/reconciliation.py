@@ -63,6 +63,12 @@ def group_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.group_variants(warehouse.member_months, warehouse.core_medical)
 
 
+def summary_spelling_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The member months, lines and dollars that the summary overstates where null and empty names are mixed."""
+    warehouse = Warehouse(spark, data_dir)
+    return spellings.spelling_inflation(warehouse.member_months, warehouse.core_medical, warehouse.calendar)
+
+
 def enrollment_month_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrollment that is lost because its month is written wrongly, with the month that was probably meant."""
     warehouse = Warehouse(spark, data_dir)
@@ -123,6 +129,11 @@ def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return claim_integrity.match_reversals(Warehouse(spark, data_dir).core_medical)
 
 
+def pharmacy_reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each negative pharmacy line with the fill that it cancels, if any."""
+    return claim_integrity.match_pharmacy_reversals(Warehouse(spark, data_dir).input_pharmacy)
+
+
 def _set_aside(table_name: str, screened: DataFrame, location: str) -> DataFrame:
     """Write a table's accepted and quarantined rows and return the outcome of each row as written."""
     accepted, quarantine = (

@@ -10,10 +10,13 @@ from claimtally.plans.shared_sql import (
     GROUP_MONTH,
     MEDICAL,
     MEDICAL_FIELD_RULES,
+    MONTHLY,
     PHARMACY,
+    SUMMARY,
     matches,
     merged,
     same,
+    tally,
     total,
     union_all,
 )
@@ -260,3 +263,32 @@ from ranked r
 left join ranked p on p.data_source = r.data_source and p.person_id = r.person_id and p.service_date = r.service_date
     and p.paid_amount = -r.paid_amount and p.k = r.k
 where r.paid_amount < 0"""
+
+PHARMACY_REVERSAL_MATCHING = """
+with numbered as (
+    select *, row_number() over (
+        partition by data_source, claim_id, ndc_code, paid_amount
+        order by ingest_datetime, claim_line_number nulls first) as k
+    from input_pharmacy_claim where paid_amount <> 0
+)
+select r.data_source, r.claim_id, r.claim_line_number, r.ndc_code, r.paid_amount, r.ingest_datetime,
+    f.k is not null as matched, f.claim_line_number as fill_line_number, f.ingest_datetime as fill_ingested
+from numbered r left join numbered f on f.data_source = r.data_source and f.claim_id = r.claim_id
+    and f.ndc_code is not distinct from r.ndc_code and f.paid_amount = -r.paid_amount and f.k = r.k
+where r.paid_amount < 0"""
+
+SUMMARY_SPELLING_INFLATION = f"""
+with reported as (
+    select {GROUP_MONTH}, count(*) as summary_rows, {tally("member_months")} as member_months,
+        {tally("claim_lines")} as claim_lines, {total("paid_amount")} as paid_amount
+    from {merged(f"({SUMMARY})")} group by all
+)
+select r.data_source, r.payer, r.plan, r.year_month_int, summary_rows,
+    r.member_months as reported_member_months, t.member_months as true_member_months,
+    r.member_months - t.member_months as excess_member_months,
+    r.claim_lines as reported_claim_lines, t.claim_lines as true_claim_lines,
+    r.claim_lines - t.claim_lines as excess_claim_lines,
+    r.paid_amount as reported_paid, t.paid_amount as true_paid,
+    (r.paid_amount - t.paid_amount)::decimal(28,2) as excess_paid
+from reported r join (with {MONTHLY} from every_month) t on {same("r", "t", GROUP_MONTH)}
+where excess_member_months <> 0 or excess_claim_lines <> 0 or excess_paid <> 0"""

@@ -1,56 +1,95 @@
-"""Other views of the two output tables: selections, trends, totals, variants and the lines behind them."""
+"""Other views of the two output tables: selections, trends, totals, variants and the lines behind them.
+
+A job that takes ``published`` reads the tables or extracts in that folder and opens no input table. Without it, the
+job computes what it needs from the inputs.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtally.build import summary_of, validity_of
-from claimtally.operators import activity, rollups, summary, validity
+from claimtally.build import export_extracts, summary_of, validity_of
+from claimtally.operators import activity, history, rollups, summary, validity
 from claimtally.operators.code_lookup import coded_lines
 from claimtally.operators.rollups import EVERYTHING, Selection
+from claimtally.outputs import Outputs
 from claimtally.sources.code_lists import CodeLists
 from claimtally.sources.csv_extract import export
+from claimtally.sources.output_tables import SUMMARY, VALIDITY
+from claimtally.sources.stored_table import StoredTable
 from claimtally.sources.warehouse import Warehouse
 from claimtally.sources.workspace import job_folder
 
-DEFAULT_SUMMARY_SELECTION = Selection(
-    data_sources=("north_feed", "legacy_export"),
-    payers=("Quillmere Health", None),
-    plans=("Gold HMO", "Silver PPO", "Indemnity"),
-)
-DEFAULT_VALIDITY_SELECTION = Selection(
-    data_sources=("harbor_edi", "state_extract", "legacy_export"), plans=("Premier", "Managed Care", "")
-)
-
 
-def summary_filtered(spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_SUMMARY_SELECTION) -> DataFrame:
+def summary_filtered(
+    spark: SparkSession, data_dir: str | None, selection: Selection = EVERYTHING, published: str | None = None
+) -> DataFrame:
     """The monthly summary of selected feeds, payers and plans."""
+    if published:
+        return selection.apply(SUMMARY.read(spark, published)).drop("last_run")
     return summary_of(Warehouse(spark, data_dir), selection)
 
 
 def validity_filtered(
-    spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_VALIDITY_SELECTION
+    spark: SparkSession, data_dir: str | None, selection: Selection = EVERYTHING, published: str | None = None
 ) -> DataFrame:
     """The code validity table of selected feeds, payers and plans."""
+    if published:
+        return selection.apply(VALIDITY.read(spark, published)).drop("last_run")
     return validity_of(Warehouse(spark, data_dir), selection)
 
 
-def summary_trend(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def summary_trend(
+    spark: SparkSession, data_dir: str | None, selection: Selection = EVERYTHING, published: str | None = None
+) -> DataFrame:
     """Enrollment, claims and cost per month, over all selected groups."""
-    return rollups.summary_trend(summary_of(Warehouse(spark, data_dir), selection))
+    return rollups.summary_trend(summary_filtered(spark, data_dir, selection, published))
 
 
-def validity_trend(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def validity_trend(
+    spark: SparkSession, data_dir: str | None, selection: Selection = EVERYTHING, published: str | None = None
+) -> DataFrame:
     """Code validity per month and field, over all selected groups."""
-    return rollups.validity_totals(validity_of(Warehouse(spark, data_dir), selection), (*rollups.MONTH, "field_name"))
+    if published:
+        selected = validity_filtered(spark, data_dir, selection, published)
+        return rollups.validity_totals(selected, (*rollups.MONTH, "field_name"))
+    return validity_of(Warehouse(spark, data_dir), selection, by=["year_month_int"])
 
 
-def summary_rollup(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def summary_rollup(
+    spark: SparkSession, data_dir: str | None, selection: Selection = EVERYTHING, published: str | None = None
+) -> DataFrame:
     """Enrollment, claims and cost per group, over all months."""
-    return rollups.summary_rollup(summary_of(Warehouse(spark, data_dir), selection))
+    return rollups.summary_rollup(summary_filtered(spark, data_dir, selection, published))
 
 
-def validity_rollup(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def validity_rollup(
+    spark: SparkSession, data_dir: str | None, selection: Selection = EVERYTHING, published: str | None = None
+) -> DataFrame:
     """Code validity per field, over all selected groups and all months."""
-    return rollups.validity_totals(validity_of(Warehouse(spark, data_dir), selection), ("field_name",))
+    if published:
+        return rollups.validity_totals(validity_filtered(spark, data_dir, selection, published), ["field_name"])
+    return validity_of(Warehouse(spark, data_dir), selection, by=[])
+
+
+def extract_review(
+    spark: SparkSession,
+    data_dir: str | None,
+    selection: Selection = EVERYTHING,
+    published: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Exact trends and totals of every ratio in the CSV extracts, for ``all`` rows and for the ``chosen`` ones."""
+    if not published:
+        published = job_folder(spark, output_dir, "extracts")
+        export_extracts(Warehouse(spark, data_dir), published)
+    return Outputs.open(spark, published).review({"all": EVERYTHING, "chosen": selection})
+
+
+def summary_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every version of the monthly figures that the month-end runs reported."""
+    warehouse = Warehouse(spark, data_dir)
+    stored = StoredTable(spark, job_folder(spark, output_dir, "summary-history"))
+    stored.overwrite(history.summary_versions(warehouse.member_months, warehouse.core_medical, warehouse.calendar))
+    return stored.read()
 
 
 def monthly_summary_merged_blanks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """DuckDB statements of the results of :mod:`claimtally.plans.views`."""
 
 from claimtally.plans.shared_sql import (
+    ACTIVITY_FIGURES,
+    CORE,
     COUNTED,
+    COVERED,
     GROUP,
     GROUP_MONTH,
     MEDICAL_FIELD_RULES,
@@ -10,8 +13,11 @@ from claimtally.plans.shared_sql import (
     SUMMARY,
     SUMMARY_RATIOS,
     VALIDITY,
+    merged,
+    same,
     tally,
     total,
+    union_all,
     validity_by,
 )
 
@@ -82,3 +88,63 @@ with {STATUSES}
 select data_source, claim_id, claim_line_number, service_date, code as ndc_code, status as ndc_code_status
 from codes where field_name = 'ndc_code'
 """
+
+_REVIEWED_FRACTIONS = (
+    ("monthly_summary", "pct_members_with_claims", "members_with_claims", "member_months"),
+    ("monthly_summary", "claims_per_1000", "1000 * claims", "member_months"),
+    ("monthly_summary", "pmpm_paid", "paid_amount", "member_months"),
+    ("monthly_summary", "avg_paid_per_claim", "paid_amount", "claims"),
+    *(
+        ("mapping_validity_monthly", f"{status}_rate", f"{status}_claim_lines", "claim_lines_total")
+        for status in ("valid", "invalid", "null", "not_applicable")
+    ),
+    ("mapping_validity_monthly", "valid_rate_applicable", "valid_claim_lines", "applicable_claim_lines"),
+)
+_REVIEWED_TERMS = union_all(
+    f"""select '{table}' as table_name, {GROUP_MONTH}, field_name, '{metric}' as metric, {above} as above,
+        {below} as below from {table}"""
+    for table, metric, above, below in _REVIEWED_FRACTIONS
+)
+
+EXTRACT_REVIEW = f"""
+with monthly_summary as materialized (select *, null::varchar as field_name from ({SUMMARY})),
+mapping_validity_monthly as materialized ({VALIDITY}),
+terms as ({_REVIEWED_TERMS}),
+selected as (
+    select 'all' as selection, * from terms
+    union all
+    select 'chosen', * from terms
+    where data_source in ('north_feed', 'legacy_export') and plan in ('Gold HMO', 'Indemnity', '')
+        and (payer in ('Quillmere Health', 'Thrumwick Assurance') or payer is null)
+),
+summed as (
+    select selection, table_name, field_name, year_month_int, metric, {total("above")} as numerator,
+        {tally("below")} as denominator
+    from (from selected union all select * replace (null as year_month_int) from selected) group by all
+)
+select *, (sign(numerator) * (((abs(numerator) * 100)::hugeint * 100000 // nullif(denominator, 0) + 5) // 10)
+    ::decimal(26,0) * 0.000001)::decimal(28,6) as ratio
+from summed"""
+
+_VERSIONED = "member_months, members, claims, claim_lines, paid_amount, members_with_claims"
+
+SUMMARY_HISTORY = f"""
+with {COVERED}, {CORE},
+loaded as (
+    select {GROUP_MONTH}, person_id, claim_id, paid_amount, is_line, strftime(ingest_datetime, '%Y%m')::int as since
+    from (select *, false as is_line from covered union all by name select *, true as is_line from {merged("core")})
+),
+seen as materialized (from loaded join (select distinct since as run from loaded) on since <= run),
+reported as (
+    select {GROUP_MONTH}, run, {ACTIVITY_FIGURES} from seen l
+    where not is_line or exists (
+        from seen c where not c.is_line and c.person_id = l.person_id and {same("c", "l", f"{GROUP_MONTH}, run")})
+    group by all
+),
+changed as (
+    from reported
+    qualify ({_VERSIONED}) is distinct from lag(({_VERSIONED})) over (partition by {GROUP_MONTH} order by run)
+)
+select {GROUP_MONTH}, run as valid_from, lead(run) over (partition by {GROUP_MONTH} order by run) as valid_to,
+    {_VERSIONED}
+from changed"""

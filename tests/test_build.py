@@ -2,6 +2,7 @@
 
 import re
 from datetime import UTC, datetime
+from functools import partial
 
 import pytest
 
@@ -18,7 +19,8 @@ from tests.interruption import run_with_stops
 
 def test_stopped_build_is_finished_by_a_restart(spark, awkward_dir, tmp_path, monkeypatch):
     started = datetime.now(UTC)
-    report = rows_of(run_with_stops(lambda: builds.full_build_run(spark, awkward_dir, str(tmp_path)), monkeypatch))
+    build = partial(builds.full_build_run, spark, awkward_dir, str(tmp_path), schema_prefix="audit")
+    report = rows_of(run_with_stops(build, monkeypatch))
 
     stamp = report[0][-1]
     assert started <= datetime.fromisoformat(stamp) <= datetime.now(UTC)

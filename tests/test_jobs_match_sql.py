@@ -9,6 +9,7 @@ from claimtally.plans import (
     code_quality_sql,
     cost,
     cost_sql,
+    examples,
     linkage,
     linkage_sql,
     membership,
@@ -21,15 +22,15 @@ from claimtally.plans import (
 from tests.comparison import assert_matches_sql
 
 JOBS = [
-    (builds.monthly_summary, builds_sql.MONTHLY_SUMMARY),
-    (builds.mapping_validity_monthly, builds_sql.MAPPING_VALIDITY_MONTHLY),
+    (examples.monthly_summary, builds_sql.MONTHLY_SUMMARY),
+    (examples.mapping_validity_monthly, builds_sql.MAPPING_VALIDITY_MONTHLY),
     (builds.output_data_tests, builds_sql.OUTPUT_DATA_TESTS),
     (builds.output_test_failures, builds_sql.OUTPUT_TEST_FAILURES),
-    (builds.summary_csv_export, builds_sql.MONTHLY_SUMMARY),
-    (builds.validity_csv_export, builds_sql.MAPPING_VALIDITY_MONTHLY),
+    (examples.summary_csv_export, builds_sql.MONTHLY_SUMMARY),
+    (examples.validity_csv_export, builds_sql.MAPPING_VALIDITY_MONTHLY),
     (builds.code_set_union, builds_sql.CODE_SET_UNION),
-    (views.summary_filtered, views_sql.SUMMARY_FILTERED),
-    (views.validity_filtered, views_sql.VALIDITY_FILTERED),
+    (examples.summary_filtered, views_sql.SUMMARY_FILTERED),
+    (examples.validity_filtered, views_sql.VALIDITY_FILTERED),
     (views.summary_trend, views_sql.SUMMARY_TREND),
     (views.validity_trend, views_sql.VALIDITY_TREND),
     (views.summary_rollup, views_sql.SUMMARY_ROLLUP),
@@ -84,6 +85,12 @@ JOBS = [
     (linkage.claim_adjustment_chains, linkage_sql.CLAIM_ADJUSTMENT_CHAINS),
     (linkage.person_identity_clusters, linkage_sql.PERSON_IDENTITY_CLUSTERS),
     (linkage.provider_affiliation_groups, linkage_sql.PROVIDER_AFFILIATION_GROUPS),
+    (examples.extract_review, views_sql.EXTRACT_REVIEW),
+    (examples.tested_feed_release, builds_sql.TESTED_FEED_RELEASE),
+    (code_quality.claim_repair_run, code_quality_sql.CLAIM_REPAIR_RUN),
+    (views.summary_history, views_sql.SUMMARY_HISTORY),
+    (reconciliation.pharmacy_reversal_matching, reconciliation_sql.PHARMACY_REVERSAL_MATCHING),
+    (reconciliation.summary_spelling_inflation, reconciliation_sql.SUMMARY_SPELLING_INFLATION),
 ]
 MAIN_BUILDS = JOBS[:2]
 
