@@ -54,9 +54,9 @@ def test_a_weight_table_with_many_epochs(spark):
     assert sorted(rows_of(mixed)) == [("a b c", 5), ("e", 1), *[("e f", 3)] * 4]
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1000], ids=["shuffled", "broadcast"])
-def test_the_mix_of_odd_rows_holds_each_budget(spark, odd_dir, monkeypatch, broadcast_rows):
-    monkeypatch.setattr("claimtally.operators.joins.BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6], ids=["shuffled", "broadcast"])
+def test_the_mix_of_odd_rows_holds_each_budget(spark, odd_dir, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("claimtally.operators.joins.BROADCAST_BYTES", broadcast_bytes)
     docs = read_documents(spark, odd_dir)
     mixed = jobs.TRAINING_MIX.mix(docs)
     assert mixed.dtypes == docs.dtypes
