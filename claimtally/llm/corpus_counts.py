@@ -18,7 +18,15 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from claimtally.llm.text_arrays import CHUNK_BYTES, as_binary, chunks, from_binary, hash_strings, offsets_of, split_words
+from claimtally.llm.text_arrays import (
+    CHUNK_BYTES,
+    as_binary,
+    chunks,
+    from_binary,
+    hash_strings,
+    offsets_of,
+    split_words,
+)
 from claimtally.operators.joins import stack
 from claimtally.sources.workspace import Save, save_and_measure, scratch_space
 

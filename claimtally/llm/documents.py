@@ -35,7 +35,8 @@ class Annotated:
         Notes that fit are broadcast. Otherwise the texts are shuffled once, but never sorted.
         """
         column = "_" * max(map(len, docs.columns)) + "notes"
-        packed = notes.selectExpr(f"struct(*) as {column}").hint("broadcast" if fits_broadcast(notes) else "shuffle_hash")
+        strategy = "broadcast" if fits_broadcast(notes) else "shuffle_hash"
+        packed = notes.selectExpr(f"struct(*) as {column}").hint(strategy)
         same_key = " and ".join(f"{TEXT_HASH if key == 'text_hash' else key} <=> {column}.{key}" for key in on)
         return cls(docs.join(packed, F.expr(same_key), how), column, notes)
 

@@ -139,7 +139,8 @@ class JaccardJoin:
 
     def _pivot_pairs(self, members: DataFrame, buckets: DataFrame) -> DataFrame:
         pivots = buckets.selectExpr("signature", "pivot as y")
-        return self._candidates(salted_lookup(members.selectExpr("signature", f"{_MEMBER} as x"), pivots, ["signature"]))
+        everyone = members.selectExpr("signature", f"{_MEMBER} as x")
+        return self._candidates(salted_lookup(everyone, pivots, ["signature"], "inner"))
 
     def _tiled_pairs(self, members: DataFrame, buckets: DataFrame, save: Save) -> DataFrame:
         """Pair each bucket's outsiders with all its members, in tiles that go to different tasks."""

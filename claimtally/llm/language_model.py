@@ -116,7 +116,8 @@ def _estimates(
 
     Every word is followed by a token, so a context occurs as often as the shorter n-gram that ends just before.
     """
-    contexts = [np.broadcast_to(tokens, counts[0].shape), *(shifted(lower, offsets, documents) for lower in counts[:-1])]
+    contexts = [np.broadcast_to(tokens, counts[0].shape)]
+    contexts += [shifted(shorter, offsets, documents) for shorter in counts[:-1]]
     buckets = np.zeros(len(counts[0]), np.int64)
     for order, context in enumerate(contexts, 1):
         frequency = np.frexp(context)[1] if order > 1 else 0
@@ -134,9 +135,11 @@ def _deleted_events(sizes: _Sizes, block: Block, totals: list[np.ndarray]) -> pa
     for order, total in enumerate(totals, 1):
         keys = ngrams(tokens, offsets, order)
         positions = np.searchsorted(np.unique(keys, return_counts=True)[0], keys[in_fold])
-        _, own, own_counts = np.unique((owners(fold_offsets) << 32) + positions, return_inverse=True, return_counts=True)
+        per_document = (owners(fold_offsets) << 32) + positions
+        _, own, own_counts = np.unique(per_document, return_inverse=True, return_counts=True)
         elsewhere.append(total[positions] - own_counts[own])
-    buckets, estimates = _estimates(elsewhere, fold_offsets, sizes.documents - 1, sizes.tokens - lengths.repeat(lengths))
+    other_tokens = sizes.tokens - lengths.repeat(lengths)
+    buckets, estimates = _estimates(elsewhere, fold_offsets, sizes.documents - 1, other_tokens)
     events = pa.table({"bucket": buckets, **{f"p{order}": p for order, p in enumerate(estimates, 1)}})
     counted = events.group_by(events.column_names, use_threads=False).aggregate([([], "count_all")])
     return counted.rename_columns({"count_all": "n"})
@@ -145,7 +148,8 @@ def _deleted_events(sizes: _Sizes, block: Block, totals: list[np.ndarray]) -> pa
 def _scores(sizes: _Sizes, weights: np.ndarray, block: Block, totals: list[np.ndarray]) -> pa.Table:
     tokens, offsets = _tokens(block)
     counts = [
-        total[np.unique(ngrams(tokens, offsets, order), return_inverse=True)[1]] for order, total in enumerate(totals, 1)
+        total[np.unique(ngrams(tokens, offsets, order), return_inverse=True)[1]]
+        for order, total in enumerate(totals, 1)
     ]
     buckets, estimates = _estimates(counts, offsets, sizes.documents, sizes.tokens)
     mixed = sum(weights[:, order][buckets] * estimate for order, estimate in enumerate([sizes.uniform, *estimates]))

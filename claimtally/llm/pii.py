@@ -71,7 +71,11 @@ class PiiModel:
         is_accepted = let(f"{self.score} >= element_at(array({thresholds}), {kind_number})", features=FEATURE_VECTOR)
         accepted = f"filter({candidates(TEXT, STANDARD + LOOSE)}, span -> span.is_standard or {is_accepted})"
         span = record(
-            start="span.start", kind_number=kind_number, end="span.end", kind="span.kind", is_standard="span.is_standard"
+            start="span.start",
+            kind_number=kind_number,
+            end="span.end",
+            kind="span.kind",
+            is_standard="span.is_standard",
         )
         widest_first = record(start="span.start", width="-span.end", is_loose="not span.is_standard", span=span)
         return let(

@@ -65,7 +65,8 @@ class TokenizerFile:
         tokenizer.no_padding()
 
         def count(texts: list[str]) -> np.ndarray:
-            calls = (tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in batched(texts, _TEXTS_PER_CALL))
+            parts = batched(texts, _TEXTS_PER_CALL)
+            calls = (tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
             return np.array([len(encoding) for encodings in calls for encoding in encodings], np.int64)
 
         if _never_joins_words(json.loads(self.content)):

@@ -22,7 +22,9 @@ def prose(seed: int, words: int = 120) -> str:
     draw = random.Random(seed)
 
     def word() -> str:
-        return draw.choice(_STOP_WORDS) if draw.random() < 0.3 else "".join(draw.choices(_SYLLABLES, k=draw.randint(2, 4)))
+        if draw.random() < 0.3:
+            return draw.choice(_STOP_WORDS)
+        return "".join(draw.choices(_SYLLABLES, k=draw.randint(2, 4)))
 
     return "".join(word() + (".\n" if nth % 20 == 19 else " ") for nth in range(words)).rstrip()
 

@@ -77,7 +77,10 @@ def test_signatures_grow_in_proportion_to_a_set_of_frequent_shingles():
 
 @pytest.mark.parametrize(
     ("join", "threshold", "broadcast_bytes"),
-    [(JaccardJoin(4, 0.85), Fraction(17, 20), 10**8), (JaccardJoin(class_limits=(3, 40), tile_size=8), Fraction(4, 5), 0)],
+    [
+        (JaccardJoin(4, 0.85), Fraction(17, 20), 10**8),
+        (JaccardJoin(class_limits=(3, 40), tile_size=8), Fraction(4, 5), 0),
+    ],
     ids=["usual", "small tiles, nothing broadcast"],
 )
 def test_groups_are_the_components_of_all_links(spark, monkeypatch, join, threshold, broadcast_bytes):

@@ -64,4 +64,5 @@ def test_the_mix_of_odd_rows_holds_each_budget(spark, odd_dir, monkeypatch, broa
     targets = reshared_targets(words_per_source(row[1:] for row in ODD_ROWS))
     assert dict(words_per_source((row.text, row.source) for row in rows)) == pytest.approx(targets, abs=0.5)
     assert all(row.taken == row.size == "mine" and row.n_chars == len(row.text) for row in rows)
-    assert all(any(doc_id == row.doc_id and (text or "").startswith(row.text) for doc_id, text, _ in ODD_ROWS) for row in rows)
+    for row in rows:
+        assert any(doc_id == row.doc_id and (text or "").startswith(row.text) for doc_id, text, _ in ODD_ROWS)

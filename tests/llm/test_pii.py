@@ -45,7 +45,7 @@ def redacted(model, spark, texts):
 
 
 def test_well_formed_values_are_found_exactly_in_tangled_text(spark, tmp_path):
-    parts = ["a", "b.c", "@", "_", "😀", " ", "-", ".", "+1", "(555)", "0255", "256", "1.2", "4111 1111", "11111111", "\n"]
+    parts = [*"a@_😀 -.\n", "b.c", "+1", "(555)", "0255", "256", "1.2", "4111 1111", "11111111"]
     draw = random.Random(1)
     texts = ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", *("".join(draw.choices(parts, k=60)) for _ in range(600))]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))

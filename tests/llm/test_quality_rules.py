@@ -60,7 +60,8 @@ def test_each_rule_catches_its_kind_of_junk(spark):
 
 def test_own_threshold_table_and_its_bounds(spark):
     docs = documents(spark, ["a b c #", "a b #", "", None])
-    assert rows_of(QualityRules([Rule("symbols_per_word", at_most=0.25)]).keep(docs).select("doc_id")) == [(0,), (2,), (3,)]
+    kept = QualityRules([Rule("symbols_per_word", at_most=0.25)]).keep(docs)
+    assert rows_of(kept.select("doc_id")) == [(0,), (2,), (3,)]
     assert QualityRules([], [], []).keep(docs).count() == 4
     with pytest.raises(ValueError, match="unknown measure"):
         Rule("beauty")
@@ -76,5 +77,6 @@ def test_filter_is_one_scan_and_passes_rows_on_unchanged(spark, odd_dir):
 def test_verdicts_agree_with_labels(spark, sample_dir):
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     judged = jobs.quality_report(spark, sample_dir).where("n_words >= 50").join(labels, "doc_id")
-    kept = {(good, toxic): share for good, toxic, share in rows_of(judged.selectExpr("*", "int(kept) as one").groupBy("quality", "toxic").avg("one"))}
+    shares = judged.selectExpr("*", "int(kept) as one").groupBy("quality", "toxic").avg("one")
+    kept = {(good, toxic): share for good, toxic, share in rows_of(shares)}
     assert kept[1, 0] >= 0.99 and kept[0, 0] <= 0.02 and kept[1, 1] <= 0.35

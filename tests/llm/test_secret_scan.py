@@ -52,7 +52,7 @@ def meets(query, text):
 
 
 def test_the_index_loses_no_match(spark, tmp_path):
-    parts = ["ToKen", "secret", "API_KEY", "passwd", "=", ":", " ", '"', "'", "abc", "0123456789ab", "AKIA", "Z" * 8, "İ😀"]
+    parts = [*"=: \"'İ😀", "ToKen", "secret", "API_KEY", "passwd", "abc", "0123456789ab", "AKIA", "Z" * 8]
     draw = random.Random(1)
     texts = ["secret=token: abcdefgh", *MADE_UP.values(), *("".join(draw.choices(parts, k=14)) for _ in range(1500))]
     rows = [*ODD_ROWS, *((7 * nth - 500, text, "code") for nth, text in enumerate(texts)), (None, "token=madeup", None)]
@@ -67,7 +67,8 @@ def test_a_full_index_serves_new_rules_and_only_its_candidates_are_verified(spar
     docs = documents(spark, ["PIN 1234", "pin 5678", "PIN 9999"])
     index = build_index(docs.where("doc_id < 2"))
     found = find_secrets(docs, [SecretRule("pin", "PIN [0-9]+"), SecretRule("digits", "[0-9]{4}")], index)
-    assert sorted(rows_of(found.select("doc_id", "spans.kind"))) == [(0, ["pin", "digits"]), (1, ["digits"]), (2, ["digits"])]
+    kinds = dict(rows_of(found.select("doc_id", "spans.kind")))
+    assert kinds == {0: ["pin", "digits"], 1: ["digits"], 2: ["digits"]}
 
 
 @pytest.mark.parametrize(
@@ -90,11 +91,10 @@ def test_patterns_without_mandatory_trigrams(pattern):
     assert trigram_query(pattern) == ANY_TEXT
 
 
+COMBINATIONS = ["{}{}", "(?:{}|{})", "(?:{})?{}", "{}(?:{})+", "(?:{}){{2,4}}{}", "{}(?:{}){{2}}"]
 PATTERNS = st.recursive(
     st.sampled_from(["a", "B", "ab", "abc", "bca", "[ab]", "[^a]", ".", r"\b", "(?=ab)", "(?i:cab)"]),
-    lambda inner: st.builds(
-        str.format, st.sampled_from(["{}{}", "(?:{}|{})", "(?:{})?{}", "{}(?:{})+", "(?:{}){{2,4}}{}", "{}(?:{}){{2}}"]), inner, inner
-    ),
+    lambda inner: st.builds(str.format, st.sampled_from(COMBINATIONS), inner, inner),
     max_leaves=5,
 )
 TEXTS = ["".join(random.Random(seed).choices(["a", "b", "c", "B", " ", "ab", "abc"], k=12)) for seed in range(60)]
