@@ -134,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     testing = argparse.ArgumentParser(add_help=False)
     testing.add_argument("--strict", action="store_true", help="exit with status 1 if a data test fails")
 
-    build = commands.add_parser("build", parents=[output, testing], help="build, publish and test the two output tables")
+    build = commands.add_parser("build", parents=[output, testing], help="build, publish and test the output tables")
     build.add_argument("--input", help="folder with the input tables as NAME.parquet")
     build.add_argument(
         "--table", nargs=2, action="append", default=[], metavar=("NAME", "TABLE"), help="read NAME from the catalog"

@@ -216,7 +216,8 @@ def _candidates(profiles: DataFrame, typical: DataFrame) -> DataFrame:
         max(price) as price, max(price_variance) as price_variance, max(ln(claims / all_claims)) as log_prior,
         {", ".join(backgrounds)})"""
     # A window holds one code list at most.
-    listed = profiles.where("is_listed").selectExpr("*", f"sum(claims) over (partition by {', '.join(_MODEL)}) all_claims")
+    all_claims = f"sum(claims) over (partition by {', '.join(_MODEL)})"
+    listed = profiles.where("is_listed").select("*", *named(all_claims=all_claims))
     return stack(listed, typical).groupBy(*named(candidate="code"), *_MODEL).agg(*named(known=known))
 
 
@@ -247,7 +248,8 @@ def _scores(clues: DataFrame, local: DataFrame, typical: DataFrame, candidates:
 
 def _best_two(scores: DataFrame) -> DataFrame:
     """The ``posterior`` of each code's best candidate, if that beats having none. A code has a list's worth at most."""
-    all_odds = f"aggregate(ranked, {NO_MATCH_PRIOR} * exp(ranked[0].cost), (sum, c) -> sum + exp(ranked[0].cost - c.cost))"
+    no_match = f"{NO_MATCH_PRIOR} * exp(ranked[0].cost)"
+    all_odds = f"aggregate(ranked, {no_match}, (odds, rival) -> odds + exp(ranked[0].cost - rival.cost))"
     return (
         scores.groupBy(*_MODEL_CODE)
         .agg(*named(ranked="sort_array(collect_list(struct(-score as cost, candidate)))"))

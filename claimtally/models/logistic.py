@@ -55,7 +55,8 @@ def _newton(cells: DataFrame, names: list[str], total_penalty: float, tolerance:
             step /= 2
         else:
             weights, lowest_loss = trial, loss
-            step = _solve(i, j, bends + 2 * ridge[i] * (i == j), np.bincount(j, slopes * (i == 0)) + 2 * ridge * weights)
+            gradient = np.bincount(j, slopes * (i == 0)) + 2 * ridge * weights
+            step = _solve(i, j, bends + 2 * ridge[i] * (i == j), gradient)
         if not np.abs(step).max() >= tolerance:
             return (weights - step).tolist()
 

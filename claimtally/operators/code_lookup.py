@@ -23,7 +23,7 @@ from claimtally.functions.fields import (
     field_set,
     filled_fields,
 )
-from claimtally.operators.joins import NO_HOT_KEYS, find_hot_keys, fits_broadcast, lookup, salted_lookup, stack
+from claimtally.operators.joins import find_hot_keys, fits_broadcast, lookup, salted_lookup, stack
 from claimtally.sources.code_lists import CodeLists
 from claimtally.sources.workspace import materialize
 
@@ -175,9 +175,11 @@ def with_code_values(lines: DataFrame, table: DataFrame, value: str, fields: Seq
     for field in fields:
         key = named(code=field.name, code_system=field.line_system)
         values = table.selectExpr(*CODE, f"{value} as {field.name}_{value}")
-        spread = NO_HOT_KEYS if is_small else find_hot_keys(lines.select(*key), CODE)
-        joined = salted_lookup(joined.select("*", *key), F.broadcast(values) if is_small else values, CODE, spread=spread)
-        joined = joined.drop(*CODE)
+        if is_small:
+            joined = lookup(joined.select("*", *key), F.broadcast(values), CODE).drop(*CODE)
+        else:
+            spread = find_hot_keys(lines.select(*key), CODE)
+            joined = salted_lookup(joined.select("*", *key), values, CODE, spread=spread).drop(*CODE)
     return joined
 
 

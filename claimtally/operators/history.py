@@ -19,30 +19,13 @@ def summary_versions(member_months: DataFrame, medical: DataFrame, calendar: Cal
     are added up. Each credit raises a count, so every run with one starts a version.
     """
     enrollment = grouped_enrollment(member_months, calendar).select("*", *named(run=_LOAD_MONTH))
-    lines = grouped_lines(medical, calendar).where("person_id is not null")
     members = enrollment.where("person_id is not null").groupBy(*PERSON_MONTH).agg(*named(run="min(run)"))
-    claims = lines.groupBy("claim_id", *PERSON_MONTH, *named(loaded=_LOAD_MONTH)).agg(
-        *named(claim_lines="count(*)"), *sums("paid_amount")
-    )
-    credits = (
-        salted_lookup(claims, members, PERSON_MONTH, "inner", find_hot_keys(lines, ["person_id"]))
-        .selectExpr("*", "greatest(run, loaded) as counted")
-        .groupingSets([(key, *GROUP_MONTH) for key in ("claim_id", "person_id", "counted")], "claim_id", "counted", *PERSON_MONTH)
-        .agg(
-            *named(
-                run="min(greatest(run, loaded))",
-                claims="int(claim_id is not null)",
-                members_with_claims="int(person_id is not null)",
-                claim_lines="if(counted is null, null, sum(claim_lines))",
-                paid_amount="if(counted is null, null, sum(paid_amount))",
-            )
-        )
-    )
-    per_run = (
-        stack(enrollment.selectExpr(*GROUP_MONTH, "run", "1 as member_months"), members.selectExpr("*", "1 as members"), credits)
-        .groupBy(*GROUP_MONTH, "run")
-        .agg(*sums(*SUMMARY_COUNTS))
+    credits = stack(
+        enrollment.selectExpr(*GROUP_MONTH, "run", "1 as member_months"),
+        members.selectExpr(*GROUP_MONTH, "run", "1 as members"),
+        _claim_credits(grouped_lines(medical, calendar).where("person_id is not null"), members),
     )
+    per_run = credits.groupBy(*GROUP_MONTH, "run").agg(*sums(*SUMMARY_COUNTS))
     in_order = f"over (partition by {', '.join(GROUP_MONTH)} order by run)"
     so_far = {count: f"coalesce(sum({count}) {in_order}, 0)" for count in SUMMARY_COUNTS}
     so_far["paid_amount"] = money(so_far["paid_amount"])
@@ -53,3 +36,23 @@ def as_of(versions: DataFrame, run: int) -> DataFrame:
     """The figures that the run at the end of the month ``run`` (YYYYMM) reported."""
     current = versions.where(f"valid_from <= {int(run)} and (valid_to is null or valid_to > {int(run)})")
     return current.drop("valid_from", "valid_to")
+
+
+def _claim_credits(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per claim, one per claimant and one with the lines and amount of each run, from a single join."""
+    per_load = lines.groupBy("claim_id", *PERSON_MONTH, *named(loaded=_LOAD_MONTH))
+    claims = per_load.agg(*named(claim_lines="count(*)"), *sums("paid_amount"))
+    enrolled = salted_lookup(claims, members, PERSON_MONTH, "inner", find_hot_keys(lines, ["person_id"]))
+    keys = ("claim_id", "person_id", "counted")
+    credits = named(
+        run="min(greatest(run, loaded))",
+        claims="int(claim_id is not null)",
+        members_with_claims="int(person_id is not null)",
+        claim_lines="if(counted is null, null, sum(claim_lines))",
+        paid_amount="if(counted is null, null, sum(paid_amount))",
+    )
+    return (
+        enrolled.selectExpr("*", "greatest(run, loaded) as counted")
+        .groupingSets([(key, *GROUP_MONTH) for key in keys], *keys, *GROUP_MONTH)
+        .agg(*credits)
+    )

@@ -96,7 +96,8 @@ def fits_broadcast(table: DataFrame) -> bool:
         f"coalesce(octet_length(string(`{name}`)), 0)" if data_type.startswith(_VARIABLE_TYPES) else "8"
         for name, data_type in table.dtypes
     )
-    return table.selectExpr(f"coalesce(sum({ROW_OVERHEAD_BYTES}L + {' + '.join(sizes)}), 0)").first()[0] <= BROADCAST_BYTES
+    (size,) = table.selectExpr(f"coalesce(sum({ROW_OVERHEAD_BYTES}L + {' + '.join(sizes)}), 0)").first()
+    return size <= BROADCAST_BYTES
 
 
 def sized_lookup(

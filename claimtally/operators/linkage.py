@@ -15,9 +15,10 @@ def adjustment_chains(medical: DataFrame) -> DataFrame:
     ``chain_status`` is ``complete``, ``broken`` if the original names a claim that is absent, or ``cycle``.
     """
     per_claim = medical.where(all_present(CLAIM)).groupBy(*named(node="claim_id"), "data_source")
+    figures = named(parent="min(nullif(replaces_claim_id, ''))", paid_amount="sum(paid_amount)")
     chain = ("root_claim_id", "data_source")
     with scratch_space(medical.sparkSession) as save:
-        claims = save(per_claim.agg(*named(parent="min(nullif(replaces_claim_id, ''))", paid_amount="sum(paid_amount)")))
+        claims = save(per_claim.agg(*figures))
         present = claims.selectExpr("node as parent", "data_source")
         links = salted_lookup(claims.where("parent is not null"), present, ["parent", "data_source"], "left_semi")
         roots = chain_roots(links, ["data_source"], keep=save).selectExpr("*", "true as has_parent")
@@ -62,7 +63,8 @@ def affiliation_groups(medical: DataFrame, providers: DataFrame) -> DataFrame:
         pairs = save(per_pair.agg(*named(weight="count(*)")))
 
         def with_registered(rows: DataFrame, role: str) -> DataFrame:
-            return salted_lookup(rows, providers.select("npi").toDF(role), [role], "left_semi", find_hot_keys(pairs, [role]))
+            spread = find_hot_keys(pairs, [role])
+            return salted_lookup(rows, providers.select("npi").toDF(role), [role], "left_semi", spread)
 
         billed = with_registered(pairs, "billing_npi")
         links = with_registered(billed.where("billing_npi <> rendering_npi"), "rendering_npi")

@@ -44,7 +44,9 @@ def repaired_lines(lines: DataFrame, repairs: DataFrame, fields: Sequence[CodeFi
     def count(outcome: str) -> str:
         return " + ".join(f"if({code} {outcome}, 1, 0)" for code in repair.values())
 
-    findings = named(changes=f"array_compact(array({changes}))", repaired_fields=count("<> ''"), invalid_fields=count("= ''"))
+    findings = named(
+        changes=f"array_compact(array({changes}))", repaired_fields=count("<> ''"), invalid_fields=count("= ''")
+    )
     corrections = {name: F.expr(f"if({code} <> '', {code}, {name})") for name, code in repair.items()}
     return looked_up.select("*", *findings).withColumns(corrections)
 

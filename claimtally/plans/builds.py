@@ -116,7 +116,11 @@ def code_set_union(
 
 
 def _outputs(
-    spark: SparkSession, data_dir: str | None, output_dir: str | None, published: str | None, last_run: str | None = None
+    spark: SparkSession,
+    data_dir: str | None,
+    output_dir: str | None,
+    published: str | None,
+    last_run: str | None = None,
 ) -> Outputs:
     if published:
         return Outputs.open(spark, published)

@@ -45,9 +45,10 @@ def claim_repair_run(
     """
     warehouse, location = Warehouse(spark, data_dir), job_folder(spark, output_dir, "repaired")
     fixes = materialize(repairs.invalid_codes_with_repairs(all_lines(warehouse), warehouse.code_lists))
+    fills = coded_lines(pharmacy=warehouse.input_pharmacy)
     repaired = {
         INPUT_MEDICAL.name: repairs.repaired_lines(medical_lines(warehouse), fixes, MEDICAL_FIELDS),
-        INPUT_PHARMACY.name: repairs.repaired_lines(coded_lines(pharmacy=warehouse.input_pharmacy), fixes, PHARMACY_FIELDS),
+        INPUT_PHARMACY.name: repairs.repaired_lines(fills, fixes, PHARMACY_FIELDS),
     }
 
     def store(name: str, rows: DataFrame) -> DataFrame:
@@ -58,7 +59,8 @@ def claim_repair_run(
     def labelled(name: str, rows: DataFrame, *columns: str) -> DataFrame:
         return rows.selectExpr(f"{literal(name)} as table_name", *columns)
 
-    tables = {spec.name: repaired[spec.name].select(warehouse.table(spec).columns) for spec in (INPUT_MEDICAL, INPUT_PHARMACY)}
+    specs = (INPUT_MEDICAL, INPUT_PHARMACY)
+    tables = {spec.name: repaired[spec.name].select(warehouse.table(spec).columns) for spec in specs}
     tables["changes"] = stack(*(labelled(name, repairs.change_log(lines), "*") for name, lines in repaired.items()))
     medical, pharmacy, _ = run_together(spark, *(partial(store, *table) for table in tables.items()))
     measured = validity.monthly_validity(coded_lines(medical, pharmacy), warehouse.code_lists, warehouse.calendar)

@@ -249,7 +249,8 @@ def _repaired(table: str, rules: tuple) -> str:
         repair = f"(select repaired_code from fixes x where {same_code} and x.field_name = '{name}')"
         codes[name] = f"coalesce(case when {applies} then {repair} end, l.{name})"
         repaired.append(f"({applies} and {repair} is not null)::int")
-        invalid.append(f"({applies} and coalesce(l.{name}, '') <> '' and not exists (from listed x where {same_code}))::int")
+        is_unlisted = f"not exists (from listed x where {same_code})"
+        invalid.append(f"({applies} and coalesce(l.{name}, '') <> '' and {is_unlisted})::int")
     return f"""select '{table}' as table_name, data_source, claim_id, claim_line_number,
         {", ".join(f"{code}::varchar as {name}" for name, code in codes.items())},
         {" + ".join(repaired)} as repaired_fields, {" + ".join(invalid)} as invalid_before
@@ -259,4 +260,7 @@ def _repaired(table: str, rules: tuple) -> str:
 CLAIM_REPAIR_RUN = f"""
 with fixes as materialized ({INVALID_CODE_REPAIRS}), {LISTED}
 select * exclude (invalid_before), invalid_before - repaired_fields as invalid_fields
-from ({_repaired("input_medical_claim", _FIELD_RULES[:-1])} union all {_repaired("input_pharmacy_claim", _FIELD_RULES[-1:])})"""
+from (
+    {_repaired("input_medical_claim", _FIELD_RULES[:-1])}
+    union all {_repaired("input_pharmacy_claim", _FIELD_RULES[-1:])}
+)"""

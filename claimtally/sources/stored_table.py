@@ -104,7 +104,7 @@ class StoredTable:
     def replace(
         self, rows: DataFrame, partitions: Collection[str], load_id: LoadId | None = None, files: Collection[str] = ()
     ) -> None:
-        """Drop the given partitions and files and add ``rows``, in one step, unless the table holds the load already."""
+        """Drop the given partitions and files and add ``rows`` in one step, unless the table holds the load."""
         if self.holds(load_id):
             return
         number = self._version.number + 1
@@ -130,7 +130,8 @@ class StoredTable:
     def _without(self, paths: list[str], files: set[str]) -> list[str]:
         """Where a folder holds one of the files, its other files take its place."""
         opened = {file.rpartition("/")[0] for file in files}.intersection(paths)
-        siblings = [f"{path}/{name}" for path in opened for name in self._folder.names(path) if name.startswith("part-")]
+        contents = ((path, name) for path in sorted(opened) for name in self._folder.names(path))
+        siblings = [f"{path}/{name}" for path, name in contents if name.startswith("part-")]
         return [path for path in [*paths, *siblings] if path not in opened and path not in files]
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:

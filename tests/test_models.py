@@ -219,7 +219,8 @@ def test_held_out_codes_of_every_system_are_recognized(spark):
     generator, lines = np.random.default_rng(1), []
     for number in range(2400):
         # A claim's codes mostly go with its kind. Every fourth claim has a made-up code in one field.
-        codes = {f.name: f"K{number % 3 if generator.random() < 0.8 else generator.integers(3)}" for f in MEDICAL_FIELDS}
+        kinds = {f.name: number % 3 if generator.random() < 0.8 else generator.integers(3) for f in MEDICAL_FIELDS}
+        codes = {name: f"K{kind}" for name, kind in kinds.items()}
         if number % 4 == 0:
             hidden = fields[generator.integers(len(fields))].name
             codes[hidden] = f"~K{number % 3}"
@@ -232,7 +233,7 @@ def test_held_out_codes_of_every_system_are_recognized(spark):
 
 def test_badly_formatted_codes_are_not_home_grown_and_codes_without_clues_get_no_suggestion(spark):
     claims = {"first": ("A1", "A1", "a.1", "", None), "second": ("mine", "A0")}
-    lines = [{"claim_id": claim, "hcpcs_code": code, "diagnosis_code_1": "D1"} for claim in claims for code in claims[claim]]
+    lines = [{"claim_id": key, "hcpcs_code": code, "diagnosis_code_1": "D1"} for key in claims for code in claims[key]]
     medical = table(spark, INPUT_MEDICAL, [*lines, {"hcpcs_code": "bare"}])
     mapped = map_local_codes(medical, code_sets(spark, hcpcs_level_2=["A0", "A1", "A1"], icd_10_cm=["D1"]))
     assert sorted(rows_of(mapped.select("local_code", "suggested_code"))) == [("bare", None), ("mine", "A1")]
@@ -269,8 +270,7 @@ def test_every_code_field_is_observed_and_counted_exactly(spark):
     long = [{"claim_id": "long", "hcpcs_code": "hcpcs_code", "diagnosis_code_1": str(number)} for number in range(300)]
     systems = {system: [*stay.values(), *map(str, range(300))] for field in MEDICAL_FIELDS for system in field.systems}
     registry = [{"npi": field.name, "entity_type": "individual", "specialty": "surgery"} for field in MEDICAL_FIELDS]
-    scores = score_claims(
-        table(spark, INPUT_MEDICAL, [stay, *long] * 2), code_sets(spark, **systems), table(spark, PROVIDER_REGISTRY, registry)
-    )
+    medical, providers = table(spark, INPUT_MEDICAL, [stay, *long] * 2), table(spark, PROVIDER_REGISTRY, registry)
+    scores = score_claims(medical, code_sets(spark, **systems), providers)
     # Each field but the service is the value of one observation, and the specialty of one more.
     assert dict(rows_of(scores.select("claim_id", "observations"))) == {"stay": len(MEDICAL_FIELDS), "long": 300}

@@ -43,7 +43,8 @@ def test_another_program_finds_exactly_the_current_rows_through_the_dictionary(d
     for entry in dictionary:
         rows, declared = pq.read_table(destination / entry["folder"]), {t.name: t for t in (SUMMARY, VALIDITY)}
         column = rows.column_names[entry["column_position"] - 1]
-        assert (column, len(rows), rows[column].null_count) == (entry["column_name"], entry["row_count"], entry["null_count"])
+        assert column == entry["column_name"]
+        assert (len(rows), rows[column].null_count) == (entry["row_count"], entry["null_count"])
         assert rows["last_run"].unique().to_pylist() == [examples.STAMP]
         assert entry["table_description"] == declared[entry["table_name"]].description
         assert (entry["data_type"], entry["column_description"]) == declared[entry["table_name"]].columns[column]
@@ -84,7 +85,7 @@ def test_a_release_holds_the_clean_feeds_and_replaces_the_one_before(spark, publ
     def release(summary_feeds, validity_feeds):
         tables = Outputs(with_feeds(outputs.summary, *summary_feeds), with_feeds(outputs.validity, *validity_feeds))
         report = tables.release(str(tmp_path)).where(f"table_name = '{SUMMARY.name}'")
-        copied = [sorted(pq.read_table(tmp_path / table.name)["data_source"].to_pylist()) for table in (SUMMARY, VALIDITY)]
+        copied = [sorted(pq.read_table(tmp_path / t.name)["data_source"].to_pylist()) for t in (SUMMARY, VALIDITY)]
         return dict(rows_of(report.select("data_source", "released_rows"))), copied
 
     assert release(["a", "b", "", None], ["a", "b", "b"]) == ({"a": 1, "b": 0, "": 1, None: 0}, [["", "a"], ["a"]])
@@ -119,7 +120,8 @@ def test_exact_ratios_round_halves_away_from_zero(spark):
 
 
 def test_repairs_are_stored_logged_and_leave_nothing_to_repair(spark, awkward_dir, tmp_path):
-    changed = code_quality.claim_repair_run(spark, awkward_dir, str(tmp_path)).groupBy().sum("repaired_fields").first()[0]
+    lines = code_quality.claim_repair_run(spark, awkward_dir, str(tmp_path))
+    (changed,) = lines.groupBy().sum("repaired_fields").first()
     names = ("input_medical_claim", "input_pharmacy_claim", "changes")
     medical, pharmacy, log = (StoredTable(spark, str(tmp_path / "repaired" / name)).read() for name in names)
     inputs = Warehouse(spark, awkward_dir)

@@ -8,6 +8,7 @@ from itertools import accumulate
 import pytest
 
 from claimtally.build import medical_lines, summary_of, validity_of
+from claimtally.functions.expressions import named
 from claimtally.functions.fields import fields_of
 from claimtally.operators.claim_integrity import match_reversals
 from claimtally.operators.code_lookup import coded_lines, with_invalid_fields
@@ -103,7 +104,7 @@ def test_a_hot_provider_is_spread_when_nothing_of_the_registry_fits_a_broadcast(
     monkeypatch.setattr("claimtally.operators.joins.BROADCAST_BYTES", 0)
     columns = {name: f"cast(null as {types[0]})" for name, types in INPUT_MEDICAL.columns.items()}
     columns["billing_npi"] = "if(id % 10 = 0, 'hot', string(id))"
-    medical = spark.range(20_000, numPartitions=8).selectExpr(*(f"{value} as {name}" for name, value in columns.items()))
+    medical = spark.range(20_000, numPartitions=8).select(*named(**columns))
     lists = replace(code_lists(spark, provider=["hot", "1"]), broadcast_bytes=0)
     billing = [field for field in fields_of("provider") if field.name == "billing_npi"]
     marked = with_invalid_fields(coded_lines(medical), lists, billing)

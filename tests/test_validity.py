@@ -93,5 +93,5 @@ def test_large_lists_give_the_same_results_per_line_claim_and_code(spark, awkwar
         (code_worklists.format_repairs(all_lines(warehouse), lists), code_quality_sql.INVALID_CODE_REPAIRS),
     ):
         assert_matches_sql(result, awkward_dir, sql)
-    small, large = (invalid_occurrences(lines, each).select("field_name", "code") for each in (warehouse.code_lists, lists))
+    small, large = (invalid_occurrences(lines, each)["field_name", "code"] for each in (warehouse.code_lists, lists))
     assert_same_rows(rows_of(large), rows_of(small))

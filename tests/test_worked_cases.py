@@ -57,7 +57,7 @@ ENROLLMENT = [
     *enrolled("drugs", "2024-01"),
 ]
 CORE_LINES = [
-    *(line("outliers", month, paid) for month, paid in zip(YEAR, ["95", "99", "100", "100", "101", "101", "105.01"], strict=False)),
+    *(line("outliers", YEAR[nth], paid) for nth, paid in enumerate([95, 99, 100, 100, 101, 101, "105.01"])),
     *(line("forecast", month, 20 * number) for number, month in enumerate(YEAR, 1)),
     line("rolling", "2023-01", 30),
     line("rolling", "2023-12", 60),
@@ -163,7 +163,11 @@ def test_lift_of_fields_that_fail_together_on_a_thousandth_of_the_lines(spark, l
 
 def test_rolling_window_holds_twelve_months_and_counts_a_claim_once(result):
     columns = "year_month_int months_covered member_months members claims members_with_claims paid_amount pmpm_paid"
-    expected = [(202301, 1, 2, 2, 1, 1, 30.0, 15.0), (202312, 2, 3, 2, 1, 1, 90.0, 30.0), (202401, 2, 2, 2, 1, 1, 60.0, 30.0)]
+    expected = [
+        (202301, 1, 2, 2, 1, 1, 30.0, 15.0),
+        (202312, 2, 3, 2, 1, 1, 90.0, 30.0),
+        (202401, 2, 2, 2, 1, 1, 60.0, 30.0),
+    ]
     assert_same_rows(result(cost.rolling_12_month_summary, "rolling", columns), expected)
 
 
