@@ -202,7 +202,8 @@ def _merged(received: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _answers(received: pa.Table, counts: np.ndarray, seen: int) -> pa.Table:
     offsets = offsets_of(pc.binary_length(received["keys"]).to_numpy() // 8)
-    seen_once = np.where(np.arange(len(received)) == 0, seen, 0)
+    # It goes to the same sender in whatever order the slices arrived, so a repeated task counts nothing twice.
+    seen_once = np.where(np.arange(len(received)) == np.argmin(received["sender"]), seen, 0)
     addresses = {"lane": received["lane"], "sender": received["sender"]}
     return pa.table({**addresses, "seen": seen_once, **_count_columns(counts, offsets)})
 

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from claimtally.llm.corpus_counts import Block, packed_corpus
 from claimtally.llm.documents import TEXT_HASH
 from claimtally.llm.prefix_signatures import prefix_signatures
-from claimtally.llm.text_arrays import as_binary, distinct_per_list, list_sums, mix, offsets_of, shingles
+from claimtally.llm.text_arrays import as_binary, distinct_per_list, list_sums, mix, offsets_of, shingles, slices
 from claimtally.sources.workspace import Save
 
 # Bit i of a set's parity tells whether an odd number of its shared shingles fall into bin i.
 PARITY_COLUMNS = ("parity_0", "parity_1", "parity_2", "parity_3")
 
+_SHINGLES_PER_STEP = 250_000
 _SETS = """row_number long, doc_id long, text_hash long, size long, digest binary, shingles array<long>,
     frequencies array<long>"""
 _POSTING = ("signature", "reach", "node", "size", "unshared", *PARITY_COLUMNS)
@@ -41,25 +42,36 @@ def postings(sets: DataFrame, threshold: Fraction, class_limits: Sequence[int])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [np.empty((0, len(_POSTING)), np.int64)]
-            for node, size, copies, hashes, frequencies in zip(*(c.to_numpy(False) for c in batch), strict=True):
-                order = np.lexsort((hashes, frequencies))
-                order = order[frequencies[order] > copies]
-                shared = hashes[order]
-                reaches = prefix_signatures(
-                    shared.tolist(), frequencies[order].tolist(), int(size), threshold, class_limits
-                )
-                if reaches:
-                    bins = 64 * len(PARITY_COLUMNS)
-                    parity = np.packbits(np.bincount(shared % bins, minlength=bins) % 2).view(np.int64)
-                    bounds = np.tile([node, size, size - len(shared), *parity], (len(reaches), 1))
-                    rows.append(np.hstack([list(reaches.items()), bounds]))
-            yield pa.record_batch(list(np.concatenate(rows).T), _POSTING)
+            for part in slices(batch, batch["size"].to_numpy(), _SHINGLES_PER_STEP):
+                nodes = zip(*(column.to_numpy(False) for column in part.columns), strict=True)
+                rows = np.concatenate([_postings_of(*node, threshold, class_limits) for node in nodes])
+                yield pa.record_batch(list(rows.T), _POSTING)
 
     schema = ", ".join(f"{column} long" for column in _POSTING)
     return sets.select("node", "size", "copies", "shingles", "frequencies").mapInArrow(sign, schema)
 
 
+def _postings_of(
+    node: int,
+    size: int,
+    copies: int,
+    hashes: np.ndarray,
+    frequencies: np.ndarray,
+    threshold: Fraction,
+    class_limits: Sequence[int],
+) -> np.ndarray:
+    # A shingle that only the set's own copies have is shared with no other node.
+    order = np.lexsort((hashes, frequencies))
+    order = order[frequencies[order] > copies]
+    reaches = prefix_signatures(hashes[order].tolist(), frequencies[order].tolist(), int(size), threshold, class_limits)
+    bins = 64 * len(PARITY_COLUMNS)
+    parity = np.packbits(np.bincount(hashes[order] % bins, minlength=bins) % 2).view(np.int64)
+    rows = np.empty((len(reaches), len(_POSTING)), np.int64)
+    rows[:, 0], rows[:, 1] = list(reaches), list(reaches.values())
+    rows[:, 2:] = [node, size, size - len(order), *parity]
+    return rows
+
+
 def _distinct_shingles(words: int, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The block's distinct shingles, and each document's set as positions among them with their offsets."""
     hashes, offsets = shingles(block.words, block.offsets, words)

@@ -18,10 +18,13 @@ ROW_BYTES = 64
 def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with about ``chunk_bytes`` in the column ``text``, to bound working memory."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + ROW_BYTES
-        _, starts, lengths = np.unique(offsets_of(sizes)[:-1] // chunk_bytes, return_index=True, return_counts=True)
-        for start, length in zip(starts, lengths, strict=True):
-            yield batch.slice(start, length)
+        yield from slices(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy() + ROW_BYTES, chunk_bytes)
+
+
+def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where the sizes of its rows add up to about ``limit``. A larger row stays whole."""
+    _, starts, lengths = np.unique(offsets_of(sizes)[:-1] // limit, return_index=True, return_counts=True)
+    return map(batch.slice, starts, lengths)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
