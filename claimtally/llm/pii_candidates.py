@@ -66,6 +66,7 @@ LOOSE = (
     Generator("ip", r"(?<![0-9])[0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3}(?![0-9])", "has.digit"),
     Generator("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])", "has.digit and has.colon"),
     Generator("card", r"(?<![0-9])[0-9]{4}(?:[ .-]?[0-9]{4,6}){2}(?:[ .-]?[0-9]{4})?(?![0-9])", "has.digit"),
+    Generator("card", r"(?<![0-9])[0-9]{13,19}(?![0-9])", "has.digit"),
     Generator("phone", r"[+(]?(?<![0-9])[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![0-9])", "has.digit"),
     Generator("phone", r"(?:\+1 ?)?\(?(?<![0-9])[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", "has.digit"),
     Generator("ssn", r"(?<![0-9])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])", "has.digit"),

@@ -40,13 +40,14 @@ def covered_until(spans: str) -> str:
 
 
 def masked(text: str, spans: str) -> str:
-    """The text with ``[KIND]`` in place of each span. The spans are sorted by start and may overlap."""
+    """The text with ``[KIND]`` in place of each span. The spans are sorted by start; overlapping ones share a tag."""
 
     # In UTF-32 a code point is found at once. The byte order mark keeps one in the text from being read as such.
     def part(start: str, end: str) -> str:
         return f"decode(concat(X'0000FEFF', substring(wide, 4 * {start} + 1, 4 * ({end} - {start}))), 'UTF-32')"
 
-    piece = f"concat({part('covered[nth]', 'span.start')}, '[', upper(span.kind), ']')"
+    tagged = f"concat({part('covered[nth]', 'span.start')}, '[', upper(span.kind), ']')"
+    piece = f"if(span.start < covered[nth], '', {tagged})"
     tail = part("element_at(covered, -1)", "(length(wide) div 4)")
     rebuilt = let(
         f"concat(array_join(transform(hidden, (span, nth) -> {piece}), ''), {tail})",

@@ -64,10 +64,11 @@ def test_format_and_context_decide_on_loose_candidates(spark, model):
         "Call 555-0142 tonight": "Call [PHONE] tonight",
         "we met (202) 555-0187 there": "we met [PHONE] there",
         "jane [at] example [dot] org wrote": "[EMAIL] wrote",
-        "ask zoë.k@example.org now": "ask [EMAIL][EMAIL] now",
+        "ask zoë.k@example.org now": "ask [EMAIL] now",
         "SSN: 123456789.": "SSN: [SSN].",
         "seen at 192[.]0[.]2[.]17 and 2001:db8::8a2e:7334": "seen at [IP] and [IP]",
         "10.0.0.173 4111111111111111": "[IP] [CARD]",
+        "+1 (202) 555-0113 4111111111111111": "[PHONE] [CARD]",
     }
     harmless = [
         "Your order 5550142123 has shipped",
