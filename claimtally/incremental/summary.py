@@ -91,4 +91,5 @@ def affected_facts(stored: DataFrame, loaded: DataFrame, save: Save) -> DataFram
 
 def _cells_of(facts: DataFrame) -> DataFrame:
     members = member_facts(facts.where("member_months is not null"), rows="member_months")
-    return summary_cells(Facts.from_stored(members, facts.where("claim_lines is not null")))
+    claims = facts.where("claim_lines is not null").drop("payer_key", "plan_key")
+    return summary_cells(Facts.from_stored(members, claims))

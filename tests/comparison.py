@@ -7,18 +7,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from claimtally.sources.schemas import INPUT_TABLES
-
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def connect(data_dir: str | Path):
     """An in-memory DuckDB connection with a view of each input table."""
     connection = duckdb.connect()
-    for spec in INPUT_TABLES:
-        path = Path(data_dir, f"{spec.name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"create view {spec.name} as select * from read_parquet('{files}')")
+        connection.execute(f"create view {path.stem} as select * from read_parquet('{files}')")
     return connection
 
 
