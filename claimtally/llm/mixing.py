@@ -17,6 +17,8 @@ from claimtally.operators.joins import lookup, shuffle_tasks
 from claimtally.operators.ranking import with_preceding_total
 from claimtally.sources.workspace import Save, materialize, scratch_space
 
+WORD_COUNT = match_count(TEXT, WORD)
+
 _WORD_WITH_LEADING_SPACE = rf"\G[\x20\x09-\x0D]*+{WORD}"
 _RANGE = ("key_range", "source")
 
@@ -36,14 +38,15 @@ class Mixture:
     max_epochs: float = 1.0
     seed: int = 0
 
-    def plan(self, docs: DataFrame) -> DataFrame:
+    def plan(self, docs: DataFrame, size: str = WORD_COUNT) -> DataFrame:
         """One row per document with its ``size`` and the words ``taken`` from it, repeats counted.
 
         Also returns ``doc_id``, ``source``, ``text_hash``, ``source_size`` and the source's ``target``, which its
-        taken words match to the nearest word. Of a document without words, nothing is taken.
+        taken words match to the nearest word. Of a document without words, nothing is taken. To count in another
+        unit, such as tokens, pass SQL for a document's ``size``.
         """
         with scratch_space(docs.sparkSession) as save:
-            sized = save(self._sized(docs))
+            sized = save(self._sized(docs, size))
             ranges = save(sized.groupBy(*_RANGE).agg(*sums("size")))
             sources = self._with_targets(ranges.groupBy("source").agg(*named(source_size="sum(size)")), save)
             starts = ranges.selectExpr(*_RANGE, f"{_size_before('source', 'key_range')} as range_start")
@@ -76,11 +79,11 @@ class Mixture:
         texts = f"explode(if({taken} % {size} = 0, {whole}, array_append({whole}, {opening})))"
         return with_text(chosen.rows, texts).drop(chosen.column)
 
-    def _sized(self, docs: DataFrame) -> DataFrame:
+    def _sized(self, docs: DataFrame, size: str) -> DataFrame:
         """Sizes and random keys. The keys are uniform, so ranges of equal width hold about equally many."""
         range_width = 2**62 // shuffle_tasks(docs.sparkSession) + 1
         return (
-            docs.selectExpr("doc_id", "source", f"{TEXT_HASH} as text_hash", f"{match_count(TEXT, WORD)} as size")
+            docs.selectExpr("doc_id", "source", f"{TEXT_HASH} as text_hash", f"coalesce(bigint({size}), 0) as size")
             .selectExpr("*", f"shiftrightunsigned(xxhash64({self.seed}, doc_id, text_hash), 2) as random_key")
             .selectExpr("*", f"random_key div {range_width} as key_range")
         )

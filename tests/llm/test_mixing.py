@@ -52,6 +52,8 @@ def test_a_weight_table_with_many_epochs(spark):
     weights = spark.createDataFrame([("x", 1.0), (None, 3.0)], "source string, weight double")
     mixed = Mixture(weights, scale=1.2, max_epochs=10).mix(docs).select("text", "n_chars")
     assert sorted(rows_of(mixed)) == [("a b c", 5), ("e", 1), *[("e f", 3)] * 4]
+    in_characters = Mixture(weights, scale=4, max_epochs=20).plan(docs, size="n_chars")
+    assert dict(rows_of(in_characters.select("doc_id", "taken"))) == {1: 17, 2: 51, 3: 0}
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6], ids=["shuffled", "broadcast"])
