@@ -6,7 +6,7 @@ themselves. The others are merged from their bytes, lowest rank first, with a he
 
 from array import array
 from base64 import b64decode
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -23,6 +23,8 @@ from claimtally.llm.text_arrays import as_binary, chunks, cut_before_spaces, fro
 
 # The pattern that splits text into pre-tokens for the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# That pattern leaves a word of Latin-1 letters whole, which is much cheaper to test than to find.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 # Each worker remembers the merges of at most so many pre-tokens, of at most so many bytes each.
 REMEMBERED_MERGES = 500_000
@@ -55,8 +57,7 @@ class Vocabulary:
             pieces, piece_offsets = cut_before_spaces(texts)
         else:
             pieces, piece_offsets = texts.fill_null("").dictionary_encode(), np.arange(len(texts) + 1)
-        found = list(map(regex.compile(self._pattern).findall, pieces.dictionary.to_numpy(False)))
-        split = pa.array(found, pa.list_(pa.string()))
+        split = self._split(pieces.dictionary)
         pre_tokens = split.flatten().cast(pa.binary()).dictionary_encode()
 
         per_piece = _joined(self._resolve(pre_tokens.dictionary), pre_tokens.indices, split.offsets.to_numpy())
@@ -93,6 +94,16 @@ class Vocabulary:
                 heappush(heap, (rank, start, ends[end]))
         return [rank_of(pre_token[start : ends[start]]) for start in range(size) if ends[start] > 0]
 
+    def _split(self, pieces: pa.Array) -> pa.ListArray:
+        """The pre-tokens of each piece of text."""
+        is_plain = pc.and_(pc.match_substring_regex(pieces, _PLAIN_WORD), self._pattern == SPLIT_PATTERN)
+        others = np.flatnonzero(~is_plain.to_numpy(False))
+        found = list(map(regex.compile(self._pattern).findall, pieces.take(others).to_numpy(False)))
+        whole = pa.ListArray.from_arrays(np.arange(len(pieces) + 1), pieces)
+        picks = np.arange(len(pieces))
+        picks[others] = len(pieces) + np.arange(len(others))
+        return pa.concat_arrays([whole, pa.array(found, whole.type)]).take(picks)
+
     def _resolve(self, pre_tokens: pa.Array) -> pa.Array:
         """The ids of each pre-token, as the bytes of 32-bit integers."""
         positions = self._whole_tokens.find(pre_tokens)
@@ -110,21 +121,22 @@ class Vocabulary:
 
 
 class BytePairCodec:
-    """Encodes and decodes columns with a vocabulary, which is sent to each executor once."""
+    """Encodes documents and decodes ids with a vocabulary, which is sent to each executor once."""
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary):
         self._vocabulary = spark.sparkContext.broadcast(_WithCode(vocabulary))
 
-    def encode(self, text: Column | str) -> Column:
-        """The token ids of a text, as an array that is empty for a null or empty text."""
+    def tokenize(self, docs: DataFrame) -> DataFrame:
+        """One row per document: ``doc_id``, ``token_ids`` and ``n_tokens``. A null or empty text has no tokens."""
         vocabulary = self._vocabulary
 
-        @F.arrow_udf("array<int>")
-        def token_ids(texts: pa.Array) -> pa.Array:
-            parts = chunks([pa.record_batch({"text": texts})])
-            return pa.concat_arrays([vocabulary.value.encode(part["text"]) for part in parts])
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches):
+                yield pa.record_batch({"doc_id": chunk["doc_id"], "token_ids": vocabulary.value.encode(chunk["text"])})
 
-        return token_ids(text)
+        texts = docs.selectExpr("bigint(doc_id) as doc_id", "text")
+        encoded = texts.mapInArrow(encode, "doc_id long, token_ids array<int>")
+        return encoded.selectExpr("*", "bigint(size(token_ids)) as n_tokens")
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that an array of ids stands for. They are valid UTF-8 if the ids are those of a whole text."""
@@ -136,11 +148,6 @@ class BytePairCodec:
 
         return token_bytes(ids)
 
-    def tokenize(self, docs: DataFrame) -> DataFrame:
-        """One row per document: ``doc_id``, ``token_ids`` and ``n_tokens``."""
-        encoded = docs.select("doc_id", self.encode("text").alias("token_ids"))
-        return encoded.selectExpr("*", "bigint(size(token_ids)) as n_tokens")
-
 
 class _WithCode:
     """Unpickles to the wrapped object even where its class is not installed, which a plain broadcast requires."""
