@@ -27,7 +27,7 @@ from claimtally.llm.text_arrays import (
     offsets_of,
     split_words,
 )
-from claimtally.operators.joins import stack
+from claimtally.operators.joins import shuffle_tasks, stack
 from claimtally.sources.workspace import Save, save_and_measure, scratch_space
 
 # The most slices that a sender makes or a lane receives. Beyond that, lanes merge their keys and send them on.
@@ -105,13 +105,13 @@ class PackedCorpus:
         """Apply a function to each block and, for each of the ``totals``, the counts of its keys in their order."""
         kinds = len(totals)
 
-        def apply(row: pa.Table, answers: pa.Table) -> pa.Table:
-            answers = answers.sort_by("lane")
+        def apply(rows: pa.Table) -> pa.Table:
+            answers = rows.select(["kind", "lane", "small", "large"]).sort_by("lane")
             counts = [_read_counts(answers.filter(pc.equal(answers["kind"], kind))) for kind in range(kinds)]
-            return function(Block.unpack(row), counts)
+            return function(Block.unpack(rows.filter(rows["kind"].is_null())), counts)
 
-        answers = stack(*(table.selectExpr("*", f"{kind} as kind") for kind, table in enumerate(totals)))
-        return self.blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(apply, schema)
+        answers = (table.selectExpr("*", "sender as block", f"{kind} as kind") for kind, table in enumerate(totals))
+        return stack(self.blocks, *answers).repartitionByRange("block").groupBy("block").applyInArrow(apply, schema)
 
 
 @contextmanager
@@ -168,7 +168,10 @@ def _exchange(send: Callable[[int], DataFrame], senders: int, lanes: int, fan_ou
         return _answers(received, counts[positions], np.count_nonzero(counts))
 
     if bunches == 1:
-        return slices.groupBy("lane").applyInArrow(answer, _ANSWER)
+        # A task gets only a few lanes, so dealing them by hash would give some tasks several times their share.
+        tasks = min(shuffle_tasks(slices.sparkSession), lanes * split)
+        dealt = slices.selectExpr("*", f"int(lane % {tasks}) as task").repartitionById(tasks, "task")
+        return dealt.groupBy("task", "lane").applyInArrow(answer, _ANSWER)
 
     relays = save(slices.selectExpr("*", f"lane * {bunches} + pmod(xxhash64(sender), {bunches}) as relay"))
 
