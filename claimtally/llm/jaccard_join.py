@@ -23,7 +23,7 @@ from claimtally.operators.graphs import connected_components
 from claimtally.operators.joins import find_hot_keys, lookup, salted_lookup, sized_lookup, stack
 from claimtally.sources.workspace import Save, materialize, save_and_measure, scratch_space
 
-_MEMBER = f"struct(unshared, node, label, size, reach, {', '.join(PARITY_COLUMNS)})"
+_MEMBER = ("unshared", "node", "label", "size", "reach", *PARITY_COLUMNS)
 # Orders documents by id, those without one last.
 _RANK = "struct(doc_id is null as unnumbered, doc_id, text_hash, row_number)"
 
@@ -102,7 +102,14 @@ class JaccardJoin:
         nodes = save(firsts.selectExpr("*", "first.row_number as node"))
         linkable = sets.where("digest is not null").withColumnRenamed("row_number", "node")
         distinct_sets = sized_lookup(linkable, nodes.select("node", "copies"), ["node"], "inner")
-        return sets, nodes, save(postings(distinct_sets, self._exact_threshold, self.class_limits))
+        index = save(postings(distinct_sets, self._exact_threshold, self.class_limits))
+        return sets, nodes, save(self._with_possible_partner(index))
+
+    def _with_possible_partner(self, index: DataFrame) -> DataFrame:
+        """Leave out the postings that are alone in their bucket, or reach too little even for its smallest set."""
+        buckets = index.groupBy("signature").agg(*named(smallest="min(size)", members="count(*)"))
+        shared = salted_lookup(index, buckets.where("members > 1"), ["signature"], "inner")
+        return shared.where(self._is_enough("reach", "size + smallest")).select(*index.columns)
 
     def _with_leaders(self, docs: DataFrame, save: Save) -> DataFrame:
         """Each document with the ``leader`` of its group."""
@@ -121,8 +128,8 @@ class JaccardJoin:
         previous_pairs = float("inf")
         for step in count():
             members = sized_lookup(index, labels.select("node", "label"), ["node"], "inner")
-            # The first pivot is the member with the fewest shingles of its own, later ones are random.
-            open_buckets = _open_buckets(members, f"xxhash64(node, {step})" if step else "0")
+            # The first pivot is the member with the fewest rarer shingles, later ones are random.
+            open_buckets = _open_buckets(members, f"xxhash64(node, {step})" if step else "size - reach")
             buckets, sizes = save_and_measure(
                 open_buckets, save, postings="sum(members)", pairs="sum(double(outsiders) * members)"
             )
@@ -138,8 +145,8 @@ class JaccardJoin:
                 return labels
 
     def _pivot_pairs(self, members: DataFrame, buckets: DataFrame) -> DataFrame:
-        pivots = buckets.selectExpr("signature", "pivot as y")
-        everyone = members.selectExpr("signature", f"{_MEMBER} as x")
+        pivots = buckets.selectExpr("signature", *_as_side("y", "pivot."))
+        everyone = members.selectExpr("signature", *_as_side("x"))
         return self._candidates(salted_lookup(everyone, pivots, ["signature"], "inner"))
 
     def _tiled_pairs(self, members: DataFrame, buckets: DataFrame, save: Save) -> DataFrame:
@@ -154,22 +161,22 @@ class JaccardJoin:
 
         def side(name: str, own: str, other: str) -> list[str]:
             tiles = [f"pmod(hash(node), {own}s) as {own}", f"explode(sequence(0, {other}s - 1)) as {other}"]
-            return ["signature", "majority", f"{_MEMBER} as {name}", *tiles]
+            return ["signature", "majority", *_as_side(name), *tiles]
 
         outsiders = placed.where("label <> majority").selectExpr(*side("x", "tile_row", "tile_column"))
         everyone = placed.selectExpr(*side("y", "tile_column", "tile_row"))
-        paired = outsiders.join(everyone, ["signature", "tile_row", "tile_column", "majority"])
-        return self._candidates(paired.where("y.label = majority or x.node < y.node"))
+        paired = outsiders.join(everyone.hint("merge"), ["signature", "tile_row", "tile_column", "majority"])
+        return self._candidates(paired.where("y_label = majority or x_node < y_node"))
 
     def _candidates(self, paired: DataFrame) -> DataFrame:
         """The distinct pairs of members ``x`` and ``y`` that are apart and that no bound rules out.
 
         Two sets differ at least in their unshared shingles, and in one more for each parity bit that differs.
         """
-        odd_bins = " + ".join(f"bit_count(x.{column} ^ y.{column})" for column in PARITY_COLUMNS)
-        overlap = f"least(x.reach, y.reach, (x.size + y.size - x.unshared - y.unshared - ({odd_bins})) div 2)"
-        possible = paired.where(f"x.label <> y.label and {self._is_enough(overlap, 'x.size + y.size')}")
-        return possible.selectExpr("x.node as a", "y.node as b", "x.label as a_label", "y.label as b_label").distinct()
+        odd_bins = " + ".join(f"bit_count(x_{column} ^ y_{column})" for column in PARITY_COLUMNS)
+        overlap = f"least(x_reach, y_reach, (x_size + y_size - x_unshared - y_unshared - ({odd_bins})) div 2)"
+        possible = paired.where(f"x_label <> y_label and {self._is_enough(overlap, 'x_size + y_size')}")
+        return possible.selectExpr("x_node as a", "y_node as b", "x_label as a_label", "y_label as b_label").distinct()
 
     def _verified(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
         """The candidates that do link, with their ``similarity``."""
@@ -195,16 +202,19 @@ class JaccardJoin:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
 
+def _as_side(side: str, struct: str = "") -> list[str]:
+    return [f"{struct}{column} as {side}_{column}" for column in _MEMBER]
+
+
 def _open_buckets(members: DataFrame, pivot_order: str) -> DataFrame:
     """The buckets with several labels: their ``members``, ``majority`` label, ``outsiders`` to it and ``pivot``."""
-    per_label = members.groupBy("signature", "label").agg(
-        *named(members="count(*)", pivot=f"min(struct({pivot_order} as priority, {_MEMBER} as member))")
-    )
+    pivot = f"min(struct({pivot_order} as priority, {', '.join(_MEMBER)}))"
+    per_label = members.groupBy("signature", "label").agg(*named(members="count(*)", pivot=pivot))
     per_bucket = named(
         members="sum(members)",
         majority="max(struct(members, label)).label",
         outsiders="sum(members) - max(members)",
-        pivot="min(pivot).member",
+        pivot="min(pivot)",
     )
     return per_label.groupBy("signature").agg(*per_bucket).where("outsiders > 0")
 

@@ -17,8 +17,9 @@ from itertools import combinations
 from math import ceil
 from operator import xor
 
-# Shingles in up to 16 documents stand alone, those in up to 512 combine in twos, the others in threes.
-CLASS_LIMITS = (16, 512)
+# Shingles in up to 1,024 documents stand alone, those in up to 32,768 combine in twos, the others in threes. Ruling
+# out a thousand pairs by their bounds costs about as much as moving the extra signatures that would avoid them.
+CLASS_LIMITS = (1024, 32_768)
 
 
 def prefix_signatures(
