@@ -24,6 +24,7 @@ from claimtally.operators.joins import find_hot_keys, lookup, salted_lookup, siz
 from claimtally.sources.workspace import Save, materialize, save_and_measure, scratch_space
 
 _MEMBER = ("unshared", "node", "label", "size", "reach", *PARITY_COLUMNS)
+_IS_CROWDED = "outsiders > 16"
 # Orders documents by id, those without one last.
 _RANK = "struct(doc_id is null as unnumbered, doc_id, text_hash, row_number)"
 
@@ -76,8 +77,9 @@ class JaccardJoin:
         with scratch_space(docs.sparkSession) as save:
             sets, nodes, index = self._indexed(docs, save)
             members = index.selectExpr("*", "node as label")
-            tiled = self._tiled_pairs(members, save(_open_buckets(members, "0")), save)
-            links = save(self._verified(save(tiled), sets).select("a", "b", "similarity"))
+            placed = save(sized_lookup(members, save(_open_buckets(members, "0")), ["signature"], "inner"))
+            candidates = save(self._candidates(self._tiled_pairs(placed)))
+            links = save(self._verified(candidates, sets).select("a", "b", "similarity"))
 
             ends = nodes.selectExpr("node", "struct(first.doc_id as class_id, copies)")
             for side in "ab":
@@ -122,42 +124,39 @@ class JaccardJoin:
     def _connect(self, sets: DataFrame, labels: DataFrame, index: DataFrame, save: Save) -> DataFrame:
         """Give connected nodes the same ``label``.
 
-        While that pays, each bucket compares its members with one pivot only, which connects a group of near
-        copies at linear cost. The last pass compares all that are still apart, so no link is lost.
+        A bucket with few outsiders is compared in full and is then done. A crowded one compares its members with one
+        pivot only, which connects a family of near copies at linear cost, and goes on to the next pass. Once pivots
+        no longer halve the work, a last pass compares all that are still apart, so no link is lost.
         """
-        previous_pairs = float("inf")
+        members, previous_pairs = index.selectExpr("*", "node as label"), float("inf")
         for step in count():
-            members = sized_lookup(index, labels.select("node", "label"), ["node"], "inner")
             # The first pivot is the member with the fewest rarer shingles, later ones are random.
             open_buckets = _open_buckets(members, f"xxhash64(node, {step})" if step else "size - reach")
-            buckets, sizes = save_and_measure(
-                open_buckets, save, postings="sum(members)", pairs="sum(double(outsiders) * members)"
+            buckets, work = save_and_measure(
+                open_buckets, save, buckets="count(*)", pairs=f"sum(if({_IS_CROWDED}, double(outsiders) * members, 0))"
             )
-            if not sizes["postings"]:
+            if not work["buckets"]:
                 return labels
-            is_last = sizes["pairs"] <= 8 * sizes["postings"] or 2 * sizes["pairs"] > previous_pairs
-            candidates = self._tiled_pairs(members, buckets, save) if is_last else self._pivot_pairs(members, buckets)
+            is_last = not 0 < 2 * work["pairs"] <= previous_pairs
+            goes_on = F.expr("false" if is_last else _IS_CROWDED)
+            placed = save(sized_lookup(members, buckets, ["signature"], "inner"))
+            with_pivots = placed.where(goes_on).selectExpr(*_as_side("x"), *_as_side("y", "pivot."))
+            candidates = self._candidates(stack(with_pivots, self._tiled_pairs(placed.where(~goes_on))))
+
             links = self._verified(save(candidates), sets).select("a_label", "b_label")
             merges = connected_components(links, keep=save).toDF("label", "merged_label")
             merged = sized_lookup(labels, merges, ["label"]).withColumn("label", F.coalesce("merged_label", "label"))
-            labels, previous_pairs = save(merged.drop("merged_label")), sizes["pairs"]
+            labels, previous_pairs = save(merged.drop("merged_label")), work["pairs"]
             if is_last:
                 return labels
+            remaining = placed.where(goes_on).select(*index.columns)
+            members = sized_lookup(remaining, labels.select("node", "label"), ["node"], "inner")
 
-    def _pivot_pairs(self, members: DataFrame, buckets: DataFrame) -> DataFrame:
-        pivots = buckets.selectExpr("signature", *_as_side("y", "pivot."))
-        everyone = members.selectExpr("signature", *_as_side("x"))
-        return self._candidates(salted_lookup(everyone, pivots, ["signature"], "inner"))
-
-    def _tiled_pairs(self, members: DataFrame, buckets: DataFrame, save: Save) -> DataFrame:
+    def _tiled_pairs(self, placed: DataFrame) -> DataFrame:
         """Pair each bucket's outsiders with all its members, in tiles that go to different tasks."""
-        tilings = buckets.selectExpr(
-            "signature",
-            "majority",
-            f"ceil(outsiders / {self.tile_size}) as tile_rows",
-            f"ceil(members / {self.tile_size}) as tile_columns",
+        placed = placed.selectExpr(
+            "*", f"ceil(outsiders / {self.tile_size}) as tile_rows", f"ceil(members / {self.tile_size}) as tile_columns"
         )
-        placed = save(sized_lookup(members, tilings, ["signature"], "inner"))
 
         def side(name: str, own: str, other: str) -> list[str]:
             tiles = [f"pmod(hash(node), {own}s) as {own}", f"explode(sequence(0, {other}s - 1)) as {other}"]
@@ -166,7 +165,7 @@ class JaccardJoin:
         outsiders = placed.where("label <> majority").selectExpr(*side("x", "tile_row", "tile_column"))
         everyone = placed.selectExpr(*side("y", "tile_column", "tile_row"))
         paired = outsiders.join(everyone.hint("merge"), ["signature", "tile_row", "tile_column", "majority"])
-        return self._candidates(paired.where("y_label = majority or x_node < y_node"))
+        return paired.where("y_label = majority or x_node < y_node")
 
     def _candidates(self, paired: DataFrame) -> DataFrame:
         """The distinct pairs of members ``x`` and ``y`` that are apart and that no bound rules out.
@@ -216,7 +215,8 @@ def _open_buckets(members: DataFrame, pivot_order: str) -> DataFrame:
         outsiders="sum(members) - max(members)",
         pivot="min(pivot)",
     )
-    return per_label.groupBy("signature").agg(*per_bucket).where("outsiders > 0")
+    buckets = per_label.groupBy("signature").agg(*per_bucket).where("outsiders > 0")
+    return buckets.withColumn("pivot", F.expr(f"if({_IS_CROWDED}, pivot, null)"))
 
 
 def _per_document(sets: DataFrame, per_digest: DataFrame) -> DataFrame:
