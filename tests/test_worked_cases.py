@@ -1,4 +1,4 @@
-"""Cases worked out by hand, above all at the boundary of each rule. Each feed of one small warehouse is one case."""
+"""Cases worked out by hand, above all at the boundary of each rule. Each feed of a made-up warehouse is one case."""
 
 from datetime import date, timedelta
 from decimal import Decimal
