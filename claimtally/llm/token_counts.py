@@ -63,6 +63,9 @@ class TokenizerFile:
         tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if isinstance(tokenizer.model, tokenizers.models.BPE):
+            # The model's own word cache outlives it, and would pile up in a worker that runs one task after another.
+            tokenizer.model._resize_cache(0)
 
         def count(texts: list[str]) -> np.ndarray:
             parts = batched(texts, _TEXTS_PER_CALL)
