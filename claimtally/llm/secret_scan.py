@@ -4,17 +4,15 @@ Each rule's pattern is turned into a Boolean query on trigrams. The queries are
 and a pattern runs only on the documents that its query picks. A rule without mandatory trigrams runs on all.
 """
 
-import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 
 from claimtally.functions.expressions import literal, literals, named
 from claimtally.llm.documents import Annotated
 from claimtally.llm.spans import located_matches
-from claimtally.llm.text_sql import TEXT, record
+from claimtally.llm.text_sql import TEXT, let, record
 from claimtally.llm.trigram_query import ANY_TEXT, Query, trigram_query
 from claimtally.sources.workspace import materialize
 
@@ -64,8 +62,7 @@ def build_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> Dat
     A row holds a ``trigram``, a ``block`` of 64 consecutive ids and the ``bitmap`` of those that have the trigram,
     so a trigram that every document has is spread over as many keys as there are blocks.
     """
-    wanted = "..." if trigrams is None else _alternation(sorted(trigrams))
-    found = f"array_distinct(regexp_extract_all(lower({TEXT}), {literal(f'(?s)(?=({wanted}))')}, 1))"
+    found = let(_trigrams_in("lowered", trigrams), lowered=f"lower({TEXT})")
     postings = docs.selectExpr(
         f"shiftright({_INDEX_ID}, 6) as block",
         f"shiftleft(1L, int({_INDEX_ID} & 63)) as bit",
@@ -119,12 +116,9 @@ def _candidates(index: DataFrame, queries: dict[int, Query], trigrams: Collectio
     )
 
 
-def _alternation(strings: Sequence[str]) -> str:
-    """A pattern for sorted strings of one length, with common beginnings tested once."""
-    if strings == [""]:
-        return ""
-    branches = (
-        re.escape(first) + _alternation([string[1:] for string in group])
-        for first, group in groupby(strings, key=lambda string: string[0])
-    )
-    return "(?:" + "|".join(branches) + ")"
+def _trigrams_in(text: str, wanted: Collection[str] | None) -> str:
+    """SQL for the distinct trigrams of a text. For a few wanted ones, a byte search each beats cutting up the text."""
+    if wanted is None:
+        return f"array_distinct(regexp_extract_all({text}, '(?s)(?=(...))', 1))"
+    searches = [f"if(contains({text}, {trigram}), {trigram}, null)" for trigram in map(literal, sorted(wanted))]
+    return f"array_compact(array({', '.join([*searches, 'string(null)'])}))"

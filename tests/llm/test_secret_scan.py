@@ -71,6 +71,15 @@ def test_a_full_index_serves_new_rules_and_only_its_candidates_are_verified(spar
     assert kinds == {0: ["pin", "digits"], 1: ["digits"], 2: ["digits"]}
 
 
+def test_an_index_of_some_trigrams_is_that_part_of_the_full_one(spark):
+    docs = documents(spark, ["Token", "it's\\ 😀é\n", "to", "", None, "OKEN tok"], clashing=True)
+    wanted = {"tok", "ken", "t's", "s\\ ", "😀é\n", "zzz"}
+    expected = [row for row in rows_of(build_index(docs)) if row[0] in wanted]
+    assert len(expected) == 5
+    assert_same_rows(rows_of(build_index(docs, wanted)), expected)
+    assert build_index(docs, set()).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("pattern", "expected"),
     [
