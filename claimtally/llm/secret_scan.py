@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from claimtally.functions.expressions import literal, literals, named
-from claimtally.llm.documents import Annotated
+from claimtally.llm.documents import TEXT_HASH, Annotated
 from claimtally.llm.spans import located_matches
 from claimtally.llm.text_sql import TEXT, let, record
 from claimtally.llm.trigram_query import ANY_TEXT, Query, trigram_query
@@ -52,8 +52,8 @@ FORMAT_RULES = (
 )
 RULES = GENERIC_RULES + FORMAT_RULES
 
-# Rows that share an id share their place in the index, and rows without one take that of 0.
-_INDEX_ID = "coalesce(bigint(doc_id), 0)"
+# Rows that share an id share their place in the index. Rows without one are placed by their text, so they spread.
+_INDEX_ID = f"coalesce(bigint(doc_id), {TEXT_HASH})"
 
 
 def build_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> DataFrame:
@@ -76,6 +76,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
 
     Spans are sorted by start and then by rule; those of different rules may overlap. ``index`` is a stored
     :func:`build_index` of the same documents. Without one, just the trigrams that the rules ask for are indexed.
+    A null or empty text has no spans, a repeated row is reported each time, and an empty table gives no rows.
     """
     queries = {number: trigram_query(rule.pattern) for number, rule in enumerate(rules)}
     queries = {number: query for number, query in queries.items() if query != ANY_TEXT}

@@ -80,6 +80,13 @@ def test_an_index_of_some_trigrams_is_that_part_of_the_full_one(spark):
     assert build_index(docs, set()).isEmpty()
 
 
+def test_rows_without_an_id_share_no_key_of_the_index(spark, monkeypatch):
+    monkeypatch.setattr("claimtally.operators.joins.BROADCAST_BYTES", 0)
+    docs = documents(spark, [(None, f"token=madeup{nth}", "code") for nth in range(50)])
+    assert build_index(docs, {"tok"}).count() == 50
+    assert rows_of(find_secrets(docs).select("doc_id", "spans.kind")) == [(None, ["assign"])] * 50
+
+
 @pytest.mark.parametrize(
     ("pattern", "expected"),
     [
