@@ -48,15 +48,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> str:
-    """SQL for the number of tasks over which a row's key should be spread; ``NO_HOT_KEYS`` if that is always one.
+    """SQL for the number of tasks over which a row's key should be spread; ``NO_HOT_KEYS`` if that is always one."""
+    # What a single task reads, a single task can join.
+    return sample_hot_keys(rows, key) if rows.selectExpr(*key).rdd.getNumPartitions() > 1 else NO_HOT_KEYS
+
+
+def sample_hot_keys(rows: DataFrame, key: Sequence[str]) -> str:
+    """Like :func:`find_hot_keys`, however few tasks read the rows.
 
     A key is hot if it has half as many rows as one task of a shuffle should take. There are thus at most twice as
     many hot keys as tasks, and only their hashes are collected.
     """
     key_hash = f"xxhash64({', '.join(key)})"
     hashes = rows.selectExpr(f"{key_hash} as key_hash")
-    # What a single task reads, a single task can join.
-    if hashes.rdd.getNumPartitions() <= 1 or (total := hashes.count()) <= SMALLEST_HOT_KEY:
+    if (total := hashes.count()) <= SMALLEST_HOT_KEY:
         return NO_HOT_KEYS
     rows_per_task = total / shuffle_tasks(rows.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_PER_TASK / rows_per_task)
