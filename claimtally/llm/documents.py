@@ -4,15 +4,17 @@ Operators decide on narrow rows and leave the texts where they lie. A row is fou
 the hash of its text, so ids need be neither present nor unique.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimtally.operators.joins import fits_broadcast
+from claimtally.llm.text_sql import let
+from claimtally.operators.joins import NO_HOT_KEYS, fits_broadcast, sample_hot_keys
 
 TEXT_HASH = "xxhash64(text)"
+ROW_KEY = {"doc_id": "doc_id", "text_hash": TEXT_HASH}
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,16 +31,24 @@ class Annotated:
     notes: DataFrame
 
     @classmethod
-    def join(cls, docs: DataFrame, notes: DataFrame, on: Sequence[str], how: str = "left") -> "Annotated":
-        """Join a written table with at most one row per key; the key ``text_hash`` stands for ``TEXT_HASH``.
+    def join(cls, docs: DataFrame, notes: DataFrame, on: Mapping[str, str], how: str = "left") -> "Annotated":
+        """Join a written table with at most one row per key; ``on`` maps its key columns to SQL over the documents.
 
-        Notes that fit are broadcast. Otherwise the texts are shuffled once, but never sorted.
+        Notes that fit are broadcast. Otherwise the texts are shuffled once, but never sorted, and documents that
+        share a key in great numbers are spread over tasks.
         """
-        column = "_" * max(map(len, docs.columns)) + "notes"
-        strategy = "broadcast" if fits_broadcast(notes) else "shuffle_hash"
-        packed = notes.selectExpr(f"struct(*) as {column}").hint(strategy)
-        same_key = " and ".join(f"{TEXT_HASH if key == 'text_hash' else key} <=> {column}.{key}" for key in on)
-        return cls(docs.join(packed, F.expr(same_key), how), column, notes)
+        column, salt = ("_" * max(map(len, docs.columns)) + name for name in ("notes", "salt"))
+        packed = notes.selectExpr(f"struct(*) as {column}")
+        same_key = F.expr(" and ".join(f"{value} <=> {column}.{key}" for key, value in on.items()))
+        if fits_broadcast(notes):
+            return cls(docs.join(F.broadcast(packed), same_key, how), column, notes)
+
+        if (spread := _spread(docs, on)) != NO_HOT_KEYS:
+            tasks = let(spread, key=_key_hash(f"{column}.{key}" for key in on))
+            packed = packed.selectExpr("*", f"explode(sequence(0, {tasks} - 1)) as {salt}")
+            docs = docs.selectExpr("*", f"spark_partition_id() % {let(spread, key=_key_hash(on.values()))} as {salt}")
+            same_key &= docs[salt] == packed[salt]
+        return cls(docs.join(packed.hint("shuffle_hash"), same_key, how).drop(salt), column, notes)
 
     def field(self, name: str) -> str:
         """SQL for one column of the notes."""
@@ -51,3 +61,15 @@ class Annotated:
         is_repeated = F.expr(f"coalesce({self.field('copies')} > 1, false)")
         once = self.rows.where(is_repeated).dropDuplicates([self.column])
         return replace(self, rows=self.rows.where(~is_repeated).union(once))
+
+
+def _spread(docs: DataFrame, on: Mapping[str, str]) -> str:
+    """SQL for the number of tasks that a ``key`` needs. Only a hot id makes a hot key, so the texts are rarely read."""
+    if sample_hot_keys(docs, ["doc_id"]) == NO_HOT_KEYS:
+        return NO_HOT_KEYS
+    return sample_hot_keys(docs.selectExpr(f"{_key_hash(on.values())} as key"), ["key"])
+
+
+def _key_hash(values: Iterable[str]) -> str:
+    """Hashed as text, so that an integer and a long of the same value agree."""
+    return f"xxhash64({', '.join(f'string({value})' for value in values)})"

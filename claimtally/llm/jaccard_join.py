@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.functions.expressions import named
-from claimtally.llm.documents import Annotated
+from claimtally.llm.documents import ROW_KEY, Annotated
 from claimtally.llm.prefix_signatures import CLASS_LIMITS
 from claimtally.llm.shingle_sets import PARITY_COLUMNS, postings, shingle_sets
 from claimtally.operators.graphs import connected_components
@@ -69,7 +69,7 @@ class JaccardJoin:
             linked = self._with_leaders(docs, save).where("digest is not null").groupBy("doc_id", "text_hash")
             fates = linked.agg(*named(stays="bool_or(row_number = leader.row_number)", copies="count(*)"))
             exceptions = materialize(fates.where("not stays or copies > 1"))
-        noted = Annotated.join(docs, exceptions, ["doc_id", "text_hash"]).without_repeats()
+        noted = Annotated.join(docs, exceptions, ROW_KEY).without_repeats()
         return noted.rows.where(f"{noted.field('stays')} is not false").drop(noted.column)
 
     def pairs(self, docs: DataFrame) -> SimilarPairs:

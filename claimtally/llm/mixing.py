@@ -6,18 +6,21 @@ document, so reruns agree. A null source is a source like any other, and there m
 """
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.functions.expressions import literal, literals, named, sums
-from claimtally.llm.documents import TEXT_HASH, Annotated
-from claimtally.llm.text_sql import TEXT, WORD, match_count, matches, with_text
+from claimtally.llm.documents import ROW_KEY, TEXT_HASH, Annotated
+from claimtally.llm.text_sql import TEXT, WORD, match_count, matches, record, with_text
 from claimtally.operators.joins import lookup, shuffle_tasks
 from claimtally.operators.ranking import with_preceding_total
 from claimtally.sources.workspace import Save, materialize, scratch_space
 
 WORD_COUNT = match_count(TEXT, WORD)
+# The most copies of a text that are made from one row.
+FAN_OUT = 32
 
 _WORD_WITH_LEADING_SPACE = rf"\G[\x20\x09-\x0D]*+{WORD}"
 _RANGE = ("key_range", "source")
@@ -72,12 +75,12 @@ class Mixture:
         """
         plan = self.plan(docs).where("taken > 0").groupBy("doc_id", "source", "text_hash")
         takes = materialize(plan.agg(*named(size="max(size)", taken="sum(taken)", copies="count(*)")))
-        chosen = Annotated.join(docs, takes, ["doc_id", "source", "text_hash"], "inner").without_repeats()
+        chosen = Annotated.join(docs, takes, {**ROW_KEY, "source": "source"}, "inner").without_repeats()
         size, taken = chosen.field("size"), chosen.field("taken")
         opening = f"array_join(slice({matches('text', _WORD_WITH_LEADING_SPACE)}, 1, {taken} % {size}), '')"
         whole = f"array_repeat(text, int({taken} div {size}))"
         texts = f"explode(if({taken} % {size} = 0, {whole}, array_append({whole}, {opening})))"
-        return with_text(chosen.rows, texts).drop(chosen.column)
+        return with_text(_in_portions(chosen), texts).drop(chosen.column)
 
     def _sized(self, docs: DataFrame, size: str) -> DataFrame:
         """Sizes and random keys. The keys are uniform, so ranges of equal width hold about equally many."""
@@ -113,5 +116,22 @@ class Mixture:
         return ranked.selectExpr(*sources.columns, weight)
 
 
+def _in_portions(chosen: Annotated) -> DataFrame:
+    """The chosen rows, with a text that is taken very often split over ever more rows and tasks."""
+    (repeats,) = chosen.notes.selectExpr("coalesce(max(taken div size), 0)").first()
+    if repeats <= FAN_OUT:
+        return chosen.rows
+    size, taken = chosen.field("size"), chosen.field("taken")
+    rows = chosen.rows.withColumn(chosen.column, F.expr(record(size=size, taken=taken)))
+    is_large = F.expr(f"{taken} div {size} > {FAN_OUT}")
+    large = rows.where(is_large)
+    while repeats > FAN_OUT:
+        repeats = ceil(repeats / FAN_OUT)
+        portion = record(size=size, taken=f"least({size} * {repeats}, {taken} - before)")
+        portions = f"explode(transform(sequence(0, {taken} - 1, {size} * {repeats}), before -> {portion}))"
+        large = large.withColumn(chosen.column, F.expr(portions)).repartition(shuffle_tasks(rows.sparkSession))
+    return rows.where(~is_large).union(large)
+
+
 def _size_before(group: str, order: str) -> str:
     return f"sum(size) over (partition by {group} order by {order} rows unbounded preceding) - size"

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from claimtally.functions.expressions import literal, literals, named
 from claimtally.llm.documents import TEXT_HASH, Annotated
-from claimtally.llm.spans import located_matches
-from claimtally.llm.text_sql import TEXT, let, record
+from claimtally.llm.spans import located_matches, masked
+from claimtally.llm.text_sql import TEXT, let, record, with_text
 from claimtally.llm.trigram_query import ANY_TEXT, Query, trigram_query
 from claimtally.sources.workspace import materialize
 
@@ -78,23 +78,37 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
     :func:`build_index` of the same documents. Without one, just the trigrams that the rules ask for are indexed.
     A null or empty text has no spans, a repeated row is reported each time, and an empty table gives no rows.
     """
+    rows, spans = _scan(docs, rules, index)
+    return rows.selectExpr("doc_id", f"{spans} as spans")
+
+
+def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None) -> DataFrame:
+    """The documents with a tag such as ``[JWT]`` in place of each span that :func:`find_secrets` reports.
+
+    Overlapping spans share the tag of the first. A null text stays null.
+    """
+    rows, spans = _scan(docs, rules, index)
+    return with_text(rows, masked("text", spans)).drop(*rows.columns[len(docs.columns) :])
+
+
+def _scan(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | None) -> tuple[DataFrame, str]:
+    """The documents, followed by what the index says of them, and SQL for the spans of such a row."""
     queries = {number: trigram_query(rule.pattern) for number, rule in enumerate(rules)}
     queries = {number: query for number, query in queries.items() if query != ANY_TEXT}
-    texts = docs.selectExpr("doc_id", f"{TEXT} as text", f"{_INDEX_ID} as index_id")
     if queries:
         trigrams = set().union(*(query.trigrams() for query in queries.values()))
         index = build_index(docs, trigrams) if index is None else index
-        picked = Annotated.join(texts, materialize(_candidates(index, queries, trigrams)), ["index_id"])
-        texts = picked.rows.selectExpr("doc_id", "text", f"{picked.field('picked_by')} as picked_by")
+        picked = Annotated.join(docs, materialize(_candidates(index, queries, trigrams)), {"index_id": _INDEX_ID})
+        docs = picked.rows
 
     def verified(number: int, rule: SecretRule) -> str:
-        is_candidate = f"array_contains(picked_by, {number})" if number in queries else "true"
-        found = located_matches("text", rule.pattern, is_candidate)
+        is_candidate = f"array_contains({picked.field('picked_by')}, {number})" if number in queries else "true"
+        found = located_matches(TEXT, rule.pattern, is_candidate)
         span = record(start="span.start", rule=str(number), end="span.end", kind=literal(rule.kind))
         return f"transform(filter({found}, span -> span.value rlike {literal(rule.confirm)}), span -> {span})"
 
     spans = ", ".join(verified(number, rule) for number, rule in enumerate(rules))
-    return texts.selectExpr("doc_id", f"sort_array(concat({spans})) as spans")
+    return docs, f"sort_array(concat({spans}))"
 
 
 def _candidates(index: DataFrame, queries: dict[int, Query], trigrams: Collection[str]) -> DataFrame:

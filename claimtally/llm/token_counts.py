@@ -19,7 +19,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 
 from claimtally.functions.expressions import named
-from claimtally.llm.documents import TEXT_HASH, Annotated
+from claimtally.llm.documents import ROW_KEY, TEXT_HASH, Annotated
 from claimtally.llm.text_arrays import chunks, cut_before_spaces, list_sums
 from claimtally.llm.text_sql import TEXT
 from claimtally.operators.joins import salted_lookup
@@ -106,7 +106,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str | None = N
         )
         if Folder(spark, cache_root).names(version_folder):
             misses = misses.join(spark.read.schema(_CACHE).parquet(location), "digest", "left_anti")
-        missing = Annotated.join(texts, save(misses), ["doc_id", "text_hash"], "inner").without_repeats()
+        missing = Annotated.join(texts, save(misses), ROW_KEY, "inner").without_repeats()
         encoded = missing.rows.selectExpr(missing.field("digest"), "text").mapInArrow(encode, _CACHE)
         encoded.write.mode("append").parquet(location)
 

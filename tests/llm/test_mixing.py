@@ -56,6 +56,17 @@ def test_a_weight_table_with_many_epochs(spark):
     assert dict(rows_of(in_characters.select("doc_id", "taken"))) == {1: 17, 2: 51, 3: 0}
 
 
+def test_the_copies_of_a_much_repeated_row_are_made_in_many_tasks(spark):
+    docs = documents(spark, [(1, "a b c", "x")] * 2001 + [(2, "d e f", "y")], clashing=True)
+    mixed = Mixture(scale=1.5, max_epochs=2).mix(docs.selectExpr("*", "map('k', 1) as before"))
+    rows = rows_of(mixed.selectExpr("text", "spark_partition_id()"))
+    assert Counter(text for text, _ in rows) == {"a b c": 3001, "d e f": 2}
+    assert max(Counter(task for _, task in rows).values()) < 3001 / 3
+
+    cut_short = Mixture(scale=0.5).mix(docs.where("source = 'x'"))
+    assert dict(rows_of(cut_short.groupBy("text").count())) == {"a b c": 1000, "a b": 1}
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6], ids=["shuffled", "broadcast"])
 def test_the_mix_of_odd_rows_holds_each_budget(spark, odd_dir, monkeypatch, broadcast_bytes):
     monkeypatch.setattr("claimtally.operators.joins.BROADCAST_BYTES", broadcast_bytes)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from claimtally.llm import jobs
-from claimtally.llm.secret_scan import FORMAT_RULES, RULES, SecretRule, build_index, find_secrets
+from claimtally.llm.secret_scan import FORMAT_RULES, RULES, SecretRule, build_index, find_secrets, redact_secrets
 from claimtally.llm.trigram_query import ANY_TEXT, trigram_query
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents
@@ -71,6 +71,20 @@ def test_a_full_index_serves_new_rules_and_only_its_candidates_are_verified(spar
     assert kinds == {0: ["pin", "digits"], 1: ["digits"], 2: ["digits"]}
 
 
+def test_redaction_hides_the_secrets_and_leaves_all_else(spark):
+    hidden = {
+        f"😀 use {MADE_UP['github']} or token = madeup now": "😀 use [GITHUB] or [ASSIGN] now",
+        "secret=" + "0123456789ab" * 3: "[ASSIGN]",
+    }
+    docs, expected = (
+        documents(spark, [*ODD_ROWS, *((None, text, "code") for text in texts)], clashing=True)
+        for texts in (hidden, hidden.values())
+    )
+    assert_same_rows(rows_of(redact_secrets(docs)), rows_of(expected))
+    unindexed = redact_secrets(documents(spark, ["pin 1234"]), [SecretRule("digits", "[0-9]{4}")])
+    assert rows_of(unindexed) == rows_of(documents(spark, ["pin [DIGITS]"]))
+
+
 def test_an_index_of_some_trigrams_is_that_part_of_the_full_one(spark):
     docs = documents(spark, ["Token", "it's\\ 😀é\n", "to", "", None, "OKEN tok"], clashing=True)
     wanted = {"tok", "ken", "t's", "s\\ ", "😀é\n", "zzz"}
