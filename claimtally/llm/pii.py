@@ -3,9 +3,10 @@
 A fitted model is a SQL expression, so documents are searched and redacted in one projection without a shuffle.
 """
 
+import json
 import re
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import lru_cache
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -53,6 +54,15 @@ class PiiModel:
             score = _ensemble_sql(GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.5, seed=1).fit(training))
             return cls(score, _calibrated_thresholds(labelled.where("held_out"), score, min_probability))
 
+    def to_json(self) -> str:
+        """The model as text, so that later deliveries can be redacted by the same decisions."""
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> "PiiModel":
+        """The inverse of :meth:`to_json`. The text holds SQL that will be run, so take it from a place you trust."""
+        return cls(**json.loads(text))
+
     def find(self, docs: DataFrame) -> DataFrame:
         """One row per document: ``doc_id`` and ``spans`` of ``start``, ``end``, ``kind`` and ``is_standard``.
 

@@ -3,8 +3,9 @@
 The scorer sees only the text, so it also judges documents on which the labellers abstain or err.
 """
 
+import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,17 @@ class QualityClassifier:
             scorer = regression.fit(examples.coalesce(training_documents // _EXAMPLES_PER_TASK + 1))
         return cls(label_model, scorer.coefficients.toArray(), scorer.intercept)
 
+    def to_json(self) -> str:
+        """The classifier as text, so that later deliveries can be scored on the same scale."""
+        return json.dumps(asdict(self), default=np.ndarray.tolist)
+
+    @classmethod
+    def from_json(cls, text: str) -> "QualityClassifier":
+        """The inverse of :meth:`to_json`."""
+        fields = json.loads(text)
+        label_model = LabelModel(**{name: np.array(values) for name, values in fields["label_model"].items()})
+        return cls(label_model, np.array(fields["weights"]), fields["intercept"])
+
     def score(self, docs: DataFrame, keep_from: float = 0.5) -> DataFrame:
         """One row per document: ``doc_id``, ``score`` (the probability that it is good) and ``kept``.
 

@@ -109,3 +109,7 @@ def test_odd_rows_are_left_alone_in_one_projection(spark, model, odd_dir):
 def test_a_model_without_examples_redacts_only_well_formed_values(spark):
     untrained = pii.PiiModel.fit(made_up_examples(spark, 0))
     assert redacted(untrained, spark, ["Call 555-0142 or 1.2.3.4"]) == ["Call 555-0142 or [IP]"]
+
+
+def test_a_stored_model_is_the_same_model(model):
+    assert model.thresholds and pii.PiiModel.from_json(model.to_json()) == model

@@ -38,3 +38,11 @@ def test_odd_rows_get_a_probability_and_texts_without_words_get_zero(spark, odd_
     assert all(0 <= score <= 1 and kept == (score >= 0.5) for _, score, kept in scores)
     assert [score for doc_id, score, _ in scores if doc_id in (0, 1, 2)] == [0, 0, 0]
     assert all(kept for doc_id, _, kept in scores if doc_id in range(20, 43))
+
+
+def test_a_stored_classifier_gives_the_same_scores(spark, odd_dir):
+    docs = read_documents(spark, odd_dir)
+    classifier = QualityClassifier.fit(docs, training_documents=100)
+    stored = QualityClassifier.from_json(classifier.to_json())
+    assert stored.label_model.accuracies.tolist() == classifier.label_model.accuracies.tolist()
+    assert rows_of(stored.score(docs)) == rows_of(classifier.score(docs))
