@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from claimtally.llm import pii
 from claimtally.llm.bpe import BytePairCodec, Vocabulary
 from claimtally.llm.documents import read_documents
+from claimtally.llm.fingerprints import MinHash
 from claimtally.llm.jaccard_join import JaccardJoin
 from claimtally.llm.language_model import InterpolatedModel
 from claimtally.llm.mixing import Mixture
@@ -103,6 +104,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(shingle_words=4, threshold=0.85).groups(read_documents(spark, data_dir))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fingerprint of 128 bytes for each document, from which its similarity to any other can be estimated."""
+    return MinHash().fingerprints(read_documents(spark, data_dir))
+
+
 def _span_report(found: DataFrame, is_basic: str, basic_kinds: Sequence[str]) -> DataFrame:
     return found.selectExpr("*", f"filter(spans, span -> {is_basic}) as basic").selectExpr(
         "doc_id",

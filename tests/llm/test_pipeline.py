@@ -35,6 +35,7 @@ def test_every_decision_shows_in_the_tokens(spark, tmp_path):
         jobs.token_round_trip,
         jobs.secret_report,
         jobs.near_duplicate_groups,
+        jobs.document_fingerprints,
         corpus_pipeline.run,
     ],
 )
