@@ -5,14 +5,18 @@ return the columns that they were given. A null text is rejected by the first st
 other, repeated rows leave one copy, and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtally.llm import pii
-from claimtally.llm.documents import read_documents
+from claimtally.llm.cli import add_folders
 from claimtally.llm.jaccard_join import JaccardJoin
 from claimtally.llm.jobs import TRAINING_MIX, byte_pair_codec
 from claimtally.llm.quality_rules import QualityRules
-from claimtally.sources.workspace import materialize, scratch_space
+from claimtally.llm.stages import run_stages, store_stages
+from claimtally.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +58,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each stage is written to the shared folder and read back by the next. Only the last one's table is kept.
     """
-    docs = read_documents(spark, sf_dir)
-    *earlier, (_, last) = STAGES
-    with scratch_space(spark) as save:
-        for _, stage in earlier:
-            docs = save(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+    return run_stages(spark, STAGES, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Store every stage under an output folder, going on where an earlier run stopped, and print what each holds."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    add_folders(parser)
+    folders = parser.parse_args(argv)
+    for name, table in store_stages(build_session(), STAGES, folders.input, folders.output):
+        print(f"{name:20} {table.read().count():12} rows in", *table.paths())
+
+
+if __name__ == "__main__":
+    main()
