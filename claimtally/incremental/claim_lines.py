@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimtally.functions.dates import month_of, quarter_label
 from claimtally.functions.expressions import named
-from claimtally.operators.groups import all_present
-from claimtally.operators.joins import sized_lookup, stack
+from claimtally.operators.groups import CLAIM, all_present
+from claimtally.operators.joins import has_hot_key, sized_lookup, stack
 from claimtally.sources.stored_table import LoadId, StoredTable
 from claimtally.sources.workspace import scratch_space
 
@@ -22,7 +22,8 @@ class ClaimLineStore:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._lines = StoredTable(spark, f"{location}/lines", quarter_label(month_of("ingest_datetime")))
+        quarter = quarter_label(month_of("ingest_datetime"))
+        self._lines = StoredTable(spark, f"{location}/lines", quarter, rebalance=False)
         self._quarantine = StoredTable(spark, f"{location}/quarantine")
 
     def apply(self, load_id: LoadId, medical: DataFrame) -> None:
@@ -42,9 +43,7 @@ class ClaimLineStore:
             # Only the key columns of the table are searched, and only files with an earlier version are rewritten.
             holders = sized_lookup(self._lines.with_files(), keys, _KEY, "left_semi").select("file").distinct()
             files = [row.file for row in holders.collect()]
-            stored = self._lines.read_files(files)
-            updated = _latest(stack(loaded, stored.join(keys, _KEY, "left_semi")))
-            self._lines.replace(stack(updated, stored.join(keys, _KEY, "left_anti")), (), load_id, files)
+            self._lines.replace(_latest(stack(loaded, self._lines.read_files(files))), (), load_id, files)
 
     def read(self) -> DataFrame:
         """The current lines with all their columns."""
@@ -56,6 +55,16 @@ class ClaimLineStore:
 
 
 def _latest(versions: DataFrame) -> DataFrame:
+    """One row per line, for a single shuffle of the wide rows.
+
+    The lines of a claim travel together and unsorted, so they compress well and do not spill on the way. Only the
+    rows of outsized claims are merged before the shuffle, and spread by line.
+    """
+    is_hot = has_hot_key(versions, CLAIM)
+    return stack(_merged(versions.where(f"not {is_hot}").repartition(*CLAIM)), _merged(versions.where(is_hot)))
+
+
+def _merged(versions: DataFrame) -> DataFrame:
     """An aggregate rather than a window, so that the copies of a line shrink to one per task before the shuffle."""
     others = [f"`{column}`" for column in versions.columns if column not in (*_KEY, *_PRECEDENCE, *_HISTORY)]
     latest = f"max(struct({', '.join([*_PRECEDENCE, *others])}))"

@@ -8,14 +8,17 @@ Naive Bayes is too sure of itself, so its confidence is measured in a *trial*: s
 disguised as home-grown ones, left out of a second model, and mapped in the same way.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from claimtally.functions.codes import with_leading_zeros, without_formatting
 from claimtally.functions.expressions import literals, named, sums
 from claimtally.functions.fields import INSTITUTIONAL, MEDICAL_FIELDS, PROFESSIONAL
+from claimtally.models.candidate_scores import leading_scores
 from claimtally.operators.code_lookup import CODE, coded_lines, field_codes
 from claimtally.operators.groups import CLAIM
-from claimtally.operators.joins import lookup, sized_lookup, stack
+from claimtally.operators.joins import has_hot_key, lookup, sized_lookup, stack
 from claimtally.operators.ranking import top_rows
 from claimtally.sources.workspace import Save, materialize, scratch_space
 
@@ -60,11 +63,17 @@ LINE_VARIANCE = 0.25
 # The trial disguises at most so many samples per system. A sample is a quarter, a sixteenth, a sixty-fourth or less
 # of one code's claims.
 TRIAL_SAMPLES = 1000
+# A line gives some fifteen pairs of code and clue, so a task takes fewer lines than their bytes would suggest.
+LINES_PER_TASK = 200_000
 
 _MODEL = ("code_system", "is_trial")
 _MODEL_CODE = ("code", *_MODEL)
 _CLUE = ("clue", "kind", *_MODEL)
 _TOTALS = ("claims", "lines", "charges", "total", "squares")
+# While there is a row per claim, systems and kinds of clue go by their position in these.
+_SYSTEMS = tuple(SYSTEM_CLUES)
+_KINDS = ("price", *CLUE_COLUMNS)
+_FIELDS = tuple(field for field in MEDICAL_FIELDS if field.system != "provider")
 
 
 def map_local_codes(medical: DataFrame, code_sets: DataFrame) -> DataFrame:
@@ -78,9 +87,9 @@ def map_local_codes(medical: DataFrame, code_sets: DataFrame) -> DataFrame:
         evidence = save(_with_trial(save(_evidence(medical, code_sets, save))))
         profiles = save(_code_profiles(evidence))
         clues = evidence.where("kind <> 'price'")
-        typical = save(_typical_clues(clues.where("is_listed"), save))
+        weights, backgrounds = _typical_clues(clues.where("is_listed"), profiles.where("is_listed"), save)
         local = profiles.where("not is_listed")
-        scores = _scores(clues.where("not is_listed"), local, typical, save(_candidates(profiles, typical)))
+        scores = _scores(clues.where("not is_listed"), local, weights, save(_candidates(profiles, backgrounds)), save)
         return materialize(_calibrated(save(lookup(local, _best_two(scores), _MODEL_CODE))))
 
 
@@ -90,47 +99,69 @@ def _evidence(medical: DataFrame, code_sets: DataFrame, save: Save) -> DataFrame
     columns = sorted({column for kind in CLUE_COLUMNS.values() for column in kind})
     tidied = {f"{column}_clue": f"trim(leading '0' from {without_formatting(column)})" for column in columns}
     per_line = {"claim": f"xxhash64({', '.join(CLAIM)})", "charge": "ln(charge_amount)", "setting": setting, **tidied}
-
-    def clues_of(system: str) -> str:
-        clues = [("price", "setting"), *((k, f"{c}_clue") for k in SYSTEM_CLUES[system] for c in CLUE_COLUMNS[k])]
-        return "array(" + ", ".join(f"struct('{kind}' as kind, {clue} as clue)" for kind, clue in clues) + ")"
-
-    cases = " ".join(f"when '{system}' then {clues_of(system)}" for system in SYSTEM_CLUES)
-    charge = f"if(kind = 'price' and code_system = '{PRICED_SYSTEM}', charge, null)"
-    fields = [field for field in MEDICAL_FIELDS if field.system != "provider"]
-    per_claim = named(
-        lines="count(*)", charges=f"count({charge})", total=f"sum({charge})", squares=f"sum({charge} * charge)"
-    )
-    codes = field_codes(coded_lines(medical).select("*", *named(**per_line)), list(per_line), fields)
+    coded = coded_lines(medical).select("*", *named(**per_line))
+    lines = coded.select(*per_line, *(field.name for field in _FIELDS), "drg_code_type", "applicable_fields")
+    usable = save(_usable_codes(_codes(lines, ()), code_sets))
+    home_grown = sized_lookup(_codes(lines, ["claim"]), usable.where("not is_listed"), CODE, "inner")
+    mixed = save(home_grown.groupBy("claim").agg(*named(mixed_systems="bit_or(shiftleft(1, system))")))
+
+    # With each claim in one task, lines are shuffled and not their many clues. Outsized claims stay spread out.
+    is_hot = has_hot_key(lines, ["claim"])
+    tasks = max(medical.count() // LINES_PER_TASK, medical.sparkSession.sparkContext.defaultParallelism)
+    gathered = lines.where(f"not {is_hot}").repartition(tasks, "claim").join(mixed.hint("merge"), "claim", "left")
+    outsized = lines.where(is_hot).join(mixed.where(is_hot).hint("broadcast"), "claim", "left")
+    carry, keys = [*per_line, "mixed_systems"], _codes(lines, ())
+    marked = (sized_lookup(_codes(part, carry), usable, CODE, "inner", keys) for part in (gathered, outsized))
+    names = named(code_system=f"array({literals(_SYSTEMS)})[system]", kind=f"array({literals(_KINDS)})[kind]")
     return (
-        _usable_codes(codes.where("code <> '' and code_system is not null"), code_sets, save)
-        .selectExpr(*CODE, "is_listed", "claim", "charge", f"inline(case code_system {cases} end)")
-        .where("clue <> ''")
-        # The lines of a claim share most of their clues, so together they are only one piece of evidence.
-        .groupBy("claim", *CODE, "is_listed", "kind", "clue")
-        .agg(*per_claim)
+        stack(*map(_claim_evidence, marked))
         .selectExpr("*", "1L as claims", "int(-log(4, (pmod(claim, 1024) + 1) / 1024)) as sample")
-        .groupBy(*CODE, "is_listed", "sample", "kind", "clue")
+        .groupBy("code", "system", "is_listed", "sample", "kind", "clue")
         .agg(*sums(*_TOTALS))
+        .select("code", *names, "is_listed", "sample", "clue", *_TOTALS)
     )
 
 
-def _usable_codes(codes: DataFrame, code_sets: DataFrame, save: Save) -> DataFrame:
-    """The home-grown codes, and the listed ones of claims that have no home-grown code in the same system.
+def _codes(lines: DataFrame, carry: Sequence[str]) -> DataFrame:
+    return field_codes(lines, carry, _FIELDS).where("code <> '' and code_system is not null")
 
-    Otherwise a home-grown code would be taken for whichever listed one shares its claim, and thus all its clues.
-    """
+
+def _usable_codes(codes: DataFrame, code_sets: DataFrame) -> DataFrame:
+    """The codes in use that are listed or home-grown, and not just badly formatted."""
     listed = code_sets.selectExpr(*CODE, "true as is_listed").distinct()
     repaired = with_leading_zeros(without_formatting("code"), "code_system")
     used = lookup(codes.select(*CODE).distinct(), listed, CODE).selectExpr("*", f"{repaired} as repaired")
-    kinds = save(
+    system = f"int(array_position(array({literals(_SYSTEMS)}), code_system) - 1)"
+    return (
         lookup(used, listed.toDF("repaired", "code_system", "is_repairable"), ["repaired", "code_system"])
         .where("is_listed or is_repairable is null")
-        .selectExpr(*CODE, "is_listed is not null as is_listed")
+        .selectExpr(*CODE, "is_listed is not null as is_listed", f"{system} as system")
+    )
+
+
+def _claim_evidence(codes: DataFrame) -> DataFrame:
+    """One row per claim, code and clue: the lines of a claim share most clues, so they are only one piece of evidence.
+
+    A listed code counts only if its claim has no home-grown one in the same system. Otherwise a home-grown code
+    would be taken for whichever listed one shares its claim, and thus all its clues.
+    """
+
+    def clues_of(system: str) -> str:
+        clues = [("price", "setting"), *((k, f"{c}_clue") for k in SYSTEM_CLUES[system] for c in CLUE_COLUMNS[k])]
+        return "array(" + ", ".join(f"struct({_KINDS.index(k)} as kind, {clue} as clue)" for k, clue in clues) + ")"
+
+    cases = " ".join(f"when {number} then {clues_of(system)}" for number, system in enumerate(_SYSTEMS))
+    charge = f"if(kind = {_KINDS.index('price')} and system = {_SYSTEMS.index(PRICED_SYSTEM)}, charge, null)"
+    per_claim = named(
+        lines="count(*)", charges=f"count({charge})", total=f"sum({charge})", squares=f"sum({charge} * charge)"
+    )
+    return (
+        codes.where("not is_listed or getbit(coalesce(mixed_systems, 0), system) = 0")
+        .selectExpr("claim", "code", "system", "is_listed", "charge", f"inline(case system {cases} end)")
+        .where("clue <> ''")
+        .groupBy("claim", "code", "system", "is_listed", "kind", "clue")
+        .agg(*per_claim)
     )
-    marked = sized_lookup(codes, kinds, CODE, "inner")
-    mixed = save(marked.where("not is_listed").selectExpr("claim", "code_system", "true as is_mixed").distinct())
-    return sized_lookup(marked, mixed, ["claim", "code_system"], keys=codes).where("not is_listed or is_mixed is null")
 
 
 def _with_trial(evidence: DataFrame) -> DataFrame:
@@ -143,14 +174,14 @@ def _with_trial(evidence: DataFrame) -> DataFrame:
         is_listed="is_listed and not is_hidden",
         truth="if(is_hidden, code, null)",
     )
-    return (
+    whole = evidence.groupBy(*CODE, "is_listed", "kind", "clue").agg(*sums(*_TOTALS), *named(is_trial="false"))
+    trial = (
         lookup(evidence, drawn.hint("broadcast"), sample)
-        .selectExpr("*", "explode(array(false, true)) as is_trial")
-        .selectExpr("*", "is_trial and draw is not null as is_hidden")
-        .where("not is_trial or is_hidden or (is_listed and sample = 0)")
-        .groupBy(*disguise, *_CLUE)
-        .agg(*sums(*_TOTALS))
+        .selectExpr("*", "true as is_trial", "draw is not null as is_hidden")
+        .where("is_hidden or (is_listed and sample = 0)")
+        .select(*disguise, *_CLUE, *_TOTALS)
     )
+    return stack(whole, trial)
 
 
 def _code_profiles(evidence: DataFrame) -> DataFrame:
@@ -179,80 +210,68 @@ def _code_profiles(evidence: DataFrame) -> DataFrame:
     return lookup(evidence, settings, _CLUE).groupBy(*_MODEL_CODE, "is_listed", "truth").agg(*per_code)
 
 
-def _typical_clues(clues: DataFrame, save: Save) -> DataFrame:
-    """Each listed code's typical clues.
+def _typical_clues(clues: DataFrame, profiles: DataFrame, save: Save) -> tuple[DataFrame, DataFrame]:
+    """Each listed code's typical clues, and its background per kind of clue.
 
     Every claim with a clue of that kind moves the code's log odds by ``log_background``; one with this very clue
     adds ``weight``.
     """
     kind, code_kind = ("kind", *_MODEL), ("code", "kind", *_MODEL)
 
-    def with_total(rows: DataFrame, source: DataFrame, by: tuple[str, ...], **total: str) -> DataFrame:
-        return sized_lookup(rows, save(source.groupBy(*by).agg(*named(**total))), by, keys=source)
-
-    counted = clues.select("code", *_CLUE, "claims")
-    for by, name in ((kind, "kind_claims"), (_CLUE, "clue_claims"), (code_kind, "code_claims")):
-        counted = with_total(counted, clues, by, **{name: "sum(claims)"})
+    per_clue = save(clues.groupBy(*_CLUE).agg(*named(clue_claims="sum(claims)")))
+    per_kind = per_clue.groupBy(*kind).agg(*named(kind_claims="sum(clue_claims)")).hint("broadcast")
+    shares = save(lookup(per_clue, per_kind, kind).selectExpr(*_CLUE, "clue_claims / kind_claims as overall_share"))
+    per_code = profiles.select(*_MODEL_CODE, *(f"{name}_claims" for name in CLUE_COLUMNS))
+    code_claims = " ".join(f"when '{name}' then {name}_claims" for name in CLUE_COLUMNS)
+    with_shares = sized_lookup(clues.select("code", *_CLUE, "claims"), shares, _CLUE)
     typical = save(
-        counted.selectExpr("*", "clue_claims / kind_claims as overall_share", f"claims - {DISCOUNT}D as own_claims")
+        sized_lookup(with_shares, per_code, _MODEL_CODE, keys=clues)
+        .selectExpr("*", f"case kind {code_claims} end as code_claims", f"claims - {DISCOUNT}D as own_claims")
         .where(f"claims / code_claims >= least({MIN_LIFT} * overall_share, {MIN_SHARE})")
+        .select("code", *_CLUE, "code_claims", "own_claims", "overall_share")
     )
-    return (
-        with_total(typical, typical, code_kind, typical_claims="sum(own_claims)")
-        .selectExpr("*", f"code_claims - typical_claims + {BACKGROUND_CLAIMS} as background")
-        .selectExpr(
-            "code",
-            *_CLUE,
-            "ln(1 + own_claims / (background * overall_share)) as weight",
-            f"ln(background / (code_claims + {BACKGROUND_CLAIMS})) as log_background",
-        )
+    backgrounds = save(
+        typical.groupBy(*code_kind, "code_claims")
+        .agg(*named(background=f"code_claims - sum(own_claims) + {BACKGROUND_CLAIMS}"))
+        .selectExpr(*code_kind, "background", f"ln(background / (code_claims + {BACKGROUND_CLAIMS})) as log_background")
     )
+    weight = "ln(1 + own_claims / (background * overall_share)) as weight"
+    return sized_lookup(typical, backgrounds, code_kind).selectExpr("code", *_CLUE, weight), backgrounds
 
 
-def _candidates(profiles: DataFrame, typical: DataFrame) -> DataFrame:
-    """What the model knows of each listed ``candidate`` apart from its clues."""
-    backgrounds = (f"coalesce(max(if(kind = '{k}', log_background, null)), 0) as {k}_background" for k in CLUE_COLUMNS)
-    known = f"""struct(
-        max(price) as price, max(price_variance) as price_variance, max(ln(claims / all_claims)) as log_prior,
-        {", ".join(backgrounds)})"""
+def _candidates(profiles: DataFrame, backgrounds: DataFrame) -> DataFrame:
+    """The ``profile`` of each listed code: what the model knows of it apart from its clues."""
+    per_kind = (f"coalesce(max(if(kind = '{kind}', log_background, null)), 0)" for kind in CLUE_COLUMNS)
+    profile = f"""array(
+        max(price), max(price_variance) + {SAME_SERVICE_VARIANCE}, max(ln(claims / all_claims)),
+        {", ".join(per_kind)})"""
     # A window holds one code list at most.
     all_claims = f"sum(claims) over (partition by {', '.join(_MODEL)})"
     listed = profiles.where("is_listed").select("*", *named(all_claims=all_claims))
-    return stack(listed, typical).groupBy(*named(candidate="code"), *_MODEL).agg(*named(known=known))
-
-
-def _scores(clues: DataFrame, local: DataFrame, typical: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The log odds of every candidate that shares a typical clue with an unlisted code.
-
-    The clues are first dealt out by code. As long as the model fits a broadcast, the pairs are then made, summed and
-    reduced to the best two within one task, and never shuffled.
-    """
-    weights = typical.selectExpr(*_CLUE, "code as candidate", "weight")
-    matches = (
-        sized_lookup(clues.repartition(*_MODEL_CODE), weights, _CLUE, "inner", keys=clues)
-        .groupBy(*_MODEL_CODE, "candidate")
-        .agg(*named(clue_score="sum(claims * weight)"))
-    )
-    background_score = " + ".join(f"{kind}_claims * known.{kind}_background" for kind in CLUE_COLUMNS)
-    price_score = (
-        f"{_log_normal('price - known.price', f'price_variance + known.price_variance + {SAME_SERVICE_VARIANCE}')}"
-        f" - {_log_normal('price', f'price_variance + {ANY_SERVICE_VARIANCE}')}"
-    )
-    described = sized_lookup(matches, candidates, ("candidate", *_MODEL), keys=weights)
-    return sized_lookup(described, local, _MODEL_CODE, keys=clues).selectExpr(
-        *_MODEL_CODE,
-        "candidate",
-        f"known.log_prior + clue_score + {background_score} + coalesce({price_score}, 0) - scatter as score",
+    return stack(listed, backgrounds).groupBy(*_MODEL_CODE).agg(*named(profile=profile))
+
+
+def _scores(clues: DataFrame, local: DataFrame, weights: DataFrame, candidates: DataFrame, save: Save) -> DataFrame:
+    """The leading log odds among all candidates that share a typical clue with an unlisted code."""
+    clue = f"concat(array_position(array({literals(_KINDS)}), kind), ':', clue) as clue"
+    any_price_score = _log_normal("price", f"price_variance + {ANY_SERVICE_VARIANCE}")
+    per_kind = ", ".join(f"{kind}_claims" for kind in CLUE_COLUMNS)
+    profile = f"array(price, price_variance, {any_price_score}, scatter, {per_kind}) as profile"
+    return leading_scores(
+        stack(clues.selectExpr(*_MODEL_CODE, clue, "claims as amount"), local.selectExpr(*_MODEL_CODE, profile)),
+        stack(weights.selectExpr(*_MODEL_CODE, clue, "weight as amount"), candidates),
+        _MODEL,
+        save,
     )
 
 
 def _best_two(scores: DataFrame) -> DataFrame:
-    """The ``posterior`` of each code's best candidate, if that beats having none. A code has a list's worth at most."""
+    """The ``posterior`` of each code's best candidate, if that beats having none."""
     no_match = f"{NO_MATCH_PRIOR} * exp(ranked[0].cost)"
-    all_odds = f"aggregate(ranked, {no_match}, (odds, rival) -> odds + exp(ranked[0].cost - rival.cost))"
+    all_odds = f"aggregate(ranked, {no_match}, (odds, rival) -> odds + rival.odds * exp(ranked[0].cost - rival.cost))"
     return (
         scores.groupBy(*_MODEL_CODE)
-        .agg(*named(ranked="sort_array(collect_list(struct(-score as cost, candidate)))"))
+        .agg(*named(ranked="sort_array(collect_list(struct(-score as cost, candidate, odds)))"))
         .where(f"-ranked[0].cost > ln({NO_MATCH_PRIOR})")
         .selectExpr(
             *_MODEL_CODE,

@@ -3,18 +3,35 @@
 A claim is broken into observations of the form "in this context, this value": for this service that department,
 in this role that kind of provider. An observation's *tail share* is the share of its context's observations whose
 value is as rare or rarer, so a rare value stands out only where rare values are themselves rare.
+
+A claim has some twenty observations, so they are counted and looked up as numbers: every text gets a number, and an
+observation is the numbers of its value, context and signal, side by side in one long.
 """
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from claimtally.functions.expressions import literal, literals, named, ratio
 from claimtally.functions.fields import DRG_SYSTEMS, INSTITUTIONAL, PROFESSIONAL, fields_of
 from claimtally.operators.groups import CLAIM, all_present
-from claimtally.operators.joins import lookup, sized_lookup, stack
-from claimtally.sources.workspace import materialize, scratch_space
+from claimtally.operators.joins import (
+    find_hot_keys,
+    fits_broadcast,
+    has_hot_key,
+    in_steps,
+    salted_lookup,
+    sized_lookup,
+    stack,
+)
+from claimtally.operators.ranking import with_preceding_total
+from claimtally.sources.workspace import Save, materialize, scratch_space
+
+# At most so many of the commonest observations are broadcast.
+COMMON_OBSERVATIONS = 500_000
 
+_SIGNAL_BITS, _TERM_BITS = 5, 29
 _SERVICES = "hcpcs_level_2"
 _OBSERVATION = ("context", "value", "signal")
 
@@ -29,6 +46,11 @@ class Signal:
     context_system: str | None = None
     value_system: str | None = None
 
+    @property
+    def sides(self) -> tuple[tuple[str, str | None], ...]:
+        """The context and the value, each with its system."""
+        return (self.context, self.context_system), (self.value, self.value_system)
+
 
 def _band(amount: str) -> str:
     """The power of two at or below a positive amount, such as ``2^7``."""
@@ -43,8 +65,9 @@ def _for_bill_type(name: str, value: str, system: str) -> Signal:
     return Signal(f"{name}_for_bill_type", "bill_type_code", value, "bill_type", system)
 
 
-# These two observe a provider, whose identifier then gives way to what the registry says of it.
-_PROVIDER_KIND, _SPECIALTY = "provider_kind_in_role", "specialty_for_service"
+# Providers are observed by what the registry says of them, which lines get in columns ``ROLE_TRAIT``.
+_ROLES = tuple(field.name for field in fields_of("provider"))
+_TRAITS = ("entity_type", "specialty")
 
 SIGNALS = (
     _for_service("diagnosis", "diagnosis_code_1", "icd_10_cm"),
@@ -69,10 +92,21 @@ SIGNALS = (
         for field in fields_of("icd_10_pcs")
     ),
     Signal("paid_share_for_claim_type", "claim_type", _band(ratio("abs(paid_amount)", "charge_amount"))),
-    *(Signal(_PROVIDER_KIND, literal(field.name), field.name) for field in fields_of("provider")),
-    Signal(_SPECIALTY, "hcpcs_code", "rendering_npi", _SERVICES),
+    *(Signal("provider_kind_in_role", literal(role), f"{role}_entity_type") for role in _ROLES),
+    _for_service("specialty", "rendering_npi_specialty"),
 )
 
+_NAMES = sorted({signal.name for signal in SIGNALS})
+_SIDES = list(dict.fromkeys(side for signal in SIGNALS for side in signal.sides))
+_SYSTEMS = sorted({system for _, system in _SIDES if system})
+_ROLE_TRAITS = [f"{role}_{trait}" for role in _ROLES for trait in _TRAITS]
+# The contexts and values that are read off a line itself, each with the column for its number.
+_LINE_SIDES = {
+    side: f"term_{position}"
+    for position, side in enumerate(_SIDES)
+    if side[0] not in (*_ROLE_TRAITS, *map(literal, _ROLES))
+}
+
 
 def score_claims(medical: DataFrame, code_sets: DataFrame, providers: DataFrame) -> DataFrame:
     """One row per claim, with the ``signal``, ``context`` and ``value`` of its most unusual observation.
@@ -81,51 +115,129 @@ def score_claims(medical: DataFrame, code_sets: DataFrame, providers: DataFrame)
     one so rare. A claim with nothing to judge scores 0.
     """
     with scratch_space(medical.sparkSession) as save:
-        observed = save(_observe(medical.where(all_present(CLAIM))))
-        is_provider = f"coalesce(signal in ({literals([_PROVIDER_KIND, _SPECIALTY])}), false)"
-        traits = save(_provider_traits(observed.where(is_provider), providers))
-        observations = stack(observed.where(f"not {is_provider}"), traits)
-        judged = sized_lookup(observations, save(_tail_shares(observations, code_sets)), _OBSERVATION)
-        rarest = f"min(if(tail_share < 1, struct(tail_share, {', '.join(_OBSERVATION)}), null))"
-        per_claim = judged.groupBy(*CLAIM).agg(*named(observations="count(tail_share)", rarest=rarest))
+        lines = medical.where(all_present(CLAIM))
+        terms = save(_terms(lines, code_sets, providers, save))
+        claims = save(_observe(lines, providers, terms, save))
+        shares = save(_tail_shares(claims, terms))
+        per_claim = save(_rarest(claims, shares))
+        reasons = shares.where("rarity is not null").select("rarity", "tail_share", *_OBSERVATION)
         return materialize(
-            per_claim.selectExpr(
+            sized_lookup(per_claim, reasons, ["rarity"]).selectExpr(
                 *CLAIM,
                 "observations",
-                "coalesce(abs(log10(-expm1(observations * log1p(-rarest.tail_share)))), 0) as unusual_score",
-                "rarest.signal",
-                "rarest.context",
-                "rarest.value",
+                "coalesce(abs(log10(-expm1(observations * log1p(-tail_share)))), 0) as unusual_score",
+                "signal",
+                "context",
+                "value",
             )
         )
 
 
-def _observe(lines: DataFrame) -> DataFrame:
-    """Each claim's distinct observations, and one row without a signal that stands for the claim itself.
+def _terms(lines: DataFrame, code_sets: DataFrame, providers: DataFrame, save: Save) -> DataFrame:
+    """Every text that can be observed, with its ``number`` and the set of ``systems`` that list it."""
+    bits = ", ".join(f"{literal(system)}, {1 << position}" for position, system in enumerate(_SYSTEMS))
+    uncoded = ", ".join(text for text, system in _LINE_SIDES if not system)
+    texts = stack(
+        code_sets.selectExpr("code as term", f"map({bits})[code_system] as systems").where("systems is not null"),
+        lines.selectExpr(f"explode(array({uncoded})) as term"),
+        providers.selectExpr(f"explode(array({', '.join(_TRAITS)}, {literals(_ROLES)})) as term"),
+    )
+    terms = save(texts.where("term <> ''").groupBy("term").agg(*named(systems="bit_or(systems)", whole="0", one="1L")))
+    number = f"if(preceding < {1 << _TERM_BITS}, preceding, raise_error('too many distinct codes')) as number"
+    return with_preceding_total(terms, ["whole"], ["term"], "one", save).selectExpr("term", "systems", number)
+
+
+def _numbered(rows: DataFrame, terms: DataFrame, sides: dict[tuple[str, str | None], str]) -> DataFrame:
+    """Add the number of each context or value. It is null for an empty text and for a code that its system lacks."""
+    is_small, numbered = fits_broadcast(terms), rows
+    for joins, ((text, system), name) in enumerate(sides.items()):
+        keyed = in_steps(numbered, joins).selectExpr("*", f"{text} as term")
+        if is_small:
+            found = keyed.join(terms.hint("broadcast"), "term", "left")
+        else:
+            spread = find_hot_keys(rows.selectExpr(f"{text} as term"), ["term"])
+            found = salted_lookup(keyed, terms, ["term"], spread=spread)
+        number = f"if(getbit(systems, {_SYSTEMS.index(system)}) = 1, number, null)" if system else "number"
+        numbered = found.selectExpr("*", f"{number} as {name}").drop(*terms.columns)
+    return numbered
+
+
+def _observe(lines: DataFrame, providers: DataFrame, terms: DataFrame, save: Save) -> DataFrame:
+    """Each claim's distinct observations as an array ``observed``. An outsized claim has a row for each instead.
 
     Counting claims and not lines keeps a long claim from making its own values look common.
     """
-    each = ", ".join(f"{literal(signal.name)}, {signal.context}, {signal.value}" for signal in SIGNALS)
-    rows = lines.selectExpr(*CLAIM, f"stack({len(SIGNALS) + 1}, {each}, null, null, null) as (signal, context, value)")
-    return rows.where("signal is null or (context <> '' and value <> '')").distinct()
-
+    texts = {f"{name}_text": text for (text, _), name in _LINE_SIDES.items()}
+    sides = {(f"{name}_text", system): name for (_, system), name in _LINE_SIDES.items()}
+    numbered = save(_numbered(lines.select(*CLAIM, *_ROLES, *named(**texts)), terms, sides).drop(*texts))
+    traits = {(trait, None): f"{trait}_number" for trait in _TRAITS}
+    registered = providers.where("npi <> ''").select("npi", *_TRAITS)
+    registry = save(_numbered(registered, terms, traits).select("npi", *traits.values()))
+    described = numbered
+    for role in _ROLES:
+        in_role = registry.toDF(role, *(f"{role}_{trait}" for trait in _TRAITS))
+        described = sized_lookup(described, in_role, [role], keys=numbered)
+
+    roles = dict(terms.where(f"term in ({literals(_ROLES)})").select("term", "number").collect())
+    numbers = {
+        **_LINE_SIDES,
+        **{(column, None): column for column in _ROLE_TRAITS},
+        **{(literal(role), None): f"bigint({literal(roles.get(role))})" for role in _ROLES},
+    }
+
+    def observation(signal: Signal) -> str:
+        context, value = (numbers[side] for side in signal.sides)
+        pair = f"shiftleft({value}, {_TERM_BITS}) | {context}"
+        return f"coalesce(shiftleft({pair}, {_SIGNAL_BITS}) | {_NAMES.index(signal.name)}, -1)"
+
+    # The hash leads the key because it sorts faster than ids that all begin alike.
+    claim = (f"xxhash64({', '.join(CLAIM)}) as claim", *CLAIM)
+    rows = described.selectExpr(*claim, f"array_remove(array({', '.join(map(observation, SIGNALS))}), -1) as observed")
+    is_hot = has_hot_key(numbered, CLAIM)
+    gathered = (
+        rows.where(f"not {is_hot}")
+        .repartition("claim")
+        .groupBy("claim", *CLAIM)
+        .agg(*named(observed="array_distinct(flatten(collect_list(observed)))"))
+    )
+    outsized = rows.where(is_hot).selectExpr(*CLAIM, "explode_outer(observed) as observation").distinct()
+    singly = "if(observation is null, array(), array(observation)) as observed"
+    return stack(gathered.drop("claim"), outsized.selectExpr(*CLAIM, singly))
+
+
+def _tail_shares(claims: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every observation with its texts. ``rarity`` rises with the tail share, and is null where that is 1."""
+    counts = claims.selectExpr("explode(observed) as observation").groupBy("observation").agg(*named(claims="count(*)"))
+    # A context has no more values than a code list has codes, or than there are specialties or amount bands.
+    context = f"partition by observation % {1 << (_TERM_BITS + _SIGNAL_BITS)}"
+    shares = counts.selectExpr(
+        "*",
+        f"sum(claims) over ({context} order by claims) / sum(claims) over ({context}) as tail_share",
+        f"array({literals(_NAMES)})[int(observation % {1 << _SIGNAL_BITS})] as signal",
+        f"shiftright(observation, {_SIGNAL_BITS}) % {1 << _TERM_BITS} as context_number",
+        f"shiftright(observation, {_TERM_BITS + _SIGNAL_BITS}) as value_number",
+    )
+    for side in ("context", "value"):
+        texts = terms.selectExpr(f"number as {side}_number", f"term as {side}")
+        shares = sized_lookup(shares, texts, [f"{side}_number"])
+    ordered = shares.orderBy("tail_share", *_OBSERVATION).selectExpr("*", "monotonically_increasing_id() as place")
+    rarity = "if(tail_share < 1, place, null) as rarity"
+    return ordered.selectExpr("observation", "claims", "tail_share", *_OBSERVATION, rarity)
 
-def _provider_traits(observed: DataFrame, providers: DataFrame) -> DataFrame:
-    registry = providers.selectExpr("npi as value", "entity_type", "specialty")
-    trait = f"if(signal = '{_SPECIALTY}', specialty, entity_type) as value"
-    traits = sized_lookup(observed, registry, ["value"], "inner").selectExpr(*CLAIM, "signal", "context", trait)
-    return traits.where("value <> ''").distinct()
 
+def _rarest(claims: DataFrame, shares: DataFrame) -> DataFrame:
+    """Per claim, the number of its ``observations`` and their least ``rarity``.
 
-def _tail_shares(observations: DataFrame, code_sets: DataFrame) -> DataFrame:
-    counts = observations.where("signal is not null").groupBy(*_OBSERVATION).agg(*named(claims="count(*)"))
-    listed = code_sets.where("code_system is not null").selectExpr("code", "code_system", "true as listed").distinct()
-    for side in ("context", "value"):
-        systems = {signal.name: getattr(signal, f"{side}_system") for signal in SIGNALS}.items()
-        with_system = counts.selectExpr("*", f"map({', '.join(map(literals, systems))})[signal] as code_system")
-        judged = lookup(with_system, listed.withColumnRenamed("code", side), [side, "code_system"])
-        counts = judged.where("listed or code_system is null").select(*counts.columns)
-    # A context has no more values than a code list has codes, or than there are specialties or amount bands.
-    context = "partition by context, signal"
-    tail_share = f"sum(claims) over ({context} order by claims) / sum(claims) over ({context}) as tail_share"
-    return counts.selectExpr(*_OBSERVATION, tail_share)
+    Common observations are looked up where the claim lies. Only the others are shuffled, and none of them is hot.
+    """
+    bands = sorted(shares.groupBy(*named(band="length(bin(claims))")).count().collect(), reverse=True)
+    totals = zip(bands, accumulate(count for _, count in bands), strict=True)
+    common_from = next((1 << band for (band, _), total in totals if total > COMMON_OBSERVATIONS), 0)
+    common = shares.where(f"claims >= {common_from}").select("observation", "rarity").hint("broadcast")
+    observations = claims.selectExpr(*CLAIM, "explode_outer(observed) as observation")
+    judged = observations.join(common, "observation", "left")
+    if common_from:
+        rare = shares.where(f"claims < {common_from}").select("observation", "rarity")
+        others = observations.join(common, "observation", "left_anti").join(rare.hint("shuffle_hash"), "observation")
+        judged = stack(judged, others.drop("observation"))
+    return judged.groupBy(*CLAIM).agg(*named(observations="count(observation)", rarity="min(rarity)"))

@@ -23,7 +23,7 @@ from claimtally.functions.fields import (
     field_set,
     filled_fields,
 )
-from claimtally.operators.joins import find_hot_keys, fits_broadcast, lookup, salted_lookup, stack
+from claimtally.operators.joins import find_hot_keys, fits_broadcast, in_steps, lookup, salted_lookup, sized_lookup, stack
 from claimtally.sources.code_lists import CodeLists
 from claimtally.sources.workspace import materialize
 
@@ -157,7 +157,7 @@ def with_invalid_fields(lines: DataFrame, lists: CodeLists, fields: Sequence[Cod
     Lines are not shuffled to a list that is too large to broadcast. Its distinct codes on the lines are checked
     first, and only the few that it lacks are joined back: broadcast if they fit, otherwise with hot codes salted.
     """
-    large = [field for field in fields if set(field.systems).intersection(lists.large_systems)]
+    large = _with_large_list(fields, lists)
     marked = lines
     if large:
         unlisted = materialize(invalid_counts(lines, lists, CODE, large).selectExpr(*CODE, "true as unlisted"))
@@ -170,25 +170,52 @@ def with_invalid_fields(lines: DataFrame, lists: CodeLists, fields: Sequence[Cod
 
 
 def with_code_values(lines: DataFrame, table: DataFrame, value: str, fields: Sequence[CodeField]) -> DataFrame:
-    """Look up each field's code in a written table with one row per ``CODE``, and add its value as ``FIELD_VALUE``."""
-    is_small, joined = fits_broadcast(table), lines
-    for field in fields:
-        key = named(code=field.name, code_system=field.line_system)
-        values = table.selectExpr(*CODE, f"{value} as {field.name}_{value}")
-        if is_small:
-            joined = lookup(joined.select("*", *key), F.broadcast(values), CODE).drop(*CODE)
+    """Look up each field's code in a written table with one row per ``CODE``, and add its value as ``FIELD_VALUE``.
+
+    The lines are shuffled only for fields whose own part of the table is too large to broadcast.
+    """
+
+    def part_for(field: CodeField) -> DataFrame:
+        return table.where(f"coalesce(code_system in ({literals(field.systems)}), {field.system is None})")
+
+    parts = {field.system: part_for(field) for field in fields}
+    large = () if fits_broadcast(table) else [system for system, part in parts.items() if not fits_broadcast(part)]
+    joined = lines
+    # Shuffles come first, while the lines are narrowest.
+    for joins, field in enumerate(sorted(fields, key=lambda field: field.system not in large)):
+        key = {"code": field.name} | ({} if field.system else {"code_system": f"coalesce({field.line_system}, '')"})
+        keyed = in_steps(joined, joins).select("*", *named(**key))
+        values = parts[field.system].fillna({"code_system": ""}).selectExpr(*key, f"{value} as {field.name}_{value}")
+        if field.system in large:
+            spread = find_hot_keys(lines.select(*named(**key)), list(key))
+            joined = salted_lookup(keyed, values, list(key), spread=spread).drop(*key)
         else:
-            spread = find_hot_keys(lines.select(*key), CODE)
-            joined = salted_lookup(joined.select("*", *key), values, CODE, spread=spread).drop(*CODE)
+            joined = keyed.join(F.broadcast(values), list(key), "left").drop(*key)
     return joined
 
 
 def invalid_occurrences(lines: DataFrame, lists: CodeLists, carry: Sequence[str] = ()) -> DataFrame:
-    """The rows of :func:`field_codes` whose field applies and holds a code that its list lacks."""
-    if not lists.large_systems:
-        return with_listings(field_codes(lines, carry).where(IS_CHECKED), lists, "listings = 0")
-    faulty = with_invalid_fields(lines, lists, ALL_FIELDS)
-    return field_codes(faulty, [*carry, "invalid_fields"]).where("(invalid_fields & field_bit) <> 0")
+    """The rows of :func:`field_codes` whose field applies and holds a code that its list lacks.
+
+    A task holds one lookup table, not one per field: the small lists, or the codes in use that the large ones lack.
+    """
+
+    def checked(fields: Sequence[CodeField]) -> DataFrame:
+        return field_codes(lines, carry, fields).where(IS_CHECKED)
+
+    large = _with_large_list(ALL_FIELDS, lists)
+    found = []
+    if small := [field for field in ALL_FIELDS if field not in large]:
+        listed = lists.entries.where(F.col("code_system").isin([name for field in small for name in field.systems]))
+        found.append(checked(small).join(F.broadcast(listed), list(CODE), "left_anti"))
+    if large:
+        unlisted = materialize(invalid_counts(lines, lists, CODE, large).select(*CODE))
+        found.append(sized_lookup(checked(large), unlisted, CODE, "left_semi"))
+    return stack(*found)
+
+
+def _with_large_list(fields: Sequence[CodeField], lists: CodeLists) -> list[CodeField]:
+    return [field for field in fields if set(field.systems).intersection(lists.large_systems)]
 
 
 def _is_listed(field: CodeField, lists: CodeLists) -> Column:

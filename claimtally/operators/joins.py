@@ -20,6 +20,10 @@ BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 96
 _VARIABLE_TYPES = ("string", "binary", "array", "map", "struct")
 
+# With more joins in a row, their generated code is one method too large for the JVM to compile, and runs slowly.
+JOINS_PER_STEP = 4
+_ANY_PARTITIONS = 2**31 - 1
+
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session deals a shuffle out to."""
@@ -47,6 +51,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def in_steps(joined: DataFrame, joins: int) -> DataFrame:
+    """Call between the ``joins`` of a long chain, to end a step now and then. Rows and partitions stay as they are."""
+    return joined.coalesce(_ANY_PARTITIONS) if joins and joins % JOINS_PER_STEP == 0 else joined
+
+
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> str:
     """SQL for the number of tasks over which a row's key should be spread; ``NO_HOT_KEYS`` if that is always one."""
     # What a single task reads, a single task can join.
@@ -75,6 +84,11 @@ def sample_hot_keys(rows: DataFrame, key: Sequence[str]) -> str:
     return f"case {cases} else 1 end" if cases else NO_HOT_KEYS
 
 
+def has_hot_key(rows: DataFrame, key: Sequence[str]) -> str:
+    """SQL for whether a row's key has too many rows to gather them in one task."""
+    return f"(({find_hot_keys(rows, key)}) > 1)"
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", spread: str | None = None
 ) -> DataFrame:

@@ -36,17 +36,16 @@ def repaired_lines(lines: DataFrame, repairs: DataFrame, fields: Sequence[CodeFi
     """
     looked_up = with_code_values(lines, repairs, "repaired_code", fields)
     repair = {f.name: f"if({f.is_in('applicable_fields')}, {f.name}_repaired_code, null)" for f in fields}
-    changes = ", ".join(
-        f"if({code} <> '', struct({literal(name)} as field_name, {name} as old_code, {code} as new_code), null)"
-        for name, code in repair.items()
-    )
+
+    def change(name: str, code: str) -> str:
+        entry = f"struct({literal(name)} as field_name, {name} as old_code, {code} as new_code)"
+        return f"if({code} <> '', array({entry}), array())"
 
     def count(outcome: str) -> str:
         return " + ".join(f"if({code} {outcome}, 1, 0)" for code in repair.values())
 
-    findings = named(
-        changes=f"array_compact(array({changes}))", repaired_fields=count("<> ''"), invalid_fields=count("= ''")
-    )
+    changes = f"concat({', '.join(change(name, code) for name, code in repair.items())})"
+    findings = named(changes=changes, repaired_fields=count("<> ''"), invalid_fields=count("= ''"))
     corrections = {name: F.expr(f"if({code} <> '', {code}, {name})") for name, code in repair.items()}
     return looked_up.select("*", *findings).withColumns(corrections)
 

@@ -46,10 +46,12 @@ def claim_repair_run(
     warehouse, location = Warehouse(spark, data_dir), job_folder(spark, output_dir, "repaired")
     fixes = materialize(repairs.invalid_codes_with_repairs(all_lines(warehouse), warehouse.code_lists))
     fills = coded_lines(pharmacy=warehouse.input_pharmacy)
-    repaired = {
-        INPUT_MEDICAL.name: repairs.repaired_lines(medical_lines(warehouse), fixes, MEDICAL_FIELDS),
-        INPUT_PHARMACY.name: repairs.repaired_lines(fills, fixes, PHARMACY_FIELDS),
-    }
+
+    def repaired_by(table: DataFrame) -> dict[str, DataFrame]:
+        return {
+            INPUT_MEDICAL.name: repairs.repaired_lines(medical_lines(warehouse), table, MEDICAL_FIELDS),
+            INPUT_PHARMACY.name: repairs.repaired_lines(fills, table, PHARMACY_FIELDS),
+        }
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         stored = StoredTable(spark, f"{location}/{name}")
@@ -59,6 +61,8 @@ def claim_repair_run(
     def labelled(name: str, rows: DataFrame, *columns: str) -> DataFrame:
         return rows.selectExpr(f"{literal(name)} as table_name", *columns)
 
+    # Codes without a repair grow with the data and change no line, so whole lines are not joined with them.
+    repaired = repaired_by(fixes.where("repaired_code <> ''"))
     specs = (INPUT_MEDICAL, INPUT_PHARMACY)
     tables = {spec.name: repaired[spec.name].select(warehouse.table(spec).columns) for spec in specs}
     tables["changes"] = stack(*(labelled(name, repairs.change_log(lines), "*") for name, lines in repaired.items()))
@@ -67,7 +71,7 @@ def claim_repair_run(
     write_report(stamped(measured, run_stamp(last_run)), f"{location}/{VALIDITY.name}")
 
     shown = (*CLAIM_LINE, *(field.name for field in ALL_FIELDS), "repaired_fields", "invalid_fields")
-    return stack(*(labelled(name, lines, *shown) for name, lines in repaired.items()))
+    return stack(*(labelled(name, lines, *shown) for name, lines in repaired_by(fixes).items()))
 
 
 def invalid_code_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,10 +38,14 @@ class StoredTable:
     the table and which loads it holds. A job that stops in between leaves the table as it was, and a load
     that is applied again is skipped. Nothing is overwritten or deleted, so an update may read the rows that
     it replaces. One job at a time may write to a table.
+
+    Rows are shuffled by partition for the sake of well-sized files. Without ``rebalance``, each task writes the rows
+    that it has, which suits wide rows that a shuffle has just spread evenly.
     """
 
-    def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None, rebalance: bool = True):
         self.spark = spark
+        self._rebalance = rebalance
         self._folder = Folder(spark, location)
         self._partition = partition_by and f"coalesce(cast({partition_by} as string), 'none')"
         self._version = self._latest_version()
@@ -140,8 +144,9 @@ class StoredTable:
         if not self._partition:
             rows.write.parquet(path)
             return {_WHOLE_TABLE: folder}
+        labelled = rows.selectExpr("*", f"{self._partition} as {_PARTITION}")
         # Rebalancing gives well-sized files and spreads a large partition over many tasks.
-        balanced = rows.selectExpr("*", f"{self._partition} as {_PARTITION}").hint("rebalance", _PARTITION)
+        balanced = labelled.hint("rebalance", _PARTITION) if self._rebalance else labelled
         balanced.write.parquet(path, partitionBy=_PARTITION)
         prefix = f"{_PARTITION}="
         names = self._folder.names(folder)
