@@ -20,8 +20,6 @@ from claimtally.sources.workspace import Save
 BLOCK_ROWS = 1_000_000
 PAIRS_AT_ONCE = 200_000
 
-_SCORES = pa.schema({"code": pa.string(), "candidate": pa.string(), "score": pa.float64(), "odds": pa.float64()})
-
 
 def leading_scores(local: DataFrame, listed: DataFrame, model: Sequence[str], save: Save) -> DataFrame:
     """Per unlisted ``code`` and block, the ``score`` of the best two candidates that share a clue with it.
@@ -63,12 +61,15 @@ def leading_scores(local: DataFrame, listed: DataFrame, model: Sequence[str], sa
 
     keys = ", ".join(f"{name} {data_type}" for name, data_type in local.select(*model).dtypes)
     paired = dealt(local, "local", "listed").cogroup(dealt(listed, "listed", "local"))
-    return paired.applyInArrow(score, f"code string, candidate string, score double, odds double, {keys}")
+    code_type = dict(local.dtypes)["code"]
+    return paired.applyInArrow(score, f"code {code_type}, candidate {code_type}, score double, odds double, {keys}")
 
 
 def _score_tile(local: pa.Table, listed: pa.Table) -> pa.Table:
+    code_type = local["code"].type
+    schema = pa.schema({"code": code_type, "candidate": code_type, "score": pa.float64(), "odds": pa.float64()})
     if not len(local) or not len(listed):
-        return _SCORES.empty_table()
+        return schema.empty_table()
     vocabulary = pc.unique(local["clue"]).drop_null().sort()
     codes, profiles, code_of, clue_of, claims = _unpacked(local, vocabulary)
     candidates, known, candidate_of, weighted_clue, weights = _unpacked(listed, vocabulary)
@@ -95,9 +96,9 @@ def _score_tile(local: pa.Table, listed: pa.Table) -> pa.Table:
             scores = _log_odds(clue_scores[shared], profiles, code, known, candidate)
             found += [(code[rows], candidate[rows], scores[rows], odds) for rows, odds in _leaders(code, scores)]
     if not found:
-        return _SCORES.empty_table()
+        return schema.empty_table()
     code, candidate, scores, odds = map(np.concatenate, zip(*found, strict=True))
-    return pa.table([codes.take(code), candidates.take(candidate), scores, odds], schema=_SCORES)
+    return pa.table([codes.take(code), candidates.take(candidate), scores, odds], schema=schema)
 
 
 def _unpacked(rows: pa.Table, vocabulary: pa.Array) -> tuple:

@@ -6,6 +6,8 @@ code are pooled into one body of evidence and scored against it.
 
 Naive Bayes is too sure of itself, so its confidence is measured in a *trial*: some claims of listed codes are
 disguised as home-grown ones, left out of a second model, and mapped in the same way.
+
+A line gives some fifteen pairs of code and clue, so both are counted, shuffled and looked up as numbers.
 """
 
 from collections.abc import Sequence
@@ -66,14 +68,24 @@ TRIAL_SAMPLES = 1000
 # A line gives some fifteen pairs of code and clue, so a task takes fewer lines than their bytes would suggest.
 LINES_PER_TASK = 200_000
 
-_MODEL = ("code_system", "is_trial")
+_MODEL = ("system", "is_trial")
 _MODEL_CODE = ("code", *_MODEL)
-_CLUE = ("clue", "kind", *_MODEL)
-_TOTALS = ("claims", "lines", "charges", "total", "squares")
-# While there is a row per claim, systems and kinds of clue go by their position in these.
+_CLUE = ("clue", *_MODEL)
+_TOTALS = ("lines", "charges", "total", "squares")
+_SAMPLE_CLAIMS = tuple(f"claims_{sample}" for sample in range(6))
+_FIELDS = tuple(field for field in MEDICAL_FIELDS if field.system != "provider")
+# Systems and kinds of clue go by their position in these.
 _SYSTEMS = tuple(SYSTEM_CLUES)
 _KINDS = ("price", *CLUE_COLUMNS)
-_FIELDS = tuple(field for field in MEDICAL_FIELDS if field.system != "provider")
+# From the top, a code's number holds its place in text order, its system, whether it is listed, and a sample.
+_PLACE_UNIT, _SYSTEM_UNIT, _LISTED_UNIT = 256, 16, 8
+_SYSTEM = f"int(code % {_PLACE_UNIT} div {_SYSTEM_UNIT})"
+_IS_LISTED = f"((code & {_LISTED_UNIT}) <> 0)"
+_WITHOUT_SAMPLE = f"(code & -{_LISTED_UNIT})"
+# A clue's number holds its kind, and below that so many bits of the hash of its text.
+_HASH_BITS = 60
+_KIND = f"int(shiftright(clue, {_HASH_BITS}))"
+_IS_PRICE = f"(clue < {1 << _HASH_BITS})"
 
 
 def map_local_codes(medical: DataFrame, code_sets: DataFrame) -> DataFrame:
@@ -84,104 +96,137 @@ def map_local_codes(medical: DataFrame, code_sets: DataFrame) -> DataFrame:
     are null for a code that more likely stands for no one listed code.
     """
     with scratch_space(medical.sparkSession) as save:
-        evidence = save(_with_trial(save(_evidence(medical, code_sets, save))))
+        lines = _lines(medical)
+        listed = save(code_sets.where(f"code_system in ({literals(_SYSTEMS)})").select(*CODE).distinct())
+        home_grown = save(_home_grown(lines, listed))
+        names = save(_numbered_codes(listed, home_grown))
+        counted = save(_evidence(lines, home_grown, names, save))
+        evidence = save(_with_trial(counted, names)).select("*", *named(system=_SYSTEM, kind=_KIND))
         profiles = save(_code_profiles(evidence))
-        clues = evidence.where("kind <> 'price'")
-        weights, backgrounds = _typical_clues(clues.where("is_listed"), profiles.where("is_listed"), save)
-        local = profiles.where("not is_listed")
-        scores = _scores(clues.where("not is_listed"), local, weights, save(_candidates(profiles, backgrounds)), save)
-        return materialize(_calibrated(save(lookup(local, _best_two(scores), _MODEL_CODE))))
-
-
-def _evidence(medical: DataFrame, code_sets: DataFrame, save: Save) -> DataFrame:
-    """Claims, lines and log charges per code, sample and clue. For the kind ``price``, the clue is the claim type."""
-    setting = f"if(claim_type in ({literals([INSTITUTIONAL, PROFESSIONAL])}), claim_type, 'other')"
-    columns = sorted({column for kind in CLUE_COLUMNS.values() for column in kind})
-    tidied = {f"{column}_clue": f"trim(leading '0' from {without_formatting(column)})" for column in columns}
-    per_line = {"claim": f"xxhash64({', '.join(CLAIM)})", "charge": "ln(charge_amount)", "setting": setting, **tidied}
-    coded = coded_lines(medical).select("*", *named(**per_line))
-    lines = coded.select(*per_line, *(field.name for field in _FIELDS), "drg_code_type", "applicable_fields")
-    usable = save(_usable_codes(_codes(lines, ()), code_sets))
-    home_grown = sized_lookup(_codes(lines, ["claim"]), usable.where("not is_listed"), CODE, "inner")
-    mixed = save(home_grown.groupBy("claim").agg(*named(mixed_systems="bit_or(shiftleft(1, system))")))
-
-    # With each claim in one task, lines are shuffled and not their many clues. Outsized claims stay spread out.
-    is_hot = has_hot_key(lines, ["claim"])
-    tasks = max(medical.count() // LINES_PER_TASK, medical.sparkSession.sparkContext.defaultParallelism)
-    gathered = lines.where(f"not {is_hot}").repartition(tasks, "claim").join(mixed.hint("merge"), "claim", "left")
-    outsized = lines.where(is_hot).join(mixed.where(is_hot).hint("broadcast"), "claim", "left")
-    carry, keys = [*per_line, "mixed_systems"], _codes(lines, ())
-    marked = (sized_lookup(_codes(part, carry), usable, CODE, "inner", keys) for part in (gathered, outsized))
-    names = named(code_system=f"array({literals(_SYSTEMS)})[system]", kind=f"array({literals(_KINDS)})[kind]")
-    return (
-        stack(*map(_claim_evidence, marked))
-        .selectExpr("*", "1L as claims", "int(-log(4, (pmod(claim, 1024) + 1) / 1024)) as sample")
-        .groupBy("code", "system", "is_listed", "sample", "kind", "clue")
-        .agg(*sums(*_TOTALS))
-        .select("code", *names, "is_listed", "sample", "clue", *_TOTALS)
+        clues = evidence.where(f"not {_IS_PRICE}")
+        weights, backgrounds = _typical_clues(clues.where(_IS_LISTED), profiles.where(_IS_LISTED), save)
+        local, local_clues = (rows.where(f"not {_IS_LISTED}") for rows in (profiles, clues))
+        scores = _scores(local_clues, local, weights, save(_candidates(profiles, backgrounds)), save)
+        return materialize(_spelled_out(_calibrated(save(lookup(local, _best_two(scores), _MODEL_CODE))), names))
+
+
+def _lines(medical: DataFrame) -> DataFrame:
+    """The columns that the model reads, with the ``claim``, the log ``charge`` and the claim type as numbers."""
+    per_line = named(
+        claim=f"xxhash64({', '.join(CLAIM)})",
+        charge="ln(charge_amount)",
+        setting=f"case claim_type when '{INSTITUTIONAL}' then 1L when '{PROFESSIONAL}' then 2L else 0L end",
     )
+    columns = {field.name for field in _FIELDS}.union(*CLUE_COLUMNS.values())
+    return coded_lines(medical).select(*per_line, *sorted(columns), "drg_code_type", "applicable_fields")
 
 
 def _codes(lines: DataFrame, carry: Sequence[str]) -> DataFrame:
     return field_codes(lines, carry, _FIELDS).where("code <> '' and code_system is not null")
 
 
-def _usable_codes(codes: DataFrame, code_sets: DataFrame) -> DataFrame:
-    """The codes in use that are listed or home-grown, and not just badly formatted."""
-    listed = code_sets.selectExpr(*CODE, "true as is_listed").distinct()
+def _home_grown(lines: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each use of a code that is neither listed nor just badly formatted, with its ``claim``."""
     repaired = with_leading_zeros(without_formatting("code"), "code_system")
-    used = lookup(codes.select(*CODE).distinct(), listed, CODE).selectExpr("*", f"{repaired} as repaired")
-    system = f"int(array_position(array({literals(_SYSTEMS)}), code_system) - 1)"
+    codes = _codes(lines, ["claim"])
+    unlisted = sized_lookup(codes, listed, CODE, "left_anti").selectExpr("claim", *CODE, f"{repaired} as repaired")
+    repairs = listed.withColumnRenamed("code", "repaired")
+    return sized_lookup(unlisted, repairs, repairs.columns, "left_anti").drop("repaired")
+
+
+def _numbered_codes(listed: DataFrame, home_grown: DataFrame) -> DataFrame:
+    """The listed and the home-grown codes, each with its ``system`` and ``number``. Numbers sort like the texts."""
+    system = f"int(array_position(array({literals(_SYSTEMS)}), code_system) - 1) as system"
+    number = f"monotonically_increasing_id() * {_PLACE_UNIT} + system * {_SYSTEM_UNIT} + coalesce(listed, 0) as number"
+    codes = stack(listed.selectExpr("*", f"{_LISTED_UNIT} as listed"), home_grown.select(*CODE).distinct())
+    return codes.selectExpr("*", system).orderBy(*CODE).selectExpr(*CODE, "system", number)
+
+
+def _evidence(lines: DataFrame, home_grown: DataFrame, names: DataFrame, save: Save) -> DataFrame:
+    """Lines, log charges and the claims of each sample, per code and clue.
+
+    For the kind ``price``, the clue is the claim type and each sample has a row of its own.
+    """
+    systems = sized_lookup(home_grown, names, CODE, "inner")
+    mixed = save(systems.groupBy("claim").agg(*named(mixed_systems="bit_or(shiftleft(1, system))")))
+
+    # With each claim in one task, lines are shuffled and not their many clues. Outsized claims stay spread out.
+    is_hot = has_hot_key(lines, ["claim"])
+    tasks = max(lines.count() // LINES_PER_TASK, lines.sparkSession.sparkContext.defaultParallelism)
+    gathered = lines.where(f"not {is_hot}").repartition(tasks, "claim")
+    parts = (
+        gathered.join(mixed.repartition(tasks, "claim").hint("shuffle_hash"), "claim", "left"),
+        lines.where(is_hot).join(mixed.where(is_hot).hint("broadcast"), "claim", "left"),
+    )
+    per_sample = {name: f"sum(if(sample = {sample}, 1, 0))" for sample, name in enumerate(_SAMPLE_CLAIMS)}
     return (
-        lookup(used, listed.toDF("repaired", "code_system", "is_repairable"), ["repaired", "code_system"])
-        .where("is_listed or is_repairable is null")
-        .selectExpr(*CODE, "is_listed is not null as is_listed", f"{system} as system")
+        stack(*(_claim_evidence(part, names, _codes(lines, ())) for part in parts))
+        .selectExpr("*", "int(-log(4, (pmod(claim, 1024) + 1) / 1024)) as sample")
+        .selectExpr(f"code + if({_IS_PRICE}, sample, 0) as code", "clue", "sample", *_TOTALS)
+        .groupBy("code", "clue")
+        .agg(*named(**per_sample), *sums(*_TOTALS))
     )
 
 
-def _claim_evidence(codes: DataFrame) -> DataFrame:
+def _claim_evidence(lines: DataFrame, names: DataFrame, keys: DataFrame) -> DataFrame:
     """One row per claim, code and clue: the lines of a claim share most clues, so they are only one piece of evidence.
 
     A listed code counts only if its claim has no home-grown one in the same system. Otherwise a home-grown code
     would be taken for whichever listed one shares its claim, and thus all its clues.
     """
+    kinds = {column: kind for kind, columns in CLUE_COLUMNS.items() for column in columns}
 
-    def clues_of(system: str) -> str:
-        clues = [("price", "setting"), *((k, f"{c}_clue") for k in SYSTEM_CLUES[system] for c in CLUE_COLUMNS[k])]
-        return "array(" + ", ".join(f"struct({_KINDS.index(k)} as kind, {clue} as clue)" for k, clue in clues) + ")"
+    def clue(column: str) -> str:
+        text_hash = f"shiftrightunsigned(xxhash64({column}_clue), {64 - _HASH_BITS})"
+        return f"if({column}_clue <> '', {_KINDS.index(kinds[column]) << _HASH_BITS} | {text_hash}, -1)"
 
-    cases = " ".join(f"when {number} then {clues_of(system)}" for number, system in enumerate(_SYSTEMS))
-    charge = f"if(kind = {_KINDS.index('price')} and system = {_SYSTEMS.index(PRICED_SYSTEM)}, charge, null)"
-    per_claim = named(
-        lines="count(*)", charges=f"count({charge})", total=f"sum({charge})", squares=f"sum({charge} * charge)"
-    )
+    def positions(system: str) -> str:
+        used = [position for position, kind in enumerate(kinds.values(), 1) if kind in SYSTEM_CLUES[system]]
+        return f"array({literals([0, *used])})"
+
+    tidied = lines.select("*", *named(**{f"{column}_clue": _tidied(column) for column in kinds}))
+    described = tidied.selectExpr("*", f"array(setting, {', '.join(map(clue, kinds))}) as clues")
+    codes = sized_lookup(_codes(described, ["claim", "charge", "clues", "mixed_systems"]), names, CODE, "inner", keys)
+    position = f"explode(array({', '.join(map(positions, _SYSTEMS))})[system]) as position"
+    charge = f"if(position = 0 and system = {_SYSTEMS.index(PRICED_SYSTEM)}, charge, null) as charge"
     return (
-        codes.where("not is_listed or getbit(coalesce(mixed_systems, 0), system) = 0")
-        .selectExpr("claim", "code", "system", "is_listed", "charge", f"inline(case system {cases} end)")
-        .where("clue <> ''")
-        .groupBy("claim", "code", "system", "is_listed", "kind", "clue")
-        .agg(*per_claim)
+        codes.selectExpr("claim", "number as code", "system", "charge", "clues", "mixed_systems")
+        .where(f"not {_IS_LISTED} or getbit(coalesce(mixed_systems, 0), system) = 0")
+        .selectExpr("*", position)
+        .selectExpr("claim", "code", "clues[position] as clue", charge)
+        .where("clue >= 0")
+        .groupBy("claim", "code", "clue")
+        .agg(*named(lines="count(*)", charges="count(charge)", total="sum(charge)", squares="sum(charge * charge)"))
     )
 
 
-def _with_trial(evidence: DataFrame) -> DataFrame:
-    """The evidence twice: as it is, and for the trial, where samples are unlisted codes whose ``truth`` is known."""
-    sample = (*CODE, "sample")
-    samples = evidence.where("is_listed and sample > 0 and kind = 'price'").select(*sample).distinct()
-    drawn = top_rows(samples, ["code_system"], "xxhash64(code, sample), code", TRIAL_SAMPLES, "draw")
-    disguise = named(
-        code="if(is_hidden, concat(code, ' sample ', sample), code)",
-        is_listed="is_listed and not is_hidden",
-        truth="if(is_hidden, code, null)",
-    )
-    whole = evidence.groupBy(*CODE, "is_listed", "kind", "clue").agg(*sums(*_TOTALS), *named(is_trial="false"))
+def _tidied(code: str) -> str:
+    """The code without formatting and leading zeros. Looking for formatting is much faster than taking it out."""
+    return f"if({code} rlike '^0|[^0-9A-Z]', trim(leading '0' from {without_formatting(code)}), {code})"
+
+
+def _with_trial(evidence: DataFrame, names: DataFrame) -> DataFrame:
+    """The evidence twice: as it is, and for the trial, where samples of listed codes pass for unlisted codes."""
+    prices = evidence.where(_IS_PRICE)
+    samples = prices.where(_IS_LISTED).select(*named(number=_WITHOUT_SAMPLE, sample=f"int(code % {_LISTED_UNIT})"))
+    spelled = samples.where("sample > 0").distinct().join(names, "number")
+    drawn = top_rows(spelled, ["code_system"], "xxhash64(code, sample), code", TRIAL_SAMPLES, "draw")
+
+    def whole(rows: DataFrame, *totals: str) -> DataFrame:
+        claims = " + ".join(_SAMPLE_CLAIMS)
+        return rows.select(*named(code=_WITHOUT_SAMPLE, is_trial="false", claims=claims), "clue", *totals)
+
     trial = (
-        lookup(evidence, drawn.hint("broadcast"), sample)
-        .selectExpr("*", "true as is_trial", "draw is not null as is_hidden")
-        .where("is_hidden or (is_listed and sample = 0)")
-        .select(*disguise, *_CLUE, *_TOTALS)
+        evidence.where(_IS_LISTED)
+        .selectExpr("*", f"posexplode(array({', '.join(_SAMPLE_CLAIMS)})) as (sample, claims)")
+        .where("claims > 0")
+        .selectExpr(f"{_WITHOUT_SAMPLE} + sample as code", "sample", "clue", "claims", *_TOTALS)
+        .join(drawn.selectExpr("number + sample as code", "draw").hint("broadcast"), "code", "left")
+        .where("sample = 0 or draw is not null")
+        .select(*named(code=f"code - if(sample = 0, 0, {_LISTED_UNIT})", is_trial="true"), "clue", "claims", *_TOTALS)
     )
-    return stack(whole, trial)
+    whole_prices = whole(prices, *_TOTALS).groupBy("code", "is_trial", "clue").agg(*sums("claims", *_TOTALS))
+    return stack(whole_prices, whole(evidence.where(f"not {_IS_PRICE}")), trial)
 
 
 def _code_profiles(evidence: DataFrame) -> DataFrame:
@@ -200,14 +245,15 @@ def _code_profiles(evidence: DataFrame) -> DataFrame:
     # There are three settings in each of the two models.
     settings = evidence.where("charges > 0").groupBy(*_CLUE).agg(*per_setting).hint("broadcast")
     per_code = named(
-        claim_lines="sum(if(kind = 'price', lines, 0))",
-        claims="sum(if(kind = 'price', claims, 0))",
-        **{f"{kind}_claims": f"sum(if(kind = '{kind}', claims, 0))" for kind in CLUE_COLUMNS},
+        claim_lines=f"sum(if({_is_kind('price')}, lines, 0))",
+        claims=f"sum(if({_is_kind('price')}, claims, 0))",
+        **{f"{kind}_claims": f"sum(if({_is_kind(kind)}, claims, 0))" for kind in CLUE_COLUMNS},
         price="try_divide(sum((total - charges * usual) / variance), sum(charges / variance))",
         price_variance="try_divide(1, sum(charges / variance))",
         scatter=f"coalesce(sum({scatter}) / 2, 0)",
     )
-    return lookup(evidence, settings, _CLUE).groupBy(*_MODEL_CODE, "is_listed", "truth").agg(*per_code)
+    per_kind = evidence.where(f"not {_IS_PRICE}").groupBy(*_MODEL_CODE, "kind").agg(*sums("claims"))
+    return stack(lookup(evidence.where(_IS_PRICE), settings, _CLUE), per_kind).groupBy(*_MODEL_CODE).agg(*per_code)
 
 
 def _typical_clues(clues: DataFrame, profiles: DataFrame, save: Save) -> tuple[DataFrame, DataFrame]:
@@ -218,17 +264,20 @@ def _typical_clues(clues: DataFrame, profiles: DataFrame, save: Save) -> tuple[D
     """
     kind, code_kind = ("kind", *_MODEL), ("code", "kind", *_MODEL)
 
-    per_clue = save(clues.groupBy(*_CLUE).agg(*named(clue_claims="sum(claims)")))
+    per_clue = save(clues.groupBy(*_CLUE, "kind").agg(*named(clue_claims="sum(claims)")))
     per_kind = per_clue.groupBy(*kind).agg(*named(kind_claims="sum(clue_claims)")).hint("broadcast")
     shares = save(lookup(per_clue, per_kind, kind).selectExpr(*_CLUE, "clue_claims / kind_claims as overall_share"))
     per_code = profiles.select(*_MODEL_CODE, *(f"{name}_claims" for name in CLUE_COLUMNS))
-    code_claims = " ".join(f"when '{name}' then {name}_claims" for name in CLUE_COLUMNS)
-    with_shares = sized_lookup(clues.select("code", *_CLUE, "claims"), shares, _CLUE)
+    code_claims = " ".join(f"when {_is_kind(name)} then {name}_claims" for name in CLUE_COLUMNS)
+    # Providers outgrow a broadcast long before codes do, and only the pairs that name one are shuffled for that.
+    pairs = clues.select("code", *_CLUE, "kind", "claims")
+    parts = (f"{_KIND} {relation} {_KINDS.index('provider')}" for relation in ("=", "<>"))
+    with_shares = stack(*(sized_lookup(pairs.where(part), shares.where(part), _CLUE) for part in parts))
     typical = save(
         sized_lookup(with_shares, per_code, _MODEL_CODE, keys=clues)
-        .selectExpr("*", f"case kind {code_claims} end as code_claims", f"claims - {DISCOUNT}D as own_claims")
+        .selectExpr("*", f"case {code_claims} end as code_claims", f"claims - {DISCOUNT}D as own_claims")
         .where(f"claims / code_claims >= least({MIN_LIFT} * overall_share, {MIN_SHARE})")
-        .select("code", *_CLUE, "code_claims", "own_claims", "overall_share")
+        .select("code", *_CLUE, "kind", "code_claims", "own_claims", "overall_share")
     )
     backgrounds = save(
         typical.groupBy(*code_kind, "code_claims")
@@ -241,25 +290,24 @@ def _typical_clues(clues: DataFrame, profiles: DataFrame, save: Save) -> tuple[D
 
 def _candidates(profiles: DataFrame, backgrounds: DataFrame) -> DataFrame:
     """The ``profile`` of each listed code: what the model knows of it apart from its clues."""
-    per_kind = (f"coalesce(max(if(kind = '{kind}', log_background, null)), 0)" for kind in CLUE_COLUMNS)
+    per_kind = (f"coalesce(max(if({_is_kind(kind)}, log_background, null)), 0)" for kind in CLUE_COLUMNS)
     profile = f"""array(
         max(price), max(price_variance) + {SAME_SERVICE_VARIANCE}, max(ln(claims / all_claims)),
         {", ".join(per_kind)})"""
     # A window holds one code list at most.
     all_claims = f"sum(claims) over (partition by {', '.join(_MODEL)})"
-    listed = profiles.where("is_listed").select("*", *named(all_claims=all_claims))
+    listed = profiles.where(_IS_LISTED).select("*", *named(all_claims=all_claims))
     return stack(listed, backgrounds).groupBy(*_MODEL_CODE).agg(*named(profile=profile))
 
 
 def _scores(clues: DataFrame, local: DataFrame, weights: DataFrame, candidates: DataFrame, save: Save) -> DataFrame:
     """The leading log odds among all candidates that share a typical clue with an unlisted code."""
-    clue = f"concat(array_position(array({literals(_KINDS)}), kind), ':', clue) as clue"
     any_price_score = _log_normal("price", f"price_variance + {ANY_SERVICE_VARIANCE}")
     per_kind = ", ".join(f"{kind}_claims" for kind in CLUE_COLUMNS)
     profile = f"array(price, price_variance, {any_price_score}, scatter, {per_kind}) as profile"
     return leading_scores(
-        stack(clues.selectExpr(*_MODEL_CODE, clue, "claims as amount"), local.selectExpr(*_MODEL_CODE, profile)),
-        stack(weights.selectExpr(*_MODEL_CODE, clue, "weight as amount"), candidates),
+        stack(clues.selectExpr(*_MODEL_CODE, "clue", "claims as amount"), local.selectExpr(*_MODEL_CODE, profile)),
+        stack(weights.selectExpr(*_MODEL_CODE, "clue", "weight as amount"), candidates),
         _MODEL,
         save,
     )
@@ -288,13 +336,14 @@ def _calibrated(suggestions: DataFrame) -> DataFrame:
         certainty="size(filter(array(0.3, 0.6, 0.9, 0.99, 0.9999), bound -> posterior >= bound))",
         support="size(filter(array(2, 4), bound -> claims >= bound))",
     )
-    grade = ("certainty", "support", "code_system")
+    grade = ("certainty", "support", "system")
     graded = suggestions.select("*", *bands)
     trials = graded.where("is_trial and suggested_code is not null").groupBy(*grade)
-    outcomes = trials.agg(*named(tried="count(*)", hits="count_if(suggested_code = truth)"))
+    truth = f"{_WITHOUT_SAMPLE} + {_LISTED_UNIT}"
+    outcomes = trials.agg(*named(tried="count(*)", hits=f"count_if(suggested_code = {truth})"))
     # One imagined trial with the posterior's odds and one miss keep a grade with few trials modest.
     return lookup(graded.where("not is_trial"), outcomes.hint("broadcast"), grade).selectExpr(
-        "code_system",
+        f"array({literals(_SYSTEMS)})[system] as code_system",
         "code as local_code",
         "claim_lines",
         "suggested_code",
@@ -303,5 +352,19 @@ def _calibrated(suggestions: DataFrame) -> DataFrame:
     )
 
 
+def _spelled_out(suggestions: DataFrame, names: DataFrame) -> DataFrame:
+    """Put the codes' texts in place of their numbers."""
+    spelled = suggestions
+    for column in ("local_code", "suggested_code", "runner_up_code"):
+        texts = names.selectExpr(f"number as {column}", "code as text")
+        found = sized_lookup(spelled, texts, [column], keys=suggestions)
+        spelled = found.drop(column).withColumnRenamed("text", column)
+    return spelled.select(suggestions.columns)
+
+
+def _is_kind(kind: str) -> str:
+    return f"kind = {_KINDS.index(kind)}"
+
+
 def _log_normal(difference: str, variance: str) -> str:
     return f"(-pow({difference}, 2) / ({variance}) - ln({variance})) / 2"

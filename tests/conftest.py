@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from claimtally.session import build_session
+from claimtally.sources import workspace
 from tests import awkward_data
 
 
@@ -55,3 +56,16 @@ def configure(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def saved_tables(monkeypatch):
+    """The intermediate tables that are written during a test, as they were before writing."""
+    tables, write = [], workspace._written
+
+    def record(rows, path):
+        tables.append(rows)
+        return write(rows, path)
+
+    monkeypatch.setattr(workspace, "_written", record)
+    return tables

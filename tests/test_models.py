@@ -239,6 +239,16 @@ def test_badly_formatted_codes_are_not_home_grown_and_codes_without_clues_get_no
     assert sorted(rows_of(mapped.select("local_code", "suggested_code"))) == [("bare", None), ("mine", "A1")]
 
 
+def test_codes_and_clues_travel_as_numbers_and_ties_go_by_text(spark, saved_tables):
+    claims = [("B2", "D1"), ("A9", "d.1"), ("A10", "0D1"), ("mine", "D-1"), ("C3", "D2")]
+    lines = [{"claim_id": code, "hcpcs_code": code, "diagnosis_code_1": diagnosis} for code, diagnosis in claims]
+    lists = code_sets(spark, hcpcs_level_2=["C3", "B2", "A9", "A10"])
+    mapped = map_local_codes(table(spark, INPUT_MEDICAL, lines), lists).where("code_system = 'hcpcs_level_2'")
+    assert rows_of(mapped.select("local_code", "suggested_code", "runner_up_code")) == [("mine", "A10", "A9")]
+    types = {data_type for rows in saved_tables if "clue" in rows.columns for _, data_type in rows.dtypes}
+    assert types and "string" not in types
+
+
 def test_planted_faults_get_the_highest_scores_and_the_right_reason(spark):
     usual = {"claim_type": "professional", "charge_amount": 100, "paid_amount": 40, "billing_npi": "clinic"}
     services = [{**usual, "hcpcs_code": f"S{n}", "revenue_center_code": f"R{n}"} for n in range(2)]
