@@ -25,6 +25,7 @@ from claimtally.operators.joins import (
     sized_lookup,
     stack,
 )
+from claimtally.operators.provider_lookup import with_provider_traits
 from claimtally.operators.ranking import with_preceding_total
 from claimtally.sources.workspace import Save, materialize, scratch_space
 
@@ -172,11 +173,8 @@ def _observe(lines: DataFrame, providers: DataFrame, terms: DataFrame, save: Sav
     numbered = save(_numbered(lines.select(*CLAIM, *_ROLES, *named(**texts)), terms, sides).drop(*texts))
     traits = {(trait, None): f"{trait}_number" for trait in _TRAITS}
     registered = providers.where("npi <> ''").select("npi", *_TRAITS)
-    registry = save(_numbered(registered, terms, traits).select("npi", *traits.values()))
-    described = numbered
-    for role in _ROLES:
-        in_role = registry.toDF(role, *(f"{role}_{trait}" for trait in _TRAITS))
-        described = sized_lookup(described, in_role, [role], keys=numbered)
+    registry = save(_numbered(registered, terms, traits).select("npi", *traits.values()).toDF("npi", *_TRAITS))
+    described = with_provider_traits(numbered, registry, _ROLES, save)
 
     roles = dict(terms.where(f"term in ({literals(_ROLES)})").select("term", "number").collect())
     numbers = {
