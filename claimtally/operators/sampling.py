@@ -11,6 +11,9 @@ from claimtally.operators.ranking import top_rows
 from claimtally.operators.validity import status_totals
 from claimtally.sources.code_lists import CodeLists
 
+# A task holds and sorts the candidates of about this many lines, which take far more memory than their bytes suggest.
+LINES_PER_TASK = 500_000
+
 
 def validity_estimate(lines: DataFrame, lists: CodeLists, fraction: float = 0.1, seed: int = 1) -> DataFrame:
     """The valid share of every field among a random ``fraction`` of the lines; fields never drawn are listed too."""
@@ -33,7 +36,8 @@ def audit_sample(lines: DataFrame, lists: CodeLists, size: int = 25, seed: int =
     field = ("data_source", "field_name")
     line = ("claim_id", "claim_line_number", "code")
     invalid = invalid_occurrences(lines.where(all_present(CLAIM_LINE)), lists, CLAIM_LINE)
-    candidates = invalid.select(*field, *line).distinct()
+    tasks = max(lines.count() // LINES_PER_TASK, lines.sparkSession.sparkContext.defaultParallelism)
+    candidates = invalid.select(*field, *line).repartition(tasks, *field, *line).distinct()
     counts = candidates.groupBy(*field).agg(*named(candidates="count(*)"))
     order = f"xxhash64({seed}, {', '.join(field + line)}), {', '.join(line)}"
     return lookup(top_rows(candidates, field, order, size, "draw"), counts, field).select(

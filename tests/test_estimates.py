@@ -139,3 +139,13 @@ def test_audit_sample_is_drawn_from_the_candidates_and_ignores_order_and_repeats
     warehouse = Warehouse(spark, awkward_dir)
     lines = all_lines(warehouse)
     assert_same_rows(rows_of(sampling.audit_sample(lines.union(lines).repartition(5), warehouse.code_lists)), sample)
+
+
+def test_audit_candidates_are_dealt_to_more_tasks_as_the_lines_grow(spark, monkeypatch):
+    medical = table(spark, INPUT_MEDICAL, [{"claim_id": str(number), "hcpcs_code": "?"} for number in range(130)])
+    lines, lists = coded_lines(medical), code_lists(spark)
+    expected = rows_of(sampling.audit_sample(lines, lists))
+    monkeypatch.setattr(sampling, "LINES_PER_TASK", 10)
+    sample = sampling.audit_sample(lines, lists)
+    assert_same_rows(rows_of(sample), expected)
+    assert len(expected) == 25 and ", 13), REPARTITION_BY_NUM" in sample._jdf.queryExecution().executedPlan().toString()
