@@ -6,10 +6,15 @@ from claimtally.functions.dates import month_of, quarter_label
 from claimtally.functions.expressions import named
 from claimtally.operators.groups import CLAIM, all_present
 from claimtally.operators.joins import has_hot_key, sized_lookup, stack
+from claimtally.operators.key_filter import key_filter, split_by_filter
 from claimtally.sources.stored_table import LoadId, StoredTable
-from claimtally.sources.workspace import scratch_space
+from claimtally.sources.workspace import Save, scratch_space
+
+# Up to this many rows are all shuffled, which gathers them in few files.
+FEW_ROWS = 100_000
 
 _KEY = ["claim_id", "claim_line_number", "data_source"]
+_KEY_HASH = f"xxhash64({', '.join(_KEY)})"
 _PRECEDENCE = ("ingest_datetime", "paid_amount")
 _HISTORY = {"first_ingested": "min(first_ingested)", "deliveries": "sum(deliveries)"}
 
@@ -33,17 +38,13 @@ class ClaimLineStore:
         has_key = all_present(_KEY)
         self._quarantine.append(medical.where(f"not {has_key}"), load_id)
         versions = medical.where(has_key).selectExpr("*", "ingest_datetime as first_ingested", "1L as deliveries")
-        loaded = _latest(versions)
-        if not self._lines.exists:
-            self._lines.append(loaded, load_id)
-            return
         with scratch_space(self._spark) as save:
-            loaded = save(loaded)
-            keys = loaded.select(*_KEY)
-            # Only the key columns of the table are searched, and only files with an earlier version are rewritten.
-            holders = sized_lookup(self._lines.with_files(), keys, _KEY, "left_semi").select("file").distinct()
-            files = [row.file for row in holders.collect()]
-            self._lines.replace(_latest(stack(loaded, self._lines.read_files(files))), (), load_id, files)
+            files = []
+            if self._lines.exists:
+                # Only files with an earlier version are rewritten.
+                files = self._files_with(save(versions.select(*_KEY)), save)
+                versions = stack(versions, self._lines.read_files(files))
+            self._lines.replace(_latest(versions, save), (), load_id, files)
 
     def read(self) -> DataFrame:
         """The current lines with all their columns."""
@@ -53,8 +54,24 @@ class ClaimLineStore:
         """The rows that were set aside for lack of a key."""
         return self._quarantine.read()
 
+    def _files_with(self, keys: DataFrame, save: Save) -> list[str]:
+        """The files that hold one of the written ``keys``. Only the key columns of the table are searched."""
+        stored = self._lines.with_files().select(*_KEY, "file")
+        possible, _ = split_by_filter(stored, save(key_filter(keys, _KEY_HASH)), [_KEY_HASH])
+        holders = sized_lookup(save(possible), keys, _KEY, "left_semi").select("file").distinct()
+        return [row.file for row in holders.collect()]
+
+
+def _latest(versions: DataFrame, save: Save) -> DataFrame:
+    """One row per line. Most lines have a single version, and of these only the hash of the key is shuffled."""
+    if versions.count() <= FEW_ROWS:
+        return _gathered(versions)
+    repeated = versions.groupBy(*named(key_hash=_KEY_HASH)).count().where("count > 1")
+    contested, single = split_by_filter(versions, save(key_filter(repeated, "key_hash")), [_KEY_HASH])
+    return stack(_gathered(save(contested)), single)
+
 
-def _latest(versions: DataFrame) -> DataFrame:
+def _gathered(versions: DataFrame) -> DataFrame:
     """One row per line, for a single shuffle of the wide rows.
 
     The lines of a claim travel together and unsorted, so they compress well and do not spill on the way. Only the

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimtally.session import session_setting
 from claimtally.sources.files import Folder
 
 # A load is known by its name, or by its number in a stream, where numbers only go up.
@@ -16,6 +17,8 @@ LoadId = str | int
 
 # A partition that has gathered this many appended folders is rewritten as one by the next update.
 MAX_FOLDERS = 32
+# Without rebalancing, a task writes to this many partitions at once before it has to sort its remaining rows.
+OPEN_FILES = 32
 
 _VERSIONS = "_versions"
 _PARTITION = "part"
@@ -40,7 +43,7 @@ class StoredTable:
     it replaces. One job at a time may write to a table.
 
     Rows are shuffled by partition for the sake of well-sized files. Without ``rebalance``, each task writes the rows
-    that it has, which suits wide rows that a shuffle has just spread evenly.
+    that it has, unsorted, which suits wide rows that are already spread evenly.
     """
 
     def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None, rebalance: bool = True):
@@ -145,9 +148,12 @@ class StoredTable:
             rows.write.parquet(path)
             return {_WHOLE_TABLE: folder}
         labelled = rows.selectExpr("*", f"{self._partition} as {_PARTITION}")
-        # Rebalancing gives well-sized files and spreads a large partition over many tasks.
-        balanced = labelled.hint("rebalance", _PARTITION) if self._rebalance else labelled
-        balanced.write.parquet(path, partitionBy=_PARTITION)
+        if self._rebalance:
+            # Rebalancing gives well-sized files and spreads a large partition over many tasks.
+            labelled.hint("rebalance", _PARTITION).write.parquet(path, partitionBy=_PARTITION)
+        else:
+            with session_setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES)):
+                labelled.write.parquet(path, partitionBy=_PARTITION)
         prefix = f"{_PARTITION}="
         names = self._folder.names(folder)
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in names if name.startswith(prefix)}

@@ -5,6 +5,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
+from claimtally.incremental import claim_lines
 from claimtally.incremental.claim_lines import ClaimLineStore
 from claimtally.incremental.loads import plan_loads
 from claimtally.incremental.summary import SummaryStore, affected_facts
@@ -108,3 +109,20 @@ def test_upsert_keeps_the_latest_line_whatever_the_order_of_loads(spark, tmp_pat
     current = run_with_stops(lambda: apply("early", [{"paid_amount": 99}, {"claim_id": None}]), monkeypatch)
     assert rows_of(current) == [("paid", datetime(2024, 2, 1), 3)]
     assert rows_of(ClaimLineStore(spark, str(tmp_path)).quarantined().select("claim_id")) == [(None,)]
+
+
+@pytest.mark.parametrize(("filter_words", "most_shuffled"), [(1 << 19, 2), (1, 30)], ids=["roomy", "crowded"])
+def test_upsert_does_not_shuffle_lines_with_one_version(spark, tmp_path, monkeypatch, filter_words, most_shuffled):
+    shuffled, gather = [], claim_lines._gathered
+    monkeypatch.setattr(claim_lines, "_gathered", lambda rows: shuffled.append(rows.count()) or gather(rows))
+    monkeypatch.setattr(claim_lines, "FEW_ROWS", 0)
+    monkeypatch.setattr("claimtally.operators.key_filter.FILTER_WORDS", filter_words)
+    first = [{"claim_line_number": number, "paid_amount": 1} for number in (*range(300), 7)]
+    second = [{"claim_line_number": number, "paid_amount": 2} for number in (9, 300)]
+    store = ClaimLineStore(spark, str(tmp_path))
+    for load_id, lines in (("first", first), ("second", second)):
+        store.apply(load_id, table(spark, INPUT_MEDICAL, lines))
+    expected = [(number, 2 if number in (9, 300) else 1, 2 if number in (7, 9) else 1) for number in range(301)]
+    assert sorted(rows_of(store.read().select("claim_line_number", "paid_amount", "deliveries"))) == expected
+    assert len(shuffled) == 2 and max(shuffled) <= most_shuffled
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
