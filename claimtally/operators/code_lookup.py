@@ -160,7 +160,7 @@ def with_invalid_fields(lines: DataFrame, lists: CodeLists, fields: Sequence[Cod
     large = _with_large_list(fields, lists)
     marked = lines
     if large:
-        unlisted = materialize(invalid_counts(lines, lists, CODE, large).selectExpr(*CODE, "true as unlisted"))
+        unlisted = materialize(_unlisted_codes(lines, lists, large).selectExpr(*CODE, "true as unlisted"))
         marked = with_code_values(marked, unlisted, "unlisted", large)
     small = [field for field in fields if field not in large]
     marked = marked.select("*", *named(**{f"{field.name}_system": field.line_system for field in small}))
@@ -206,14 +206,28 @@ def invalid_occurrences(lines: DataFrame, lists: CodeLists, carry: Sequence[str]
     large = _with_large_list(ALL_FIELDS, lists)
     found = []
     if small := [field for field in ALL_FIELDS if field not in large]:
-        listed = lists.entries.where(F.col("code_system").isin([name for field in small for name in field.systems]))
-        found.append(checked(small).join(F.broadcast(listed), list(CODE), "left_anti"))
+        found.append(checked(small).join(F.broadcast(_entries_for(small, lists)), list(CODE), "left_anti"))
     if large:
-        unlisted = materialize(invalid_counts(lines, lists, CODE, large).select(*CODE))
+        unlisted = materialize(_unlisted_codes(lines, lists, large))
         found.append(sized_lookup(checked(large), unlisted, CODE, "left_semi"))
     return stack(*found)
 
 
+def _unlisted_codes(lines: DataFrame, lists: CodeLists, fields: Sequence[CodeField]) -> DataFrame:
+    """The distinct invalid codes of the fields.
+
+    Codes in use and listed ones meet in one aggregate. A task thus holds a code once, whichever fields have it,
+    and sorts nothing.
+    """
+    used = field_codes(lines, (), fields).where(IS_CHECKED).selectExpr(*CODE, "false as is_listed")
+    listed = _entries_for(fields, lists).selectExpr(*CODE, "true as is_listed")
+    return merged(stack(used, listed), CODE, {"is_listed": "max"}).where("not is_listed").select(*CODE)
+
+
+def _entries_for(fields: Sequence[CodeField], lists: CodeLists) -> DataFrame:
+    return lists.entries.where(F.col("code_system").isin([name for field in fields for name in field.systems]))
+
+
 def _with_large_list(fields: Sequence[CodeField], lists: CodeLists) -> list[CodeField]:
     return [field for field in fields if set(field.systems).intersection(lists.large_systems)]
 

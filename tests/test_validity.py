@@ -95,3 +95,12 @@ def test_large_lists_give_the_same_results_per_line_claim_and_code(spark, awkwar
         assert_matches_sql(result, awkward_dir, sql)
     small, large = (invalid_occurrences(lines, each)["field_name", "code"] for each in (warehouse.code_lists, lists))
     assert_same_rows(rows_of(large), rows_of(small))
+
+
+def test_codes_that_a_large_list_lacks_are_found_in_one_shuffle_without_sorting(spark, saved_tables):
+    rows = [{"rendering_npi": "known", "billing_npi": "stray", "facility_npi": code} for code in ("stray", "", None)]
+    lists = replace(code_lists(spark, provider=["known", "known", "idle"]), broadcast_bytes=0)
+    found = invalid_occurrences(coded_lines(table(spark, INPUT_MEDICAL, rows)), lists)
+    assert sorted(rows_of(found["field_name", "code"])) == [("billing_npi", "stray")] * 3 + [("facility_npi", "stray")]
+    (plan,) = (saved._jdf.queryExecution().executedPlan().toString() for saved in saved_tables)
+    assert plan.count("Exchange") == 1 and "Sort" not in plan and "Join" not in plan
