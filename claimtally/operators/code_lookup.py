@@ -24,6 +24,7 @@ from claimtally.functions.fields import (
     filled_fields,
 )
 from claimtally.operators.joins import find_hot_keys, fits_broadcast, in_steps, lookup, salted_lookup, sized_lookup, stack
+from claimtally.operators.key_filter import key_filter, split_by_filter
 from claimtally.sources.code_lists import CodeLists
 from claimtally.sources.workspace import materialize
 
@@ -172,7 +173,8 @@ def with_invalid_fields(lines: DataFrame, lists: CodeLists, fields: Sequence[Cod
 def with_code_values(lines: DataFrame, table: DataFrame, value: str, fields: Sequence[CodeField]) -> DataFrame:
     """Look up each field's code in a written table with one row per ``CODE``, and add its value as ``FIELD_VALUE``.
 
-    The lines are shuffled only for fields whose own part of the table is too large to broadcast.
+    Lines are shuffled only for fields whose own part of the table is too large to broadcast, and only those lines
+    that may have a code in such a part.
     """
 
     def part_for(field: CodeField) -> DataFrame:
@@ -180,18 +182,29 @@ def with_code_values(lines: DataFrame, table: DataFrame, value: str, fields: Seq
 
     parts = {field.system: part_for(field) for field in fields}
     large = () if fits_broadcast(table) else [system for system, part in parts.items() if not fits_broadcast(part)]
-    joined = lines
+    shuffled = [field for field in fields if field.system in large]
+    in_place = [field for field in fields if field not in shuffled]
+
+    def looked_up(rows: DataFrame, wanted: Sequence[CodeField]) -> DataFrame:
+        joined = rows
+        for joins, field in enumerate(wanted):
+            key = {"code": field.name} | ({} if field.system else {"code_system": f"coalesce({field.line_system}, '')"})
+            keyed = in_steps(joined, joins).select("*", *named(**key))
+            part = parts[field.system].fillna({"code_system": ""})
+            values = part.selectExpr(*key, f"{value} as {field.name}_{value}")
+            if field in shuffled:
+                spread = find_hot_keys(rows.select(*named(**key)), list(key))
+                joined = salted_lookup(keyed, values, list(key), spread=spread).drop(*key)
+            else:
+                joined = keyed.join(F.broadcast(values), list(key), "left").drop(*key)
+        return joined
+
+    if not shuffled:
+        return looked_up(lines, in_place)
+    bitmap = materialize(key_filter(stack(*(parts[system] for system in large)), "xxhash64(code)"))
+    possible, others = split_by_filter(lines, bitmap, [f"xxhash64({field.name})" for field in shuffled])
     # Shuffles come first, while the lines are narrowest.
-    for joins, field in enumerate(sorted(fields, key=lambda field: field.system not in large)):
-        key = {"code": field.name} | ({} if field.system else {"code_system": f"coalesce({field.line_system}, '')"})
-        keyed = in_steps(joined, joins).select("*", *named(**key))
-        values = parts[field.system].fillna({"code_system": ""}).selectExpr(*key, f"{value} as {field.name}_{value}")
-        if field.system in large:
-            spread = find_hot_keys(lines.select(*named(**key)), list(key))
-            joined = salted_lookup(keyed, values, list(key), spread=spread).drop(*key)
-        else:
-            joined = keyed.join(F.broadcast(values), list(key), "left").drop(*key)
-    return joined
+    return stack(looked_up(possible, shuffled + in_place), looked_up(others, in_place))
 
 
 def invalid_occurrences(lines: DataFrame, lists: CodeLists, carry: Sequence[str] = ()) -> DataFrame:

@@ -11,6 +11,7 @@ from claimtally.functions.fields import CodeField
 from claimtally.operators.code_lookup import CODE, invalid_counts, with_code_values, with_listings
 from claimtally.operators.groups import CLAIM_LINE
 from claimtally.sources.code_lists import CodeLists
+from claimtally.sources.workspace import materialize
 
 
 def invalid_codes_with_repairs(lines: DataFrame, lists: CodeLists, by: Sequence[str] = ()) -> DataFrame:
@@ -33,18 +34,20 @@ def repaired_lines(lines: DataFrame, repairs: DataFrame, fields: Sequence[CodeFi
     """Apply a written table of :func:`invalid_codes_with_repairs` to coded lines, where the field applies.
 
     Adds the ``changes`` to each line, their number ``repaired_fields``, and ``invalid_fields`` for those that remain.
+    The codes are looked up once and written, so each use of the result only reads the columns that it needs.
     """
-    looked_up = with_code_values(lines, repairs, "repaired_code", fields)
-    repair = {f.name: f"if({f.is_in('applicable_fields')}, {f.name}_repaired_code, null)" for f in fields}
+    repair = {field.name: f"{field.name}_repaired_code" for field in fields}
+    applied = {repair[f.name]: F.expr(f"if({f.is_in('applicable_fields')}, {repair[f.name]}, null)") for f in fields}
+    looked_up = materialize(with_code_values(lines, repairs, "repaired_code", fields).withColumns(applied))
 
     def change(name: str, code: str) -> str:
-        entry = f"struct({literal(name)} as field_name, {name} as old_code, {code} as new_code)"
-        return f"if({code} <> '', array({entry}), array())"
+        return f"struct({literal(name)} as field_name, {name} as old_code, {code} as new_code)"
 
+    # A term per field in place of these filters would generate one method that is too large for the JVM to compile.
     def count(outcome: str) -> str:
-        return " + ".join(f"if({code} {outcome}, 1, 0)" for code in repair.values())
+        return f"size(filter(array({', '.join(repair.values())}), repair -> repair {outcome}))"
 
-    changes = f"concat({', '.join(change(name, code) for name, code in repair.items())})"
+    changes = f"filter(array({', '.join(change(*entry) for entry in repair.items())}), entry -> entry.new_code <> '')"
     findings = named(changes=changes, repaired_fields=count("<> ''"), invalid_fields=count("= ''"))
     corrections = {name: F.expr(f"if({code} <> '', {code}, {name})") for name, code in repair.items()}
     return looked_up.select("*", *findings).withColumns(corrections)

@@ -11,9 +11,10 @@ from claimtally.build import medical_lines, summary_of, validity_of
 from claimtally.functions.expressions import named
 from claimtally.functions.fields import fields_of
 from claimtally.operators.claim_integrity import match_reversals
-from claimtally.operators.code_lookup import coded_lines, with_invalid_fields
+from claimtally.operators.code_lookup import coded_lines, with_code_values, with_invalid_fields
 from claimtally.operators.joins import lookup, salted_lookup
 from claimtally.operators.ranking import POSITIONS_PER_BLOCK, with_preceding_total
+from claimtally.operators.repairs import change_log, repaired_lines
 from claimtally.operators.rollups import Selection
 from claimtally.operators.validity import line_statuses
 from claimtally.plans import code_quality, estimates
@@ -132,3 +133,25 @@ def test_reversals_are_paired_across_blocks_of_copies(spark, configure):
     lines += [{"claim_id": "undo", "paid_amount": -9}] * (copies + 3)
     pairs = match_reversals(table(spark, CORE_MEDICAL, lines)).groupBy("payment_claim_id", "matched").count()
     assert_same_rows(rows_of(pairs), [("first", True, copies), ("second", True, 2), (None, False, 1)])
+
+
+def test_repairs_are_looked_up_once_for_all_their_uses(spark):
+    rows = [{"diagnosis_code_1": "d.1", "diagnosis_code_2": "?", "diagnosis_code_3": "D1"}]
+    entries = [("icd_10_cm", "d.1", "D1"), ("icd_10_cm", "?", "")]
+    fixes = spark.createDataFrame(entries, "code_system string, code string, repaired_code string")
+    repaired = repaired_lines(coded_lines(table(spark, INPUT_MEDICAL, rows)), fixes, fields_of("icd_10_cm"))
+    lines = repaired.select("diagnosis_code_1", "diagnosis_code_2", "repaired_fields", "invalid_fields")
+    log = change_log(repaired).select("field_name", "old_code", "new_code")
+    assert rows_of(lines) == [("D1", "?", 1, 1)] and rows_of(log) == [("diagnosis_code_1", "d.1", "D1")]
+    assert "Join" not in executed_plan(lines) + executed_plan(log)
+
+
+def test_only_lines_that_may_have_one_of_its_codes_are_shuffled_to_a_large_table(spark, configure, monkeypatch):
+    configure({**NO_BROADCAST, **NO_COALESCING})
+    monkeypatch.setattr("claimtally.operators.joins.BROADCAST_BYTES", 0)
+    lines = spark.range(1000, numPartitions=1).selectExpr("nullif(string(id), '0') as hcpcs_code")
+    notes = spark.createDataFrame([("hcpcs_level_2", "7", "seven")], "code_system string, code string, note string")
+    noted = with_code_values(lines, notes, "note", fields_of("hcpcs_level_2"))
+    rows = rows_of(noted.selectExpr("hcpcs_code", "hcpcs_code_note", "spark_partition_id()"))
+    assert len(rows) == 1000 and [(code, note) for code, note, _ in rows if note] == [("7", "seven")]
+    assert len({task for _, note, task in rows if not note}) == 1
