stream_claim_dedup: shuffle only lines that may have a copy

Symptom: Deduplicating 46 MB of claim lines wrote and read 640 MB of shuffle data.
Evidence: Every whole row was shuffled twice: 281 MB to group on all its columns, then 359 MB with its fingerprint to gather it by quarter, though few lines have a copy.
Fix: Find repeated line keys from their hashes and group only the rows that pass the fixed-size key filter; all other rows are written by the task that reads them.
Effect: at 1 GB of input CPU 807 -> 775 s, shuffle 7.51 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.65 GB, longest task 23 -> 33 s, peak JVM execution memory of a task 805 -> 168 MB; at 6 GB of input CPU 4155 -> 3576 s, shuffle 39.66 -> 3.99 GB, spill 10.10 -> 0.00 GB, read 5.02 -> 9.83 GB, longest task 60 -> 60 s, peak JVM execution memory of a task 885 -> 608 MB; with hot keys, at 1 GB of input CPU 734 -> 781 s, shuffle 7.61 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.65 GB, longest task 21 -> 34 s, peak JVM execution memory of a task 805 -> 168 MB.

@@ -152,7 +152,8 @@ class StoredTable:
             # Rebalancing gives well-sized files and spreads a large partition over many tasks.
             labelled.hint("rebalance", _PARTITION).write.parquet(path, partitionBy=_PARTITION)
         else:
-            with session_setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES)):
+            # The batches of a stream have a session of their own.
+            with session_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES)):
                 labelled.write.parquet(path, partitionBy=_PARTITION)
         prefix = f"{_PARTITION}="
         names = self._folder.names(folder)

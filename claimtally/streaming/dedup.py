@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimtally.functions.dates import MEDICAL_SERVICE_DAY, month_of, quarter_label
 from claimtally.functions.expressions import named
+from claimtally.operators.groups import CLAIM_LINE
+from claimtally.operators.joins import stack
+from claimtally.operators.key_filter import key_filter, split_by_filter
 from claimtally.sources.stored_table import LoadId, StoredTable
-from claimtally.sources.workspace import scratch_space
+from claimtally.sources.workspace import Save, scratch_space
+
+_KEY_HASH = f"xxhash64({', '.join(CLAIM_LINE)})"
 
 
 class DistinctLineStore:
@@ -15,21 +20,18 @@ class DistinctLineStore:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._lines = StoredTable(spark, f"{location}/lines", quarter_label(month_of(MEDICAL_SERVICE_DAY)))
+        quarter = quarter_label(month_of(MEDICAL_SERVICE_DAY))
+        self._lines = StoredTable(spark, f"{location}/lines", quarter, rebalance=False)
 
     def apply(self, load_id: LoadId, medical: DataFrame) -> None:
         """Append the batch's lines that have not been seen before."""
         if self._lines.holds(load_id):
             return
-        content = [column for column in medical.columns if column != "ingest_datetime"]
-        # A JSON array keeps the values apart, and null apart from empty text.
-        fingerprint = f"unhex(sha2(to_json(array({', '.join(f'string(`{name}`)' for name in content)})), 256))"
-        first_copy = named(ingest_datetime="min(ingest_datetime)", fingerprint=fingerprint)
-        distinct = medical.groupBy(*content).agg(*first_copy)
-        if not self._lines.exists:
-            self._lines.append(distinct, load_id)
-            return
         with scratch_space(self._lines.spark) as save:
+            distinct = _first_copies(medical, save)
+            if not self._lines.exists:
+                self._lines.append(distinct, load_id)
+                return
             distinct = save(distinct)
             stored = self._lines.read(self._lines.partitions_of(distinct)).select("fingerprint")
             # Narrowing the history first lets Spark broadcast a small batch and leave the history unshuffled.
@@ -39,3 +41,17 @@ class DistinctLineStore:
     def read(self) -> DataFrame:
         """The distinct lines with all their columns."""
         return self._lines.read().drop("fingerprint")
+
+
+def _first_copies(medical: DataFrame, save: Save) -> DataFrame:
+    """The earliest copy of each line, with a ``fingerprint`` of its content.
+
+    Copies share their feed, claim and line number, so only rows whose key may repeat are shuffled and compared.
+    """
+    content = [column for column in medical.columns if column != "ingest_datetime"]
+    repeated = medical.groupBy(*named(key_hash=_KEY_HASH)).count().where("count > 1")
+    contested, single = split_by_filter(medical, save(key_filter(repeated, "key_hash")), [_KEY_HASH])
+    merged = contested.groupBy(*content).agg(*named(ingest_datetime="min(ingest_datetime)"))
+    # A JSON array keeps the values apart, and null apart from empty text.
+    fingerprint = f"unhex(sha2(to_json(array({', '.join(f'string(`{name}`)' for name in content)})), 256))"
+    return stack(merged, single).select("*", *named(fingerprint=fingerprint))

@@ -1,19 +1,23 @@
 """Streams end with the batch result, however files arrive and wherever they are stopped."""
 
 import os
+import re
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from claimtally.plans import streams, streams_sql
 from claimtally.sources.schemas import CORE_MEDICAL, INPUT_MEDICAL, MEMBER_MONTHS
+from claimtally.streaming.dedup import DistinctLineStore
 from claimtally.streaming.deliveries import DeliveryStore
 from claimtally.streaming.enrollment_match import EnrollmentMatchStore, match_events
 from claimtally.streaming.runner import arriving, start
 from tests import awkward_data
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.interruption import run_with_stops
-from tests.tables import CALENDAR, table
+from tests.tables import CALENDAR, arrow_table, table
 
 CODED_LINES = ("input_medical_claim", "input_pharmacy_claim")
 
@@ -55,6 +59,42 @@ def test_running_stream_takes_one_file_per_batch(spark, awkward_dir, tmp_path):
     assert_matches_sql(store.read(), awkward_dir, streams_sql.DELIVERIES)
 
 
+def test_dedup_neither_shuffles_nor_sorts_lines_that_were_sent_once(spark, tmp_path, monkeypatch, capsys):
+    open_files, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path, **options):
+        if "/lines/" in path:
+            writer._df.collect()
+            writer._df.explain("formatted")
+            open_files.append(writer._df.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    lines = [{"claim_line_number": number} for number in (*range(300), 7, 9)]
+    pq.write_table(arrow_table(INPUT_MEDICAL, lines), tmp_path / "input_medical_claim.parquet")
+    distinct = streams.stream_claim_dedup(spark, str(tmp_path))
+    assert sorted(row.claim_line_number for row in distinct.collect()) == list(range(300))
+    assert re.findall(r"ShuffleQueryStage .*rowCount=(\d+)", capsys.readouterr().out) == ["2"]
+    assert "0" not in open_files
+
+
+@pytest.mark.parametrize("filter_words", [1 << 19, 1], ids=["roomy", "crowded"])
+def test_dedup_keeps_the_first_copy_of_odd_lines(spark, tmp_path, monkeypatch, filter_words):
+    monkeypatch.setattr("claimtally.operators.key_filter.FILTER_WORDS", filter_words)
+    same_key = [{}, {"hcpcs_code": ""}, {"paid_amount": 0}, {"claim_line_start_date": None}]
+    no_key = [{"data_source": None, "claim_id": "x"}, {"data_source": "x", "claim_id": None}]
+    all_null = {name: None for name in INPUT_MEDICAL.columns if name != "ingest_datetime"}
+    odd = [*same_key, *no_key, all_null]
+    resent = [{**line, "ingest_datetime": "2024-03-01"} for line in odd]
+    once = [{"claim_line_number": number} for number in (None, *range(2, 100))]
+    correction = {"paid_amount": 5}
+    store = DistinctLineStore(spark, str(tmp_path))
+    for batch, lines in enumerate(([], [*resent, *odd, *odd, *once], [], [*resent, correction])):
+        store.apply(batch, table(spark, INPUT_MEDICAL, lines))
+    expected = table(spark, INPUT_MEDICAL, [*odd, *once, correction])
+    assert_same_rows(rows_of(store.read().select(*expected.columns)), rows_of(expected))
+
+
 def test_late_line_unites_two_deliveries_once(spark, tmp_path):
     store = DeliveryStore(spark, str(tmp_path))
     four_hours_apart = [{"ingest_datetime": f"2024-02-01 {hour}:00"} for hour in (10, 14)]
