claim_line_upsert: stop scanning the input for every step of a load

Symptom: Upserting 1.76 million claim lines in three loads read 40.9 million rows.
Evidence: The input was scanned 18 times: quarantine, key search, row count, search for repeats and both halves of the merge each read it anew, and the files being rewritten were read four times.
Fix: Let the steps share what was read: save a later load once, find repeats from its keys and the stored keys already matched, take quarantined rows from the rows set apart for merging, and end the size test at its threshold.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1315 -> 1463 s, shuffle 0.50 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 3.24 GB, longest task 28 -> 31 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6483 -> 5822 s, shuffle 4.87 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 35.72 -> 20.94 GB, longest task 52 -> 50 s, peak JVM execution memory of a task 575 -> 575 MB; with hot keys, at 1 GB of input CPU 1540 -> 1405 s, shuffle 0.50 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 3.24 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -8,13 +8,15 @@ from claimtally.operators.groups import CLAIM, all_present
 from claimtally.operators.joins import has_hot_key, sized_lookup, stack
 from claimtally.operators.key_filter import key_filter, split_by_filter
 from claimtally.sources.stored_table import LoadId, StoredTable
-from claimtally.sources.workspace import Save, scratch_space
+from claimtally.sources.workspace import Save, save_and_measure, scratch_space
 
 # Up to this many rows are all shuffled, which gathers them in few files.
 FEW_ROWS = 100_000
 
 _KEY = ["claim_id", "claim_line_number", "data_source"]
-_KEY_HASH = f"xxhash64({', '.join(_KEY)})"
+_HAS_KEY = all_present(_KEY)
+_NO_KEY_HASH = 0
+_KEY_HASH = f"if({_HAS_KEY}, xxhash64({', '.join(_KEY)}), {_NO_KEY_HASH})"
 _PRECEDENCE = ("ingest_datetime", "paid_amount")
 _HISTORY = {"first_ingested": "min(first_ingested)", "deliveries": "sum(deliveries)"}
 
@@ -35,16 +37,18 @@ class ClaimLineStore:
         """Upsert a load of delivered lines; those with a null in their key go to quarantine."""
         if self._lines.holds(load_id):
             return
-        has_key = all_present(_KEY)
-        self._quarantine.append(medical.where(f"not {has_key}"), load_id)
-        versions = medical.where(has_key).selectExpr("*", "ingest_datetime as first_ingested", "1L as deliveries")
+        versions = medical.selectExpr("*", "ingest_datetime as first_ingested", "1L as deliveries")
         with scratch_space(self._spark) as save:
-            files = []
+            keys, files = versions, []
             if self._lines.exists:
+                # A later load is picked out of its input once. The first, a whole history, is cheaper to read again.
+                loaded = save(versions)
                 # Only files with an earlier version are rewritten.
-                files = self._files_with(save(versions.select(*_KEY)), save)
-                versions = stack(versions, self._lines.read_files(files))
-            self._lines.replace(_latest(versions, save), (), load_id, files)
+                files, known_keys = self._files_with(loaded.where(_HAS_KEY).select(*_KEY), save)
+                keys, versions = stack(loaded, known_keys), stack(loaded, self._lines.read_files(files))
+            latest, keyless = _latest(versions, keys, save)
+            self._quarantine.append(keyless.select(*(f"`{column}`" for column in medical.columns)), load_id)
+            self._lines.replace(latest, (), load_id, files)
 
     def read(self) -> DataFrame:
         """The current lines with all their columns."""
@@ -54,21 +58,31 @@ class ClaimLineStore:
         """The rows that were set aside for lack of a key."""
         return self._quarantine.read()
 
-    def _files_with(self, keys: DataFrame, save: Save) -> list[str]:
-        """The files that hold one of the written ``keys``. Only the key columns of the table are searched."""
+    def _files_with(self, keys: DataFrame, save: Save) -> tuple[list[str], DataFrame]:
+        """The files that hold one of the written ``keys``, and the keys found. Only the key columns are searched."""
         stored = self._lines.with_files().select(*_KEY, "file")
         possible, _ = split_by_filter(stored, save(key_filter(keys, _KEY_HASH)), [_KEY_HASH])
-        holders = sized_lookup(save(possible), keys, _KEY, "left_semi").select("file").distinct()
-        return [row.file for row in holders.collect()]
+        found = sized_lookup(save(possible), keys, _KEY, "left_semi")
+        found, measured = save_and_measure(found, save, files="collect_set(file)")
+        return list(measured["files"]), found
 
 
-def _latest(versions: DataFrame, save: Save) -> DataFrame:
-    """One row per line. Most lines have a single version, and of these only the hash of the key is shuffled."""
-    if versions.count() <= FEW_ROWS:
-        return _gathered(versions)
-    repeated = versions.groupBy(*named(key_hash=_KEY_HASH)).count().where("count > 1")
-    contested, single = split_by_filter(versions, save(key_filter(repeated, "key_hash")), [_KEY_HASH])
-    return stack(_gathered(save(contested)), single)
+def _latest(versions: DataFrame, keys: DataFrame, save: Save) -> tuple[DataFrame, DataFrame]:
+    """One row per line, and the rows that lack a key.
+
+    Most lines have a single version and are not shuffled. ``keys`` tells which: it has the key of every version, but
+    may leave out stored lines that were not sent again.
+    """
+    # Unlike a count, this stops reading as soon as it has the answer.
+    if not versions.select().offset(FEW_ROWS).take(1):
+        contested, single = versions, versions.limit(0)
+    else:
+        counts = keys.groupBy(*named(key_hash=_KEY_HASH)).count()
+        # Rows without a key pass the filter too, which spares them a scan of their own.
+        bitmap = save(key_filter(counts.where(f"count > 1 or key_hash = {_NO_KEY_HASH}"), "key_hash"))
+        contested, single = split_by_filter(versions, bitmap, [_KEY_HASH])
+        contested = save(contested)
+    return stack(_gathered(contested.where(_HAS_KEY)), single), contested.where(f"not {_HAS_KEY}")
 
 
 def _gathered(versions: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from claimtally.incremental import claim_lines
 from claimtally.incremental.claim_lines import ClaimLineStore
@@ -126,3 +127,39 @@ def test_upsert_does_not_shuffle_lines_with_one_version(spark, tmp_path, monkeyp
     assert sorted(rows_of(store.read().select("claim_line_number", "paid_amount", "deliveries"))) == expected
     assert len(shuffled) == 2 and max(shuffled) <= most_shuffled
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_upsert_reads_its_first_load_three_times_and_a_later_one_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(claim_lines, "FEW_ROWS", 10)
+    store = ClaimLineStore(spark, str(tmp_path / "store"))
+
+    def reads_of_last_line(load_id, numbers):
+        reads, folder = spark.sparkContext.accumulator(0), tmp_path / load_id
+        folder.mkdir()
+        for name, part in (("large", numbers[:-1]), ("small", numbers[-1:])):
+            pq.write_table(arrow_table(INPUT_MEDICAL, [{"claim_line_number": n} for n in part]), folder / name)
+        tally = F.udf(lambda number: reads.add(int(number == numbers[-1])) or True, "boolean")
+        store.apply(load_id, spark.read.parquet(str(folder)).where(tally.asNondeterministic()("claim_line_number")))
+        return reads.value
+
+    assert (reads_of_last_line("first", range(100)), reads_of_last_line("second", range(90, 120))) == (3, 1)
+    deliveries = dict(rows_of(store.read().select("claim_line_number", "deliveries")))
+    assert deliveries == {number: 2 if 90 <= number < 100 else 1 for number in range(120)}
+
+
+@pytest.mark.parametrize("large", [False, True], ids=["small loads", "large loads"])
+def test_upsert_with_empty_loads_repeats_and_null_keys(spark, tmp_path, monkeypatch, configure, large):
+    if large:
+        monkeypatch.setattr(claim_lines, "FEW_ROWS", 0)
+        monkeypatch.setattr("claimtally.operators.joins.BROADCAST_BYTES", -1)
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    no_feed, no_claim, no_number = ({name: None} for name in ("data_source", "claim_id", "claim_line_number"))
+    loads = [[no_feed, {}, {}, {"claim_id": ""}], [], [no_claim], [no_feed, no_number, no_number, {"paid_amount": 0}]]
+    store = ClaimLineStore(spark, str(tmp_path))
+    for number, lines in enumerate(loads):
+        store.apply(number, table(spark, INPUT_MEDICAL, lines))
+    current = store.read().select("claim_id", "paid_amount", "deliveries")
+    assert sorted(rows_of(current)) == [("", None, 1), ("c1", 0, 3)]
+    set_aside = table(spark, INPUT_MEDICAL, [no_feed, no_feed, no_claim, no_number, no_number])
+    assert store.quarantined().dtypes == set_aside.dtypes
+    assert_same_rows(rows_of(store.quarantined()), rows_of(set_aside))
