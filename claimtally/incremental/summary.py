@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from claimtally.functions.dates import quarter_label
 from claimtally.functions.expressions import named
 from claimtally.operators.groups import GROUP_MONTH, dated_enrollment, dated_lines, person_month_counts
-from claimtally.operators.joins import sized_lookup, stack
+from claimtally.operators.joins import BROADCAST_BYTES, sized_lookup, stack
+from claimtally.operators.key_filter import FILTER_WORDS, key_filter, split_by_filter
 from claimtally.operators.rollups import SUMMARY_SUMS
 from claimtally.operators.summary import (
     MATCH_MONTH,
@@ -19,10 +20,17 @@ from claimtally.operators.summary import (
 )
 from claimtally.sources.calendar import Calendar
 from claimtally.sources.stored_table import LoadId, StoredTable
-from claimtally.sources.workspace import Save, scratch_space
+from claimtally.sources.workspace import Save, save_and_measure, scratch_space
+
+# A key filter pays once a load's keys may be too many to broadcast, and until there are half as many as it has bits.
+FILTER_FROM_FACTS = BROADCAST_BYTES // 256
+FILTER_UP_TO_FACTS = FILTER_WORDS * 32
 
 _PERSON = ("person_id", *MATCH_MONTH)
-_CLAIM = ("claim_id", *MATCH_MONTH)
+_CLAIM = ("claim_key", *MATCH_MONTH)
+# Lines without a claim id are found by their person. If a claim has the same id, it is recounted to no effect.
+_CLAIM_KEY = "coalesce(claim_id, person_id) as claim_key"
+_IS_CLAIM = "claim_lines is not null"
 
 
 class SummaryStore:
@@ -45,11 +53,12 @@ class SummaryStore:
         if self._summary.holds(load_id):
             return
         enrollment, lines = dated_enrollment(member_months, self._calendar), dated_lines(medical, self._calendar)
+        facts = with_match_keys(stack(person_month_counts(enrollment), claim_facts(lines)))
         with scratch_space(self._spark) as save:
-            loaded = save(with_match_keys(stack(person_month_counts(enrollment), claim_facts(lines))))
+            loaded, measured = save_and_measure(facts, save, fact_count="count(*)")
             # The cells go first: after a stop in between, the stored facts must still lack the load.
             if not self._cells.holds(load_id):
-                self._cells.overwrite(self._cells_after(loaded, save), load_id)
+                self._cells.overwrite(self._cells_after(loaded, measured["fact_count"], save), load_id)
             self._facts.append(loaded, load_id)
             self._update_summary(load_id, save)
 
@@ -57,12 +66,16 @@ class SummaryStore:
         """The summary over all loads so far."""
         return self._summary.read()
 
-    def _cells_after(self, loaded: DataFrame, save: Save) -> DataFrame:
+    def _cells_after(self, loaded: DataFrame, fact_count: int, save: Save) -> DataFrame:
         if not self._cells.exists:
             return _cells_of(loaded)
-        earlier = save(affected_facts(self._facts.read(self._facts.partitions_of(loaded)), loaded, save))
-        withdrawn = _cells_of(earlier).selectExpr(*GROUP_MONTH, *(f"-{count} as {count}" for count in SUMMARY_COUNTS))
-        parts = stack(self._cells.read(), withdrawn, _cells_of(stack(earlier, loaded)))
+        prefilter = FILTER_FROM_FACTS <= fact_count <= FILTER_UP_TO_FACTS
+        earlier = save(affected_facts(self._facts.read(self._facts.partitions_of(loaded)), loaded, save, prefilter))
+        after = Facts.from_stored(*_members_and_claims(stack(earlier, loaded)))
+        # The earlier claims are among those just sampled for hot persons.
+        before = Facts(*_members_and_claims(earlier), after.person_spread)
+        withdrawn = summary_cells(before).selectExpr(*GROUP_MONTH, *(f"-{name} as {name}" for name in SUMMARY_COUNTS))
+        parts = stack(self._cells.read(), withdrawn, summary_cells(after))
         return parts.groupBy(*GROUP_MONTH).agg(*named(**SUMMARY_SUMS))
 
     def _update_summary(self, load_id: LoadId, save: Save) -> None:
@@ -76,20 +89,38 @@ class SummaryStore:
         self._summary.replace(self._summary.within(report, changed), changed, load_id)
 
 
-def affected_facts(stored: DataFrame, loaded: DataFrame, save: Save) -> DataFrame:
+def affected_facts(stored: DataFrame, loaded: DataFrame, save: Save, prefilter: bool = False) -> DataFrame:
     """The stored facts that tell what a load changes, each within its group and month.
 
-    These are the facts of the load's persons, and of anyone who shares a claim with them and so may have made it count.
+    These are the facts of the load's persons and, of anyone who shares a claim with them and so may have made it count,
+    that claim and the enrollment. Each search asks for one kind of fact, so that its scan can skip the other.
+
+    A search for more keys than can be broadcast reads its facts three times and shuffles them. With ``prefilter``,
+    that happens only to those that pass a key filter.
     """
 
-    def stored_with(keys: DataFrame, key: tuple[str, ...]) -> DataFrame:
-        return sized_lookup(stored, save(keys.select(*key).distinct()), key, "left_semi")
+    def matching(facts: DataFrame, wanted: DataFrame, key: tuple[str, ...]) -> DataFrame:
+        keys = save(wanted.select(*key).distinct())
+        if prefilter:
+            key_hash = f"xxhash64({', '.join(key)})"
+            candidates, _ = split_by_filter(facts, save(key_filter(keys, key_hash)), [key_hash])
+            facts = save(candidates)
+        return sized_lookup(facts, keys, key, "left_semi")
+
+    own_claims = matching(_claims_in(stored), loaded, _PERSON)
+    claims = save(matching(_claims_in(stored), stack(_claims_in(loaded), own_claims), _CLAIM).drop("claim_key"))
+    enrollment = matching(stored.where(f"not {_IS_CLAIM}"), stack(loaded, claims), _PERSON)
+    return stack(claims, enrollment)
 
-    claims = stack(loaded, stored_with(loaded, _PERSON)).where("claim_id is not null")
-    return stored_with(stack(loaded, stored_with(claims, _CLAIM)), _PERSON)
+
+def _claims_in(facts: DataFrame) -> DataFrame:
+    return facts.where(_IS_CLAIM).selectExpr("*", _CLAIM_KEY)
 
 
 def _cells_of(facts: DataFrame) -> DataFrame:
+    return summary_cells(Facts.from_stored(*_members_and_claims(facts)))
+
+
+def _members_and_claims(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     members = member_facts(facts.where("member_months is not null"), rows="member_months")
-    claims = facts.where("claim_lines is not null").drop("payer_key", "plan_key")
-    return summary_cells(Facts.from_stored(members, claims))
+    return members, facts.where(_IS_CLAIM).drop("payer_key", "plan_key")

@@ -1,5 +1,6 @@
 """Stored results equal a full rebuild after every load, whatever stops and repeats occur."""
 
+import re
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from claimtally.incremental.claim_lines import ClaimLineStore
 from claimtally.incremental.loads import plan_loads
 from claimtally.incremental.summary import SummaryStore, affected_facts
 from claimtally.operators.groups import dated_lines
-from claimtally.operators.summary import claim_facts, with_match_keys
+from claimtally.operators.summary import claim_facts, monthly_summary, with_match_keys
 from claimtally.plans import refresh, refresh_sql
 from claimtally.sources.schemas import CORE_MEDICAL, INPUT_MEDICAL, MEMBER_MONTHS
 from tests import awkward_data
@@ -74,6 +75,47 @@ def test_a_late_line_recounts_only_its_person_and_those_who_share_a_claim(spark)
     assert sorted(rows_of(found.selectExpr("person_id", "claim_id", "year_month_int % 100"))) == affected
 
 
+@pytest.fixture(params=[False, True], ids=["broadcast keys", "filtered keys"])
+def any_load_size(request, monkeypatch):
+    if request.param:
+        monkeypatch.setattr("claimtally.incremental.summary.FILTER_FROM_FACTS", 0)
+        monkeypatch.setattr("claimtally.operators.joins.BROADCAST_BYTES", -1)
+
+
+def test_summary_scans_one_kind_of_stored_fact_at_a_time(
+    spark, tmp_path, configure, saved_tables, capsys, any_load_size
+):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    store = SummaryStore(spark, str(tmp_path), CALENDAR)
+    for load_id in ("first", "second"):
+        store.apply(load_id, table(spark, MEMBER_MONTHS, [{}]), table(spark, CORE_MEDICAL, [{}]))
+    for saved in saved_tables:
+        saved.explain()
+    filters = re.findall(r"/facts/.*PushedFilters: \[(.*?)\]", capsys.readouterr().out)
+    assert filters == ["IsNotNull(claim_lines)", "IsNotNull(claim_lines)", "IsNull(claim_lines)"]
+
+
+def test_summary_with_null_and_shared_ids_always_equals_a_rebuild(spark, tmp_path, any_load_size):
+    null_keys = [{"person_id": None}, {"data_source": None}]
+    unenrolled = [{"person_id": "p2", "claim_id": claim, "paid_amount": 3} for claim in ("c1", "c2", None, None, "")]
+    # One of these claims has the id of a person.
+    untouched = [{"person_id": "p3", "claim_id": claim, "paid_amount": 5} for claim in ("p2", None)]
+    loads = [
+        ([{}, {"person_id": "p3"}, *null_keys], [{}, {"claim_id": "c3"}, *unenrolled, *untouched, *null_keys]),
+        ([], []),
+        ([{"person_id": "p2"}, {"person_id": "p2"}, {"plan": None}, {"plan": ""}, *null_keys], [{"plan": ""}]),
+    ]
+
+    def inputs(some_loads):
+        enrollment, lines = (sum(rows, []) for rows in zip(*some_loads, strict=True))
+        return table(spark, MEMBER_MONTHS, enrollment), table(spark, CORE_MEDICAL, lines)
+
+    store = SummaryStore(spark, str(tmp_path), CALENDAR)
+    for number, load in enumerate(loads):
+        store.apply(number, *inputs([load]))
+        assert_same_rows(rows_of(store.read()), rows_of(monthly_summary(*inputs(loads[: number + 1]), CALENDAR)))
+
+
 def test_a_correction_rewrites_only_the_file_that_holds_its_line(spark, tmp_path, configure):
     configure({"spark.sql.files.maxRecordsPerFile": "2"})
     store = ClaimLineStore(spark, str(tmp_path))
